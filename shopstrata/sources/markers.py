@@ -1,0 +1,41 @@
+"""Small JSON marker files on any file system that Spark can reach."""
+
+import json
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    file_system, target = _locate(spark, path)
+    return file_system.exists(target)
+
+
+def write_marker(spark: SparkSession, path: str, content: dict) -> None:
+    """Set a marker's content."""
+    file_system, target = _locate(spark, path)
+    stream = file_system.create(target)
+    try:
+        stream.write(json.dumps(content).encode())
+    finally:
+        stream.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> dict:
+    """A marker's content. One that is missing, or was cut off while being written, is empty."""
+    file_system, target = _locate(spark, path)
+    if not file_system.exists(target):
+        return {}
+    stream = file_system.open(target)
+    try:
+        return json.loads(stream.readAllBytes())
+    except json.JSONDecodeError:
+        return {}
+    finally:
+        stream.close()
