@@ -119,7 +119,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def heavy_hitter_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products and users that have at least 0.5% of all events."""
-    return sketches.heavy_hitters(load(spark, data_dir, "raw_events"), ["product_id", "user_id"])
+    return sketches.heavy_hitters(load(spark, data_dir, "raw_events"))
 
 
 def category_buyer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,10 @@ def order_value_quantiles(
 
 
 def heavy_hitters(
-    rows: DataFrame, keys: Sequence[str], share: float = 0.005, tolerance: float = 0.001
+    rows: DataFrame,
+    keys: Sequence[str] = ("product_id", "user_id"),
+    share: float = 0.005,
+    tolerance: float = 0.001,
 ) -> DataFrame:
     """The non-null values of each key column that dominate ``rows``, found in a single pass.
 

@@ -52,7 +52,7 @@ class DailyLayers:
         self.events = DailyTable(spark, layers.events, EVENT_DATE)
         self.products = Table(spark, layers.products)
         self.silver = DailyTable(spark, layers.silver, EVENT_DATE)
-        self.gold = DailyTable(spark, layers.gold, "sale_date", summary=True)
+        self.gold = DailyTable(spark, layers.gold, "sale_date")
         self.applied_batches = Ledger(spark, sibling(layers.events, "applied_batches"))
         self.unmerged_arrivals = Table(spark, sibling(layers.events, "unmerged_arrivals"))
 

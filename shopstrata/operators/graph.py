@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings = []
     edges = materialize(edges.select("source", "target"))
     while not renamings or not edges.isEmpty():
-        renamings.append(materialize(_least_neighbours(edges, seed=len(renamings))))
+        renamings.append(_least_neighbours(edges, seed=len(renamings)))
         edges = materialize(_contract(edges, renamings[-1]))
 
     labels = renamings.pop()

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from shopstrata.session import shuffle_partitions
 
 SALT = "_salt"
 
-_SAMPLE_FRACTION = 0.02
+SAMPLE_FRACTION = 0.02
 # A key is hot once it would fill more than a quarter of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 # Fewer sightings than this say nothing about a key's share.
@@ -45,7 +45,7 @@ class HotKeys:
         slots = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         largest = (
             rows.select(F.xxhash64(*keys).alias("key_hash"))
-            .sample(fraction=_SAMPLE_FRACTION, seed=0)
+            .sample(fraction=SAMPLE_FRACTION, seed=0)
             .rollup("key_hash")
             .count()
             .orderBy(F.desc("count"), F.asc_nulls_first("key_hash"))
@@ -65,7 +65,7 @@ class HotKeys:
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys. Never null."""
-        return F.xxhash64(*self.keys).isin(list(self.pieces))
+        return F.expr(self._has_hash_in(self.pieces)) if self else F.lit(False)
 
     def without_copies(self, rows: DataFrame) -> DataFrame:
         """Drop exact repeats under hot keys, for work in which repeats make no difference."""
@@ -90,10 +90,12 @@ class HotKeys:
         hashes_by_count = defaultdict(list)
         for key_hash, count in self.pieces.items():
             hashes_by_count[count].append(key_hash)
-        piece_count = F.lit(1)
-        for count, hashes in hashes_by_count.items():
-            piece_count = F.when(F.xxhash64(*self.keys).isin(hashes), count).otherwise(piece_count)
-        return piece_count
+        cases = [f"WHEN {self._has_hash_in(hashes)} THEN {n}" for n, hashes in hashes_by_count.items()]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
+
+    def _has_hash_in(self, hashes: Iterable[int]) -> str:
+        columns = ", ".join(f"`{key}`" for key in self.keys)
+        return f"xxhash64({columns}) IN ({', '.join(map(str, hashes))})"
 
 
 def lookup_join(

@@ -22,14 +22,13 @@ def _percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _file_name() -> Column:
+def source_file_name() -> Column:
     """The name of a row's file. Pieces in a ``file_name=...`` folder count as that one file."""
     path = F.col("_metadata.file_path")
     folder = F.substring_index(F.substring_index(path, "/file_name=", -1), "/", 1)
-    # The name was escaped once to become a folder and once more as part of a URI.
-    return F.when(path.contains("/file_name="), _percent_decoded(_percent_decoded(folder))).otherwise(
-        _percent_decoded(F.col("_metadata.file_name"))
-    )
+    # A name is escaped once as part of a URI, and before that once more to become a folder.
+    name = F.when(path.contains("/file_name="), _percent_decoded(folder))
+    return _percent_decoded(name.otherwise(F.col("_metadata.file_name"))).alias("file_name")
 
 
 def read_text(
@@ -44,7 +43,7 @@ def read_text(
     """
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
     rows = reader.schema(as_text).options(**_DIALECT, recursiveFileLookup=True).csv(path)
-    return rows.select(_file_name().alias("file_name"), *schema.names)
+    return rows.select(source_file_name(), *schema.names)
 
 
 def read_typed(

@@ -5,13 +5,14 @@ Lists of days are handled in Python. They grow with the calendar, not with the n
 
 import logging
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.session import shuffle_partitions
+from shopstrata.session import settings_applied
 from shopstrata.sources.markers import read_marker, write_marker
 from shopstrata.sources.tables import Table, quoted
 
@@ -21,35 +22,36 @@ log = logging.getLogger(__name__)
 Days = Collection[date | None]
 Transform = Callable[[DataFrame], DataFrame]
 
+# Opening a file costs more than a small day's rows, so even a tiny write keeps all cores busy.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
 
 def days_in(rows: DataFrame, day: Column | str) -> set[date | None]:
     """The distinct days among ``rows``."""
     return {found for (found,) in rows.select(day).distinct().collect()}
 
 
-def is_among(day: Column, days: Days) -> Column:
+def is_among(day_column: str, days: Days) -> Column:
     """Whether a row's day is one of ``days``."""
-    dated = day.isin([F.expr(f"DATE '{known}'") for known in sorted(filter(None, days))])
-    return dated | day.isNull() if None in days else dated
+    dates = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, days)))
+    dated = F.expr(f"{quoted(day_column)} IN ({dates})") if dates else F.lit(False)
+    return dated | F.isnull(day_column) if None in days else dated
 
 
 class DailyTable(Table):
     """A table with one folder per value of a date column.
 
-    Args:
-        summary: Whether a day holds only a few aggregate rows. Such a day is written as one file.
-            Other days are split into files by size, so a huge day is shared by many tasks.
+    Each write gives a small day one file, and splits a large day over many tasks and files.
     """
 
-    def __init__(self, spark: SparkSession, name: str, day_column: str, summary: bool = False):
+    def __init__(self, spark: SparkSession, name: str, day_column: str):
         super().__init__(spark, name)
         self.day_column = day_column
         self.partition_columns = (day_column,)
-        self.summary = summary
 
     def read_days(self, days: Days) -> DataFrame:
         """The rows of some days. The files of other days are not opened."""
-        return self.read().where(is_among(F.col(self.day_column), days))
+        return self.read().where(is_among(self.day_column, days))
 
     def append(self, rows: DataFrame) -> int:
         """Add rows to their days, creating the table if it is missing."""
@@ -64,7 +66,7 @@ class DailyTable(Table):
         ``rows`` must come from other tables. To derive days from themselves use ``rewrite_days``.
         """
         self.finish_rewrite()
-        return self._overwrite(days, rows, self._arrange)
+        return self._overwrite(days, rows)
 
     def rewrite_days(
         self,
@@ -111,9 +113,8 @@ class DailyTable(Table):
         decision = read_marker(self.spark, f"{folder}/decided.json")
         if decision and decision["id"] != read_marker(self.spark, f"{folder}/done.json").get("id"):
             days = {day and date.fromisoformat(day) for day in decision["days"]}
-            schema = self.spark.table(quoted(self.name)).schema
-            rows = self.spark.read.schema(schema).parquet(f"{folder}/rows")
-            self._overwrite(days, rows, arrange or self._arrange)
+            rows = self.spark.read.schema(self._schema()).parquet(f"{folder}/rows")
+            self._overwrite(days, rows, arrange)
             write_marker(self.spark, f"{folder}/done.json", {"id": decision["id"]})
         return folder
 
@@ -127,25 +128,26 @@ class DailyTable(Table):
             .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
         )
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        if self.summary:
-            return rows.repartition(shuffle_partitions(self.spark), self.day_column)
-        return rows.hint("rebalance", self.day_column)
+    @contextmanager
+    def _writer(
+        self, rows: DataFrame, arrange: Transform | None = None
+    ) -> Iterator[tuple[DataFrameWriter, Observation]]:
+        arranged = arrange(rows) if arrange else rows.hint("rebalance", self.day_column)
+        day = F.coalesce(F.col(self.day_column).cast("string"), F.lit(""))
+        written = Observation()
+        figures = [F.count("*").alias("rows"), F.collect_set(day).alias("days")]
+        with settings_applied(rows.sparkSession, _WRITE_SETTINGS):
+            yield arranged.observe(written, *figures).write, written
 
-    def _overwrite(self, days: Days, rows: DataFrame, arrange: Transform) -> int:
+    def _overwrite(self, days: Days, rows: DataFrame, arrange: Transform | None = None) -> int:
         if not days:
             return 0
         name = quoted(self.name)
-        rows = rows.select(self.spark.table(name).columns)
-        written = Observation()
-        counted = arrange(rows.where(is_among(F.col(self.day_column), days))).observe(
-            written,
-            F.count("*").alias("rows"),
-            F.collect_set(F.coalesce(F.col(self.day_column).cast("string"), F.lit(""))).alias("days"),
-        )
-        counted.write.option("partitionOverwriteMode", "dynamic").parquet(
-            self.location(), mode="overwrite", partitionBy=self.day_column
-        )
+        rows = rows.select(self._schema().names).where(is_among(self.day_column, days))
+        with self._writer(rows, arrange) as (writer, written):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(
+                self.location(), mode="overwrite", partitionBy=self.day_column
+            )
 
         filled = {date.fromisoformat(day) if day else None for day in written.get["days"]}
         if filled:

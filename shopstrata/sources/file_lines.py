@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.operators.skew import lookup_join
 from shopstrata.session import materialize, shuffle_partitions
+from shopstrata.sources.csv_files import source_file_name
 
 LINES_PER_PIECE = 1_000_000
 
@@ -18,7 +19,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     block = ["file_name", "block_start"]
     lines = materialize(
         spark.read.text(path).select(
-            F.col("_metadata.file_name").alias("file_name"),
+            source_file_name(),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),

@@ -11,8 +11,10 @@ the catalog lasts only as long as the session.
 
 import json
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,12 +96,10 @@ class Table:
         blue, green = markers
         folder = green if in_use.endswith(f".{_FOLDER_SUFFIXES[0]}") else blue
 
-        written = Observation()
-        counted = self._arrange(rows).observe(written, F.count("*").alias("rows"))
-        counted.write.option("partitionOverwriteMode", "static").parquet(
-            folder, mode="overwrite", partitionBy=list(self.partition_columns)
-        )
-
+        with self._writer(rows) as (writer, written):
+            writer.option("partitionOverwriteMode", "static").parquet(
+                folder, mode="overwrite", partitionBy=list(self.partition_columns)
+            )
         version = 1 + max(marker.get("version", 0) for marker in markers.values())
         self._publish(folder, rows.schema, version)
         row_count = written.get["rows"]
@@ -117,9 +117,8 @@ class Table:
         if not self.exists():
             return self.replace(rows)
         self.own_folder()
-        written = Observation()
-        fitted = self._arrange(rows.select(self.spark.table(quoted(self.name)).columns))
-        fitted.observe(written, F.count("*").alias("rows")).write.insertInto(quoted(self.name))
+        with self._writer(rows.select(self._schema().names)) as (writer, written):
+            writer.insertInto(quoted(self.name))
         row_count = written.get["rows"]
         log.info("Appended %d rows to %s", row_count, self.name)
         return row_count
@@ -137,9 +136,14 @@ class Table:
             raise ValueError(f"{self.name} was not written as a table partitioned by {layout}")
         return folder
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Distribute rows over the tasks that write them."""
-        return rows
+    @contextmanager
+    def _writer(self, rows: DataFrame) -> Iterator[tuple[DataFrameWriter, Observation]]:
+        """A writer for ``rows`` that counts them as they pass, which saves reading them back."""
+        written = Observation()
+        yield rows.observe(written, F.count("*").alias("rows")).write, written
+
+    def _schema(self) -> StructType:
+        return self.spark.table(quoted(self.name)).schema
 
     def _require(self) -> None:
         if not self.exists():
@@ -165,7 +169,7 @@ class Table:
         spark, name = self.spark, quoted(self.name)
         replacing = spark.catalog.tableExists(name)
         if replacing and not partitioned_by and "partition_columns" not in self._description():
-            if _column_list(spark.table(name).schema) == columns:
+            if _column_list(self._schema()) == columns:
                 spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
                 return
 

@@ -56,7 +56,7 @@ def maintain_gold(streams: Streams, inbox: Inbox, products: DataFrame, table: st
         )
         .select(*GOLD_KEY, *sales_measures())
     )
-    streams.upsert(gold, DailyTable(inbox.spark, table, "sale_date", summary=True), ["category"])
+    streams.upsert(gold, DailyTable(inbox.spark, table, "sale_date"), ["category"])
 
 
 def drop_resends(streams: Streams, inbox: Inbox, history: DataFrame, table: str) -> None:
@@ -79,7 +79,7 @@ def drop_resends(streams: Streams, inbox: Inbox, history: DataFrame, table: str)
         batch.persist()
         try:
             days = days_in(batch, EVENT_DATE)
-            earlier = history.where(is_among(F.col(EVENT_DATE), days)).select(batch.columns)
+            earlier = history.where(is_among(EVENT_DATE, days)).select(batch.columns)
             known = output.read_days(days).unionByName(earlier)
             # Narrowed to the batch's ids first, the history is scanned but hardly shuffled.
             seen = lookup_join(known, batch.select("event_id").distinct(), ["event_id"], "left_semi")

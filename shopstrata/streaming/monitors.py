@@ -44,7 +44,7 @@ def close_days(
         .groupBy(*GOLD_KEY)
         .agg(F.count("*").alias("closed_orders"), total_money("amount").alias("closed_revenue"))
     )
-    closed = DailyTable(inbox.spark, closed_table, "sale_date", summary=True)
+    closed = DailyTable(inbox.spark, closed_table, "sale_date")
     streams.upsert(totals, closed, ["category"])
     streams.append(sales.where(~on_time), Table(inbox.spark, late_table))
 
@@ -90,7 +90,7 @@ def track_sliding_sales(
             day_of("window.start").alias("window_date"),
         )
     )
-    stored = DailyTable(inbox.spark, table, "window_date", summary=True)
+    stored = DailyTable(inbox.spark, table, "window_date")
     streams.upsert(windows, stored, ["window_start", "category"])
 
 
@@ -116,5 +116,5 @@ def monitor_quality(
         .withColumn("passed", F.col("invalid_rows") * 100 <= F.col("arrivals") * max_invalid_percent)
         .withColumn("arrival_date", day_of("arrival_hour"))
     )
-    stored = DailyTable(inbox.spark, table, "arrival_date", summary=True)
+    stored = DailyTable(inbox.spark, table, "arrival_date")
     streams.upsert(hours, stored, ["arrival_hour"])

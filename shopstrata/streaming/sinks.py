@@ -1,12 +1,11 @@
 """Starting streams that write to tables, such that a restart loses and repeats nothing."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopstrata.session import runs_on_one_machine, shuffle_partitions
+from shopstrata.session import runs_on_one_machine, settings_applied, shuffle_partitions
 from shopstrata.sources.daily_tables import DailyTable
 from shopstrata.sources.markers import path_exists
 from shopstrata.sources.tables import Table
@@ -18,28 +17,28 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+# On a local disk the default checkpoint writer starts several processes for every file it renames.
+_ONE_MACHINE_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply state defaults while a stream starts; it keeps a copy of the session's settings."""
-    settings = {key: value for key, value in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
-    if runs_on_one_machine(spark):
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings to start a stream with. Defaults give way to what the session has chosen."""
+    local = runs_on_one_machine(spark)
+    defaults = _STATE_DEFAULTS | _ONE_MACHINE_DEFAULTS if local else _STATE_DEFAULTS
+    settings = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
+    if local:
         # Every state partition writes files in every batch, so more of them than cores only cost.
         partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         settings["spark.sql.shuffle.partitions"] = str(partitions)
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return settings
 
 
 class Streams:
@@ -110,5 +109,5 @@ class Streams:
     def _start(self, writer: DataStreamWriter, table: Table) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self._checkpoint(table)).trigger(**trigger)
-        with _state_settings(table.spark):
+        with settings_applied(table.spark, _stream_settings(table.spark)):
             self._running.append(writer.start())
