@@ -5,9 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.functions.events import CART, PURCHASE, SEARCH, VIEW, is_sale, is_type, is_valid
+from shopstrata.functions.events import CART, PURCHASE, SEARCH, VIEW, is_type, is_valid
 from shopstrata.operators.skew import lookup_join
 from shopstrata.operators.timeline import asof_join
+from shopstrata.schemas import EVENT_COLUMNS
+from shopstrata.session import materialize
 
 FUNNEL_LENGTH = timedelta(hours=168)
 CART_LIFETIME = timedelta(hours=24)
@@ -16,6 +18,15 @@ SEARCH_LOOKBACK = timedelta(hours=24)
 _INTEREST = ["user_id", "product_id"]
 
 
+def moments(events: DataFrame, *event_types: str) -> DataFrame:
+    """One row per user, product and time with an event of these types, and a flag for each type."""
+    return (
+        events.where(is_valid(*_INTEREST) & is_type(*event_types))
+        .groupBy(*_INTEREST, "event_time")
+        .agg(*[F.bool_or(is_type(event_type)).alias(event_type) for event_type in event_types])
+    )
+
+
 def funnel(events: DataFrame, length: timedelta = FUNNEL_LENGTH) -> DataFrame:
     """Per product, the users who viewed it, then put it in a cart, then bought it.
 
@@ -55,40 +66,33 @@ def abandoned_carts(events: DataFrame, lifetime: timedelta = CART_LIFETIME) -> D
 
     Carts less than ``lifetime`` before the last event are still undecided and are left out.
     """
-    events = events.where(is_valid(*_INTEREST))
     time, bought_at = F.col("event_time"), F.col("next_purchase_time")
     deadline = time + F.lit(lifetime)
-
-    def instants(event_type: str) -> DataFrame:
-        return events.where(is_type(event_type)).select(*_INTEREST, time).distinct()
-
+    last_event = events.where(is_valid(*_INTEREST)).agg(F.max(time)).scalar()
+    happened = materialize(moments(events, CART, PURCHASE))
+    carts = happened.where(CART).select(*_INTEREST, time)
+    bought = happened.where(PURCHASE).select(*_INTEREST, time, time.alias("next_purchase_time"))
     return (
-        asof_join(
-            instants(CART),
-            instants(PURCHASE).withColumn("next_purchase_time", time),
-            _INTEREST,
-            "event_time",
-            forward=True,
-            profile=events.where(is_type(CART, PURCHASE)),
-        )
-        .where(bought_at.isNull() | (bought_at > deadline))
-        .where(deadline <= events.agg(F.max(time)).scalar())
+        asof_join(carts, bought, _INTEREST, "event_time", forward=True)
+        .where((bought_at.isNull() | (bought_at > deadline)) & (deadline <= last_event))
         .withColumnRenamed("event_time", "cart_time")
     )
 
 
 def credit_searches(events: DataFrame, lookback: timedelta = SEARCH_LOOKBACK) -> DataFrame:
-    """Every purchase with the buyer's last search within ``lookback`` before it, if there is one."""
+    """Every purchase with the buyer's last search within ``lookback`` before it, if any."""
     time = F.col("event_time")
+    relevant = materialize(
+        events.where(is_valid() & is_type(SEARCH, PURCHASE)).select(*EVENT_COLUMNS)
+    )
     searches = (
-        events.where(is_valid("user_id") & is_type(SEARCH))
+        relevant.where(is_type(SEARCH))
         .groupBy("user_id", time)
         .agg(F.max("event_id").alias("search_event_id"))
         .withColumn("search_time", time)
     )
-    sold = events.where(is_sale()).drop("event_type")
-    profile = events.where(is_type(SEARCH, PURCHASE))
+    sold = relevant.where(is_type(PURCHASE)).drop("event_type")
     is_recent = F.col("search_time") >= time - F.lit(lookback)
-    return asof_join(sold, searches, ["user_id"], "event_time", profile=profile).withColumns(
+    return asof_join(sold, searches, ["user_id"], "event_time").withColumns(
         {name: F.when(is_recent, F.col(name)) for name in ("search_event_id", "search_time")}
     )

@@ -17,7 +17,7 @@ _CLASS_B_PERCENT = 95
 
 
 def best_sellers(silver: DataFrame, count: int = 10) -> DataFrame:
-    """The ``count`` products with most revenue per month and category; ties go to the smaller id."""
+    """The top ``count`` products by revenue per month and category; ties go to the smaller id."""
     group = ("sale_month", "category")
     sales = (
         purchases(silver)

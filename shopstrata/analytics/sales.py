@@ -84,8 +84,9 @@ def trailing_sales(silver: DataFrame, periods: Sequence[int] = (7, 28)) -> DataF
         ]
 
     columns = [measure for days in periods for measure in measures(days)]
+    sale_date = F.date_from_unix_date(day).alias("sale_date")
     return (
-        movements.select(F.date_from_unix_date(day).alias("sale_date"), "category", "orders", *columns)
+        movements.select(sale_date, "category", "orders", *columns)
         .where(F.col("orders") > 0)
         .drop("orders")
     )
@@ -95,12 +96,12 @@ def weekly_growth(silver: DataFrame) -> DataFrame:
     """Each category's weekly revenue, its growth on the week before, its share and its rank."""
     cents, previous = F.col("cents"), F.col("previous_cents")
     week = Window.partitionBy("week_start")
-    week_before = Window.partitionBy("category").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    history = Window.partitionBy("category").orderBy(F.unix_date("week_start"))
     return (
         purchases(silver)
         .groupBy(week_of("event_time").alias("week_start"), "category")
         .agg(total_cents("amount").alias("cents"))
-        .withColumn("previous_cents", F.sum(cents).over(week_before))
+        .withColumn("previous_cents", F.sum(cents).over(history.rangeBetween(-7, -7)))
         .select(
             "week_start",
             "category",
@@ -125,7 +126,9 @@ def revenue_anomalies(silver: DataFrame, factor: float = 2.0) -> DataFrame:
         .rangeBetween(-28, -7)
     )
     cents, baseline = F.col("cents"), F.col("baseline_cents")
-    days, total, least, most = (f(cents).over(four_weeks_before) for f in (F.count, F.sum, F.min, F.max))
+    days, total, least, most = (
+        aggregate(cents).over(four_weeks_before) for aggregate in (F.count, F.sum, F.min, F.max)
+    )
     # Of three or four values, those left without the two extremes average to the median.
     median = F.when(days >= 3, (total - least - most) / (days - 2))
     verdict = (

@@ -29,7 +29,9 @@ def daily_buyer_sketches(silver: DataFrame) -> DataFrame:
     return (
         with_sale_date(purchases(silver))
         .groupBy(*GOLD_KEY)
-        .agg(F.count("*").alias("orders"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("buyers"))
+        .agg(
+            F.count("*").alias("orders"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("buyers")
+        )
     )
 
 

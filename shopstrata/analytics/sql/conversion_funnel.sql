@@ -1,4 +1,6 @@
-WITH opened AS (SELECT user_id, product_id, min(event_time) AS opened_at FROM product_views GROUP BY ALL),
+WITH opened AS (
+    SELECT user_id, product_id, min(event_time) AS opened_at FROM product_views GROUP BY ALL
+),
 carted AS (
     SELECT *, (
         SELECT min(event_time) FROM valid_events e

@@ -4,7 +4,8 @@ WITH days AS (
 compared AS (
     SELECT *, (
         SELECT if(count(*) >= 3, median(p.cents), NULL) FROM days p
-        WHERE p.category IS NOT DISTINCT FROM d.category AND d.sale_date - p.sale_date IN (7, 14, 21, 28)
+        WHERE p.category IS NOT DISTINCT FROM d.category
+          AND d.sale_date - p.sale_date IN (7, 14, 21, 28)
     ) AS usual
     FROM days d
 )

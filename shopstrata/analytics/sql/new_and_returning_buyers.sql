@@ -10,5 +10,6 @@ SELECT sale_date,
        coalesce(sum(cents) FILTER (kind = 'new'), 0) / 100 AS new_revenue,
        coalesce(sum(cents) FILTER (kind = 'returning'), 0) / 100 AS returning_revenue,
        coalesce(sum(cents) FILTER (kind = 'anonymous'), 0) / 100 AS anonymous_revenue,
-       (SELECT count(DISTINCT user_id) FROM sales s WHERE s.sale_date <= m.sale_date) AS buyers_to_date
+       (SELECT count(DISTINCT user_id) FROM sales s WHERE s.sale_date <= m.sale_date)
+           AS buyers_to_date
 FROM marked m GROUP BY sale_date

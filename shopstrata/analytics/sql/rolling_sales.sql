@@ -5,7 +5,8 @@ WITH covered AS (
 )
 SELECT sale_date, category,
        coalesce(sum(cents) FILTER (in_week), 0) / 100 AS revenue_7d,
-       count(*) FILTER (in_week) AS orders_7d, count(DISTINCT user_id) FILTER (in_week) AS buyers_7d,
+       count(*) FILTER (in_week) AS orders_7d,
+       count(DISTINCT user_id) FILTER (in_week) AS buyers_7d,
        coalesce(sum(cents), 0) / 100 AS revenue_28d,
        count(*) AS orders_28d, count(DISTINCT user_id) AS buyers_28d
 FROM covered GROUP BY ALL

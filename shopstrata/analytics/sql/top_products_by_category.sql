@@ -1,5 +1,6 @@
 WITH sold AS (
-    SELECT date_trunc('month', sale_date)::DATE AS sale_month, category, product_id, min(name) AS name,
+    SELECT date_trunc('month', sale_date)::DATE AS sale_month, category, product_id,
+           min(name) AS name,
            coalesce(sum(cents), 0) / 100 AS revenue, count(*) AS orders,
            count(DISTINCT user_id) AS unique_buyers
     FROM purchases WHERE product_id IS NOT NULL GROUP BY ALL

@@ -6,7 +6,8 @@ from shopstrata import schemas
 from shopstrata.cli.command import Commands, Run, argument
 from shopstrata.cli.layers import CHANGES
 from shopstrata.jobs import compaction, extract, incremental
-from shopstrata.jobs.incremental import EVENT_DATE, DailyLayers
+from shopstrata.jobs.incremental import DailyLayers
+from shopstrata.plans.silver import EVENT_DATE
 from shopstrata.sources.daily_tables import DailyTable
 
 commands = Commands()

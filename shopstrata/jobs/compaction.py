@@ -37,7 +37,9 @@ def compact(table: DailyTable, target: int = TARGET_FILE_BYTES) -> dict[date | N
         if files_wanted(files, size, target) != files
     }
     table.rewrite_days(
-        plan, lambda rows: rows, arrange=lambda rows: _one_task_per_file(rows, table.day_column, plan)
+        plan, lambda rows: rows, arrange=lambda rows: _one_task_per_file(
+            rows, table.day_column, plan
+        )
     )
     log.info("Compacted %d days of %s into %d files", len(plan), table.name, sum(plan.values()))
     return plan

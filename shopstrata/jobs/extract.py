@@ -39,7 +39,7 @@ def extract_coverage(
     fraction: float = DEFAULT_FRACTION,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """For each user: their rows in the source, whether they are chosen, and their extracted rows."""
+    """For each user: their source rows, whether they are chosen, and their extracted rows."""
     counts = count_on_each_side(events.select("user_id").dropna(), extract.select("user_id"))
     return counts.select(
         "user_id",

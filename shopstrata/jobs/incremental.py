@@ -10,29 +10,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.functions.clock import day_of, days_between
+from shopstrata.functions.clock import days_between
 from shopstrata.functions.events import is_sale, is_valid
 from shopstrata.operators.skew import lookup_join
 from shopstrata.plans.catalog import current_catalog
 from shopstrata.plans.corrections import latest_arrivals, merge_events
 from shopstrata.plans.gold import daily_sales
-from shopstrata.plans.silver import enrich
+from shopstrata.plans.silver import EVENT_DATE, enrich, with_event_date
 from shopstrata.schemas import EVENT_COLUMNS
 from shopstrata.session import materialize
-from shopstrata.sources.daily_tables import DailyTable, Days, days_in
+from shopstrata.sources.daily_tables import DailyTable, Days, days_in, with_batch_id
 from shopstrata.sources.layers import Layers, sibling
 from shopstrata.sources.ledger import Ledger
 from shopstrata.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-EVENT_DATE = "event_date"
-
-
-def with_event_date(events: DataFrame) -> DataFrame:
-    """Add the column by which bronze and silver are partitioned."""
-    return events.withColumn(EVENT_DATE, day_of("event_time"))
-
 
 def upsert_products(spark: SparkSession, table: str, changes: DataFrame) -> int:
     """Apply a log of edits and deletes to the stored catalog; returns its new number of rows."""
@@ -58,7 +51,7 @@ class DailyLayers:
 
     def store_events(self, events: DataFrame) -> int:
         """Replace bronze events; returns their number."""
-        return self.events.replace(_bronze_rows(events, batch_id=None))
+        return self.events.replace(with_batch_id(_bronze_rows(events)))
 
     def initialize(self, events: DataFrame, products: DataFrame) -> dict[str, int]:
         """Build all layers from the history so far; returns each table's row count."""
@@ -71,8 +64,8 @@ class DailyLayers:
 
     def append_to_bronze(self, events: DataFrame, batch_id: str) -> int:
         """Add a batch to bronze alone, to be published by a later backfill."""
-        rows = _bronze_rows(events, batch_id)
-        return _append_once(self.events, rows, days_in(rows, EVENT_DATE), batch_id)
+        rows = _bronze_rows(events)
+        return self.events.append_once(rows, days_in(rows, EVENT_DATE), batch_id)
 
     def apply_batch(self, events: DataFrame, batch_id: str) -> bool:
         """Append a batch to bronze and silver, and rewrite the gold days on which it has sales.
@@ -86,10 +79,10 @@ class DailyLayers:
         if self.applied_batches.finished_steps(batch_id):
             log.info("Batch %s was applied before", batch_id)
             return False
-        rows = _bronze_rows(events, batch_id)
+        rows = _bronze_rows(events)
         days, sale_days = _touched_days(rows)
-        appended = _append_once(self.events, rows, days, batch_id)
-        _append_once(self.silver, self._silver_rows(rows), days, batch_id)
+        appended = self.events.append_once(rows, days, batch_id)
+        self.silver.append_once(self._silver_rows(rows), days, batch_id)
         self._rebuild_gold(sale_days)
         self.applied_batches.record(batch_id, "applied", appended)
         return True
@@ -146,21 +139,11 @@ class DailyLayers:
         return self.gold.overwrite_days(days, daily_sales(self.silver.read_days(days)))
 
 
-def _bronze_rows(events: DataFrame, batch_id: str | None) -> DataFrame:
-    lineage = {"origin": F.lit("kept"), "batch_id": F.lit(batch_id).cast("string")}
-    return with_event_date(events.select(*EVENT_COLUMNS).withColumns(lineage))
+def _bronze_rows(events: DataFrame) -> DataFrame:
+    return with_event_date(events.select(*EVENT_COLUMNS, F.lit("kept").alias("origin")))
 
 
 def _touched_days(bronze_rows: DataFrame) -> tuple[Days, Days]:
     """The days of some events, and those among them that have a sale."""
     sales = dict(bronze_rows.groupBy(EVENT_DATE).agg(F.count_if(is_sale())).collect())
     return set(sales), {day for day, count in sales.items() if count}
-
-
-def _append_once(table: DailyTable, rows: DataFrame, days: Days, batch_id: str) -> int:
-    """Append the rows of a batch that no earlier, interrupted attempt has stored."""
-    table.finish_rewrite()
-    stored = table.read_days(days).where(F.col("batch_id") == batch_id)
-    if not stored.isEmpty():
-        rows = materialize(rows.exceptAll(stored.select(rows.columns)))
-    return table.append(rows)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstrata import schemas
 from shopstrata.plans import landing
+from shopstrata.session import materialize
 from shopstrata.sources import csv_files
 from shopstrata.sources.tables import Table
 
@@ -75,10 +76,14 @@ def load_validated_events(lines: DataFrame, table: str, quarantine_table: str) -
     The quarantine is written first, so that a new bronze table is never without its rejects.
     """
     spark = lines.sparkSession
-    checked = landing.validated_lines(lines)
     is_accepted = F.col("reason").isNull()
+    # The lines are parsed once for both tables, and only rejected ones keep their text.
+    rejected_text = F.when(~is_accepted, F.col("line_text"))
+    checked = materialize(landing.validated_lines(lines).withColumn("line_text", rejected_text))
     rejects = checked.where(~is_accepted).drop(*schemas.EVENT_COLUMNS)
     rejected = Table(spark, quarantine_table).replace(rejects)
-    accepted = Table(spark, table).replace(checked.where(is_accepted).select(*schemas.EVENT_COLUMNS))
+    accepted = Table(spark, table).replace(
+        checked.where(is_accepted).select(*schemas.EVENT_COLUMNS)
+    )
     log.info("Accepted %d lines and rejected %d", accepted, rejected)
     return {"accepted": accepted, "rejected": rejected}

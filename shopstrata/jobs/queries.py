@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from shopstrata import schemas
 from shopstrata.functions.money import total_money
 from shopstrata.jobs import build, compaction, extract, incremental, ingest, inspection, refresh
-from shopstrata.jobs.incremental import EVENT_DATE, DailyLayers
-from shopstrata.plans.silver import enrich
+from shopstrata.jobs.incremental import DailyLayers
+from shopstrata.plans.silver import EVENT_DATE, enrich, with_event_date
 from shopstrata.quality.profile import schema_report
 from shopstrata.session import materialize
 from shopstrata.sources.arrivals import in_arrival_order
@@ -113,11 +113,15 @@ def csv_scan_header_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schemas found when both datasets are landed as CSV and loaded without declaring any."""
     workspace = Workspace.create(spark)
-    events_path, products_path = ingest.land(*load_bronze(spark, data_dir), workspace.path("landing"))
+    events_path, products_path = ingest.land(
+        *load_bronze(spark, data_dir), workspace.path("landing")
+    )
 
     def found(dataset: str, path: str, table: str) -> DataFrame:
         ingest.load_inferred(spark, path, table, exported=True)
-        return schema_report(Table(spark, table).read()).select(F.lit(dataset).alias("dataset"), "*")
+        return schema_report(Table(spark, table).read()).select(
+            F.lit(dataset).alias("dataset"), "*"
+        )
 
     return found("events", events_path, workspace.layers.events).unionByName(
         found("products", products_path, workspace.layers.products)
@@ -139,7 +143,9 @@ def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing lines that a validated load rejects, each with its reason."""
     layers = Workspace.create(spark).layers
     quarantine = sibling(layers.events, "quarantined_lines")
-    ingest.load_validated_events(load(spark, data_dir, "event_csv_lines"), layers.events, quarantine)
+    ingest.load_validated_events(
+        load(spark, data_dir, "event_csv_lines"), layers.events, quarantine
+    )
     return Table(spark, quarantine).read()
 
 
@@ -255,7 +261,7 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = DailyTable(spark, Workspace.create(spark).layers.silver, EVENT_DATE)
     products = load(spark, data_dir, "products")
     for batch in in_arrival_order(load(spark, data_dir, "event_arrivals"), 3):
-        silver.append(incremental.with_event_date(enrich(batch, products)))
+        silver.append(with_event_date(enrich(batch, products)))
 
     def file_counts(name: str) -> DataFrame:
         return silver.files_per_day().select(EVENT_DATE, F.col("files").alias(name))

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH examined AS (
     SELECT *,
            CASE WHEN texts[1] IS NOT NULL AND ids[1] IS NULL THEN 'event_id'
                 WHEN texts[2] IS NOT NULL AND ids[2] IS NULL THEN 'user_id'
@@ -10,5 +10,6 @@ WITH judged AS (
                 WHEN malformed IS NOT NULL THEN 'bad_value' END AS reason
     FROM event_lines WHERE is_data
 )
-SELECT file_name, line_no, line_text, reason, if(reason = 'bad_value', malformed, NULL) AS bad_column
-FROM judged WHERE reason IS NOT NULL
+SELECT file_name, line_no, line_text, reason,
+       if(reason = 'bad_value', malformed, NULL) AS bad_column
+FROM examined WHERE reason IS NOT NULL

@@ -1,5 +1,6 @@
 WITH states AS (
-    SELECT product_id, NULL::TIMESTAMP AS valid_from, {'n': name, 'c': category, 'p': price} AS state
+    SELECT product_id, NULL::TIMESTAMP AS valid_from,
+           {'n': name, 'c': category, 'p': price} AS state
     FROM products
     QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY name, category, price) = 1
     UNION ALL
@@ -14,10 +15,12 @@ turns AS (
             lag(state) OVER (PARTITION BY product_id ORDER BY valid_from NULLS FIRST)
 ),
 periods AS (
-    SELECT *, lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from NULLS FIRST) AS valid_to
+    SELECT *, lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from NULLS FIRST)
+               AS valid_to
     FROM turns
 )
 SELECT product_id,
-       row_number() OVER (PARTITION BY product_id ORDER BY valid_from NULLS FIRST)::INT AS version_no,
+       row_number() OVER (PARTITION BY product_id ORDER BY valid_from NULLS FIRST)::INT
+           AS version_no,
        state.n AS name, state.c AS category, state.p AS price, valid_from, valid_to
 FROM periods WHERE state IS NOT NULL

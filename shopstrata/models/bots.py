@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.clock import day_of, slice_of
 from shopstrata.functions.events import CART, PURCHASE, is_type, is_valid
 from shopstrata.functions.money import ratio
-from shopstrata.operators.skew import lookup_join
+from shopstrata.operators.skew import lookup_join, per_key
 from shopstrata.session import materialize
 
 
@@ -35,12 +35,12 @@ class BotRules:
 
 
 def detect_bots(events: DataFrame, rules: BotRules = BotRules()) -> DataFrame:
-    """One row per user with their activity pattern, the ``reasons`` to suspect them, and ``is_bot``.
+    """Each user's activity pattern, the ``reasons`` to suspect them, and the verdict ``is_bot``.
 
-    Resent events count once. Activity shrinks by hour and then by day, so that the busiest accounts,
-    the very ones sought here, never meet in one task.
+    Resent events count once. Activity shrinks by hour and then by day, so that the events of the
+    busiest accounts, the very ones sought here, never meet in one task.
     """
-    users = materialize(_activity(events))
+    users = materialize(per_key(events.dropna(subset=["user_id"]), ["user_id"], _activity))
     median_events, usual_intent = users.agg(
         F.percentile_approx("event_count", 0.5), F.avg("intent_share")
     ).first()

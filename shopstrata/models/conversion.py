@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.analytics.journeys import CART_LIFETIME
+from shopstrata.analytics.journeys import CART_LIFETIME, moments
 from shopstrata.functions.clock import day_of, midnight
-from shopstrata.functions.events import CART, PURCHASE, VIEW, is_type, is_valid
+from shopstrata.functions.events import CART, PURCHASE, VIEW
 from shopstrata.operators.skew import HotKeys, lookup_join
 from shopstrata.operators.timeline import Timeline
 from shopstrata.session import materialize
@@ -26,13 +26,14 @@ def labelled_carts(events: DataFrame, products: DataFrame) -> DataFrame:
     That is the user's earlier views and purchases of the product, how their earlier carts ended,
     and the product's list price.
     """
-    events = events.where(is_valid(*_INTEREST) & is_type(VIEW, CART, PURCHASE))
-    carts = materialize(_carts_with_product_history(events))
+    carts = materialize(_carts_with_product_history(events.dropna(subset=_INTEREST)))
     prices = products.groupBy("product_id").agg(F.avg("price").alias("price"))
     return lookup_join(_with_user_history(carts), prices, ["product_id"], profile=carts)
 
 
-def score_carts(events: DataFrame, products: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def score_carts(
+    events: DataFrame, products: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """Give the carts of a range of days a ``score``, their predicted chance of conversion.
 
     The logistic regression learns only from carts whose outcome was settled before ``first_day``.
@@ -56,7 +57,9 @@ def _learn_log_odds(training: DataFrame) -> Column:
         F.col("converted").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=1e-3, tol=1e-4, family="binomial").fit(examples)
-    terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray())]
+    terms = [
+        feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray())
+    ]
     return sum(terms, F.lit(model.intercept))
 
 
@@ -75,15 +78,17 @@ def _features() -> list[Column]:
 
 def _carts_with_product_history(events: DataFrame) -> DataFrame:
     time = F.col("event_time")
-    instants = events.groupBy(*_INTEREST, time).agg(
-        *[F.bool_or(is_type(event_type)).alias(event_type) for event_type in (VIEW, CART, PURCHASE)]
-    )
+    instants = moments(events, VIEW, CART, PURCHASE)
     timeline = Timeline(HotKeys.measure(events, _INTEREST), "event_time")
     purchase_time = F.when(F.col(PURCHASE), time)
-    history = timeline.count_before(instants, earlier_views=F.col(VIEW), earlier_purchases=F.col(PURCHASE))
+    history = timeline.count_before(
+        instants, earlier_views=F.col(VIEW), earlier_purchases=F.col(PURCHASE)
+    )
     bought_at, deadline = F.coalesce(purchase_time, "next_purchase"), time + F.lit(CART_LIFETIME)
     return (
-        timeline.following(history.where(F.col(CART) | F.col(PURCHASE)), next_purchase=purchase_time)
+        timeline.following(
+            history.where(F.col(CART) | F.col(PURCHASE)), next_purchase=purchase_time
+        )
         .where(CART)
         .select(
             *_INTEREST,

@@ -23,7 +23,7 @@ _PLACES_PER_ROW = 1024
 
 
 def recommend(events: DataFrame, count: int = 10) -> DataFrame:
-    """The ``count`` best products for each user among those they have not bought, or all if fewer."""
+    """Each user's ``count`` best products among those they have not bought, or all if fewer."""
     events = events.where(is_valid("user_id", "product_id") & is_type(VIEW, CART, PURCHASE))
     interests = materialize(
         events.groupBy("user_id", "product_id").agg(

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -90,7 +90,9 @@ class HotKeys:
         hashes_by_count = defaultdict(list)
         for key_hash, count in self.pieces.items():
             hashes_by_count[count].append(key_hash)
-        cases = [f"WHEN {self._has_hash_in(hashes)} THEN {n}" for n, hashes in hashes_by_count.items()]
+        cases = [
+            f"WHEN {self._has_hash_in(hashes)} THEN {n}" for n, hashes in hashes_by_count.items()
+        ]
         return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
 
     def _has_hash_in(self, hashes: Iterable[int]) -> str:
@@ -98,6 +100,27 @@ class HotKeys:
         return f"xxhash64({columns}) IN ({', '.join(map(str, hashes))})"
 
 
+def per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[DataFrame], DataFrame],
+    compute_hot: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Run several steps that all stay within a key, shuffling the rows of ordinary keys only once.
+
+    A chain of ever coarser aggregates is safe for a hot key, but costs a shuffle per step. Only hot
+    keys pay that here. The others are partitioned by key up front, which serves every step.
+
+    Args:
+        compute_hot: The way to treat hot keys, if ``compute`` would hold a key in one task.
+    """
+    hot = HotKeys.measure(rows, keys)
+    ordinary = compute(rows.where(~hot.is_hot()).repartition(*keys))
+    if not hot:
+        return ordinary
+    return ordinary.unionByName((compute_hot or compute)(rows.where(hot.is_hot())))
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -142,6 +165,25 @@ def lookup_join(
     return facts.join(lookup.withColumnsRenamed(renamed), on, how).drop(SALT, *renamed.values())
 
 
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    The right side's hot rows are first dealt into lanes, and the left side meets them lane by lane.
+    """
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, list(keys)).where(condition)
+    hot = HotKeys.measure(right, keys)
+    return lookup_join(
+        hot.replicate(left).withColumnRenamed(SALT, "_lane"),
+        hot.spread(right, right.columns).withColumnRenamed(SALT, "_lane"),
+        [*keys, "_lane"],
+        "inner",
+        condition=condition,
+    ).drop("_lane")
+
+
 def _replicate_as_typed_in(facts: DataFrame, lookup: DataFrame, hot: HotKeys) -> DataFrame:
     """Replicate the lookup's hot rows. Equal keys only hash alike if they have the same type."""
     typed = {f"_typed_{key}": F.col(key).try_cast(facts.schema[key].dataType) for key in hot.keys}

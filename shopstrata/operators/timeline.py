@@ -1,4 +1,4 @@
-"""Looking back and ahead along each key's rows in time order, without sorting a hot key in one task.
+"""Looking back and ahead along each key's rows, without sorting a hot key in one task.
 
 An ordinary key is one window partition. A hot key is cut into short time slices that are sorted
 apart. Each slice is summarized in one row, and the summaries of the slices before it enter its
@@ -88,30 +88,22 @@ class Timeline:
 
 
 def asof_join(
-    probes: DataFrame,
-    marks: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    *,
-    forward: bool = False,
-    profile: DataFrame | None = None,
+    probes: DataFrame, marks: DataFrame, keys: Sequence[str], time: str, *, forward: bool = False
 ) -> DataFrame:
     """Give each probe the latest mark of its key at or before its time.
 
     With ``forward`` it gets the earliest mark at or after its time. Every probe comes back once,
     with the mark's other columns added, or nulls if there is no such mark. A null key matches
     nothing. The sides are merged in time order, so the cost is a sort and never probes times marks.
+    Both are read more than once, so store them first if they are costly to compute.
 
     Args:
         probes: Rows with a non-null time.
         marks: At most one row per key and time.
-        profile: Rows whose keys are distributed like those of both sides but are cheaper to read.
     """
     instant = [*keys, time]
     marks = marks.dropna(subset=instant)
-    if profile is None:
-        profile = probes.select(*keys).unionByName(marks.select(*keys))
-    hot = HotKeys.measure(profile, keys)
+    hot = HotKeys.measure(probes.select(*keys).unionByName(marks.select(*keys)), keys)
     if not hot:
         return _merge(probes, marks, hot, time, forward)
 
@@ -123,7 +115,9 @@ def asof_join(
     return ordinary.unionByName(lookup_join(hot_probes, answers, instant))
 
 
-def _merge(probes: DataFrame, marks: DataFrame, hot: HotKeys, time: str, forward: bool) -> DataFrame:
+def _merge(
+    probes: DataFrame, marks: DataFrame, hot: HotKeys, time: str, forward: bool
+) -> DataFrame:
     """Sort both sides into one timeline on which a probe also sees the mark of its own instant."""
     payload = F.struct(*[column for column in marks.columns if column not in (*hot.keys, time)])
     both = probes.withColumn("_side", F.lit(0)).unionByName(

@@ -122,6 +122,7 @@ def _by_merge(events: DataFrame, first_load: DataFrame, edits: DataFrame) -> Dat
     marks = edits.select(
         "product_id", F.col("valid_from").alias("event_time"), F.struct("details").alias("edit")
     )
+    events = materialize(events)
     edited = asof_join(events, marks, _PRODUCT, "event_time")
     return (
         lookup_join(edited, first_load, _PRODUCT, condition=F.col("edit").isNull(), profile=events)

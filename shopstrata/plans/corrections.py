@@ -47,7 +47,7 @@ def one_row_per_event(events: DataFrame) -> DataFrame:
 
 
 def one_category_per_product(products: DataFrame) -> DataFrame:
-    """Each product's smallest non-null category, with the number of catalog ``copies`` of its id."""
+    """Each product's smallest non-null category, with its number of catalog ``copies``."""
     return (
         products.dropna(subset=["product_id"])
         .groupBy("product_id")

@@ -93,7 +93,9 @@ def validated_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("bad_column").isNotNull(), "bad_value")
     )
     return (
-        parsed.withColumn("bad_column", F.when(F.col("header_ok") & has_all_fields, first_malformed))
+        parsed.withColumn(
+            "bad_column", F.when(F.col("header_ok") & has_all_fields, first_malformed)
+        )
         .withColumn("reason", reason)
         .select(*lines.columns, "reason", "bad_column", *EVENT_COLUMNS)
     )

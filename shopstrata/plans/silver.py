@@ -9,11 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
+from shopstrata.functions.clock import day_of
 from shopstrata.functions.events import REQUIRED_COLUMNS, has_all, is_valid, revenue_of
 from shopstrata.functions.parsing import typed_column
 from shopstrata.operators.skew import lookup_join
 from shopstrata.schemas import PRODUCT_COLUMNS
 
+# The column by which bronze and silver are partitioned when they are stored by day.
+EVENT_DATE = "event_date"
+
+
+def with_event_date(events: DataFrame) -> DataFrame:
+    """Add the calendar day of each event."""
+    return events.withColumn(EVENT_DATE, day_of("event_time"))
+
 
 def valid_events(events: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """The events that have every required column. Nothing else is cleaned; repeats stay."""
@@ -76,6 +85,8 @@ def enrich(
 ) -> DataFrame:
     """Turn bronze events into silver rows. Extra event columns are carried along."""
     valid = valid_events(events, required)
+    # Sampling the unfiltered events for hot products reads one column instead of three.
+    profile = events if profile is None else profile
     return with_revenue(join_products(valid, product_details(products), profile))
 
 

@@ -1,8 +1,8 @@
-"""Cutting each user's events into sessions, without ever sorting a user's events.
+"""Cutting each user's events into sessions, however many events a user has.
 
 The clock is divided into cells as long as the session gap. A user's events within one cell always
-share a session, so an aggregate shrinks them to one span. Only spans are put in order, and however
-active a user is, they have at most one per cell.
+share a session, so an aggregate shrinks them to one span. Only spans are put in order, and even the
+busiest user has at most one per cell.
 """
 
 from datetime import timedelta
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.clock import slice_of
 from shopstrata.functions.events import is_purchase, is_valid
 from shopstrata.functions.money import total_money
+from shopstrata.operators.skew import lookup_join, per_key
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -45,12 +46,23 @@ def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
     A pause of more than ``gap`` ends a session; nothing else does.
     """
-    per_product = activity_spans(events, "product_id", gap=gap)
-    numbers = _number(activity_spans(events, gap=gap), gap).select("user_id", "cell", "session_no")
-    numbered = per_product.join(numbers, ["user_id", "cell"])
-    return numbered.groupBy("user_id", "session_no").agg(
-        *_combined_measures(), F.count_distinct("product_id").alias("product_count")
-    )
+
+    def summarize(numbered: DataFrame) -> DataFrame:
+        products = F.count_distinct("product_id").alias("product_count")
+        return numbered.groupBy("user_id", "session_no").agg(*_combined_measures(), products)
+
+    def of_ordinary_users(rows: DataFrame) -> DataFrame:
+        return summarize(_number(activity_spans(rows, "product_id", gap=gap), gap))
+
+    def of_hot_users(rows: DataFrame) -> DataFrame:
+        # Their products are too many to be sorted along, and look their session up by cell.
+        cell = ["user_id", "cell"]
+        numbers = _number(activity_spans(rows, gap=gap), gap).select(*cell, "session_no")
+        per_product = activity_spans(rows, "product_id", gap=gap)
+        return summarize(lookup_join(per_product, numbers, cell, "inner"))
+
+    signed_in = events.dropna(subset=["user_id"])
+    return per_key(signed_in, ["user_id"], of_ordinary_users, of_hot_users)
 
 
 def _number(spans: DataFrame, gap: timedelta) -> DataFrame:

@@ -35,7 +35,9 @@ def audit_files(lines: DataFrame) -> DataFrame:
             F.count_if(~is_header() & ~is_data()).alias("blank_lines"),
             F.count_if(is_data() & (width < len(EVENTS))).alias("short_lines"),
             F.count_if(is_data() & (width > len(EVENTS))).alias("long_lines"),
-            F.count_if(is_data() & (F.col("line_text") == F.col("header"))).alias("repeated_headers"),
+            F.count_if(
+                is_data() & (F.col("line_text") == F.col("header"))
+            ).alias("repeated_headers"),
             _content_digest().alias("digest"),
         )
     )
@@ -69,10 +71,14 @@ def type_drift(lines: DataFrame) -> DataFrame:
     )
     column = ["file_name", "index"]
     fields = lines.where(is_header() | is_data()).select(
-        "file_name", "line_no", F.posexplode(split_fields(F.col("line_text"))).alias("index", "field")
+        "file_name", "line_no", F.posexplode(
+            split_fields(F.col("line_text"))
+        ).alias("index", "field")
     )
     names = fields.where(is_header()).select(*column, field.alias("column_name"))
-    kinds = fields.groupBy(column).agg(value_count.alias("value_count"), kind.alias("inferred_kind"))
+    kinds = fields.groupBy(column).agg(
+        value_count.alias("value_count"), kind.alias("inferred_kind")
+    )
 
     declared = F.get(F.lit([kind_of(known.dataType) for known in EVENTS]), "index")
     return names.join(kinds, column).select(

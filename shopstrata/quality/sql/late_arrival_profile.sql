@@ -1,5 +1,6 @@
 WITH arrived AS (
-    SELECT arrived_at::DATE AS arrival_date, (arrival_date - event_time::DATE)::INT AS days_late, amount,
+    SELECT arrived_at::DATE AS arrival_date, (arrival_date - event_time::DATE)::INT AS days_late,
+           amount,
            event_id IS NOT NULL AND event_time IS NOT NULL AND event_type = 'purchase' AS sold
     FROM event_arrivals
 )

@@ -84,3 +84,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. What is lost is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

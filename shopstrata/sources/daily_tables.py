@@ -12,12 +12,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.session import settings_applied
+from shopstrata.session import materialize, settings_applied
 from shopstrata.sources.markers import read_marker, write_marker
 from shopstrata.sources.tables import Table, quoted
 
 log = logging.getLogger(__name__)
 
+BATCH_ID = "batch_id"
+
 # None stands for the rows that have no day.
 Days = Collection[date | None]
 Transform = Callable[[DataFrame], DataFrame]
@@ -26,6 +28,11 @@ Transform = Callable[[DataFrame], DataFrame]
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
+def with_batch_id(rows: DataFrame, batch_id: str | None = None) -> DataFrame:
+    """Add the column that a table needs for ``append_once``."""
+    return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("string"))
+
+
 def days_in(rows: DataFrame, day: Column | str) -> set[date | None]:
     """The distinct days among ``rows``."""
     return {found for (found,) in rows.select(day).distinct().collect()}
@@ -59,6 +66,19 @@ class DailyTable(Table):
             self.finish_rewrite()
         return super().append(rows)
 
+    def append_once(self, rows: DataFrame, days: Days, batch_id: str) -> int:
+        """Append a batch under its ``batch_id``, leaving out rows that an earlier attempt stored.
+
+        Args:
+            days: The days that the rows can have. Only these are searched for the earlier attempt.
+        """
+        self.finish_rewrite()
+        rows = with_batch_id(rows, batch_id)
+        stored = self.read_days(days).where(F.col(BATCH_ID) == batch_id)
+        if not stored.isEmpty():
+            rows = materialize(rows.exceptAll(stored.select(rows.columns)))
+        return super().append(rows)
+
     def overwrite_days(self, days: Days, rows: DataFrame) -> int:
         """Make ``rows`` the whole content of ``days``, leaving all other days untouched.
 

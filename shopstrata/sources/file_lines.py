@@ -7,7 +7,10 @@ from shopstrata.operators.skew import lookup_join
 from shopstrata.session import materialize, shuffle_partitions
 from shopstrata.sources.csv_files import source_file_name
 
-LINES_PER_PIECE = 1_000_000
+# Within these limits, a landed piece holds a fraction of one task's fair share of all lines.
+_MIN_LINES_PER_PIECE = 5_000
+_MAX_LINES_PER_PIECE = 2_000_000
+_PIECES_PER_TASK = 2
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -36,12 +39,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def write_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
     """Add the CSV files that a table of lines describes to a landing folder.
 
     No task has to write a huge file alone: each file becomes a ``file_name=...`` folder of pieces
     that all start with its header. The CSV readers report the pieces under the original name.
     """
+    tasks = shuffle_partitions(lines.sparkSession)
+    if lines_per_piece is None:
+        even_share = lines.count() // (tasks * _PIECES_PER_TASK)
+        lines_per_piece = min(max(even_share, _MIN_LINES_PER_PIECE), _MAX_LINES_PER_PIECE)
+
     is_header = F.col("line_no") == 1
     piece = F.greatest(F.floor((F.col("line_no") - 2) / lines_per_piece), F.lit(0))
     # CSV readers pass over a blank first line and would take the next one for the header.
@@ -57,7 +65,7 @@ def write_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_
         lines.where(~is_header)
         .withColumn("piece", piece)
         .unionByName(headers)
-        .repartition(shuffle_partitions(lines.sparkSession), "file_name", "piece")
+        .repartition(tasks, "file_name", "piece")
         .sortWithinPartitions("file_name", "piece", "line_no")
         .drop("line_no")
         .write.mode("append")

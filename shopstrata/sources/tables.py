@@ -184,4 +184,5 @@ class Table:
             spark.catalog.recoverPartitions(entry)
         if entry != name:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
-            spark.sql(f"ALTER TABLE {entry} RENAME TO {quoted('.'.join(self.name.split('.')[-2:]))}")
+            within_catalog = ".".join(self.name.split(".")[-2:])
+            spark.sql(f"ALTER TABLE {entry} RENAME TO {quoted(within_catalog)}")

@@ -41,7 +41,8 @@ current_catalog AS (
     SELECT product_id, name, category, price FROM latest_changes WHERE change_type <> 'delete'
 ),
 checked AS (
-    SELECT *, coalesce(if(comparison = '==', actual = expected, actual >= expected), false) AS passed
+    SELECT *, coalesce(if(comparison = '==', actual = expected, actual >= expected), false)
+               AS passed
     FROM (
         SELECT check_id, check_label,
                CASE metric
@@ -67,7 +68,7 @@ browsing_steps AS (
     WINDOW in_order AS (PARTITION BY user_id ORDER BY event_time, event_id, product_id)
     QUALIFY source <> target AND event_time - lag(event_time) OVER in_order <= INTERVAL 30 MINUTE
 ),
--- Every CSV line with its unquoted fields, and those fields read as each type; null if they are not.
+-- Every CSV line with its unquoted fields, and those fields read as each type where they fit it.
 csv_lines AS (
     SELECT *,
            line_no > 1 AND trim(line_text, ' ') <> '' AS is_data,

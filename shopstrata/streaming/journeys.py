@@ -1,5 +1,6 @@
 """Sessions and cart-to-purchase matches, kept right however late their events arrive."""
 
+import math
 from datetime import date, timedelta
 from functools import reduce
 from itertools import groupby
@@ -7,16 +8,27 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopstrata.analytics.journeys import CART_LIFETIME
 from shopstrata.functions.clock import day_of, midnight, slice_of
-from shopstrata.functions.events import CART, is_purchase, is_type, is_valid
+from shopstrata.functions.events import CART, PURCHASE, is_type, is_valid
+from shopstrata.operators.skew import lookup_join, many_to_many_join
+from shopstrata.plans.silver import EVENT_DATE, with_event_date
 from shopstrata.plans.visits import SESSION_COLUMNS, SESSION_GAP, activity_spans, merge_spans
-from shopstrata.sources.daily_tables import DailyTable, days_in
-from shopstrata.sources.tables import Table
+from shopstrata.session import cached
+from shopstrata.sources.daily_tables import BATCH_ID, DailyTable, days_in, with_batch_id
 from shopstrata.streaming.inbox import Inbox
 from shopstrata.streaming.sinks import Streams
 
+_INTEREST = ["user_id", "product_id"]
+
+_MATCH_TABLE = f"""
+    cart_arrival_id BIGINT, purchase_arrival_id BIGINT, user_id BIGINT, product_id BIGINT,
+    cart_time TIMESTAMP_NTZ, purchase_time TIMESTAMP_NTZ, amount DOUBLE,
+    {BATCH_ID} STRING, purchase_date DATE
+"""
+
 
 def maintain_sessions(
     streams: Streams, inbox: Inbox, table: str, gap: timedelta = SESSION_GAP
@@ -24,8 +36,8 @@ def maintain_sessions(
     """Keep a table of user sessions, stored by the ``start_date`` of each.
 
     A late event can extend a session or join two, which Spark's session windows allow only within
-    a watermark. So the table itself is the state: the days that hold a session near a batch's events
-    are merged with those events, and all other days stay as they are.
+    a watermark. So the table itself is the state: the days that hold a session near a batch's
+    events are merged with those events, and all other days stay as they are.
     """
 
     def with_start_date(sessions: DataFrame) -> DataFrame:
@@ -70,38 +82,51 @@ def match_carts_to_purchases(
 ) -> None:
     """Append each pair of a cart and a purchase of its product by its user within ``lifetime``.
 
-    Either may arrive first. The join key includes a period as long as the lifetime, so a busy user
-    and product spread over the state partitions and only rows that are close in time are compared.
+    Either may arrive first and at any delay, so a stream-to-stream join would have to hold every
+    cart and purchase in its state for ever. They are kept by day in ``<table>_events`` instead, and
+    a batch is joined to the days around its own.
     """
-    events = inbox.stream().where(is_valid("user_id", "product_id"))
+    stream = with_event_date(inbox.stream().where(is_valid(*_INTEREST) & is_type(CART, PURCHASE)))
+    stream = stream.drop("arrived_at", "event_id")
+    received = DailyTable(inbox.spark, f"{table}_events", EVENT_DATE)
+    received.create_if_missing(with_batch_id(stream).schema)
+    matches = DailyTable(inbox.spark, table, "purchase_date")
+    matches.create_if_missing(StructType.fromDDL(_MATCH_TABLE))
+    reach = math.ceil(lifetime / timedelta(days=1))
+
+    def match_batch(batch: DataFrame, name: str) -> None:
+        with cached(batch):
+            days = days_in(batch, EVENT_DATE)
+            nearby = {day + timedelta(days=n) for day in days for n in range(-reach, reach + 1)}
+            stored = received.read_days(nearby).where(F.col(BATCH_ID) != name).drop(BATCH_ID)
+            interests = batch.select(_INTEREST).distinct()
+            with cached(lookup_join(stored, interests, _INTEREST, "left_semi")) as earlier:
+                of_new_carts = _pairs(batch, earlier.unionByName(batch), lifetime)
+                of_earlier_carts = _pairs(earlier, batch, lifetime)
+                matches.append_once(of_new_carts.unionByName(of_earlier_carts), nearby, name)
+            received.append_once(batch, days, name)
+
+    streams.for_each_batch(stream, matches, match_batch)
+
+
+def _pairs(cart_events: DataFrame, purchase_events: DataFrame, lifetime: timedelta) -> DataFrame:
+    """Join within periods as long as the lifetime, so that only rows close in time meet."""
     period = slice_of("event_time", lifetime)
-    carts = events.where(is_type(CART)).select(
-        "user_id",
-        "product_id",
+    carts = cart_events.where(is_type(CART)).select(
+        *_INTEREST,
         period.alias("period"),
         F.col("arrival_id").alias("cart_arrival_id"),
         F.col("event_time").alias("cart_time"),
     )
-    purchases = events.where(is_purchase()).select(
-        "user_id",
-        "product_id",
+    purchases = purchase_events.where(is_type(PURCHASE)).select(
+        *_INTEREST,
         F.explode(F.array(period, period - 1)).alias("period"),
         F.col("arrival_id").alias("purchase_arrival_id"),
         F.col("event_time").alias("purchase_time"),
+        F.col(EVENT_DATE).alias("purchase_date"),
         "amount",
     )
     cart_time = F.col("cart_time")
-    pairs = (
-        carts.join(purchases, ["user_id", "product_id", "period"])
-        .where(F.col("purchase_time").between(cart_time, cart_time + F.lit(lifetime)))
-        .select(
-            "cart_arrival_id",
-            "purchase_arrival_id",
-            "user_id",
-            "product_id",
-            "cart_time",
-            "purchase_time",
-            "amount",
-        )
-    )
-    streams.append(pairs, Table(inbox.spark, table))
+    in_time = F.col("purchase_time").between(cart_time, cart_time + F.lit(lifetime))
+    pairs = many_to_many_join(carts, purchases, [*_INTEREST, "period"], in_time)
+    return pairs.drop("period")

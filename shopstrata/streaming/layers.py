@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.money import to_cents
-from shopstrata.jobs.incremental import EVENT_DATE, with_event_date
-from shopstrata.operators.merge import count_on_each_side
 from shopstrata.operators.skew import lookup_join
 from shopstrata.plans.gold import GOLD_KEY, purchases, sales_measures, with_sale_date
-from shopstrata.plans.silver import enrich, valid_events
+from shopstrata.plans.silver import EVENT_DATE, enrich, valid_events, with_event_date
 from shopstrata.schemas import EVENT_COLUMNS, EVENTS
+from shopstrata.session import cached
 from shopstrata.sources.csv_files import read_typed
 from shopstrata.sources.daily_tables import DailyTable, days_in, is_among
 from shopstrata.sources.tables import Table
@@ -76,20 +75,13 @@ def drop_resends(streams: Streams, inbox: Inbox, history: DataFrame, table: str)
     output.create_if_missing(events.schema)
 
     def append_unseen(batch: DataFrame, _name: str) -> None:
-        batch.persist()
-        try:
-            days = days_in(batch, EVENT_DATE)
-            earlier = history.where(is_among(EVENT_DATE, days)).select(batch.columns)
+        with cached(batch.distinct()) as arrived:
+            days = days_in(arrived, EVENT_DATE)
+            earlier = history.where(is_among(EVENT_DATE, days)).select(arrived.columns)
             known = output.read_days(days).unionByName(earlier)
             # Narrowed to the batch's ids first, the history is scanned but hardly shuffled.
-            seen = lookup_join(known, batch.select("event_id").distinct(), ["event_id"], "left_semi")
-            output.append(_unseen(seen, batch))
-        finally:
-            batch.unpersist()
+            ids = arrived.select("event_id").distinct()
+            seen = lookup_join(known, ids, ["event_id"], "left_semi").distinct()
+            output.append(arrived.subtract(seen))
 
     streams.for_each_batch(events, output, append_unseen)
-
-
-def _unseen(seen: DataFrame, batch: DataFrame) -> DataFrame:
-    counts = count_on_each_side(seen, batch)
-    return counts.where(F.col("source_copies") == 0).select(batch.columns)

@@ -113,7 +113,9 @@ def monitor_quality(
             F.count_if(is_unknown).alias("unknown_products"),
             F.count_if(~is_type(*EVENT_TYPES).eqNullSafe(True)).alias("odd_types"),
         )
-        .withColumn("passed", F.col("invalid_rows") * 100 <= F.col("arrivals") * max_invalid_percent)
+        .withColumn(
+            "passed", F.col("invalid_rows") * 100 <= F.col("arrivals") * max_invalid_percent
+        )
         .withColumn("arrival_date", day_of("arrival_hour"))
     )
     stored = DailyTable(inbox.spark, table, "arrival_date")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.plans.visits import SESSION_COLUMNS
 from shopstrata.schemas import EVENT_COLUMNS, GOLD_COLUMNS
+from shopstrata.sources.daily_tables import BATCH_ID
 from shopstrata.sources.datasets import load
 from shopstrata.sources.file_lines import write_files
 from shopstrata.sources.layers import Workspace, sibling
@@ -101,4 +102,4 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cart_purchase_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases paired with the cart events that led to them."""
     (pairs,) = _replay(spark, data_dir, journeys.match_carts_to_purchases, [], ["cart_purchases"])
-    return pairs
+    return pairs.drop(BATCH_ID, "purchase_date")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopstrata.session import runs_on_one_machine, settings_applied, shuffle_partitions
+from shopstrata.session import cached, runs_on_one_machine, settings_applied, shuffle_partitions
 from shopstrata.sources.daily_tables import DailyTable
 from shopstrata.sources.markers import path_exists
 from shopstrata.sources.tables import Table
@@ -17,7 +17,6 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # On a local disk the default checkpoint writer starts several processes for every file it renames.
@@ -65,14 +64,11 @@ class Streams:
         self._start(rows.writeStream.format("parquet").option("path", folder), table)
 
     def upsert(self, aggregates: DataFrame, table: DailyTable, keys: Sequence[str]) -> None:
-        """After each batch, write the rows of a streaming aggregate that changed into their days."""
+        """After each batch, write a streaming aggregate's changed rows into their days."""
 
         def write(changed: DataFrame, _batch_id: int) -> None:
-            changed.persist()
-            try:
+            with cached(changed):
                 table.upsert(changed, keys)
-            finally:
-                changed.unpersist()
 
         table.create_if_missing(aggregates.schema)
         self._start(aggregates.writeStream.outputMode("update").foreachBatch(write), table)

@@ -30,7 +30,9 @@ _CATEGORIES = ["Toys", "Toys", "toys", "Toys ", "Café", "Café", "Bed, Bath",
 _NAMES = ["Kite", "kite", 'Rule 12"', " padded ", "back\\slash", "\U0001f381", "～", "", None]
 
 _JUNK_IDS = ["N/A", "4410.0", "99999999999999999999", " 5", "+6", "007", "", '"8"', "1e3", "٣"]
-_JUNK_MONEY = ["$18.40", '"12,50"', "NaN", "Infinity", "1.5d", " 2.5", ".5", "5.", "1E2", '""', "-3"]
+_JUNK_MONEY = [
+    "$18.40", '"12,50"', "NaN", "Infinity", "1.5d", " 2.5", ".5", "5.", "1E2", '""', "-3"
+]
 _JUNK_TIMES = [
     "2024-02-30 10:00:00",
     "2024-03-10 02:30:00",
@@ -58,7 +60,9 @@ def datasets(seed: int = 1) -> dict[str, list[tuple]]:
     events += draw.sample(events, 40) + [(None,) * 6] * 2
     events += [(77, 7, "purchase", 3, 5.55, datetime(2024, 3, 10, 2, 30))] * 300
 
-    resent = draw.sample(events, 60) + [_event(draw, draw.randrange(2300, 3000)) for _ in range(500)]
+    resent = draw.sample(events, 60) + [
+        _event(draw, draw.randrange(2300, 3000)) for _ in range(500)
+    ]
     arrivals = [(no, _time(draw, _DAYS[:-2]), *event) for no, event in enumerate(resent * 2)][:600]
 
     changes = [_change(draw, change_id) for change_id in range(260)]
@@ -123,7 +127,9 @@ def _event_files(draw: random.Random) -> dict[str, list[str]]:
         fields = [
             mostly(str(draw.randrange(100)), _JUNK_IDS),
             mostly(str(draw.randrange(9)), _JUNK_IDS),
-            mostly("purchase", ['"purchase"', '"a,""b"""', " view", "back\\", '"end\\"', '""', "#x"]),
+            mostly(
+                "purchase", ['"purchase"', '"a,""b"""', " view", "back\\", '"end\\"', '""', "#x"]
+            ),
             mostly(str(draw.randrange(9)), _JUNK_IDS),
             mostly(f"{draw.randrange(5000) / 100}", _JUNK_MONEY),
             mostly(f"2024-03-1{draw.randrange(3)} 23:59:59", _JUNK_TIMES),
@@ -162,5 +168,7 @@ def _product_files() -> dict[str, list[str]]:
             PRODUCT_HEADER,
             "007,Bond",
         ],
-        "two.csv": [PRODUCT_HEADER, "1,Kite,Toys,2.5", f'x,"{"long " * 3000}",Toys,1', '8,"","",""'],
+        "two.csv": [
+            PRODUCT_HEADER, "1,Kite,Toys,2.5", f'x,"{"long " * 3000}",Toys,1', '8,"","",""'
+        ],
     }

@@ -30,7 +30,9 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     for name in found.column_names:
         if found[name].equals(expected[name]):
             continue
-        for row, (one, other) in enumerate(zip(found[name].to_pylist(), expected[name].to_pylist())):
+        for row, (one, other) in enumerate(
+            zip(found[name].to_pylist(), expected[name].to_pylist())
+        ):
             assert one == other or (name in INEXACT_COLUMNS and _close(one, other)), (
                 f"{name}: {found.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
             )

@@ -72,7 +72,9 @@ def test_tasks_in_separate_processes_share_only_the_stored_tables(run, events, p
     def separately(*arguments):
         options = ["--location", run.layers.location, "--prefix", run.prefix]
         command = [sys.executable, "-m", "shopstrata", *options, *arguments]
-        return subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, timeout=300)
+        return subprocess.run(
+            command, cwd=Path(__file__).parents[1], capture_output=True, timeout=300
+        )
 
     run("ingest-products", products)
     run("ingest-events", events, "--mode", "text")
@@ -96,7 +98,9 @@ def test_every_way_of_loading_leads_to_the_same_gold(run, events, products, mode
 
 
 @pytest.mark.parametrize(("expected", "status"), [(5.25, 0), (5.26, 1)])
-def test_verification_ends_with_its_verdict(run, events, products, csv_file, caplog, expected, status):
+def test_verification_ends_with_its_verdict(
+    run, events, products, csv_file, caplog, expected, status
+):
     checks = csv_file(
         "checks.csv",
         "check_id,check_label,metric,comparison,expected",
@@ -108,7 +112,9 @@ def test_verification_ends_with_its_verdict(run, events, products, csv_file, cap
     assert ("revenue is signed off" in caplog.text) == bool(status)
 
 
-def test_comparing_and_reconciling_end_with_their_verdicts(spark, run, events, products, changes, tmp_path):
+def test_comparing_and_reconciling_end_with_their_verdicts(
+    spark, run, events, products, changes, tmp_path
+):
     other = CommandLine(spark, run.layers.location)
     run("bootstrap", events, products, tmp_path / "landing")
     other("refresh", events, products)
@@ -127,7 +133,9 @@ def test_commands_that_derive_tables(run, events, products, changes):
     run("sample-users", f"{run.prefix}bronze.everyone", "--fraction", 1)
     assert run.read("silver.rejected_events").isEmpty()
     assert run.read("silver.product_history").count() == run.read("bronze.everyone").count() == 2
-    assert bag(run.read("silver.events_enriched").select("category")) == bag([("Toys",), ("Garden",)])
+    assert bag(
+        run.read("silver.events_enriched").select("category")
+    ) == bag([("Toys",), ("Garden",)])
 
 
 def test_the_incremental_commands_work_together(run, events, products, changes, csv_file):

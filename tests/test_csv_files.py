@@ -17,7 +17,9 @@ from tests.rows import at, bag, frame, numbered_lines
 
 def test_any_text_survives_an_export(spark, tmp_path):
     draw = random.Random(1)
-    texts = ["".join(draw.choices('a ,"\\\n\r\t#é\U0001f381', k=draw.randint(1, 6))) for _ in range(600)]
+    texts = [
+        "".join(draw.choices('a ,"\\\n\r\t#é\U0001f381', k=draw.randint(1, 6))) for _ in range(600)
+    ]
     catalog = rows.products(
         spark, (None,) * 4, *[(2**63 - 1, text, text[::-1], 123456789.01) for text in texts]
     )
@@ -36,7 +38,9 @@ def test_a_single_file_with_windows_line_endings(spark, layers, tmp_path):
     path = tmp_path / "day 1+2.csv"
     path.write_bytes(f"{EVENT_HEADER}\r\n1,x,view,3,0.5,2024-03-10 02:30:00\r\n\r\n".encode())
     assert ingest.load_events(spark, str(path), layers.events) == 1
-    assert bag(spark.table(layers.events)) == bag([(1, None, "view", 3, 0.5, at("2024-03-10 02:30"))])
+    assert bag(spark.table(layers.events)) == bag(
+        [(1, None, "view", 3, 0.5, at("2024-03-10 02:30"))]
+    )
     ingest.load_events_as_text(spark, str(path), layers.events)
     assert spark.table(layers.events).first()[:3] == ("day 1+2.csv", "1", "x")
 
@@ -65,12 +69,16 @@ def test_every_checked_line_goes_to_bronze_or_to_quarantine(spark, layers, odd_s
 
     by_header = sibling(layers.events, "by_header")
     ingest.load_events_by_header(lines, by_header, sibling(layers.events, "layouts"))
-    accepted = spark.table(by_header).join(spark.table(quarantine), ["file_name", "line_no"], "anti")
+    accepted = spark.table(by_header).join(
+        spark.table(quarantine), ["file_name", "line_no"], "anti"
+    )
     assert bag(spark.table(layers.events)) == bag(accepted.select(*schemas.EVENT_COLUMNS))
 
 
 def test_loading_by_header_reports_unknown_and_missing_columns(spark, layers, odd_shop):
     layouts = Table(spark, sibling(layers.events, "layouts"))
-    ingest.load_events_by_header(load(spark, odd_shop, "event_csv_lines"), layers.events, layouts.name)
+    ingest.load_events_by_header(
+        load(spark, odd_shop, "event_csv_lines"), layers.events, layouts.name
+    )
     swapped = layouts.read().where(F.col("file_name") == "swapped.csv").first()
     assert (swapped.unknown_columns, swapped.missing_columns) == (["note"], ["product_id"])

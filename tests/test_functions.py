@@ -53,10 +53,14 @@ def test_splitting_undoes_what_a_csv_writer_does(spark, quoting):
 
 
 def test_clock_arithmetic_ignores_daylight_saving(spark):
-    times = ["2024-03-10 01:59:59.999999", "2024-03-10 02:00", "2024-03-10 02:59", "2024-03-10 03:00"]
+    times = [
+        "2024-03-10 01:59:59.999999", "2024-03-10 02:00", "2024-03-10 02:59", "2024-03-10 03:00"
+    ]
     found = (
         frame(spark, "time timestamp_ntz", [(time,) for time in times])
-        .select(clock.hour_of("time"), clock.slice_of("time", timedelta(hours=1)), clock.week_of("time"))
+        .select(
+            clock.hour_of("time"), clock.slice_of("time", timedelta(hours=1)), clock.week_of("time")
+        )
         .collect()
     )
     hours, slices, weeks = zip(*found)

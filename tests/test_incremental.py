@@ -69,8 +69,8 @@ def test_a_batch_rewrites_only_its_gold_days_and_is_applied_once(spark, daily):
 @pytest.mark.parametrize(
     "stop",
     [
-        lambda: stop_after(DailyTable, "append", calls=1),
-        lambda: stop_after(DailyTable, "append", calls=2),
+        lambda: stop_after(DailyTable, "append_once", calls=1),
+        lambda: stop_after(DailyTable, "append_once", calls=2),
         stop_during_overwrite,
     ],
     ids=["after bronze", "after silver", "within gold"],
@@ -117,13 +117,17 @@ def test_failed_merges_leave_the_tables_readable(spark, daily):
         daily.merge_arrivals(failing(rows.arrivals(spark)))
     edit = rows.changes(spark, (1, "2024-02-01", "upsert", 1, "Kite", "Garden", 5.0))
     with pytest.raises(SparkRuntimeException):
-        upsert_products(spark, daily.products.name, edit.withColumn("name", F.raise_error("failed")))
+        upsert_products(
+            spark, daily.products.name, edit.withColumn("name", F.raise_error("failed"))
+        )
     _assert_equals_full_refresh(spark, daily, HISTORY)
 
 
 def test_catalog_changes_rewrite_only_the_days_of_changed_products(spark, daily):
     silver_before, gold_before = _files(daily.silver), _files(daily.gold)
-    daily.apply_catalog_changes(rows.changes(spark, (1, "2024-02-01", "upsert", 1, "Kite", "Garden", 5.0)))
+    daily.apply_catalog_changes(
+        rows.changes(spark, (1, "2024-02-01", "upsert", 1, "Kite", "Garden", 5.0))
+    )
     assert _rewritten(daily.silver, silver_before) == {1, 2}
     assert _rewritten(daily.gold, gold_before) == {1}
     _assert_equals_full_refresh(spark, daily, HISTORY)
@@ -132,7 +136,15 @@ def test_catalog_changes_rewrite_only_the_days_of_changed_products(spark, daily)
 
 @pytest.mark.parametrize(
     ("files", "megabytes", "wanted"),
-    [(1, 5, 1), (2, 127, 1), (9, 130, 1), (4, 130, 4), (400, 1280, 10), (10, 1280, 10), (2, 1280, 10)],
+    [
+        (1, 5, 1),
+        (2, 127, 1),
+        (9, 130, 1),
+        (4, 130, 4),
+        (400, 1280, 10),
+        (10, 1280, 10),
+        (2, 1280, 10),
+    ],
 )
 def test_how_many_files_a_day_should_have(files, megabytes, wanted):
     assert compaction.files_wanted(files, megabytes * MEGABYTE) == wanted
@@ -151,7 +163,9 @@ def test_compaction_rewrites_only_split_days_and_survives_a_stop(spark, daily):
 
 def test_a_large_day_is_compacted_into_files_near_the_target(spark, layers):
     table, target = DailyTable(spark, layers.silver, "day"), MEGABYTE // 8
-    noise = spark.range(60_000).select(F.xxhash64("id").alias("n"), F.lit(date(2024, 1, 1)).alias("day"))
+    noise = spark.range(60_000).select(
+        F.xxhash64("id").alias("n"), F.lit(date(2024, 1, 1)).alias("day")
+    )
     table.replace(noise)
     compaction.compact(table, target)
     (day,) = table.files_per_day().collect()
@@ -166,8 +180,11 @@ def test_appended_silver_ends_in_one_file_per_day(spark, request, shop):
     days = silver_compaction(spark, data_dir)
     expected = """
         SELECT event_time::DATE AS event_date, count(*) AS row_count,
-               coalesce(sum(round(amount * 100)) FILTER (event_type = 'purchase'), 0) / 100 AS revenue
+               coalesce(sum(round(amount * 100)) FILTER (event_type = 'purchase'), 0) / 100
+                   AS revenue
         FROM valid_arrivals LEFT JOIN products USING (product_id) GROUP BY ALL
     """
-    assert_same_table(days.drop("files_before", "files_after"), run_sql(with_common_tables(expected), data_dir))
+    assert_same_table(
+        days.drop("files_before", "files_after"), run_sql(with_common_tables(expected), data_dir)
+    )
     assert days.where("files_after <> 1 OR files_before NOT BETWEEN 1 AND 3").isEmpty()

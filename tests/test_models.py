@@ -52,8 +52,10 @@ def test_the_forecast_beats_or_matches_a_flat_mean(spark, request, shop, most_er
         SELECT c.category, day::DATE AS sale_date, coalesce(total_revenue, 0) AS actual_revenue,
                baseline_revenue
         FROM (
-            SELECT category, unnest(range(DATE '2024-03-25', DATE '2024-04-08', INTERVAL 1 DAY)) AS day,
-                   coalesce(sum(cents) FILTER (sale_date >= '2024-02-26'), 0) / 100 / 28 AS baseline_revenue
+            SELECT category,
+                   unnest(range(DATE '2024-03-25', DATE '2024-04-08', INTERVAL 1 DAY)) AS day,
+                   coalesce(sum(cents) FILTER (sale_date >= '2024-02-26'), 0) / 100 / 28
+                       AS baseline_revenue
             FROM purchases WHERE sale_date < '2024-03-25' GROUP BY category
         ) c
         LEFT JOIN gold g ON g.category IS NOT DISTINCT FROM c.category AND g.sale_date = day
@@ -62,7 +64,9 @@ def test_the_forecast_beats_or_matches_a_flat_mean(spark, request, shop, most_er
     days = found.toPandas()
     assert np.isfinite(days.predicted_revenue).all() and (days.predicted_revenue >= 0).all()
     error, flat_error = (
-        (days[column] - days.actual_revenue).abs().sum() for column in ("predicted_revenue", "baseline_revenue")
+        (days[column] - days.actual_revenue).abs().sum() for column in (
+            "predicted_revenue", "baseline_revenue"
+        )
     )
     assert error <= most_error * flat_error
 
@@ -70,7 +74,10 @@ def test_the_forecast_beats_or_matches_a_flat_mean(spark, request, shop, most_er
 def test_the_forecast_does_not_see_the_days_it_predicts(spark, small_shop):
     silver, first_day = silver_rows(spark, small_shop), queries.FORECAST_FROM
     predictions = [
-        {row[:2]: row.predicted_revenue for row in forecast.forecast_revenue(seen, first_day).collect()}
+        {
+            row[:2]: row.predicted_revenue
+            for row in forecast.forecast_revenue(seen, first_day).collect()
+        }
         for seen in (silver, silver.where(F.col("event_time") < midnight(first_day)))
     ]
     assert predictions[0] == pytest.approx(predictions[1])
@@ -103,10 +110,14 @@ def test_a_cart_score_uses_nothing_from_its_own_instant_or_later(spark, odd_shop
     events, products = load_bronze(spark, odd_shop)
     moment = F.lit("2024-03-24 02:00:00").cast("timestamp_ntz")
     time = F.col("event_time")
-    known_then = events.where((time < moment) | ((time == moment) & (F.col("event_type") == "cart")))
+    known_then = events.where(
+        (time < moment) | ((time == moment) & (F.col("event_type") == "cart"))
+    )
 
     def scores(seen):
-        scored = conversion.score_carts(seen, products, queries.HELD_OUT_FROM, queries.LAST_SCORED_DAY)
+        scored = conversion.score_carts(
+            seen, products, queries.HELD_OUT_FROM, queries.LAST_SCORED_DAY
+        )
         return {row[:3]: row.score for row in scored.where(F.col("cart_time") <= moment).collect()}
 
     with_hindsight = scores(events)
@@ -117,8 +128,10 @@ def test_a_cart_score_uses_nothing_from_its_own_instant_or_later(spark, odd_shop
 def test_recommendations_beat_the_most_popular_products(spark, request, shop, least_gain):
     data_dir = request.getfixturevalue(shop)
     sql = """
-        SELECT user_id, product_id, event_type = 'purchase', event_time < '2024-03-11' FROM valid_events
-        WHERE user_id NOT NULL AND product_id NOT NULL AND event_type IN ('view', 'cart', 'purchase')
+        SELECT user_id, product_id, event_type = 'purchase', event_time < '2024-03-11'
+        FROM valid_events
+        WHERE user_id NOT NULL AND product_id NOT NULL
+          AND event_type IN ('view', 'cart', 'purchase')
     """
     popularity, owned, bought_later = Counter(), defaultdict(set), set()
     for user, product, bought, in_training in zip(*_exact(sql, data_dir).to_pydict().values()):
@@ -165,27 +178,36 @@ def test_segments_keep_every_buyer_of_odd_data(spark, odd_shop):
                count(*) AS orders, coalesce(sum(cents), 0) / 100 AS spend
         FROM sales WHERE user_id NOT NULL GROUP BY user_id
     """
-    assert_same_table(queries.buyer_segments(spark, odd_shop).drop("segment"), _exact(known, odd_shop))
+    assert_same_table(
+        queries.buyer_segments(spark, odd_shop).drop("segment"), _exact(known, odd_shop)
+    )
 
 
 @pytest.mark.parametrize(("shop", "least_accuracy"), [("medium_shop", 0.7), ("odd_shop", 0)])
 def test_categories_are_predicted_from_names(spark, request, shop, least_accuracy):
     data_dir = request.getfixturevalue(shop)
     found = queries.product_category_prediction(spark, data_dir)
-    named = "SELECT DISTINCT product_id, name, category FROM products WHERE product_id + len(name) NOT NULL"
+    named = """
+        SELECT DISTINCT product_id, name, category FROM products
+        WHERE product_id NOT NULL AND name NOT NULL
+    """
     assert_same_table(found.select("product_id", "name", "category"), _exact(named, data_dir))
     items = found.collect()
     labelled = [item for item in items if item.category]
     assert {item.predicted_category for item in items} <= {item.category for item in labelled}
     assert all(0 < item.confidence <= 1 for item in items)
-    assert np.mean([item.predicted_category == item.category for item in labelled]) >= least_accuracy
+    assert np.mean(
+        [item.predicted_category == item.category for item in labelled]
+    ) >= least_accuracy
 
 
 def test_no_product_is_predicted_from_its_own_label(spark):
     unlabelled = [(product, "STRASSEN KETTLE", None, 1.0) for product in range(2, 30)]
     labelled = [(1, "Straßen Kettle", "Kitchen", 1.0), (1, "Kettle", "Kitchen", 1.0)]
     found = categories.predict_categories(rows.products(spark, *labelled, *unlabelled))
-    assert bag(found.where("product_id = 1").select("predicted_category", "confidence")) == bag([(None, None)] * 2)
+    assert bag(
+        found.where("product_id = 1").select("predicted_category", "confidence")
+    ) == bag([(None, None)] * 2)
     assert found.where("predicted_category = 'Kitchen'").count() > 10
 
 
@@ -216,7 +238,9 @@ def test_each_kind_of_bot_is_told_from_people(spark):
         3: "never_sleeps",
         4: "metronome",
     }
-    remaining = {user for (user,) in bots.without_bots(events, verdicts).select("user_id").collect()}
+    remaining = {
+        user for (user,) in bots.without_bots(events, verdicts).select("user_id").collect()
+    }
     assert remaining == {None, 5, *range(100, 140)}
 
 
@@ -225,7 +249,8 @@ def test_only_the_crawler_is_kept_out_of_a_realistic_shop(spark, medium_shop):
     flagged = queries.bot_user_detection(spark, medium_shop).where("is_bot").select("user_id")
     assert_same_table(flagged, _exact(busiest, medium_shop))
     views = f"""
-        SELECT event_time::DATE AS event_date, category, count(*) FILTER (event_type = 'view') AS view_count,
+        SELECT event_time::DATE AS event_date, category,
+               count(*) FILTER (event_type = 'view') AS view_count,
                count(DISTINCT user_id) AS active_users
         FROM silver WHERE user_id IS DISTINCT FROM ({busiest}) GROUP BY ALL
     """
@@ -236,7 +261,9 @@ def test_only_the_crawler_is_kept_out_of_a_realistic_shop(spark, medium_shop):
 
 def test_the_extract_holds_all_rows_of_about_a_tenth_of_the_users(spark, large_shop):
     users = user_sample_extract(spark, large_shop)
-    known = "SELECT user_id, count(*) AS source_rows FROM raw_events WHERE user_id NOT NULL GROUP BY 1"
+    known = """
+        SELECT user_id, count(*) AS source_rows FROM raw_events WHERE user_id NOT NULL GROUP BY 1
+    """
     assert_same_table(users.select("user_id", "source_rows"), _exact(known, large_shop))
     users = users.toPandas()
     assert (users.extract_rows == users.source_rows * users.sampled).all()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopstrata.operators.graph import connected_components, page_rank
 from shopstrata.operators.pairs import repeated_pairs
 from shopstrata.operators.ranking import running_totals, top_per_group
-from shopstrata.operators.skew import SALT, HotKeys, lookup_join
+from shopstrata.operators.skew import SALT, HotKeys, lookup_join, many_to_many_join, per_key
 from shopstrata.operators.timeline import Timeline, asof_join
 from shopstrata.session import settings_applied
 from tests.rows import at, bag, frame, plan_of
@@ -45,7 +45,9 @@ def test_a_sample_finds_the_hot_key_and_no_other(spark, hot_key):
 @pytest.mark.parametrize("key_type", ["bigint", "int"])
 def test_a_salted_join_equals_a_plain_join(spark, as_if_huge, how, key_type):
     facts = frame(spark, "key bigint, n int", [([5, 5, None, n % 7][n % 4], n) for n in range(400)])
-    lookup = frame(spark, f"key {key_type}, tag string", [(5, "a"), (5, "b"), (1, "c"), (None, "d")])
+    lookup = frame(
+        spark, f"key {key_type}, tag string", [(5, "a"), (5, "b"), (1, "c"), (None, "d")]
+    )
     joined = lookup_join(facts, lookup, ["key"], how)
     assert SALT in plan_of(joined)
     assert bag(joined) == bag(facts.join(lookup, "key", how))
@@ -59,6 +61,28 @@ def test_a_salted_join_spreads_a_third_of_the_rows(spark, as_if_huge, columns):
         assert _largest_share(joined) < 0.12
 
 
+@pytest.mark.parametrize("hot_side", [0, 1])
+def test_a_many_to_many_join_spreads_either_side(spark, as_if_huge, hot_side):
+    sides = [spark.range(1000).selectExpr("id AS key", "id AS other")]
+    sides.insert(hot_side, _skewed(spark, 5).drop("time"))
+    in_order = F.col("id") >= F.col("other")
+    with settings_applied(spark, {"spark.sql.shuffle.partitions": "32"}):
+        joined = many_to_many_join(*sides, ["key"], in_order)
+        assert _largest_share(joined) < 0.12
+        assert bag(joined) == bag(
+            sides[0].join(sides[1], "key").where(in_order).select(joined.columns)
+        )
+
+
+def test_work_per_key_shuffles_ordinary_keys_once(spark):
+    def hours_seen(rows):
+        return rows.select("key", F.hour("time")).distinct().groupBy("key").count()
+
+    rows = _skewed(spark, 5)
+    assert bag(per_key(rows, ["key"], hours_seen)) == bag(hours_seen(rows))
+    assert plan_of(per_key(rows.where("key > 5"), ["key"], hours_seen)).count("Exchange") == 1
+
+
 def test_a_small_lookup_is_broadcast_without_salt(spark):
     plan = plan_of(lookup_join(_skewed(spark, 5), spark.range(9).toDF("key"), ["key"]))
     assert "BroadcastHashJoin" in plan and SALT not in plan
@@ -94,7 +118,9 @@ def test_a_sliced_timeline_equals_one_window_per_key(spark, as_if_huge):
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     later = order.rowsBetween(1, Window.unboundedFollowing)
     expected = rows.select(
-        "*", F.last(value, True).over(earlier), F.first(value, True).over(later), F.count(value).over(earlier)
+        "*", F.last(value, True).over(earlier), F.first(
+            value, True
+        ).over(later), F.count(value).over(earlier)
     )
     assert bag(found) == bag(expected)
 
@@ -142,7 +168,9 @@ def test_running_totals_equal_one_window_per_group(spark, group):
     rows = frame(spark, "team string, no int, value int", values)
     order = [F.desc("value"), "no"]
     whole = Window.partitionBy(*group)
-    expected = rows.select("*", F.sum("value").over(whole.orderBy(*order)), F.sum("value").over(whole))
+    expected = rows.select(
+        "*", F.sum("value").over(whole.orderBy(*order)), F.sum("value").over(whole)
+    )
     assert bag(running_totals(rows, group, order, value=F.col("value"))) == bag(expected)
 
 
@@ -208,7 +236,9 @@ def test_page_rank_against_plain_iteration(spark, dead_ends):
 
     found = page_rank(
         frame(spark, "node bigint", [(node,) for node in nodes]),
-        frame(spark, "source bigint, target bigint, weight int", [(*e, w) for e, w in weights.items()]),
+        frame(
+            spark, "source bigint, target bigint, weight int", [(*e, w) for e, w in weights.items()]
+        ),
         iterations=7,
     )
     assert dict(found.collect()) == pytest.approx(scores, rel=1e-12)

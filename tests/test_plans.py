@@ -22,7 +22,9 @@ def test_silver_needs_no_shuffle_while_the_catalog_is_small(spark, small_shop):
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
-def test_a_large_catalog_is_joined_with_salt_instead_of_being_broadcast(spark, small_shop, as_if_huge):
+def test_a_large_catalog_is_joined_with_salt_instead_of_being_broadcast(
+    spark, small_shop, as_if_huge
+):
     plan = plan_of(silver_rows(spark, small_shop))
     assert "Broadcast" not in plan and re.search(r"hashpartitioning\(\S+ _salt", plan)
 
@@ -35,6 +37,8 @@ def test_gold_reads_only_purchases_and_only_the_catalog_columns_it_needs(spark,
 
 
 @pytest.mark.parametrize("report", _REPORTS, ids=lambda report: report.__name__)
-def test_reports_use_no_cross_join_forced_broadcast_or_python(spark, empty_shop, as_if_huge, report):
+def test_reports_use_no_cross_join_forced_broadcast_or_python(
+    spark, empty_shop, as_if_huge, report
+):
     plan = plan_of(report(spark, empty_shop))
     assert not re.search("Cartesian|Broadcast|Python|Pandas|Arrow", plan)

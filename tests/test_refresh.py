@@ -75,7 +75,9 @@ def test_bootstrap_reports_the_total_revenue(spark, events, products):
 
 def test_jobs_report_what_they_dropped(spark, layers, events, products):
     refresh.refresh(layers, events, products)
-    assert build.build_rejects(spark, layers, sibling(layers.silver, "rejects")) == {"missing_time": 1}
+    assert build.build_rejects(
+        spark, layers, sibling(layers.silver, "rejects")
+    ) == {"missing_time": 1}
     assert build.build_gold_without_repeats(spark, layers) == {
         "gold_rows": 2,
         "repeated_events": 1,
@@ -97,7 +99,9 @@ def test_parity_counts_copies_and_stores_the_differing_rows(spark, layers, event
     refresh.refresh(layers, events, products)
     refresh.refresh(target, events.distinct().replace(1.0, 2.0, subset="amount"), products)
 
-    summary = {row.table_name: row[1:] for row in parity.compare_layers(spark, layers, target).collect()}
+    summary = {
+        row.table_name: row[1:] for row in parity.compare_layers(spark, layers, target).collect()
+    }
     assert summary["raw_events"] == (4, 3, 2, 2, 1, False)
     assert summary["products"] == (3, 3, 3, 0, 0, True)
     differences = spark.table(f"{target.events}_differences").select("amount", "side", "surplus")

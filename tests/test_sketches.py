@@ -23,7 +23,8 @@ def _exact(sql, data_dir):
 def test_rolled_up_buyers_are_within_five_percent(spark, data_dir):
     exact = _exact(
         """
-        SELECT grain, period_start, if(grain = 'total', NULL, category), count(*), count(DISTINCT user_id)
+        SELECT grain, period_start, if(grain = 'total', NULL, category),
+               count(*), count(DISTINCT user_id)
         FROM (
             SELECT *, unnest(['day_category', 'month_category', 'category', 'total']) AS grain,
                    unnest([sale_date, date_trunc('month', sale_date)::DATE]) AS period_start
@@ -40,7 +41,10 @@ def test_rolled_up_buyers_are_within_five_percent(spark, data_dir):
 
 
 def test_quantiles_are_real_amounts_near_their_rank(spark, data_dir):
-    sql = "SELECT category, list(amount ORDER BY amount) FROM purchases WHERE amount NOT NULL GROUP BY 1"
+    sql = """
+        SELECT category, list(amount ORDER BY amount) FROM purchases
+        WHERE amount NOT NULL GROUP BY 1
+    """
     amounts = dict(_exact(sql, data_dir))
     found = queries.approx_order_value_quantiles(spark, data_dir).collect()
     assert len(found) == 6 * len(amounts)
@@ -94,8 +98,12 @@ def test_buyer_overlap_is_within_five_percent(spark, data_dir):
 def test_buyer_overlap_of_sets_too_large_to_be_held_exactly(spark):
     def buyers(category, first, last):
         return spark.range(first, last).select(
-            F.lit("purchase").alias("event_type"), F.lit(category).alias("category"), F.col("id").alias("user_id")
+            F.lit("purchase").alias(
+                "event_type"
+            ), F.lit(category).alias("category"), F.col("id").alias("user_id")
         )
 
-    (pair,) = sketches.buyer_overlap(buyers("a", 0, 300_000).union(buyers("b", 200_000, 500_000))).collect()
+    (pair,) = sketches.buyer_overlap(
+        buyers("a", 0, 300_000).union(buyers("b", 200_000, 500_000))
+    ).collect()
     assert pair[2:] == pytest.approx((500_000, 100_000), abs=25_000)

@@ -57,7 +57,9 @@ def test_each_landed_file_is_loaded_once(spark, layers, streams, tmp_path):
         _run(streams, streamed.ingest_files, spark, str(landing), layers.events)
     _forget_last_commit(streams)
     _run(streams, streamed.ingest_files, spark, str(landing), layers.events)
-    assert bag(Table(spark, layers.events).read().select("file_name")) == bag([("a.csv",), ("b.csv",)])
+    assert bag(
+        Table(spark, layers.events).read().select("file_name")
+    ) == bag([("a.csv",), ("b.csv",)])
 
 
 def test_a_stream_refuses_a_table_whose_rows_it_would_hide(spark, layers, streams, inbox, catalog):
@@ -68,11 +70,15 @@ def test_a_stream_refuses_a_table_whose_rows_it_would_hide(spark, layers, stream
 
 
 @pytest.mark.parametrize("stop", [stop_during_overwrite, lambda: stop_after(DailyTable, "upsert")])
-def test_gold_counts_a_buyer_once_across_batches_and_stops(spark, layers, streams, inbox, catalog, stop):
+def test_gold_counts_a_buyer_once_across_batches_and_stops(
+    spark, layers, streams, inbox, catalog, stop
+):
     job = (streamed.maintain_gold, inbox, catalog, layers.gold)
     inbox.deliver(rows.arrivals(spark, _arrival(1, "2024-01-01 10:00")))
     _run(streams, *job)
-    inbox.deliver(rows.arrivals(spark, _arrival(2, "2024-01-01 09:00"), _arrival(3, "2024-01-01", user=2)))
+    inbox.deliver(
+        rows.arrivals(spark, _arrival(2, "2024-01-01 09:00"), _arrival(3, "2024-01-01", user=2))
+    )
     with stop(), pytest.raises(StreamingQueryException):
         _run(streams, *job)
     _run(streams, *job)
@@ -80,10 +86,14 @@ def test_gold_counts_a_buyer_once_across_batches_and_stops(spark, layers, stream
     assert bag(gold.select("total_revenue", "total_orders", "unique_buyers")) == bag([(7.5, 3, 2)])
 
 
-@pytest.mark.parametrize("stop", [stop_during_overwrite, lambda: stop_after(DailyTable, "rewrite_days")])
+@pytest.mark.parametrize(
+    "stop", [stop_during_overwrite, lambda: stop_after(DailyTable, "rewrite_days")]
+)
 def test_a_late_event_joins_two_sessions_across_midnight_once(spark, layers, streams, inbox, stop):
     job = (journeys.maintain_sessions, inbox, layers.silver)
-    inbox.deliver(rows.arrivals(spark, _arrival(1, "2024-01-01 23:40"), _arrival(2, "2024-01-02 00:40")))
+    inbox.deliver(
+        rows.arrivals(spark, _arrival(1, "2024-01-01 23:40"), _arrival(2, "2024-01-02 00:40"))
+    )
     _run(streams, *job)
     assert Table(spark, layers.silver).read().count() == 2
 
@@ -112,7 +122,9 @@ def test_a_purchase_may_arrive_long_before_its_cart(spark, layers, streams, inbo
     job = (journeys.match_carts_to_purchases, inbox, layers.silver)
     inbox.deliver(rows.arrivals(spark, _arrival(1, "2024-01-02 10:00"), _arrival(2, "2025-06-01")))
     _run(streams, *job)
-    carts = [_arrival(3, "2024-01-01 10:00", "cart"), _arrival(4, "2024-01-01 09:59:59.999999", "cart")]
+    carts = [
+        _arrival(3, "2024-01-01 10:00", "cart"), _arrival(4, "2024-01-01 09:59:59.999999", "cart")
+    ]
     inbox.deliver(rows.arrivals(spark, *carts))
     _run(streams, *job)
     _forget_last_commit(streams)
