@@ -44,10 +44,14 @@ def backfill(run: Run, first_day: date, last_day: date) -> None:
     DailyLayers(run.spark, run.layers).backfill(first_day, last_day)
 
 
-@commands.add(argument("arrivals", "received events, as Parquet or a .csv file"))
-def merge_arrivals(run: Run, arrivals: str) -> None:
-    """Merge events into bronze by id, the latest arrival winning."""
-    DailyLayers(run.spark, run.layers).merge_arrivals(run.files(arrivals, schemas.ARRIVALS))
+@commands.add(
+    argument("arrivals", "received events, as Parquet or a .csv file"),
+    argument("--bronze-only", "leave silver and gold to a later backfill", action="store_true"),
+)
+def merge_arrivals(run: Run, arrivals: str, bronze_only: bool) -> None:
+    """Merge events in by id, the latest arrival winning, and restate the days that change."""
+    received = run.files(arrivals, schemas.ARRIVALS)
+    DailyLayers(run.spark, run.layers).merge_arrivals(received, publish=not bronze_only)
 
 
 @commands.add(CHANGES)

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -32,15 +33,12 @@ def compact(table: DailyTable, target: int = TARGET_FILE_BYTES) -> dict[date | N
     """
     table.finish_rewrite()
     plan = {
-        day: files_wanted(files, size, target)
+        day: wanted
         for day, files, size in table.files_per_day().collect()
-        if files_wanted(files, size, target) != files
+        if (wanted := files_wanted(files, size, target)) != files
     }
-    table.rewrite_days(
-        plan, lambda rows: rows, arrange=lambda rows: _one_task_per_file(
-            rows, table.day_column, plan
-        )
-    )
+    arrange = partial(_one_task_per_file, day_column=table.day_column, plan=plan)
+    table.rewrite_days(plan, lambda rows: rows, arrange=arrange)
     log.info("Compacted %d days of %s into %d files", len(plan), table.name, sum(plan.values()))
     return plan
 

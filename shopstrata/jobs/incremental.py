@@ -100,6 +100,7 @@ class DailyLayers:
         which such a product sold.
         """
         upsert_products(self.spark, self.products.name, changes)
+        self.events.finish_rewrite()
         changed = changes.select("product_id").distinct()
         valid = self.events.read().where(is_valid())
         days, sale_days = _touched_days(
@@ -108,11 +109,14 @@ class DailyLayers:
         self._rebuild_silver(days)
         return self._rebuild_gold(sale_days)
 
-    def merge_arrivals(self, arrivals: DataFrame) -> Days:
+    def merge_arrivals(self, arrivals: DataFrame, publish: bool = False) -> Days:
         """Make each event id's latest arrival its only bronze row; returns the days rewritten.
 
         A correction may move an event to another day, so both its old and its new day are
         rewritten. Arrivals without an id cannot be merged and are kept in ``unmerged_arrivals``.
+
+        Args:
+            publish: Whether to restate those days in silver and gold as well.
         """
         self.events.finish_rewrite()
         self._set_aside(arrivals.where(F.col("event_id").isNull()))
@@ -120,6 +124,11 @@ class DailyLayers:
         stored_ids = self.events.read().select("event_id", EVENT_DATE)
         replaced = lookup_join(stored_ids, winners.select("event_id"), ["event_id"], "left_semi")
         days = days_in(replaced.unionByName(winners.select("event_id", EVENT_DATE)), EVENT_DATE)
+        # Bronze changes last, because only it can tell a repeated run which days events have left.
+        if publish:
+            merged = merge_events(self.events.read_days(days), winners)
+            self.silver.overwrite_days(days, self._silver_rows(merged))
+            self._rebuild_gold(days)
         self.events.rewrite_days(days, lambda stored: merge_events(stored, winners))
         return days
 

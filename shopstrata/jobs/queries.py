@@ -249,6 +249,13 @@ def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.gold.read().select(*schemas.GOLD_COLUMNS)
 
 
+def gold_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold restated on the days that resent and corrected events leave or reach."""
+    daily = _daily_layers(spark, data_dir)
+    daily.merge_arrivals(load(spark, data_dir, "event_arrivals"), publish=True)
+    return daily.gold.read().select(*schemas.GOLD_COLUMNS)
+
+
 def gold_after_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold restated for all history under the current catalog."""
     daily = _daily_layers(spark, data_dir)

@@ -18,7 +18,7 @@ class BotRules:
     """When a pattern is no longer taken for a person's.
 
     Attributes:
-        volume_factor: ``browses_without_buying`` needs this many times the median user's events,
+        min_events: ``browses_without_buying`` needs this many events,
         intent_factor: and a share of carts and purchases this many times below the average user's.
         events_per_hour: ``too_fast`` needs this many distinct events within one clock hour.
         hours_per_day: ``never_sleeps`` needs activity in this many hours of one day.
@@ -26,7 +26,7 @@ class BotRules:
         steady_variation: with event counts whose standard deviation is below this part of the mean.
     """
 
-    volume_factor: float = 10
+    min_events: int = 50
     intent_factor: float = 5
     events_per_hour: int = 600
     hours_per_day: int = 22
@@ -41,13 +41,11 @@ def detect_bots(events: DataFrame, rules: BotRules = BotRules()) -> DataFrame:
     busiest accounts, the very ones sought here, never meet in one task.
     """
     users = materialize(per_key(events.dropna(subset=["user_id"]), ["user_id"], _activity))
-    median_events, usual_intent = users.agg(
-        F.percentile_approx("event_count", 0.5), F.avg("intent_share")
-    ).first()
+    (usual_intent,) = users.agg(F.avg("intent_share")).first()
 
     signs = {
         "browses_without_buying": (
-            (F.col("event_count") >= F.lit(median_events) * rules.volume_factor)
+            (F.col("event_count") >= rules.min_events)
             & (F.col("intent_share") * rules.intent_factor < F.lit(usual_intent))
         ),
         "too_fast": F.col("peak_hourly_events") >= rules.events_per_hour,

@@ -1,14 +1,14 @@
 """Suggesting a product's category from the words of its name.
 
-Each word votes for the categories in which it has been seen, with the square of each one's share of
-its sightings. A word like "kettle", which nearly always means one category, thus outweighs brands
-and adjectives that occur everywhere.
+Each word votes for the category in which it is seen most, with the square of that category's share
+of its sightings. A word like "kettle", which nearly always means one category, thus outweighs
+brands and adjectives that occur everywhere.
 
 Products are hashed into folds, and each fold is predicted from the labels of the other folds. No
 prediction has seen its own product's label, so a disagreement with the catalog is worth a look.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators.skew import lookup_join
@@ -26,9 +26,10 @@ def _words(name: str) -> Column:
 
 
 def predict_categories(products: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Each distinct named product with a ``predicted_category`` and its share of the vote.
+    """Each distinct named product with a ``predicted_category`` and the ``confidence`` in it.
 
-    Both are null only if the other folds hold no label at all.
+    The confidence is how often the most telling word has meant that category. Both are null only if
+    the other folds hold no label at all.
     """
     words = materialize(
         products.dropna(subset=["product_id", "name"])
@@ -37,23 +38,33 @@ def predict_categories(products: DataFrame, folds: int = FOLDS) -> DataFrame:
         .withColumn("fold", F.pmod(F.xxhash64("product_id"), F.lit(folds)).cast("int"))
         .withColumn("word", F.explode(_words("name")))
     )
-    # One extra sighting of every word keeps a word seen once from being trusted fully.
-    share = F.col("sightings") / (F.sum("sightings").over(Window.partitionBy("fold", "word")) + 1)
-    other_folds = F.array_remove(F.lit(list(range(folds))), F.col("fold"))
-    votes = materialize(
-        words.where(F.col("category") != "")
-        .select(F.explode(other_folds).alias("fold"), "word", F.col("category").alias("candidate"))
-        .groupBy("fold", "word", "candidate")
-        .agg(F.count("*").alias("sightings"))
-        .select("fold", "word", "candidate", (share * share).alias("vote"))
-    )
     return (
-        lookup_join(words, votes, ["fold", "word"], spread_by=["product_id"])
+        lookup_join(words, _votes(words, folds), ["fold", "word"], spread_by=["product_id"])
         .groupBy(*_ITEM, "candidate")
-        .agg(F.sum("vote").alias("votes"))
+        .agg(F.sum(F.pow("share", 2)).alias("votes"), F.max("share").alias("share"))
         .groupBy(*_ITEM)
+        .agg(F.max(F.struct("votes", "candidate", "share")).alias("winner"))
+        .select(
+            *_ITEM,
+            F.col("winner.candidate").alias("predicted_category"),
+            F.col("winner.share").alias("confidence"),
+        )
+    )
+
+
+def _votes(words: DataFrame, folds: int) -> DataFrame:
+    """For each fold and word, its commonest category in the other folds, and that one's share."""
+    other_folds = F.array_remove(F.lit(list(range(folds))), F.col("fold"))
+    # One extra sighting of every word keeps a word seen once from being trusted fully.
+    share = F.max("sightings") / (F.sum("sightings") + 1)
+    return materialize(
+        words.where(F.col("category") != "")
+        .select(F.explode(other_folds).alias("fold"), "word", "category")
+        .groupBy("fold", "word", "category")
+        .agg(F.count("*").alias("sightings"))
+        .groupBy("fold", "word")
         .agg(
-            F.max(F.struct("votes", "candidate"))["candidate"].alias("predicted_category"),
-            (F.max("votes") / F.sum("votes")).alias("confidence"),
+            F.max(F.struct("sightings", "category"))["category"].alias("candidate"),
+            share.alias("share"),
         )
     )

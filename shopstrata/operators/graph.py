@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators.skew import SALT, HotKeys, lookup_join
-from shopstrata.session import materialize, shuffle_partitions
+from shopstrata.session import cached, materialize, shuffle_partitions
 
 # A lost executor costs PageRank at most this many iterations.
 _ITERATIONS_BETWEEN_SAVES = 5
@@ -93,9 +93,7 @@ def page_rank(
     keys = ["holder", SALT] if hot else ["holder"]
     if hot:
         flows = hot.spread(flows, ["receiver"])
-    # The edges are shuffled and sorted once; each iteration moves only the values.
-    partitions = shuffle_partitions(nodes.sparkSession)
-    flows = flows.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    flows = flows.repartition(shuffle_partitions(nodes.sparkSession), *keys)
 
     is_base = F.col("holder.node").isNull()
     base = F.struct(F.lit(None).cast(nodes.schema["node"].dataType).alias("node"))
@@ -104,7 +102,8 @@ def page_rank(
     values = nodes.sparkSession.range(1, numPartitions=1).select(
         base.alias("holder"), F.lit(1 / node_count).alias("value")
     )
-    try:
+    # The edges are shuffled and sorted once; each iteration moves only the values.
+    with cached(flows.sortWithinPartitions(*keys)) as flows:
         for done in range(1, iterations + 1):
             values = (
                 flows.join(hot.replicate(values) if hot else values, keys)
@@ -114,8 +113,6 @@ def page_rank(
             )
             if done % _ITERATIONS_BETWEEN_SAVES == 0 or done == iterations:
                 values = materialize(values)
-    finally:
-        flows.unpersist()
 
     base_value = values.where(is_base).first()["value"]
     return nodes.join(values.select("holder.node", "value"), "node", "left").select(

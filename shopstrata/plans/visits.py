@@ -14,6 +14,7 @@ from shopstrata.functions.clock import slice_of
 from shopstrata.functions.events import is_purchase, is_valid
 from shopstrata.functions.money import total_money
 from shopstrata.operators.skew import lookup_join, per_key
+from shopstrata.session import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -57,8 +58,9 @@ def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     def of_hot_users(rows: DataFrame) -> DataFrame:
         # Their products are too many to be sorted along, and look their session up by cell.
         cell = ["user_id", "cell"]
-        numbers = _number(activity_spans(rows, gap=gap), gap).select(*cell, "session_no")
-        per_product = activity_spans(rows, "product_id", gap=gap)
+        per_product = materialize(activity_spans(rows, "product_id", gap=gap))
+        per_cell = per_product.groupBy(cell).agg(*_combined_measures())
+        numbers = _number(per_cell, gap).select(*cell, "session_no")
         return summarize(lookup_join(per_product, numbers, cell, "inner"))
 
     signed_in = events.dropna(subset=["user_id"])

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shopstrata.functions.parsing import parse_as
+from shopstrata.sources.files import list_files, path_exists
 
 _DIALECT = {
     "header": True,
@@ -16,6 +17,7 @@ _DIALECT = {
 
 # Exported text may hold line breaks, so an exported file cannot be split when it is read back.
 _ROWS_PER_EXPORTED_FILE = 2_000_000
+_EXPORTED_FILE = r"/part-[^/]+\.csv$"
 
 
 def _percent_decoded(text: Column) -> Column:
@@ -71,7 +73,15 @@ def export(rows: DataFrame, path: str) -> None:
     """Make a folder hold ``rows`` and nothing else, as files that ``read_export`` reads back.
 
     All values survive, except that empty text comes back null.
+
+    Raises:
+        FileExistsError: If the folder holds anything but the part files of an earlier export.
     """
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        foreign = list_files(spark, path).where(~F.col("path").rlike(_EXPORTED_FILE)).first()
+        if foreign:
+            raise FileExistsError(f"Exporting to {path} would replace {foreign.path}")
     rows.write.options(
         **_DIALECT,
         lineSep="\n",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 
 from shopstrata.session import materialize, settings_applied
-from shopstrata.sources.markers import read_marker, write_marker
+from shopstrata.sources.files import list_files, read_marker, write_marker
 from shopstrata.sources.tables import Table, quoted
 
 log = logging.getLogger(__name__)
@@ -140,10 +140,9 @@ class DailyTable(Table):
 
     def files_per_day(self) -> DataFrame:
         """Each day's number of data ``files`` and their ``bytes``. No file is read."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         day = F.regexp_extract("path", r"=([^/=]+)/[^/]+$", 1).try_cast("date")
         return (
-            listing.load(self.own_folder())
+            list_files(self.spark, self.own_folder())
             .groupBy(day.alias(self.day_column))
             .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
         )
@@ -173,18 +172,20 @@ class DailyTable(Table):
         if filled:
             partitions = " ".join(self._partition(day) for day in filled)
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
-        for day in set(days) - filled:
-            self._empty(day, rows.drop(self.day_column).limit(0))
+        if unfilled := set(days) - filled:
+            self._empty(unfilled)
         self.spark.catalog.refreshTable(name)
         log.info("Rewrote %d days of %s with %d rows", len(days), self.name, written.get["rows"])
         return written.get["rows"]
 
-    def _empty(self, day: date | None, nothing: DataFrame) -> None:
-        """Overwrite a day with no rows, which a dynamic overwrite cannot do."""
-        target = f"{quoted(self.name)} {self._partition(day)}"
-        if not self.spark.sql(f"SHOW PARTITIONS {target}").isEmpty():
-            statement = f"INSERT OVERWRITE {target} SELECT * FROM {{nothing}}"
-            nothing.sparkSession.sql(statement, nothing=nothing)
+    def _empty(self, days: Days) -> None:
+        """Overwrite stored days with no rows, which a dynamic overwrite cannot do."""
+        name = quoted(self.name)
+        day_of_folder = F.substring_index("partition", "=", -1).try_cast("date")
+        stored = days_in(self.spark.sql(f"SHOW PARTITIONS {name}"), day_of_folder)
+        nulls = ", ".join("NULL" for column in self._schema().names if column != self.day_column)
+        for day in stored.intersection(days):
+            self.spark.sql(f"INSERT OVERWRITE {name} {self._partition(day)} SELECT {nulls} LIMIT 0")
 
     def _partition(self, day: date | None) -> str:
         value = "null" if day is None else f"'{day}'"

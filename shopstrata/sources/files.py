@@ -1,9 +1,9 @@
-"""Small JSON marker files on any file system that Spark can reach."""
+"""File listings and small JSON markers, on any file system that Spark can reach."""
 
 import json
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -17,6 +17,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``length`` of every data file below a folder. No file is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return listing.select("path", "length")
+
+
 def write_marker(spark: SparkSession, path: str, content: dict) -> None:
     """Set a marker's content."""
     file_system, target = _locate(spark, path)

@@ -2,8 +2,8 @@
 
 ``saveAsTable(mode="overwrite")`` drops a table before it computes the new rows, so a failure leaves
 nothing. Here a table alternates between two folders in its schema's location. New rows go to the
-folder that is not in use, and the catalog is pointed at it only once they are complete. No data
-file is renamed, which matters on object stores.
+folder that is not in use, and the catalog is pointed at it only once they are complete. The switch
+moves no data, which matters on object stores.
 
 A marker in each folder describes its content. It lets a new process find the tables again where
 the catalog lasts only as long as the session.
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopstrata.sources.markers import read_marker, write_marker
+from shopstrata.sources.files import read_marker, write_marker
 
 log = logging.getLogger(__name__)
 

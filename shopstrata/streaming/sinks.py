@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopstrata.session import cached, runs_on_one_machine, settings_applied, shuffle_partitions
 from shopstrata.sources.daily_tables import DailyTable
-from shopstrata.sources.markers import path_exists
+from shopstrata.sources.files import path_exists
 from shopstrata.sources.tables import Table
 
 # No event is ever too late, so state is never evicted. RocksDB keeps it on disk, off the heap, and

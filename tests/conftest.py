@@ -2,10 +2,13 @@ import os
 
 import pytest
 
-from shopstrata.operators import skew
-from shopstrata.session import build_session, settings_applied
+from shopstrata.session import build_session
 from shopstrata.sources.layers import Workspace
 from tests import awkward_shop
+from tests.scale import treated_as_huge
+
+# Tests run many tiny jobs, which are over before the optimizing compiler would pay off.
+_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +25,8 @@ def spark(tmp_path_factory):
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": _QUICK_START_JVM,
+            "spark.sql.codegen.cache.maxEntries": "5000",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -59,8 +64,6 @@ def layers(spark):
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: nothing is broadcast, and hot keys show."""
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_huge(spark):
+    with treated_as_huge(spark):
         yield

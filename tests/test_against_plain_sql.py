@@ -2,11 +2,14 @@
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from shopstrata.plain_sql import plain_sql
 from tests.comparison import assert_same_table, run_sql
+from tests.scale import treated_as_huge
 
 _PACKAGES = ("plans", "jobs", "quality", "analytics", "models", "streaming")
 
@@ -19,23 +22,28 @@ def _queries():
                 yield function
 
 
-each_query = pytest.mark.parametrize("query", list(_queries()), ids=lambda query: query.__name__)
+@pytest.fixture(scope="module", params=["small_shop", "odd_shop", "empty_shop"])
+def comparisons(request, spark):
+    """The outcome of each selected query on one shop; the odd shop also takes the large paths.
 
+    The queries run side by side, which is faster and shows that they keep out of each other's way.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    selected = [
+        item.callspec.params["query"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["comparisons"] == request.param
+    ]
 
-def _check(spark, query, data_dir):
-    assert_same_table(query(spark, data_dir), run_sql(plain_sql(query), data_dir))
+    def compare(query):
+        assert_same_table(query(spark, data_dir), run_sql(plain_sql(query), data_dir))
 
+    with treated_as_huge(spark) if request.param == "odd_shop" else nullcontext():
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            yield {query: pool.submit(compare, query) for query in selected}
+            pool.shutdown(cancel_futures=True)
 
-@each_query
-def test_on_a_realistic_shop(spark, small_shop, query):
-    _check(spark, query, small_shop)
 
-
-@each_query
-def test_on_awkward_and_skewed_data(spark, odd_shop, as_if_huge, query):
-    _check(spark, query, odd_shop)
-
-
-@each_query
-def test_on_empty_tables(spark, empty_shop, query):
-    _check(spark, query, empty_shop)
+@pytest.mark.parametrize("query", list(_queries()), ids=lambda query: query.__name__)
+def test_query_equals_its_sql(comparisons, query):
+    comparisons[query].result()

@@ -149,7 +149,7 @@ def test_the_incremental_commands_work_together(run, events, products, changes,
     run("apply-batch", late, "night-1")
     run("compact")
     assert run.revenue() == bag([("Toys", 6.25)])
-    run("merge-arrivals", correction)
+    run("merge-arrivals", correction, "--bronze-only")
     run("backfill", "2024-01-01", "2024-01-01")
     run("restate", changes)
     assert run.revenue() == bag([("Garden", 5.0)])

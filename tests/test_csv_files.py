@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopstrata import schemas
@@ -34,6 +35,14 @@ def test_exporting_again_leaves_no_earlier_rows(spark, tmp_path):
     assert bag(found) == bag([(3, "new", None, 1.0)])
 
 
+def test_an_export_never_replaces_files_that_someone_else_landed(spark, tmp_path):
+    delivered = tmp_path / "tonight.csv"
+    delivered.write_text(EVENT_HEADER)
+    with pytest.raises(FileExistsError, match="tonight.csv"):
+        csv_files.export(rows.events(spark), str(tmp_path))
+    assert delivered.exists()
+
+
 def test_a_single_file_with_windows_line_endings(spark, layers, tmp_path):
     path = tmp_path / "day 1+2.csv"
     path.write_bytes(f"{EVENT_HEADER}\r\n1,x,view,3,0.5,2024-03-10 02:30:00\r\n\r\n".encode())

@@ -112,6 +112,16 @@ def test_a_correction_moves_an_event_and_a_backfill_empties_its_old_day(spark, d
     _assert_equals_full_refresh(spark, daily, [moved, *HISTORY[1:]])
 
 
+@pytest.mark.parametrize("calls", [1, 2])
+def test_a_stopped_correction_still_reaches_the_day_that_the_event_left(spark, daily, calls):
+    moved = (1, 1, "purchase", 1, 6.0, "2024-01-03 09:00")
+    received = rows.arrivals(spark, (10, "2024-02-01", *moved))
+    with stop_after(DailyTable, "overwrite_days", calls), pytest.raises(Stopped):
+        daily.merge_arrivals(received, publish=True)
+    daily.merge_arrivals(received, publish=True)
+    _assert_equals_full_refresh(spark, daily, [moved, *HISTORY[1:]])
+
+
 def test_failed_merges_leave_the_tables_readable(spark, daily):
     with pytest.raises(SparkRuntimeException):
         daily.merge_arrivals(failing(rows.arrivals(spark)))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from shopstrata import session
 from shopstrata.sources.daily_tables import DailyTable
+from shopstrata.sources.files import read_marker, write_marker
 from shopstrata.sources.layers import Layers
-from shopstrata.sources.markers import read_marker, write_marker
 from shopstrata.sources.tables import MissingTableError, Table
 from tests.rows import bag, failing, frame
 from tests.stops import Stopped, stop_during_overwrite
