@@ -11,9 +11,9 @@ from shopstrata.operators.ranking import running_totals, top_per_group
 from shopstrata.plans.gold import purchases
 from shopstrata.session import materialize
 
-# The cumulative share of revenue, in percent, up to which a product belongs to each class.
-_CLASS_A_PERCENT = 80
-_CLASS_B_PERCENT = 95
+# The cumulative share of revenue up to which a product belongs to each class.
+_CLASS_A_SHARE = 0.8
+_CLASS_B_SHARE = 0.95
 
 
 def best_sellers(silver: DataFrame, count: int = 10) -> DataFrame:
@@ -56,8 +56,8 @@ def revenue_classes(events: DataFrame, products: DataFrame) -> DataFrame:
 
     share = F.when(cents > 0, F.col("gain_so_far") / F.col("gain_in_all"))
     revenue_class = (
-        F.when(share <= _CLASS_A_PERCENT / 100, "A")
-        .when(share <= _CLASS_B_PERCENT / 100, "B")
+        F.when(share <= _CLASS_A_SHARE, "A")
+        .when(share <= _CLASS_B_SHARE, "B")
         .when(F.col("orders") == 0, "unsold")
         .otherwise("C")
     )

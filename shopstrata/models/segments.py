@@ -17,16 +17,20 @@ def segment_buyers(events: DataFrame, segments: int = 5, seed: int = 1) -> DataF
     """
     buyers = buyer_profiles(events)
     logs = [F.log1p(F.greatest(F.col(name), F.lit(0))) for name in _MEASURES]
-    buyer_count, means, deviations = buyers.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
+    statistics = buyers.agg(
+        *[
+            F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value))
+            for value in logs
+        ]
     ).first()
-    if buyer_count == 0:
-        return buyers.withColumn("segment", F.lit(0))
-
     standardized = [
-        (value - mean) / deviation if deviation else F.lit(0.0)
-        for value, mean, deviation in zip(logs, means, deviations)
+        (value - mean) / deviation
+        for value, (mean, deviation, varies) in zip(logs, statistics)
+        if varies
     ]
+    if not standardized:
+        return buyers.withColumn("segment", F.lit(0))
+
     points = buyers.withColumn("features", array_to_vector(F.array(*standardized)))
     learner = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
     return learner.fit(points).transform(points).drop("features")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,9 +30,11 @@ class Inbox:
         reader = self.spark.readStream.option("maxBytesPerTrigger", self.max_batch_bytes)
         return reader.schema(ARRIVALS).parquet(self.path)
 
-    def snapshot(self) -> DataFrame:
-        """The arrivals delivered so far, as a batch."""
-        return self.spark.read.schema(ARRIVALS).parquet(self.path)
+    def recent(self, age: timedelta = timedelta(days=2)) -> DataFrame:
+        """The latest deliveries as a batch, from which a starting stream learns its hot keys."""
+        since = (datetime.now(UTC) - age).strftime("%Y-%m-%dT%H:%M:%S")
+        reader = self.spark.read.options(modifiedAfter=since, timeZone="UTC")
+        return reader.schema(ARRIVALS).parquet(self.path)
 
     def replay(self, arrivals: DataFrame, catch_up: Callable[[], None], waves: int = 3) -> None:
         """Deliver a log of arrivals in order, wave by wave, calling ``catch_up`` after each."""

@@ -43,8 +43,9 @@ def maintain_sessions(
     def with_start_date(sessions: DataFrame) -> DataFrame:
         return sessions.select(*SESSION_COLUMNS, day_of("session_start").alias("start_date"))
 
+    events = inbox.stream().where(is_valid("user_id"))
     stored = DailyTable(inbox.spark, table, "start_date")
-    stored.create_if_missing(with_start_date(activity_spans(inbox.snapshot(), gap=gap)).schema)
+    stored.create_if_missing(with_start_date(activity_spans(events, gap=gap)).schema)
 
     def merge_batch(batch: DataFrame, name: str) -> None:
         event_days = days_in(batch, day_of("event_time"))
@@ -59,7 +60,7 @@ def maintain_sessions(
             once_for=name,
         )
 
-    streams.for_each_batch(inbox.stream().where(is_valid("user_id")), stored, merge_batch)
+    streams.for_each_batch(events, stored, merge_batch)
 
 
 def _is_near(days: set[date], gap: timedelta) -> Column:

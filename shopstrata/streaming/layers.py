@@ -18,7 +18,7 @@ from shopstrata.streaming.sinks import Streams
 
 def arriving_sales(inbox: Inbox, products: DataFrame) -> DataFrame:
     """The stream of valid purchases, with their product details and ``sale_date``."""
-    profile = purchases(inbox.snapshot())
+    profile = purchases(inbox.recent())
     return with_sale_date(enrich(purchases(inbox.stream()), products, profile=profile))
 
 
@@ -30,7 +30,7 @@ def ingest_files(streams: Streams, spark: SparkSession, landing_folder: str, tab
 
 def enrich_events(streams: Streams, inbox: Inbox, products: DataFrame, table: str) -> None:
     """Append valid arrivals to silver, with their ``arrival_id``."""
-    silver = enrich(inbox.stream().drop("arrived_at"), products, profile=inbox.snapshot())
+    silver = enrich(inbox.stream().drop("arrived_at"), products, profile=inbox.recent())
     others = [name for name in silver.columns if name != "arrival_id"]
     streams.append(silver.select("arrival_id", *others), Table(inbox.spark, table))
 

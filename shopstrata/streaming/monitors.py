@@ -105,7 +105,7 @@ def monitor_quality(
     listed = products.select("product_id").distinct().withColumn("is_listed", F.lit(True))
     is_unknown = F.col("product_id").isNotNull() & F.col("is_listed").isNull()
     hours = (
-        join_products(inbox.stream(), listed, profile=inbox.snapshot())
+        join_products(inbox.stream(), listed, profile=inbox.recent())
         .groupBy(hour_of("arrived_at").alias("arrival_hour"))
         .agg(
             F.count("*").alias("arrivals"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.clock import midnight
 from shopstrata.jobs import extract
 from shopstrata.jobs.queries import user_sample_extract
-from shopstrata.models import bots, categories, conversion, forecast, queries
+from shopstrata.models import bots, categories, conversion, forecast, queries, segments
 from shopstrata.plain_sql import with_common_tables
 from shopstrata.plans.queries import silver_rows
 from shopstrata.sources.datasets import load, load_bronze
@@ -172,6 +172,15 @@ def test_segments_are_tight(spark, request, shop):
     assert (distances.argmin(axis=1) == buyers.segment).mean() >= 0.95
 
 
+@pytest.mark.parametrize("spends", [[0.1], [0.1, 0.1, 0.1], [0.1, 0.1, 9.0]])
+def test_equal_buyers_share_a_segment(spark, spends):
+    bought = [(no, no, "purchase", 1, spend, "2024-01-01") for no, spend in enumerate(spends)]
+    found = segments.segment_buyers(rows.events(spark, *bought)).collect()
+    assert len(found) == len(spends)
+    assert len({buyer.segment for buyer in found}) == len(set(spends))
+    assert len({(buyer.spend, buyer.segment) for buyer in found}) == len(set(spends))
+
+
 def test_segments_keep_every_buyer_of_odd_data(spark, odd_shop):
     known = """
         SELECT user_id, (max(max(sale_date)) OVER () - max(sale_date))::INT AS recency_days,
