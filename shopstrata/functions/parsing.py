@@ -60,11 +60,14 @@ def parse_as(text: Column, data_type: DataType, fractions: bool = False) -> Colu
     raise TypeError(f"There is no strict parser for {data_type.simpleString()}")
 
 
+def is_text(rows: DataFrame, name: str) -> bool:
+    """Whether ``rows`` keeps a column as text."""
+    return isinstance(rows.schema[name].dataType, StringType)
+
+
 def typed_column(rows: DataFrame, name: str, data_type: DataType) -> Column:
     """A column as it is if it already has a type, or parsed if ``rows`` keeps it as text."""
-    if isinstance(rows.schema[name].dataType, StringType):
-        return parse_as(F.col(name), data_type)
-    return F.col(name)
+    return parse_as(F.col(name), data_type) if is_text(rows, name) else F.col(name)
 
 
 def _unquote(field: Column) -> Column:

@@ -54,7 +54,10 @@ class DailyLayers:
         return self.events.replace(with_batch_id(_bronze_rows(events)))
 
     def initialize(self, events: DataFrame, products: DataFrame) -> dict[str, int]:
-        """Build all layers from the history so far; returns each table's row count."""
+        """Build all layers from the history so far; returns each table's row count.
+
+        Batches applied before are taken to be part of that history, and still count as applied.
+        """
         return {
             self.events.name: self.store_events(events),
             self.products.name: self.products.replace(products),

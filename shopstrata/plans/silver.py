@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, LongType
 
 from shopstrata.functions.clock import day_of
 from shopstrata.functions.events import REQUIRED_COLUMNS, has_all, is_valid, revenue_of
-from shopstrata.functions.parsing import typed_column
+from shopstrata.functions.parsing import is_text, typed_column
 from shopstrata.operators.skew import lookup_join
 from shopstrata.schemas import PRODUCT_COLUMNS
 
@@ -57,14 +57,18 @@ def join_products(
     Args:
         profile: For a stream, a batch of the same events from which to learn the hot products.
     """
-    joined = lookup_join(
-        _with_product_key(events),
-        _with_product_key(products).drop("product_id"),
-        ["_product_key"],
-        spread_by=["event_id"],
-        profile=None if profile is None else _with_product_key(profile),
-    )
-    return product_first(joined.drop("_product_key"))
+    profile = events if profile is None else profile
+    key = "product_id"
+    if is_text(events, key) or is_text(products, key):
+        # Ids kept as text stay as they are, but are compared as numbers.
+        key = "_product_number"
+        events, products, profile = (
+            rows.withColumn(key, typed_column(rows, "product_id", LongType()))
+            for rows in (events, products, profile)
+        )
+        products = products.drop("product_id")
+    joined = lookup_join(events, products, [key], spread_by=["event_id"], profile=profile)
+    return product_first(joined.drop("_product_number"))
 
 
 def product_first(rows: DataFrame) -> DataFrame:
@@ -88,8 +92,3 @@ def enrich(
     # Sampling the unfiltered events for hot products reads one column instead of three.
     profile = events if profile is None else profile
     return with_revenue(join_products(valid, product_details(products), profile))
-
-
-def _with_product_key(rows: DataFrame) -> DataFrame:
-    """Ids are compared as numbers even where they are stored as text."""
-    return rows.withColumn("_product_key", typed_column(rows, "product_id", LongType()))

@@ -96,6 +96,7 @@ def match_carts_to_purchases(
     reach = math.ceil(lifetime / timedelta(days=1))
 
     def match_batch(batch: DataFrame, name: str) -> None:
+        received.finish_rewrite()
         with cached(batch):
             days = days_in(batch, EVENT_DATE)
             nearby = {day + timedelta(days=n) for day in days for n in range(-reach, reach + 1)}

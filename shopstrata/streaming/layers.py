@@ -75,6 +75,7 @@ def drop_resends(streams: Streams, inbox: Inbox, history: DataFrame, table: str)
     output.create_if_missing(events.schema)
 
     def append_unseen(batch: DataFrame, _name: str) -> None:
+        output.finish_rewrite()
         with cached(batch.distinct()) as arrived:
             days = days_in(arrived, EVENT_DATE)
             earlier = history.where(is_among(EVENT_DATE, days)).select(arrived.columns)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopstrata.session import cached, runs_on_one_machine, settings_applied, shuffle_partitions
 from shopstrata.sources.daily_tables import DailyTable
-from shopstrata.sources.files import path_exists
+from shopstrata.sources.files import path_exists, read_marker
 from shopstrata.sources.tables import Table
 
 # No event is ever too late, so state is never evicted. RocksDB keeps it on disk, off the heap, and
@@ -80,11 +80,13 @@ class Streams:
 
         After a stop the last batch may come again under the same name, and must then add nothing.
         """
-        checkpoint = self._checkpoint(table)
-        writer = rows.writeStream.foreachBatch(
-            lambda batch, batch_id: write(batch, f"{checkpoint}#{batch_id}")
-        )
-        self._start(writer, table)
+
+        def write_named(batch: DataFrame, number: int) -> None:
+            # Batch numbers start again with a new checkpoint, but the stream's id then differs.
+            stream_id = read_marker(table.spark, f"{self._checkpoint(table)}/metadata")["id"]
+            write(batch, f"{stream_id}/{number}")
+
+        self._start(rows.writeStream.foreachBatch(write_named), table)
 
     def wait(self) -> None:
         """Block until all started streams have ended. If one fails, stop the others and raise."""

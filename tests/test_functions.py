@@ -1,3 +1,5 @@
+"""Parsing and clock expressions. All malformed text here is made up for the tests."""
+
 import csv
 import io
 import random

@@ -106,6 +106,32 @@ def test_a_late_event_joins_two_sessions_across_midnight_once(spark, layers, str
     )
 
 
+def test_a_new_checkpoint_does_not_mistake_its_batches_for_old_ones(
+    spark, layers, streams, tmp_path
+):
+    for no in (1, 2):
+        inbox = Inbox(spark, str(tmp_path / f"inbox{no}"))
+        inbox.deliver(rows.arrivals(spark, _arrival(no, f"2024-01-01 10:0{no}")))
+        _run(streams, journeys.maintain_sessions, inbox, layers.silver)
+        Path(streams.checkpoints).rename(tmp_path / f"retired{no}")
+    assert Table(spark, layers.silver).read().first().event_count == 2
+
+
+def test_a_running_stream_picks_up_new_deliveries(spark, layers, inbox, catalog, tmp_path):
+    streams = Streams(str(tmp_path / "checkpoints"), interval="100 milliseconds")
+    inbox.deliver(rows.arrivals(spark, _arrival(1, "2024-01-01")))
+    monitors.monitor_quality(streams, inbox, catalog, layers.gold)
+    try:
+        (running,) = spark.streams.active
+        running.processAllAvailable()
+        inbox.deliver(rows.arrivals(spark, _arrival(2, None)))
+        running.processAllAvailable()
+    finally:
+        streams.stop()
+    hour = Table(spark, layers.gold).read().first()
+    assert (hour.arrivals, hour.invalid_rows, hour.passed) == (2, 1, False)
+
+
 def test_seen_events_are_remembered_across_a_stop(spark, layers, streams, inbox):
     old, new = _arrival(1, "2020-01-01"), _arrival(2, "2024-01-01")
     job = (streamed.drop_resends, inbox, rows.events(spark, old[2:]), layers.events)

@@ -158,6 +158,7 @@ def test_days_of_an_unpartitioned_table_cannot_be_overwritten(spark, table):
 
 def test_a_marker_that_was_cut_off_reads_as_empty(spark, tmp_path):
     write_marker(spark, str(tmp_path / "whole"), {"version": 2})
+    # A damaged marker, made up for the test.
     (tmp_path / "cut").write_text('{"vers')
     found = [read_marker(spark, str(tmp_path / name)) for name in ("whole", "cut", "absent")]
     assert found == [{"version": 2}, {}, {}]
