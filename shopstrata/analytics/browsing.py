@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shopstrata.functions.events import VIEW, is_type, is_valid
 from shopstrata.functions.money import sum_or_zero
 from shopstrata.operators.graph import connected_components, page_rank
-from shopstrata.operators.skew import HotKeys, lookup_join
-from shopstrata.operators.timeline import Timeline
+from shopstrata.operators.skew import lookup_join
+from shopstrata.operators.timeline import Timeline, along_timelines
 from shopstrata.plans.visits import SESSION_GAP
 from shopstrata.session import materialize
 
@@ -25,15 +25,16 @@ def browsing_steps(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
     Views that end no step are counted under a null source, so every viewed product is a target.
     The result is stored, since every user of it reads it several times.
     """
-    views = events.where(is_valid("user_id", "product_id") & is_type(VIEW)).select(
-        "user_id", "event_time", "event_id", "product_id"
-    )
-    hot = HotKeys.measure(views, ["user_id"])
+    order = ["event_time", "event_id", "product_id"]
+    views = events.where(is_valid("user_id", "product_id") & is_type(VIEW))
     time, product = F.col("event_time"), F.col("product_id")
+
+    def with_last_view(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        return timeline.previous(rows, last_product=product, last_time=time)
+
     is_step = (F.col("last_product") != product) & (time <= F.col("last_time") + F.lit(gap))
     return materialize(
-        Timeline(hot, "event_time", ["event_id", "product_id"])
-        .previous(hot.without_copies(views), last_product=product, last_time=time)
+        along_timelines(views.select("user_id", *order), ["user_id"], order, with_last_view)
         .groupBy(F.when(is_step, F.col("last_product")).alias("source"), product.alias("target"))
         .agg(F.count("*").alias("steps"))
     )

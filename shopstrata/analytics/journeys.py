@@ -5,11 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.functions.events import CART, PURCHASE, SEARCH, VIEW, is_type, is_valid
+from shopstrata.functions.events import CART, PURCHASE, SEARCH, VIEW, is_purchase, is_type, is_valid
 from shopstrata.operators.skew import lookup_join
-from shopstrata.operators.timeline import asof_join
-from shopstrata.schemas import EVENT_COLUMNS
-from shopstrata.session import materialize
+from shopstrata.operators.timeline import Timeline, along_timelines
 
 FUNNEL_LENGTH = timedelta(hours=168)
 CART_LIFETIME = timedelta(hours=24)
@@ -18,15 +16,6 @@ SEARCH_LOOKBACK = timedelta(hours=24)
 _INTEREST = ["user_id", "product_id"]
 
 
-def moments(events: DataFrame, *event_types: str) -> DataFrame:
-    """One row per user, product and time with an event of these types, and a flag for each type."""
-    return (
-        events.where(is_valid(*_INTEREST) & is_type(*event_types))
-        .groupBy(*_INTEREST, "event_time")
-        .agg(*[F.bool_or(is_type(event_type)).alias(event_type) for event_type in event_types])
-    )
-
-
 def funnel(events: DataFrame, length: timedelta = FUNNEL_LENGTH) -> DataFrame:
     """Per product, the users who viewed it, then put it in a cart, then bought it.
 
@@ -68,31 +57,48 @@ def abandoned_carts(events: DataFrame, lifetime: timedelta = CART_LIFETIME) -> D
     """
     time, bought_at = F.col("event_time"), F.col("next_purchase_time")
     deadline = time + F.lit(lifetime)
-    last_event = events.where(is_valid(*_INTEREST)).agg(F.max(time)).scalar()
-    happened = materialize(moments(events, CART, PURCHASE))
-    carts = happened.where(CART).select(*_INTEREST, time)
-    bought = happened.where(PURCHASE).select(*_INTEREST, time, time.alias("next_purchase_time"))
+    events = events.where(is_valid(*_INTEREST))
+    last_event = events.agg(F.max(time)).scalar()
+
+    def with_next_purchase(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        return timeline.following(rows, next_purchase_time=F.when(F.col("bought"), time))
+
+    # At one instant carts sort before purchases, so that those settle them.
+    actions = events.where(is_type(CART, PURCHASE)).select(
+        *_INTEREST, time, is_purchase().alias("bought")
+    )
     return (
-        asof_join(carts, bought, _INTEREST, "event_time", forward=True)
-        .where((bought_at.isNull() | (bought_at > deadline)) & (deadline <= last_event))
-        .withColumnRenamed("event_time", "cart_time")
+        along_timelines(actions, _INTEREST, ["event_time", "bought"], with_next_purchase)
+        .where(~F.col("bought") & (deadline <= last_event))
+        .where(bought_at.isNull() | (bought_at > deadline))
+        .select(*_INTEREST, time.alias("cart_time"), bought_at)
+        .distinct()
     )
 
 
 def credit_searches(events: DataFrame, lookback: timedelta = SEARCH_LOOKBACK) -> DataFrame:
-    """Every purchase with the buyer's last search within ``lookback`` before it, if any."""
+    """Every purchase with the buyer's last search within ``lookback`` before it, if any.
+
+    A search at the very time of the purchase counts, and ties go to the greatest event id.
+    """
     time = F.col("event_time")
-    relevant = materialize(
-        events.where(is_valid() & is_type(SEARCH, PURCHASE)).select(*EVENT_COLUMNS)
-    )
-    searches = (
-        relevant.where(is_type(SEARCH))
-        .groupBy("user_id", time)
-        .agg(F.max("event_id").alias("search_event_id"))
-        .withColumn("search_time", time)
+    can_be_credited = ~F.col("bought") & F.col("user_id").isNotNull()
+
+    def with_last_search(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        return timeline.previous(rows, search=F.when(can_be_credited, F.struct("event_id", time)))
+
+    columns = ["event_id", "user_id", "product_id", "amount", "event_time"]
+    actions = events.where(is_valid() & is_type(SEARCH, PURCHASE)).select(
+        *columns, is_purchase().alias("bought")
     )
-    sold = relevant.where(is_type(PURCHASE)).drop("event_type")
-    is_recent = F.col("search_time") >= time - F.lit(lookback)
-    return asof_join(sold, searches, ["user_id"], "event_time").withColumns(
-        {name: F.when(is_recent, F.col(name)) for name in ("search_event_id", "search_time")}
+    credited = F.when(F.col("search.event_time") >= time - F.lit(lookback), F.col("search"))
+    order = ["event_time", "bought", "event_id"]
+    return (
+        along_timelines(actions, ["user_id"], order, with_last_search)
+        .where("bought")
+        .select(
+            *columns,
+            credited["event_id"].alias("search_event_id"),
+            credited["event_time"].alias("search_time"),
+        )
     )

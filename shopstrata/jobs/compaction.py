@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstrata.operators.skew import scatter
 from shopstrata.sources.daily_tables import DailyTable
 
 log = logging.getLogger(__name__)
@@ -49,11 +50,11 @@ def _one_task_per_file(rows: DataFrame, day_column: str, plan: dict[date | None,
     runs = rows.sparkSession.createDataFrame(
         list(zip(plan, first_tasks, plan.values())), "_day date, _first_task int, _tasks int"
     )
-    mixed = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    task = F.col("_first_task") + F.pmod(scatter(rows.columns), F.col("_tasks"))
     # One row per calendar day, so the broadcast does not grow with the table.
     return (
         rows.join(F.broadcast(runs), F.col(day_column).eqNullSafe(F.col("_day")))
-        .withColumn("_task", (F.col("_first_task") + F.pmod(mixed, F.col("_tasks"))).cast("int"))
+        .withColumn("_task", task.cast("int"))
         .repartitionById(sum(plan.values()), "_task")
         .select(rows.columns)
     )

@@ -7,11 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.analytics.journeys import CART_LIFETIME, moments
+from shopstrata.analytics.journeys import CART_LIFETIME
 from shopstrata.functions.clock import day_of, midnight
-from shopstrata.functions.events import CART, PURCHASE, VIEW
-from shopstrata.operators.skew import HotKeys, lookup_join
-from shopstrata.operators.timeline import Timeline
+from shopstrata.functions.events import CART, PURCHASE, VIEW, is_type, is_valid
+from shopstrata.operators.skew import lookup_join
+from shopstrata.operators.timeline import Timeline, along_timelines
 from shopstrata.session import materialize
 
 _INTEREST = ["user_id", "product_id"]
@@ -26,7 +26,7 @@ def labelled_carts(events: DataFrame, products: DataFrame) -> DataFrame:
     That is the user's earlier views and purchases of the product, how their earlier carts ended,
     and the product's list price.
     """
-    carts = materialize(_carts_with_product_history(events.dropna(subset=_INTEREST)))
+    carts = materialize(_carts_with_product_history(events))
     prices = products.groupBy("product_id").agg(F.avg("price").alias("price"))
     return lookup_join(_with_user_history(carts), prices, ["product_id"], profile=carts)
 
@@ -77,19 +77,23 @@ def _features() -> list[Column]:
 
 
 def _carts_with_product_history(events: DataFrame) -> DataFrame:
+    event_types = (VIEW, CART, PURCHASE)
+    events = events.where(is_valid(*_INTEREST) & is_type(*event_types))
     time = F.col("event_time")
-    instants = moments(events, VIEW, CART, PURCHASE)
-    timeline = Timeline(HotKeys.measure(events, _INTEREST), "event_time")
-    purchase_time = F.when(F.col(PURCHASE), time)
-    history = timeline.count_before(
-        instants, earlier_views=F.col(VIEW), earlier_purchases=F.col(PURCHASE)
+    instants = events.groupBy(*_INTEREST, time).agg(
+        *[F.bool_or(is_type(event_type)).alias(event_type) for event_type in event_types]
     )
+    viewed, carted, bought = map(F.col, event_types)
+    purchase_time = F.when(bought, time)
+
+    def look_around(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        history = timeline.count_before(rows, earlier_views=viewed, earlier_purchases=bought)
+        return timeline.following(history.where(carted | bought), next_purchase=purchase_time)
+
     bought_at, deadline = F.coalesce(purchase_time, "next_purchase"), time + F.lit(CART_LIFETIME)
     return (
-        timeline.following(
-            history.where(F.col(CART) | F.col(PURCHASE)), next_purchase=purchase_time
-        )
-        .where(CART)
+        along_timelines(instants, _INTEREST, ["event_time"], look_around, profile=events)
+        .where(carted)
         .select(
             *_INTEREST,
             time.alias("cart_time"),
@@ -108,13 +112,15 @@ def _with_user_history(carts: DataFrame) -> DataFrame:
         "user_id", "converted", F.col("settled_at").alias("at"), F.lit(True).alias("is_outcome")
     )
     is_outcome, converted = F.col("is_outcome"), F.col("converted")
-    return (
-        Timeline(HotKeys.measure(carts, ["user_id"]), "at", ["is_outcome"])
-        .count_before(
-            questions.unionByName(outcomes, allowMissingColumns=True),
-            carts_bought=is_outcome & converted,
-            carts_abandoned=is_outcome & ~converted,
+
+    def count_outcomes(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        return timeline.count_before(
+            rows, carts_bought=is_outcome & converted, carts_abandoned=is_outcome & ~converted
         )
+
+    both = questions.unionByName(outcomes, allowMissingColumns=True)
+    return (
+        along_timelines(both, ["user_id"], ["at", "is_outcome"], count_outcomes, profile=carts)
         .where(~is_outcome)
         .drop("at", "is_outcome", "settled_at")
     )

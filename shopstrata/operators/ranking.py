@@ -7,6 +7,30 @@ from pyspark.sql import functions as F
 
 from shopstrata.session import materialize, shuffle_partitions
 
+RANGE = "_range"
+IS_ROW = "_is_row"
+
+
+def into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut rows into consecutive ranges of about equal size, numbered in the column ``RANGE``.
+
+    The bounds come from a sample, so the result is stored to be the same whenever it is read.
+    """
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    return materialize(ranged.withColumn(RANGE, F.spark_partition_id()))
+
+
+def with_openings(ranged: DataFrame, openings: DataFrame) -> DataFrame:
+    """Put each range in a task of its own, together with what it takes over from earlier ranges.
+
+    The column ``IS_ROW`` is false for the openings, so that they sort first and can be dropped.
+    """
+    return (
+        ranged.withColumn(IS_ROW, F.lit(True))
+        .unionByName(openings.withColumn(IS_ROW, F.lit(False)), allowMissingColumns=True)
+        .repartitionById(shuffle_partitions(ranged.sparkSession), RANGE)
+    )
+
 
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **measures: Column
@@ -22,42 +46,36 @@ def running_totals(
     so_far = {name: f"{name}_so_far" for name in measures}
     in_all = {name: f"{name}_in_all" for name in measures}
 
-    # Range bounds come from a sample, so they are fixed in storage before being read twice.
-    ranged = materialize(
-        rows.withColumns({so_far[name]: value.cast("bigint") for name, value in measures.items()})
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *group, *order)
-        .withColumn("_range", F.spark_partition_id())
-    )
+    summands = {so_far[name]: value.cast("bigint") for name, value in measures.items()}
+    ranged = into_ranges(rows.withColumns(summands), [*group, *order])
 
-    ranges = Window.partitionBy(*group).orderBy("_range")
+    ranges = Window.partitionBy(*group).orderBy(RANGE)
     earlier_ranges = ranges.rowsBetween(Window.unboundedPreceding, -1)
     all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     openings = (
-        ranged.groupBy(*group, "_range")
+        ranged.groupBy(*group, RANGE)
         .agg(*[F.sum(column).alias(column) for column in so_far.values()])
         .select(
             *group,
-            "_range",
+            RANGE,
             *[F.sum(so_far[name]).over(all_ranges).alias(in_all[name]) for name in measures],
             *[F.sum(so_far[name]).over(earlier_ranges).alias(so_far[name]) for name in measures],
-            F.lit(False).alias("_is_row"),
         )
     )
 
     within_range = (
-        Window.partitionBy(*group, "_range")
-        .orderBy("_is_row", *order)
+        Window.partitionBy(*group, RANGE)
+        .orderBy(IS_ROW, *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        ranged.withColumn("_is_row", F.lit(True))
-        .unionByName(openings, allowMissingColumns=True)
+        with_openings(ranged, openings)
         .withColumns(
             {column: F.sum(column).over(within_range) for column in so_far.values()}
             | {column: F.max(column).over(within_range) for column in in_all.values()}
         )
-        .where("_is_row")
-        .drop("_range", "_is_row")
+        .where(IS_ROW)
+        .drop(RANGE, IS_ROW)
     )
 
 

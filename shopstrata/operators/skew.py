@@ -26,6 +26,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(estimate)) <= limit
 
 
+def scatter(columns: Sequence[str]) -> Column:
+    """A number that looks random: a hash of the columns and of the row's input partition.
+
+    The partition parts even exact copies. Unlike a random number it comes out the same when a lost
+    task is run again, so no row is missed or sent twice.
+    """
+    return F.xxhash64(F.spark_partition_id(), *columns)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys too large for one task, by hash, with the number of pieces each is cut into.
@@ -67,20 +76,9 @@ class HotKeys:
         """Whether a row has one of the hot keys. Never null."""
         return F.expr(self._has_hash_in(self.pieces)) if self else F.lit(False)
 
-    def without_copies(self, rows: DataFrame) -> DataFrame:
-        """Drop exact repeats under hot keys, for work in which repeats make no difference."""
-        if not self:
-            return rows
-        return rows.where(~self.is_hot()).unionByName(rows.where(self.is_hot()).distinct())
-
     def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Add a salt that sends each row to one of its key's pieces.
-
-        The salt hashes the ``by`` columns and the input partition, which splits even exact copies.
-        Unlike a random number it comes out the same when a lost task is run again.
-        """
-        mixed = F.xxhash64(F.spark_partition_id(), *by)
-        return rows.withColumn(SALT, F.pmod(mixed, self._piece_count()).cast("int"))
+        """Add a salt that sends each row to one of its key's pieces, going by the given columns."""
+        return rows.withColumn(SALT, F.pmod(scatter(by), self._piece_count()).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once for every piece of its key, with that piece's salt."""
@@ -105,6 +103,7 @@ def per_key(
     keys: Sequence[str],
     compute: Callable[[DataFrame], DataFrame],
     compute_hot: Callable[[DataFrame], DataFrame] | None = None,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Run several steps that all stay within a key, shuffling the rows of ordinary keys only once.
 
@@ -113,8 +112,9 @@ def per_key(
 
     Args:
         compute_hot: The way to treat hot keys, if ``compute`` would hold a key in one task.
+        profile: Rows whose keys are distributed like those of ``rows`` but are cheaper to read.
     """
-    hot = HotKeys.measure(rows, keys)
+    hot = HotKeys.measure(rows if profile is None else profile, keys)
     ordinary = compute(rows.where(~hot.is_hot()).repartition(*keys))
     if not hot:
         return ordinary

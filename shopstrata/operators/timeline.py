@@ -1,21 +1,20 @@
 """Looking back and ahead along each key's rows, without sorting a hot key in one task.
 
-An ordinary key is one window partition. A hot key is cut into short time slices that are sorted
-apart. Each slice is summarized in one row, and the summaries of the slices before it enter its
-window as a leading row, so the result equals that of a single window over the whole key.
+An ordinary key is one window partition. The rows of hot keys are cut into even ranges of their
+order, so that even a burst within one second is spread. Each range is summarized in one row, and
+the summaries of the ranges before it enter its window as a leading row. The result equals that of a
+single window over the whole key.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstrata.functions.clock import slice_of
-from shopstrata.operators.skew import HotKeys, lookup_join
-
-_SLICE_WIDTH = timedelta(minutes=10)
+from shopstrata.operators.ranking import IS_ROW, RANGE, into_ranges, with_openings
+from shopstrata.operators.skew import per_key, scatter
+from shopstrata.session import cached
 
 _Aggregate = Callable[[str], Column]
 
@@ -24,17 +23,16 @@ def _last_present(column: str) -> Column:
     return F.last(column, ignorenulls=True)
 
 
-def _preceding(partition: Sequence[str], order: Sequence[Column]) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
 @dataclass(frozen=True)
 class Timeline:
-    """An order of each key's rows: by ``time``, then by ``tiebreak``, nulls first."""
+    """Window functions over each key's rows in ascending ``order``, nulls first.
+
+    ``along_timelines`` hands one to the steps that it runs.
+    """
 
-    hot: HotKeys
-    time: str
-    tiebreak: Sequence[str] = ()
+    keys: Sequence[str]
+    order: Sequence[str]
+    in_ranges: bool = False
 
     def previous(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add, under each name given, the value's last non-null occurrence before the row."""
@@ -50,8 +48,7 @@ class Timeline:
         return self._scan(rows, hits, F.asc, F.sum, F.sum).fillna(0, subset=list(hits))
 
     def _occurrence(self, pick: Callable[[str, Column], Column]) -> _Aggregate:
-        position = F.struct(self.time, *self.tiebreak)
-        return lambda name: pick(name, F.when(F.col(name).isNotNull(), position))
+        return lambda name: pick(name, F.when(F.col(name).isNotNull(), F.struct(*self.order)))
 
     def _scan(
         self,
@@ -61,72 +58,73 @@ class Timeline:
         summarize: _Aggregate,
         accumulate: _Aggregate,
     ) -> DataFrame:
-        def over(window: WindowSpec) -> dict[str, Column]:
-            return {name: accumulate(name).over(window) for name in values}
+        def of_rows_before(partition: Sequence[str], order: Sequence[Column]) -> dict[str, Column]:
+            window = Window.partitionBy(*partition).orderBy(*order)
+            before = window.rowsBetween(Window.unboundedPreceding, -1)
+            return {name: accumulate(name).over(before) for name in values}
 
-        keys = self.hot.keys
-        order = [direction(column) for column in (self.time, *self.tiebreak)]
+        order = [direction(column) for column in self.order]
         rows = rows.withColumns(dict(values))
-        if not self.hot:
-            return rows.withColumns(over(_preceding(keys, order)))
-
-        is_hot = self.hot.is_hot()
-        sliced = rows.withColumn("_slice", F.when(is_hot, slice_of(self.time, _SLICE_WIDTH)))
-        carried_in = (
-            sliced.where(is_hot)
-            .groupBy(*keys, "_slice")
+        if not self.in_ranges:
+            return rows.withColumns(of_rows_before(self.keys, order))
+
+        openings = (
+            rows.groupBy(*self.keys, RANGE)
             .agg(*[summarize(name).alias(name) for name in values])
-            .withColumns(over(_preceding(keys, [direction("_slice")])))
+            .withColumns(of_rows_before(self.keys, [direction(RANGE)]))
         )
         return (
-            sliced.withColumn("_is_row", F.lit(True))
-            .unionByName(carried_in.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
-            .withColumns(over(_preceding([*keys, "_slice"], [F.asc("_is_row"), *order])))
-            .where("_is_row")
-            .drop("_slice", "_is_row")
+            with_openings(rows, openings)
+            .withColumns(of_rows_before([*self.keys, RANGE], [F.asc(IS_ROW), *order]))
+            .where(IS_ROW)
+            .drop(IS_ROW)
         )
 
 
-def asof_join(
-    probes: DataFrame, marks: DataFrame, keys: Sequence[str], time: str, *, forward: bool = False
+def along_timelines(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    steps: Callable[[Timeline, DataFrame], DataFrame],
+    profile: DataFrame | None = None,
 ) -> DataFrame:
+    """Run ``steps`` on the rows of ordinary keys and on those of hot keys, and unite the results.
+
+    Args:
+        order: Rows that tie in it are taken in any order.
+        steps: May filter rows and add columns, but must keep the columns that it does not know.
+        profile: Rows whose keys are distributed like those of ``rows`` but are cheaper to read.
+    """
+
+    def of_hot_keys(hot_rows: DataFrame) -> DataFrame:
+        with cached(hot_rows.withColumn("_tiebreak", scatter(hot_rows.columns))) as untied:
+            ranged = into_ranges(untied, [*keys, *order, "_tiebreak"]).drop("_tiebreak")
+        return steps(Timeline(keys, order, in_ranges=True), ranged).drop(RANGE)
+
+    return per_key(
+        rows, keys, lambda part: steps(Timeline(keys, order), part), of_hot_keys, profile
+    )
+
+
+def asof_join(probes: DataFrame, marks: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Give each probe the latest mark of its key at or before its time.
 
-    With ``forward`` it gets the earliest mark at or after its time. Every probe comes back once,
-    with the mark's other columns added, or nulls if there is no such mark. A null key matches
-    nothing. The sides are merged in time order, so the cost is a sort and never probes times marks.
-    Both are read more than once, so store them first if they are costly to compute.
+    Every probe comes back once, with the mark's other columns added, or nulls if there is no such
+    mark. A null key or time matches nothing. The sides are merged in time order, so the cost is a
+    sort and never probes times marks.
 
     Args:
-        probes: Rows with a non-null time.
         marks: At most one row per key and time.
     """
     instant = [*keys, time]
-    marks = marks.dropna(subset=instant)
-    hot = HotKeys.measure(probes.select(*keys).unionByName(marks.select(*keys)), keys)
-    if not hot:
-        return _merge(probes, marks, hot, time, forward)
-
-    # Slicing by time cannot part copies of one probe, so each hot instant is resolved only once.
-    is_hot = hot.is_hot()
-    hot_probes = probes.where(is_hot)
-    answers = _merge(hot_probes.select(instant).distinct(), marks.where(is_hot), hot, time, forward)
-    ordinary = _merge(probes.where(~is_hot), marks.where(~is_hot), HotKeys(keys, {}), time, forward)
-    return ordinary.unionByName(lookup_join(hot_probes, answers, instant))
-
-
-def _merge(
-    probes: DataFrame, marks: DataFrame, hot: HotKeys, time: str, forward: bool
-) -> DataFrame:
-    """Sort both sides into one timeline on which a probe also sees the mark of its own instant."""
-    payload = F.struct(*[column for column in marks.columns if column not in (*hot.keys, time)])
-    both = probes.withColumn("_side", F.lit(0)).unionByName(
-        marks.select(
-            *hot.keys, time, payload.alias("_mark"), F.lit(1 if forward else -1).alias("_side")
-        ),
+    payload = F.struct(*[column for column in marks.columns if column not in instant])
+    both = probes.withColumn("_is_probe", F.lit(True)).unionByName(
+        marks.dropna(subset=instant).select(*instant, payload.alias("_mark")),
         allowMissingColumns=True,
     )
-    timeline = Timeline(hot, time, ["_side"])
-    look = timeline.following if forward else timeline.previous
-    matched = look(both, _match=F.col("_mark")).where(F.col("_side") == 0)
+
+    def match(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        return timeline.previous(rows, _match=F.col("_mark")).where("_is_probe")
+
+    matched = along_timelines(both, keys, [time, "_is_probe"], match)
     return matched.select(*probes.columns, "_match.*")

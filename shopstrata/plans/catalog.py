@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.operators.merge import latest_per_key
-from shopstrata.operators.skew import HotKeys, lookup_join
-from shopstrata.operators.timeline import Timeline, asof_join
+from shopstrata.operators.skew import lookup_join
+from shopstrata.operators.timeline import Timeline, along_timelines, asof_join
 from shopstrata.plans.silver import product_details, product_first, valid_events, with_revenue
 from shopstrata.schemas import PRODUCT_DETAILS
 from shopstrata.session import materialize
@@ -52,17 +52,20 @@ def product_versions(products: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct(*PRODUCT_DETAILS), F.struct(*nulls_last)).alias("details"))
     )
     states = _edits(changes).unionByName(first_load, allowMissingColumns=True)
-
-    timeline = Timeline(HotKeys.measure(changes.dropna(subset=_PRODUCT), _PRODUCT), "valid_from")
     is_listed = F.col("details").isNotNull()
-    # The wrapper lets a deletion, whose details are null, count as the previous state.
-    turns = (
-        timeline.previous(states, before=F.struct("details"))
-        .where(~F.col("details").eqNullSafe(F.col("before.details")))
-        .drop("before")
-    )
-    periods = timeline.following(turns, valid_to=F.col("valid_from")).where(is_listed)
-    return timeline.count_before(periods, earlier_versions=is_listed).select(
+
+    def periods(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        # The wrapper lets a deletion, whose details are null, count as the previous state.
+        turns = (
+            timeline.previous(rows, before=F.struct("details"))
+            .where(~F.col("details").eqNullSafe(F.col("before.details")))
+            .drop("before")
+        )
+        listed = timeline.following(turns, valid_to=F.col("valid_from")).where(is_listed)
+        return timeline.count_before(listed, earlier_versions=is_listed)
+
+    profile = changes.dropna(subset=_PRODUCT)
+    return along_timelines(states, _PRODUCT, ["valid_from"], periods, profile).select(
         "product_id",
         (F.col("earlier_versions") + 1).cast("int").alias("version_no"),
         "details.*",

@@ -13,7 +13,7 @@ from shopstrata.operators.graph import connected_components, page_rank
 from shopstrata.operators.pairs import repeated_pairs
 from shopstrata.operators.ranking import running_totals, top_per_group
 from shopstrata.operators.skew import SALT, HotKeys, lookup_join, many_to_many_join, per_key
-from shopstrata.operators.timeline import Timeline, asof_join
+from shopstrata.operators.timeline import along_timelines, asof_join
 from shopstrata.session import settings_applied
 from tests.rows import at, bag, frame, plan_of
 
@@ -93,7 +93,7 @@ def test_joins_that_would_repeat_lookup_rows_are_refused(spark):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
-def test_a_sliced_timeline_equals_one_window_per_key(spark, as_if_huge):
+def test_a_timeline_in_ranges_equals_one_window_per_key(spark, as_if_huge):
     draw = random.Random(1)
     rows = frame(
         spark,
@@ -108,11 +108,16 @@ def test_a_sliced_timeline_equals_one_window_per_key(spark, as_if_huge):
             for no in range(900)
         ],
     )
-    timeline = Timeline(HotKeys.measure(rows, ["key"]), "time", ["no"])
-    assert timeline.hot
     value = F.col("value")
-    found = timeline.following(timeline.previous(rows, before=value), after=value)
-    found = timeline.count_before(found, seen=value.isNotNull())
+    paths_taken = set()
+
+    def steps(timeline, part):
+        paths_taken.add(timeline.in_ranges)
+        around = timeline.following(timeline.previous(part, before=value), after=value)
+        return timeline.count_before(around, seen=value.isNotNull())
+
+    found = along_timelines(rows, ["key"], ["time", "no"], steps)
+    assert paths_taken == {False, True}
 
     order = Window.partitionBy("key").orderBy("time", "no")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -125,15 +130,20 @@ def test_a_sliced_timeline_equals_one_window_per_key(spark, as_if_huge):
     assert bag(found) == bag(expected)
 
 
-def test_a_timeline_spreads_a_hot_key(spark):
+@pytest.mark.parametrize("one_instant", [False, True])
+def test_a_timeline_spreads_a_hot_key(spark, one_instant):
+    def lag(timeline, part):
+        return timeline.previous(part, last=F.col("id"))
+
     rows = _skewed(spark, 5)
+    if one_instant:
+        rows = rows.withColumn("time", F.lit("1970-01-01").cast("timestamp_ntz"))
     with settings_applied(spark, {"spark.sql.shuffle.partitions": "32"}):
-        lagged = Timeline(HotKeys.measure(rows, ["key"]), "time").previous(rows, last=F.col("id"))
+        lagged = along_timelines(rows, ["key"], ["time"], lag)
         assert _largest_share(lagged.where(F.col("last").isNotNull())) < 0.1
 
 
-@pytest.mark.parametrize("forward", [False, True])
-def test_asof_join_against_brute_force(spark, as_if_huge, forward):
+def test_asof_join_against_brute_force(spark, as_if_huge):
     draw = random.Random(2)
 
     def instant():
@@ -145,9 +155,9 @@ def test_asof_join_against_brute_force(spark, as_if_huge, forward):
 
     def match(key, time):
         reachable = [
-            (abs(when - time), no)
+            (time - when, no)
             for (other, when), no in marks.items()
-            if key is not None and other == key and (when >= time if forward else when <= time)
+            if key is not None and other == key and when <= time
         ]
         return min(reachable)[1] if reachable else None
 
@@ -156,7 +166,6 @@ def test_asof_join_against_brute_force(spark, as_if_huge, forward):
         frame(spark, "key int, time timestamp_ntz, no int", [(*k, no) for k, no in marks.items()]),
         ["key"],
         "time",
-        forward=forward,
     )
     assert bag(found) == bag([(*probe, match(*probe)) for probe in probes])
 
