@@ -97,16 +97,15 @@ def match_carts_to_purchases(
 
     def match_batch(batch: DataFrame, name: str) -> None:
         received.finish_rewrite()
-        with cached(batch):
-            days = days_in(batch, EVENT_DATE)
-            nearby = {day + timedelta(days=n) for day in days for n in range(-reach, reach + 1)}
-            stored = received.read_days(nearby).where(F.col(BATCH_ID) != name).drop(BATCH_ID)
-            interests = batch.select(_INTEREST).distinct()
-            with cached(lookup_join(stored, interests, _INTEREST, "left_semi")) as earlier:
-                of_new_carts = _pairs(batch, earlier.unionByName(batch), lifetime)
-                of_earlier_carts = _pairs(earlier, batch, lifetime)
-                matches.append_once(of_new_carts.unionByName(of_earlier_carts), nearby, name)
-            received.append_once(batch, days, name)
+        days = days_in(batch, EVENT_DATE)
+        nearby = {day + timedelta(days=step) for day in days for step in range(-reach, reach + 1)}
+        stored = received.read_days(nearby).where(F.col(BATCH_ID) != name).drop(BATCH_ID)
+        interests = batch.select(_INTEREST).distinct()
+        with cached(lookup_join(stored, interests, _INTEREST, "left_semi")) as earlier:
+            of_new_carts = _pairs(batch, earlier.unionByName(batch), lifetime)
+            of_earlier_carts = _pairs(earlier, batch, lifetime)
+            matches.append_once(of_new_carts.unionByName(of_earlier_carts), nearby, name)
+        received.append_once(batch, days, name)
 
     streams.for_each_batch(stream, matches, match_batch)
 

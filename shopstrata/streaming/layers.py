@@ -2,24 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopstrata.functions.money import to_cents
 from shopstrata.operators.skew import lookup_join
 from shopstrata.plans.gold import GOLD_KEY, purchases, sales_measures, with_sale_date
 from shopstrata.plans.silver import EVENT_DATE, enrich, valid_events, with_event_date
 from shopstrata.schemas import EVENT_COLUMNS, EVENTS
-from shopstrata.session import cached
 from shopstrata.sources.csv_files import read_typed
-from shopstrata.sources.daily_tables import DailyTable, days_in, is_among
+from shopstrata.sources.daily_tables import BATCH_ID, DailyTable, days_in, is_among
 from shopstrata.sources.tables import Table
 from shopstrata.streaming.inbox import MAX_BATCH_BYTES, Inbox
 from shopstrata.streaming.sinks import Streams
 
-
-def arriving_sales(inbox: Inbox, products: DataFrame) -> DataFrame:
-    """The stream of valid purchases, with their product details and ``sale_date``."""
-    profile = purchases(inbox.recent())
-    return with_sale_date(enrich(purchases(inbox.stream()), products, profile=profile))
+_TALLY_TABLE = f"""
+    sale_date DATE, category STRING, user_id BIGINT,
+    units BIGINT, amounts BIGINT, orders BIGINT, buyers BIGINT, {BATCH_ID} STRING
+"""
 
 
 def ingest_files(streams: Streams, spark: SparkSession, landing_folder: str, table: str) -> None:
@@ -38,24 +37,47 @@ def enrich_events(streams: Streams, inbox: Inbox, products: DataFrame, table: st
 def maintain_gold(streams: Streams, inbox: Inbox, products: DataFrame, table: str) -> None:
     """Keep daily sales by category current, with buyer counts that are exact across batches.
 
-    A stream cannot count distinct values. So each buyer's first purchase of a day and category is
-    picked out as a row of its own, and the aggregate counts those rows.
+    Who has bought must be remembered for every day, since no purchase is too late. That grows with
+    the data, so it is kept by day in ``<table>_buyers`` and not in a state store. Each batch adds
+    its tallies there, counting only buyers who are new, and its days are then summed up again.
     """
-    sales = arriving_sales(inbox, products)
-    orders = sales.select(*GOLD_KEY, "event_id", "amount")
-    first_purchases = sales.select(*GOLD_KEY, "user_id").dropna(subset=["user_id"]).dropDuplicates()
-    gold = (
-        orders.unionByName(first_purchases, allowMissingColumns=True)
-        .groupBy(*GOLD_KEY)
+    tallies = DailyTable(inbox.spark, f"{table}_buyers", "sale_date")
+    tallies.create_if_missing(StructType.fromDDL(_TALLY_TABLE))
+    gold = DailyTable(inbox.spark, table, "sale_date")
+    gold.create_if_missing(_sum_tallies(tallies.read()).schema)
+
+    def add_batch(batch: DataFrame, name: str) -> None:
+        tallies.finish_rewrite()
+        days = days_in(with_sale_date(batch), "sale_date")
+        counted = tallies.read_days(days).where((F.col("buyers") == 1) & (F.col(BATCH_ID) != name))
+        users = batch.select("user_id").distinct()
+        known = lookup_join(counted.select(*GOLD_KEY, "user_id"), users, ["user_id"], "left_semi")
+        tallies.append_once(_tally(with_sale_date(enrich(batch, products)), known), days, name)
+        gold.overwrite_days(days, _sum_tallies(tallies.read_days(days)))
+
+    streams.for_each_batch(purchases(valid_events(inbox.stream())), gold, add_batch)
+
+
+def _tally(sales: DataFrame, known_buyers: DataFrame) -> DataFrame:
+    """Sales per day, category and user; ``buyers`` is 1 unless the user is known or anonymous."""
+    orders = F.count("event_id")
+    is_new_buyer = F.col("user_id").isNotNull() & (F.count("*") == orders)
+    return (
+        sales.unionByName(known_buyers, allowMissingColumns=True)
+        .groupBy(*GOLD_KEY, "user_id")
         .agg(
             F.sum(to_cents("amount")).alias("units"),
             F.count("amount").alias("amounts"),
-            F.count("event_id").alias("orders"),
-            F.count("user_id").alias("buyers"),
+            orders.alias("orders"),
+            is_new_buyer.cast("bigint").alias("buyers"),
         )
-        .select(*GOLD_KEY, *sales_measures())
+        .where(F.col("orders") > 0)
     )
-    streams.upsert(gold, DailyTable(inbox.spark, table, "sale_date"), ["category"])
+
+
+def _sum_tallies(tallies: DataFrame) -> DataFrame:
+    sums = [F.sum(tally).alias(tally) for tally in ("units", "amounts", "orders", "buyers")]
+    return tallies.groupBy(*GOLD_KEY).agg(*sums).select(*GOLD_KEY, *sales_measures())
 
 
 def drop_resends(streams: Streams, inbox: Inbox, history: DataFrame, table: str) -> None:
@@ -76,13 +98,12 @@ def drop_resends(streams: Streams, inbox: Inbox, history: DataFrame, table: str)
 
     def append_unseen(batch: DataFrame, _name: str) -> None:
         output.finish_rewrite()
-        with cached(batch.distinct()) as arrived:
-            days = days_in(arrived, EVENT_DATE)
-            earlier = history.where(is_among(EVENT_DATE, days)).select(arrived.columns)
-            known = output.read_days(days).unionByName(earlier)
-            # Narrowed to the batch's ids first, the history is scanned but hardly shuffled.
-            ids = arrived.select("event_id").distinct()
-            seen = lookup_join(known, ids, ["event_id"], "left_semi").distinct()
-            output.append(arrived.subtract(seen))
+        days = days_in(batch, EVENT_DATE)
+        earlier = history.where(is_among(EVENT_DATE, days)).select(batch.columns)
+        known = output.read_days(days).unionByName(earlier)
+        # Narrowed to the batch's ids first, the history is scanned but hardly shuffled.
+        ids = batch.select("event_id").distinct()
+        seen = lookup_join(known, ids, ["event_id"], "left_semi")
+        output.append(batch.distinct().subtract(seen.distinct()))
 
     streams.for_each_batch(events, output, append_unseen)

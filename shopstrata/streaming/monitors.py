@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from shopstrata.functions.clock import day_of, hour_of
 from shopstrata.functions.events import EVENT_TYPES, is_type, is_valid
 from shopstrata.functions.money import sum_or_zero, total_money
-from shopstrata.plans.gold import GOLD_KEY
-from shopstrata.plans.silver import join_products
+from shopstrata.plans.gold import GOLD_KEY, purchases, with_sale_date
+from shopstrata.plans.silver import enrich, join_products
 from shopstrata.sources.daily_tables import DailyTable
 from shopstrata.sources.tables import Table
 from shopstrata.streaming.inbox import Inbox
-from shopstrata.streaming.layers import arriving_sales
 from shopstrata.streaming.sinks import Streams
 
 # A sales day closes with the nightly run, at 02:00 on the day after.
@@ -24,6 +23,12 @@ CLOSING_DELAY = timedelta(hours=2)
 MAX_INVALID_PERCENT = 2
 
 
+def _arriving_sales(inbox: Inbox, products: DataFrame) -> DataFrame:
+    """The stream of valid purchases, with their product details and ``sale_date``."""
+    profile = purchases(inbox.recent())
+    return with_sale_date(enrich(purchases(inbox.stream()), products, profile=profile))
+
+
 def close_days(
     streams: Streams,
     inbox: Inbox,
@@ -36,7 +41,7 @@ def close_days(
 
     Only ``arrived_at`` decides, so the outcome is the same whenever the stream happens to run.
     """
-    sales = arriving_sales(inbox, products)
+    sales = _arriving_sales(inbox, products)
     closes_at = F.date_add("sale_date", 1).cast("timestamp_ntz") + F.lit(delay)
     on_time = F.col("arrived_at") < closes_at
     totals = (
@@ -73,7 +78,7 @@ def track_sliding_sales(
 ) -> None:
     """Keep orders, revenue and the greatest amount per category for windows of event time."""
     windows = (
-        arriving_sales(inbox, products)
+        _arriving_sales(inbox, products)
         .groupBy(F.window("event_time", length, step), "category")
         .agg(
             F.count("*").alias("orders"),

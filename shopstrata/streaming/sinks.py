@@ -10,34 +10,25 @@ from shopstrata.sources.daily_tables import DailyTable
 from shopstrata.sources.files import path_exists, read_marker
 from shopstrata.sources.tables import Table
 
-# No event is ever too late, so state is never evicted. RocksDB keeps it on disk, off the heap, and
-# its changelog lets a batch save only what it changed.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# On a local disk the default checkpoint writer starts several processes for every file it renames.
-_ONE_MACHINE_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-}
+_FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_FILE_MANAGER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """The settings to start a stream with. Defaults give way to what the session has chosen."""
-    local = runs_on_one_machine(spark)
-    defaults = _STATE_DEFAULTS | _ONE_MACHINE_DEFAULTS if local else _STATE_DEFAULTS
-    settings = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
-    if local:
-        # Every state partition writes files in every batch, so more of them than cores only cost.
-        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
-    return settings
+    """Settings that keep checkpoints cheap on a single machine. A cluster's own are left alone.
+
+    Every state partition writes files in every batch, and on a local disk the default checkpoint
+    writer starts several processes per file.
+    """
+    if not runs_on_one_machine(spark):
+        return {}
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        _FILE_MANAGER_SETTING: spark.conf.get(_FILE_MANAGER_SETTING, _PLAIN_FILE_MANAGER),
+    }
 
 
 class Streams:
@@ -76,7 +67,7 @@ class Streams:
     def for_each_batch(
         self, rows: DataFrame, table: Table, write: Callable[[DataFrame, str], None]
     ) -> None:
-        """Call ``write`` with each batch and a name for it.
+        """Call ``write`` with each batch, cached for the call, and a name for it.
 
         After a stop the last batch may come again under the same name, and must then add nothing.
         """
@@ -84,7 +75,8 @@ class Streams:
         def write_named(batch: DataFrame, number: int) -> None:
             # Batch numbers start again with a new checkpoint, but the stream's id then differs.
             stream_id = read_marker(table.spark, f"{self._checkpoint(table)}/metadata")["id"]
-            write(batch, f"{stream_id}/{number}")
+            with cached(batch):
+                write(batch, f"{stream_id}/{number}")
 
         self._start(rows.writeStream.foreachBatch(write_named), table)
 

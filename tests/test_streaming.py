@@ -69,7 +69,9 @@ def test_a_stream_refuses_a_table_whose_rows_it_would_hide(spark, layers, stream
         streamed.enrich_events(streams, inbox, catalog, layers.silver)
 
 
-@pytest.mark.parametrize("stop", [stop_during_overwrite, lambda: stop_after(DailyTable, "upsert")])
+@pytest.mark.parametrize(
+    "stop", [stop_during_overwrite, lambda: stop_after(DailyTable, "append_once")]
+)
 def test_gold_counts_a_buyer_once_across_batches_and_stops(
     spark, layers, streams, inbox, catalog, stop
 ):
@@ -106,6 +108,21 @@ def test_a_late_event_joins_two_sessions_across_midnight_once(spark, layers, str
     )
 
 
+@pytest.mark.parametrize("stop", [stop_during_overwrite, lambda: stop_after(DailyTable, "upsert")])
+def test_a_stopped_upsert_keeps_the_other_windows_of_its_day(
+    spark, layers, streams, inbox, catalog, stop
+):
+    job = (monitors.track_sliding_sales, inbox, catalog, layers.gold)
+    inbox.deliver(rows.arrivals(spark, _arrival(1, "2024-01-01 10:00")))
+    _run(streams, *job)
+    inbox.deliver(rows.arrivals(spark, _arrival(2, "2024-01-01 10:45")))
+    with stop(), pytest.raises(StreamingQueryException):
+        _run(streams, *job)
+    _run(streams, *job)
+    windows = Table(spark, layers.gold).read().orderBy("window_start").collect()
+    assert [window.orders for window in windows] == [1, 1, 1, 2, 1, 1, 1]
+
+
 def test_a_new_checkpoint_does_not_mistake_its_batches_for_old_ones(
     spark, layers, streams, tmp_path
 ):
