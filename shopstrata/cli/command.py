@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shopstrata.sources.csv_files import read_typed
+from shopstrata.sources.csv_files import read_text, with_types
 from shopstrata.sources.layers import Layers
 from shopstrata.sources.tables import Table
 
@@ -65,7 +65,8 @@ class Run:
     def files(self, path: str, schema: StructType) -> DataFrame:
         """Input rows: CSV if the path ends in ``.csv``, and otherwise Parquet."""
         if path.lower().endswith(".csv"):
-            return read_typed(self.spark.read, path, schema, fractions=True).drop("file_name")
+            texts = read_text(self.spark, path, schema).drop("file_name")
+            return with_types(texts, schema, fractions=True)
         return self.spark.read.schema(schema).parquet(path)
 
     def output(self, rows: DataFrame, into: str | None = None) -> None:

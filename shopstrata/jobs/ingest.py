@@ -24,12 +24,12 @@ def land(events: DataFrame, products: DataFrame, landing_area: str) -> tuple[str
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """The typed events of a landing file or folder."""
-    return csv_files.read_typed(spark.read, path, schemas.EVENTS).drop("file_name")
+    return csv_files.read_typed(spark, path, schemas.EVENTS).drop("file_name")
 
 
 def read_products(spark: SparkSession, path: str) -> DataFrame:
     """The typed catalog rows of a landing file or folder."""
-    return csv_files.read_typed(spark.read, path, schemas.PRODUCTS).drop("file_name")
+    return csv_files.read_typed(spark, path, schemas.PRODUCTS).drop("file_name")
 
 
 def load_events(spark: SparkSession, path: str, table: str) -> int:
@@ -44,17 +44,17 @@ def load_products(spark: SparkSession, path: str, table: str) -> int:
 
 def load_events_as_text(spark: SparkSession, path: str, table: str) -> int:
     """Load event files as text, with each row's file name, so that no malformed value is lost."""
-    return Table(spark, table).replace(csv_files.read_text(spark.read, path, schemas.EVENTS))
+    return Table(spark, table).replace(csv_files.read_text(spark, path, schemas.EVENTS))
 
 
 def load_products_as_text(spark: SparkSession, path: str, table: str) -> int:
     """Load catalog files as text, with each row's file name."""
-    return Table(spark, table).replace(csv_files.read_text(spark.read, path, schemas.PRODUCTS))
+    return Table(spark, table).replace(csv_files.read_text(spark, path, schemas.PRODUCTS))
 
 
-def load_inferred(spark: SparkSession, path: str, table: str, exported: bool = False) -> int:
+def load_inferred(spark: SparkSession, path: str, table: str) -> int:
     """Load files of any layout, taking names from the header and types from the data."""
-    return Table(spark, table).replace(csv_files.read_inferred(spark, path, exported))
+    return Table(spark, table).replace(csv_files.read_inferred(spark, path))
 
 
 def load_events_by_header(lines: DataFrame, table: str, layouts_table: str) -> int:

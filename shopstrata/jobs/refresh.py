@@ -5,12 +5,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata import schemas
 from shopstrata.functions.events import REQUIRED_COLUMNS
 from shopstrata.jobs import ingest
 from shopstrata.jobs.build import build_gold, build_silver
 from shopstrata.plans.gold import gold_totals
-from shopstrata.sources.csv_files import read_export
 from shopstrata.sources.layers import Layers, sibling
 from shopstrata.sources.ledger import Ledger
 from shopstrata.sources.tables import Table
@@ -76,11 +74,12 @@ def refresh_from_landing(
     products_path: str,
     layers: Layers,
     run_id: str | None = None,
+    required: Sequence[str] = REQUIRED_COLUMNS,
 ) -> dict[str, int]:
     """The nightly job: rebuild every layer from the landing files; returns the row counts."""
     events = ingest.read_events(spark, events_path)
     products = ingest.read_products(spark, products_path)
-    return refresh(layers, events, products, run_id=run_id)
+    return refresh(layers, events, products, required, run_id)
 
 
 def bootstrap(
@@ -99,12 +98,7 @@ def bootstrap(
     """
     spark = events.sparkSession
     events_path, products_path = ingest.land(events, products, landing_area)
-    row_counts = refresh(
-        layers,
-        read_export(spark, events_path, schemas.EVENTS),
-        read_export(spark, products_path, schemas.PRODUCTS),
-        required,
-    )
+    row_counts = refresh_from_landing(spark, events_path, products_path, layers, required=required)
     (revenue,) = gold_totals(Table(spark, layers.gold).read()).select("total_revenue").first()
     log.info("Setup finished with a total revenue of %s", revenue)
     return {**row_counts, "total_revenue": revenue}

@@ -74,12 +74,7 @@ def product_versions(products: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def enrich_as_of(
-    events: DataFrame,
-    products: DataFrame,
-    changes: DataFrame,
-    max_edits_for_range_join: int = MAX_EDITS_FOR_RANGE_JOIN,
-) -> DataFrame:
+def enrich_as_of(events: DataFrame, products: DataFrame, changes: DataFrame) -> DataFrame:
     """Silver rows whose product details are those of the moment of the event.
 
     Before a product's first change, its rows of the first load apply and may multiply the event.
@@ -91,21 +86,27 @@ def enrich_as_of(
     events = valid_events(events)
     edits = materialize(_edits(changes))
     first_load = products.select("product_id", F.struct(*PRODUCT_DETAILS).alias("details"))
-    busy = edits.groupBy("product_id").count().where(F.col("count") > max_edits_for_range_join)
-
-    def split(rows: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows, busy, _PRODUCT, how)
-
+    busy = edits.groupBy("product_id").count().where(F.col("count") > MAX_EDITS_FOR_RANGE_JOIN)
     if busy.isEmpty():
         detailed = _by_range_join(events, first_load, edits)
     else:
-        busy = materialize(busy.select(_PRODUCT))
-        detailed = _by_range_join(
-            split(events, "left_anti"), first_load, split(edits, "left_anti")
-        ).unionByName(_by_merge(split(events, "left_semi"), first_load, split(edits, "left_semi")))
+        busy_products = materialize(busy.select(_PRODUCT))
+        busy_events, other_events = _split(events, busy_products)
+        busy_edits, other_edits = _split(edits, busy_products)
+        detailed = _by_range_join(other_events, first_load, other_edits).unionByName(
+            _by_merge(materialize(busy_events), first_load, busy_edits)
+        )
     return with_revenue(product_first(detailed.select(*events.columns, "details.*")))
 
 
+def _split(rows: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the given products, and all others."""
+    return (
+        lookup_join(rows, products, _PRODUCT, "left_semi"),
+        lookup_join(rows, products, _PRODUCT, "left_anti"),
+    )
+
+
 def _by_range_join(events: DataFrame, first_load: DataFrame, edits: DataFrame) -> DataFrame:
     next_edit = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from"))
     first_edits = edits.groupBy("product_id").agg(F.min("valid_from").alias("valid_to"))
@@ -125,7 +126,6 @@ def _by_merge(events: DataFrame, first_load: DataFrame, edits: DataFrame) -> Dat
     marks = edits.select(
         "product_id", F.col("valid_from").alias("event_time"), F.struct("details").alias("edit")
     )
-    events = materialize(events)
     edited = asof_join(events, marks, _PRODUCT, "event_time")
     return (
         lookup_join(edited, first_load, _PRODUCT, condition=F.col("edit").isNull(), profile=events)

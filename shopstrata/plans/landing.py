@@ -35,6 +35,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     The result is stored, so that joining it to the lines is planned by its true size.
     """
     expected, names = F.lit(list(EVENT_COLUMNS)), F.col("names")
+    positions = F.transform(expected, lambda name: F.array_position(names, name).cast("int"))
     return materialize(
         lines.where(is_header())
         .withColumn("names", header_names(F.col("line_text")))
@@ -42,9 +43,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
             "file_name",
             F.col("line_text").alias("header"),
             (names == expected).alias("header_ok"),
-            F.transform(expected, lambda name: F.array_position(names, name).cast("int")).alias(
-                "positions"
-            ),
+            positions.alias("positions"),
             F.array_except(names, expected).alias("unknown_columns"),
             F.array_except(expected, names).alias("missing_columns"),
         )
@@ -79,23 +78,23 @@ def validated_lines(lines: DataFrame) -> DataFrame:
     texts = {
         name: field_at(F.col("fields"), position) for position, name in enumerate(EVENT_COLUMNS, 1)
     }
-    parsed = with_fields(
-        with_layout(lines.where(is_data()), file_layouts(lines), "header_ok")
-    ).withColumns({column.name: parse_as(texts[column.name], column.dataType) for column in EVENTS})
+    data_lines = with_layout(lines.where(is_data()), file_layouts(lines), "header_ok")
+    parsed = with_fields(data_lines).withColumns(
+        {column.name: parse_as(texts[column.name], column.dataType) for column in EVENTS}
+    )
 
     has_all_fields = F.size("fields") == len(EVENT_COLUMNS)
     first_malformed = F.coalesce(
         *[F.when(F.col(name).isNull() & text.isNotNull(), name) for name, text in texts.items()]
     )
+    bad_column = F.when(F.col("header_ok") & has_all_fields, first_malformed)
     reason = (
         F.when(~F.col("header_ok"), "bad_header")
         .when(~has_all_fields, "field_count")
         .when(F.col("bad_column").isNotNull(), "bad_value")
     )
     return (
-        parsed.withColumn(
-            "bad_column", F.when(F.col("header_ok") & has_all_fields, first_malformed)
-        )
+        parsed.withColumn("bad_column", bad_column)
         .withColumn("reason", reason)
         .select(*lines.columns, "reason", "bad_column", *EVENT_COLUMNS)
     )

@@ -27,6 +27,7 @@ def repeated_events(events: DataFrame) -> DataFrame:
 
 
 def _count_copies(events: DataFrame) -> DataFrame:
+    counted_cents = sum_or_zero(to_cents("amount") * F.col("rows"), is_sale())
     return (
         events.groupBy(*EVENT_COLUMNS)
         .agg(F.count("*").alias("rows"))
@@ -37,9 +38,7 @@ def _count_copies(events: DataFrame) -> DataFrame:
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
             sum_or_zero("rows", is_sale()).alias("counted_orders"),
-            from_cents(sum_or_zero(to_cents("amount") * F.col("rows"), is_sale())).alias(
-                "counted_revenue"
-            ),
+            from_cents(counted_cents).alias("counted_revenue"),
         )
         .where(F.col("copies") > 1)
     )

@@ -27,6 +27,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
     Among files with the same lines in the same order, the smallest name is the original.
     """
     width = F.size("fields")
+    equals_header = F.col("line_text") == F.col("header")
     files = materialize(
         with_fields(with_layout(lines, file_layouts(lines), "header", "header_ok"))
         .groupBy("file_name", "header_ok")
@@ -35,9 +36,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
             F.count_if(~is_header() & ~is_data()).alias("blank_lines"),
             F.count_if(is_data() & (width < len(EVENTS))).alias("short_lines"),
             F.count_if(is_data() & (width > len(EVENTS))).alias("long_lines"),
-            F.count_if(
-                is_data() & (F.col("line_text") == F.col("header"))
-            ).alias("repeated_headers"),
+            F.count_if(is_data() & equals_header).alias("repeated_headers"),
             _content_digest().alias("digest"),
         )
     )
@@ -70,11 +69,8 @@ def type_drift(lines: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     column = ["file_name", "index"]
-    fields = lines.where(is_header() | is_data()).select(
-        "file_name", "line_no", F.posexplode(
-            split_fields(F.col("line_text"))
-        ).alias("index", "field")
-    )
+    each_field = F.posexplode(split_fields(F.col("line_text"))).alias("index", "field")
+    fields = lines.where(is_header() | is_data()).select("file_name", "line_no", each_field)
     names = fields.where(is_header()).select(*column, field.alias("column_name"))
     kinds = fields.groupBy(column).agg(
         value_count.alias("value_count"), kind.alias("inferred_kind")

@@ -44,9 +44,8 @@ def daily_balance(
     )
     from_silver = silver.groupBy(event_date).agg(F.count("*").alias("silver_rows"))
     from_gold = gold.groupBy(F.col("sale_date").alias("event_date")).agg(
-        total_cents(
-            "total_revenue"
-        ).alias("gold_revenue"), F.sum("total_orders").alias("gold_orders")
+        total_cents("total_revenue").alias("gold_revenue"),
+        F.sum("total_orders").alias("gold_orders"),
     )
     return (
         from_bronze.unionByName(from_silver, allowMissingColumns=True)

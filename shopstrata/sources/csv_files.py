@@ -1,12 +1,16 @@
-"""Landing CSV files: a header line, commas, doubled quotes, and backslashes as plain text."""
+"""Landing CSV files: a header line, commas, doubled quotes, and backslashes as plain text.
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+Delivered files have one record per line and times in whole seconds. Exported ones may need more to
+be lossless, and a marker in their folder tells the readers so.
+"""
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shopstrata.functions.parsing import parse_as
-from shopstrata.sources.files import list_files, path_exists
+from shopstrata.functions.parsing import is_text, parse_as
+from shopstrata.sources.files import is_folder, list_files, path_exists, read_marker, write_marker
 
 _DIALECT = {
     "header": True,
@@ -15,13 +19,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Exported text may hold line breaks, so an exported file cannot be split when it is read back.
-_ROWS_PER_EXPORTED_FILE = 2_000_000
+_EXPORT_MARKER = "_export.json"
 _EXPORTED_FILE = r"/part-[^/]+\.csv$"
+# A file with line breaks in its text cannot be split when it is read, so none may be huge.
+_ROWS_PER_EXPORTED_FILE = 5_000_000
 
-
-def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+Reader = DataFrameReader | DataStreamReader
 
 
 def source_file_name() -> Column:
@@ -34,45 +37,46 @@ def source_file_name() -> Column:
 
 
 def read_text(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType
+    spark: SparkSession, path: str, schema: StructType, reader: Reader | None = None
 ) -> DataFrame:
     """Read a file or folder by position, every field as text, after a ``file_name`` column.
 
     Headers and blank lines are skipped, surplus fields ignored, and missing or empty ones null.
 
     Args:
-        reader: ``spark.read`` for a batch or ``spark.readStream`` for a stream.
+        reader: Used in place of ``spark.read``; give ``spark.readStream`` to get a stream.
     """
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    rows = reader.schema(as_text).options(**_DIALECT, recursiveFileLookup=True).csv(path)
-    return rows.select(source_file_name(), *schema.names)
+    reader = (reader or spark.read).options(**_read_options(spark, path), recursiveFileLookup=True)
+    return reader.schema(as_text).csv(path).select(source_file_name(), *schema.names)
 
 
 def read_typed(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    schema: StructType,
-    fractions: bool = False,
+    spark: SparkSession, path: str, schema: StructType, reader: Reader | None = None
 ) -> DataFrame:
     """Like ``read_text``, with the declared types. A malformed field nulls only itself."""
-    return read_text(reader, path, schema).withColumns(
+    is_export = bool(_export_marker(spark, path))
+    return with_types(read_text(spark, path, schema, reader), schema, fractions=is_export)
+
+
+def with_types(texts: DataFrame, schema: StructType, fractions: bool) -> DataFrame:
+    """Parse the text columns that a schema names. ``fractions`` lets times have microseconds."""
+    return texts.withColumns(
         {field.name: parse_as(F.col(field.name), field.dataType, fractions) for field in schema}
     )
 
 
-def read_inferred(spark: SparkSession, path: str, exported: bool = False) -> DataFrame:
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or folder with names from the header and types inferred from all rows.
 
-    Inference costs a second pass over the files. Set ``exported`` for the output of ``export``.
+    Inference costs a second pass over the files.
     """
-    reader = _export_reader(spark) if exported else spark.read
-    return reader.options(**_DIALECT, inferSchema=True, preferDate=False).csv(path)
+    options = _read_options(spark, path)
+    return spark.read.options(**options, inferSchema=True, preferDate=False).csv(path)
 
 
 def export(rows: DataFrame, path: str) -> None:
-    """Make a folder hold ``rows`` and nothing else, as files that ``read_export`` reads back.
-
-    All values survive, except that empty text comes back null.
+    """Make a folder hold ``rows`` and nothing else. All values read back, but empty text as null.
 
     Raises:
         FileExistsError: If the folder holds anything but the part files of an earlier export.
@@ -82,18 +86,28 @@ def export(rows: DataFrame, path: str) -> None:
         foreign = list_files(spark, path).where(~F.col("path").rlike(_EXPORTED_FILE)).first()
         if foreign:
             raise FileExistsError(f"Exporting to {path} would replace {foreign.path}")
-    rows.write.options(
-        **_DIALECT,
-        lineSep="\n",
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-        maxRecordsPerFile=_ROWS_PER_EXPORTED_FILE,
-    ).csv(path, mode="overwrite")
 
+    text = F.concat_ws("", *[name for name in rows.columns if is_text(rows, name)])
+    broken_lines = F.count_if(text.contains("\n") | text.contains("\r")).alias("broken_lines")
+    # A cast writes a fraction only where a time has one; the writer's default cuts microseconds.
+    times = {
+        name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"
+    }
+    written = Observation()
+    writer = rows.observe(written, broken_lines).withColumns(times).write.options(**_DIALECT)
+    writer.option("maxRecordsPerFile", _ROWS_PER_EXPORTED_FILE).csv(path, "overwrite", lineSep="\n")
+    write_marker(spark, f"{path}/{_EXPORT_MARKER}", written.get)
+
+
+def _export_marker(spark: SparkSession, path: str) -> dict:
+    return read_marker(spark, f"{path}/{_EXPORT_MARKER}") if is_folder(spark, path) else {}
 
-def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what ``export`` wrote, including microseconds and line breaks within text."""
-    return read_typed(_export_reader(spark), path, schema, fractions=True).drop("file_name")
 
+def _read_options(spark: SparkSession, path: str) -> dict:
+    if _export_marker(spark, path).get("broken_lines"):
+        return _DIALECT | {"multiLine": True, "lineSep": "\n"}
+    return _DIALECT
 
-def _export_reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(multiLine=True, lineSep="\n")
+
+def _percent_decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

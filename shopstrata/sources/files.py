@@ -17,6 +17,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names an existing folder."""
+    file_system, target = _locate(spark, path)
+    return file_system.isDirectory(target)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``length`` of every data file below a folder. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)

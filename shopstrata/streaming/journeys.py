@@ -2,22 +2,19 @@
 
 import math
 from datetime import date, timedelta
-from functools import reduce
-from itertools import groupby
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopstrata.analytics.journeys import CART_LIFETIME
-from shopstrata.functions.clock import day_of, midnight, slice_of
+from shopstrata.functions.clock import day_of, slice_of
 from shopstrata.functions.events import CART, PURCHASE, is_type, is_valid
 from shopstrata.operators.skew import lookup_join, many_to_many_join
 from shopstrata.plans.silver import EVENT_DATE, with_event_date
 from shopstrata.plans.visits import SESSION_COLUMNS, SESSION_GAP, activity_spans, merge_spans
 from shopstrata.session import cached
-from shopstrata.sources.daily_tables import BATCH_ID, DailyTable, days_in, with_batch_id
+from shopstrata.sources.daily_tables import BATCH_ID, DailyTable, days_in, is_among, with_batch_id
 from shopstrata.streaming.inbox import Inbox
 from shopstrata.streaming.sinks import Streams
 
@@ -39,43 +36,41 @@ def maintain_sessions(
     a watermark. So the table itself is the state: the days that hold a session near a batch's
     events are merged with those events, and all other days stay as they are.
     """
-
-    def with_start_date(sessions: DataFrame) -> DataFrame:
-        return sessions.select(*SESSION_COLUMNS, day_of("session_start").alias("start_date"))
-
     events = inbox.stream().where(is_valid("user_id"))
     stored = DailyTable(inbox.spark, table, "start_date")
-    stored.create_if_missing(with_start_date(activity_spans(events, gap=gap)).schema)
+    stored.create_if_missing(_as_stored(activity_spans(events, gap=gap), gap).schema)
 
     def merge_batch(batch: DataFrame, name: str) -> None:
-        event_days = days_in(batch, day_of("event_time"))
-        if not event_days:
-            return
         stored.finish_rewrite()
-        days = event_days | days_in(stored.read().where(_is_near(event_days, gap)), "start_date")
-        spans = with_start_date(activity_spans(batch, gap=gap))
-        stored.rewrite_days(
-            days,
-            lambda sessions: with_start_date(merge_spans(sessions.unionByName(spans), gap)),
-            once_for=name,
-        )
+        event_days = days_in(batch, day_of("event_time"))
+        # Few sessions reach beyond the next day, so file statistics let this skip nearly all rows.
+        long_sessions = stored.read().where(F.col("days_reached") > 1)
+        reached = F.explode(F.sequence("start_date", F.date_add("start_date", "days_reached")))
+        reaching = long_sessions.withColumn("day", reached).where(is_among("day", event_days))
+        days = _days_around(event_days, gap) | days_in(reaching, "start_date")
+
+        def merged(sessions: DataFrame) -> DataFrame:
+            spans = sessions.unionByName(_as_stored(activity_spans(batch, gap=gap), gap))
+            return _as_stored(merge_spans(spans, gap), gap)
+
+        stored.rewrite_days(days, merged, once_for=name)
 
     streams.for_each_batch(events, stored, merge_batch)
 
 
-def _is_near(days: set[date], gap: timedelta) -> Column:
-    """Whether a session comes within ``gap`` of any of the days, tested per run of days."""
-    numbered = enumerate(sorted(days))
-    runs = groupby(numbered, key=lambda entry: entry[1].toordinal() - entry[0])
-    tests = []
-    for _, run in runs:
-        run_days = [day for _, day in run]
-        begins, ends = midnight(run_days[0]), midnight(run_days[-1]) + F.lit(timedelta(days=1))
-        tests.append(
-            (F.col("session_end") >= begins - F.lit(gap))
-            & (F.col("session_start") <= ends + F.lit(gap))
-        )
-    return reduce(or_, tests)
+def _as_stored(sessions: DataFrame, gap: timedelta) -> DataFrame:
+    """Add ``start_date``, and how many days later an event could still extend the session."""
+    start_date = day_of("session_start")
+    last_open_day = (F.col("session_end") + F.lit(gap)).cast("date")
+    return sessions.select(*SESSION_COLUMNS).withColumns(
+        {"days_reached": F.datediff(last_open_day, start_date), "start_date": start_date}
+    )
+
+
+def _days_around(days: set[date], distance: timedelta) -> set[date]:
+    """The days that come within ``distance`` of any of ``days``."""
+    reach = math.ceil(distance / timedelta(days=1))
+    return {day + timedelta(days=step) for day in days for step in range(-reach, reach + 1)}
 
 
 def match_carts_to_purchases(
@@ -93,12 +88,11 @@ def match_carts_to_purchases(
     received.create_if_missing(with_batch_id(stream).schema)
     matches = DailyTable(inbox.spark, table, "purchase_date")
     matches.create_if_missing(StructType.fromDDL(_MATCH_TABLE))
-    reach = math.ceil(lifetime / timedelta(days=1))
 
     def match_batch(batch: DataFrame, name: str) -> None:
         received.finish_rewrite()
         days = days_in(batch, EVENT_DATE)
-        nearby = {day + timedelta(days=step) for day in days for step in range(-reach, reach + 1)}
+        nearby = _days_around(days, lifetime)
         stored = received.read_days(nearby).where(F.col(BATCH_ID) != name).drop(BATCH_ID)
         interests = batch.select(_INTEREST).distinct()
         with cached(lookup_join(stored, interests, _INTEREST, "left_semi")) as earlier:

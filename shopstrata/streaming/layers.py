@@ -24,7 +24,7 @@ _TALLY_TABLE = f"""
 def ingest_files(streams: Streams, spark: SparkSession, landing_folder: str, table: str) -> None:
     """Append each event file of a landing folder to bronze, once, with its ``file_name``."""
     reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    streams.append(read_typed(reader, landing_folder, EVENTS), Table(spark, table))
+    streams.append(read_typed(spark, landing_folder, EVENTS, reader), Table(spark, table))
 
 
 def enrich_events(streams: Streams, inbox: Inbox, products: DataFrame, table: str) -> None:

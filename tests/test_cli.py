@@ -133,9 +133,8 @@ def test_commands_that_derive_tables(run, events, products, changes):
     run("sample-users", f"{run.prefix}bronze.everyone", "--fraction", 1)
     assert run.read("silver.rejected_events").isEmpty()
     assert run.read("silver.product_history").count() == run.read("bronze.everyone").count() == 2
-    assert bag(
-        run.read("silver.events_enriched").select("category")
-    ) == bag([("Toys",), ("Garden",)])
+    outcome = run.read("silver.events_enriched").select("category")
+    assert bag(outcome) == bag([("Toys",), ("Garden",)])
 
 
 def test_the_incremental_commands_work_together(run, events, products, changes, csv_file):

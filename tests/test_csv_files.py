@@ -16,22 +16,30 @@ from tests.awkward_shop import EVENT_HEADER
 from tests.rows import at, bag, frame, numbered_lines
 
 
-def test_any_text_survives_an_export(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", ["", "\n\r"])
+def test_any_text_survives_an_export(spark, tmp_path, line_breaks):
     draw = random.Random(1)
-    texts = [
-        "".join(draw.choices('a ,"\\\n\r\t#é\U0001f381', k=draw.randint(1, 6))) for _ in range(600)
-    ]
+    letters = 'a ,"\\\t#é\u2028\U0001f381' + line_breaks
+    texts = ["".join(draw.choices(letters, k=draw.randint(1, 6))) for _ in range(600)]
     catalog = rows.products(
         spark, (None,) * 4, *[(2**63 - 1, text, text[::-1], 123456789.01) for text in texts]
     )
     csv_files.export(catalog, str(tmp_path))
-    assert bag(csv_files.read_export(spark, str(tmp_path), schemas.PRODUCTS)) == bag(catalog)
+    assert bag(ingest.read_products(spark, str(tmp_path))) == bag(catalog)
+
+
+def test_the_nightly_load_reads_an_export_to_the_microsecond(spark, layers, tmp_path):
+    times = ["2024-03-10 02:30:00", "2024-03-10 02:30:00.000001", "1969-12-31 23:59:59.5"]
+    events = rows.events(spark, *[(1, 2, "view", 3, 0.0, time) for time in times])
+    csv_files.export(events, str(tmp_path))
+    ingest.load_events(spark, str(tmp_path), layers.events)
+    assert bag(spark.table(layers.events)) == bag(events)
 
 
 def test_exporting_again_leaves_no_earlier_rows(spark, tmp_path):
     csv_files.export(rows.products(spark, (1, "old", "", 1.0), (2, "old", "", 1.0)), str(tmp_path))
     csv_files.export(rows.products(spark, (3, "new", "", 1.0)), str(tmp_path))
-    found = csv_files.read_export(spark, str(tmp_path), schemas.PRODUCTS)
+    found = ingest.read_products(spark, str(tmp_path))
     assert bag(found) == bag([(3, "new", None, 1.0)])
 
 
@@ -58,7 +66,7 @@ def test_a_large_file_is_landed_in_pieces_that_read_as_one(spark, tmp_path):
     lines = numbered_lines({"big.csv": [EVENT_HEADER, *map(str, range(25))], "tiny.csv": ["a"]})
     write_files(frame(spark, schemas.FILE_LINES, lines), str(tmp_path), lines_per_piece=10)
     assert len(list(tmp_path.glob("file_name=big.csv/*/part-*"))) == 3
-    found = csv_files.read_typed(spark.read, str(tmp_path), schemas.EVENTS)
+    found = csv_files.read_typed(spark, str(tmp_path), schemas.EVENTS)
     assert bag(found.select("file_name", "event_id")) == bag([("big.csv", n) for n in range(25)])
 
 

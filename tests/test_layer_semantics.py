@@ -77,9 +77,8 @@ def test_silver_drops_only_invalid_events_and_multiplies_repeated_products(event
 
 
 def test_valid_and_rejected_events_make_up_bronze(events):
-    assert bag(valid_events(events)) + bag(
-        rejected_events(events).select(events.columns)
-    ) == bag(events)
+    rejected = rejected_events(events).select(events.columns)
+    assert bag(valid_events(events)) + bag(rejected) == bag(events)
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Pacific/Kiritimati", "America/St_Johns"])

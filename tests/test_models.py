@@ -205,18 +205,16 @@ def test_categories_are_predicted_from_names(spark, request, shop, least_accurac
     labelled = [item for item in items if item.category]
     assert {item.predicted_category for item in items} <= {item.category for item in labelled}
     assert all(0 < item.confidence <= 1 for item in items)
-    assert np.mean(
-        [item.predicted_category == item.category for item in labelled]
-    ) >= least_accuracy
+    outcome = [item.predicted_category == item.category for item in labelled]
+    assert np.mean(outcome) >= least_accuracy
 
 
 def test_no_product_is_predicted_from_its_own_label(spark):
     unlabelled = [(product, "STRASSEN KETTLE", None, 1.0) for product in range(2, 30)]
     labelled = [(1, "Straßen Kettle", "Kitchen", 1.0), (1, "Kettle", "Kitchen", 1.0)]
     found = categories.predict_categories(rows.products(spark, *labelled, *unlabelled))
-    assert bag(
-        found.where("product_id = 1").select("predicted_category", "confidence")
-    ) == bag([(None, None)] * 2)
+    outcome = found.where("product_id = 1").select("predicted_category", "confidence")
+    assert bag(outcome) == bag([(None, None)] * 2)
     assert found.where("predicted_category = 'Kitchen'").count() > 10
 
 

@@ -123,9 +123,10 @@ def test_a_timeline_in_ranges_equals_one_window_per_key(spark, as_if_huge):
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     later = order.rowsBetween(1, Window.unboundedFollowing)
     expected = rows.select(
-        "*", F.last(value, True).over(earlier), F.first(
-            value, True
-        ).over(later), F.count(value).over(earlier)
+        "*",
+        F.last(value, ignorenulls=True).over(earlier),
+        F.first(value, ignorenulls=True).over(later),
+        F.count(value).over(earlier),
     )
     assert bag(found) == bag(expected)
 

@@ -75,9 +75,8 @@ def test_bootstrap_reports_the_total_revenue(spark, events, products):
 
 def test_jobs_report_what_they_dropped(spark, layers, events, products):
     refresh.refresh(layers, events, products)
-    assert build.build_rejects(
-        spark, layers, sibling(layers.silver, "rejects")
-    ) == {"missing_time": 1}
+    rejects = sibling(layers.silver, "rejects")
+    assert build.build_rejects(spark, layers, rejects) == {"missing_time": 1}
     assert build.build_gold_without_repeats(spark, layers) == {
         "gold_rows": 2,
         "repeated_events": 1,

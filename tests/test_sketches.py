@@ -98,9 +98,9 @@ def test_buyer_overlap_is_within_five_percent(spark, data_dir):
 def test_buyer_overlap_of_sets_too_large_to_be_held_exactly(spark):
     def buyers(category, first, last):
         return spark.range(first, last).select(
-            F.lit("purchase").alias(
-                "event_type"
-            ), F.lit(category).alias("category"), F.col("id").alias("user_id")
+            F.lit("purchase").alias("event_type"),
+            F.lit(category).alias("category"),
+            F.col("id").alias("user_id"),
         )
 
     (pair,) = sketches.buyer_overlap(

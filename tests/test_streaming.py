@@ -1,5 +1,6 @@
 """Restarts and late events. The final results of all streams are compared with SQL elsewhere."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -57,9 +58,8 @@ def test_each_landed_file_is_loaded_once(spark, layers, streams, tmp_path):
         _run(streams, streamed.ingest_files, spark, str(landing), layers.events)
     _forget_last_commit(streams)
     _run(streams, streamed.ingest_files, spark, str(landing), layers.events)
-    assert bag(
-        Table(spark, layers.events).read().select("file_name")
-    ) == bag([("a.csv",), ("b.csv",)])
+    outcome = Table(spark, layers.events).read().select("file_name")
+    assert bag(outcome) == bag([("a.csv",), ("b.csv",)])
 
 
 def test_a_stream_refuses_a_table_whose_rows_it_would_hide(spark, layers, streams, inbox, catalog):
@@ -123,6 +123,15 @@ def test_a_stopped_upsert_keeps_the_other_windows_of_its_day(
     assert [window.orders for window in windows] == [1, 1, 1, 2, 1, 1, 1]
 
 
+def test_a_session_that_began_days_ago_is_extended(spark, layers, streams, inbox):
+    times = [at("2024-01-01 23:00") + timedelta(minutes=30 * step) for step in range(196)]
+    for wave in (times[:-1], times[-1:]):
+        inbox.deliver(rows.arrivals(spark, *[_arrival(times.index(time), time) for time in wave]))
+        _run(streams, journeys.maintain_sessions, inbox, layers.silver)
+    sessions = Table(spark, layers.silver).read().select("session_start", "session_end", "orders")
+    assert bag(sessions) == bag([(times[0], at("2024-01-06 00:30"), 196)])
+
+
 def test_a_new_checkpoint_does_not_mistake_its_batches_for_old_ones(
     spark, layers, streams, tmp_path
 ):
