@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from shopstrata import schemas
 from shopstrata.cli.command import FAILED, INTO, SUCCEEDED, Commands, Run, argument
 from shopstrata.jobs import inspection
-from shopstrata.quality import expectations, landing, parity, reconciliation
+from shopstrata.jobs.build import read_bronze
+from shopstrata.quality import audits, expectations, landing, parity, reconciliation
 from shopstrata.sources.file_lines import read_lines
 from shopstrata.sources.layers import Layers
 
@@ -56,6 +57,21 @@ def audit_landing(run: Run, path: str, types: bool, into: str | None) -> None:
     run.output(audit(read_lines(run.spark, path)), into)
 
 
+@commands.add(
+    argument("arrivals", "received events, as Parquet or a .csv file"),
+    argument("--sales", "report the daily sales that they would change", action="store_true"),
+    INTO,
+)
+def audit_arrivals(run: Run, arrivals: str, sales: bool, into: str | None) -> None:
+    """Show how late received events are, before merging them."""
+    received = run.files(arrivals, schemas.ARRIVALS)
+    if sales:
+        events, products = read_bronze(run.spark, run.layers)
+        run.output(audits.restated_sales(events, received, products), into)
+    else:
+        run.output(audits.lateness(received), into)
+
+
 @commands.add()
 def row_counts(run: Run) -> None:
     """Show how many rows each layer holds."""

@@ -54,6 +54,12 @@ def report(run: Run, name: str, into: str | None) -> None:
     run.output(compute(*[run.table(getattr(run.layers, layer)) for layer in layers]), into)
 
 
+@commands.add(argument("table", "table that the report buyer-sketches was stored in"), INTO)
+def roll_up_buyers(run: Run, table: str, into: str | None) -> None:
+    """Estimate the distinct buyers of months and of all time from stored daily sketches."""
+    run.output(sketches.roll_up_buyers(run.table(table)), into)
+
+
 @commands.add(argument("table", "any stored table"), INTO)
 def profile(run: Run, table: str, into: str | None) -> None:
     """Count the nulls, distinct values and most frequent value of every column."""

@@ -36,8 +36,3 @@ def is_purchase() -> Column:
 def is_sale() -> Column:
     """Whether a bronze event counts in gold: a purchase that has its id and time."""
     return is_valid() & is_purchase()
-
-
-def revenue_of(amount: Column) -> Column:
-    """The amount of a purchase, even if null or negative, and 0 for every other event."""
-    return F.when(is_purchase(), amount).otherwise(0.0)

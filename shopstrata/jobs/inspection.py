@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.sources.layers import Layers
-from shopstrata.sources.tables import Table, quoted
+from shopstrata.sources.tables import Table, quoted, register_stored_tables
 
 GOLD_SUMMARY_SQL = """
     SELECT count(*) AS gold_rows,
@@ -18,10 +18,9 @@ GOLD_SUMMARY_SQL = """
 
 
 def run_sql(spark: SparkSession, layers: Layers, text: str) -> DataFrame:
-    """Answer SQL text over the current layer tables. Naming a missing table is an error."""
-    for name in layers.tables:
-        if Table(spark, name).exists():
-            spark.catalog.refreshTable(quoted(name))
+    """Answer SQL text over the tables in the layers' schemas. A missing table is an error."""
+    for schema in layers.schemas:
+        register_stored_tables(spark, schema)
     return spark.sql(text)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from shopstrata.functions.clock import day_of
-from shopstrata.functions.events import REQUIRED_COLUMNS, has_all, is_valid, revenue_of
+from shopstrata.functions.events import REQUIRED_COLUMNS, has_all, is_purchase, is_valid
 from shopstrata.functions.parsing import is_text, typed_column
 from shopstrata.operators.skew import lookup_join
 from shopstrata.schemas import PRODUCT_COLUMNS
@@ -36,9 +36,8 @@ def rejected_events(events: DataFrame) -> DataFrame:
         .when(F.col("event_id").isNotNull(), "missing_time")
         .otherwise("missing_both")
     )
-    return events.where(~is_valid()).withColumns(
-        {"reason": reason, "lost_revenue": revenue_of(F.col("amount"))}
-    )
+    rejected = events.where(~is_valid()).withColumn("reason", reason)
+    return with_revenue(rejected).withColumnRenamed("revenue", "lost_revenue")
 
 
 def product_details(products: DataFrame) -> DataFrame:
@@ -78,7 +77,8 @@ def product_first(rows: DataFrame) -> DataFrame:
 
 def with_revenue(events: DataFrame) -> DataFrame:
     """Add ``revenue``: the amount of a purchase, and 0 otherwise. The list price plays no part."""
-    return events.withColumn("revenue", revenue_of(typed_column(events, "amount", DoubleType())))
+    amount = typed_column(events, "amount", DoubleType())
+    return events.withColumn("revenue", F.when(is_purchase(), amount).otherwise(0.0))
 
 
 def enrich(

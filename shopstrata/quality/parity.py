@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.money import sum_or_zero
+from shopstrata.functions.parsing import is_text
 from shopstrata.operators.merge import count_on_each_side
 from shopstrata.sources.layers import Layers
 from shopstrata.sources.tables import Table
 
 
 def differing_rows(source: DataFrame, target: DataFrame) -> DataFrame:
-    """The rows that one ``side`` has more often than the other, with its ``surplus`` of copies."""
+    """The rows that one ``side`` has more often than the other, with its ``surplus`` of copies.
+
+    The source's columns are compared, in the source's types where the target keeps them as text.
+    """
+    target = target.withColumns(
+        {name: F.col(name).try_cast(kind) for name, kind in source.dtypes if is_text(target, name)}
+    ).select(source.columns)
     balance = F.col("source_copies") - F.col("target_copies")
     side = F.when(balance > 0, "source").otherwise("target")
     return (

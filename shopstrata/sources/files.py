@@ -23,6 +23,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(target)
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly within a folder that is known to hold few entries."""
+    file_system, target = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(target)]
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``length`` of every data file below a folder. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)

@@ -33,9 +33,14 @@ class Layers:
         """All four names, from bronze to gold."""
         return (self.events, self.products, self.silver, self.gold)
 
+    @property
+    def schemas(self) -> list[str]:
+        """The schemas in which the tables lie."""
+        return sorted({table.rpartition(".")[0] for table in self.tables})
+
     def create_schemas(self, spark: SparkSession) -> None:
         """Create the schemas that are missing."""
-        for schema in sorted({table.rpartition(".")[0] for table in self.tables}):
+        for schema in self.schemas:
             folder = schema.rpartition(".")[2]
             create_schema(spark, schema, self.location and f"{self.location}/{folder}")
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopstrata.sources.files import read_marker, write_marker
+from shopstrata.sources.files import entry_names, path_exists, read_marker, write_marker
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +51,15 @@ def create_schema(spark: SparkSession, schema: str, location: str | None = None)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}{place}")
 
 
+def register_stored_tables(spark: SparkSession, schema: str) -> None:
+    """Make every table in a schema's folder known to the catalog, with its current files."""
+    for entry in entry_names(spark, spark.catalog.getDatabase(quoted(schema)).locationUri):
+        short_name, _, suffix = entry.rpartition(".")
+        name = f"{schema}.{short_name}"
+        if suffix in _FOLDER_SUFFIXES and Table(spark, name).exists():
+            spark.catalog.refreshTable(quoted(name))
+
+
 class Table:
     """A table named ``schema.table`` or ``catalog.schema.table``, with one writer at a time."""
 
@@ -116,7 +125,8 @@ class Table:
         """Add rows, creating the table if it is missing; returns the number of rows added."""
         if not self.exists():
             return self.replace(rows)
-        self.own_folder()
+        if self.is_stream_sink():
+            raise ValueError(f"Readers of {self.name} see only the rows that its stream writes")
         with self._writer(rows.select(self._schema().names)) as (writer, written):
             writer.insertInto(quoted(self.name))
         row_count = written.get["rows"]
@@ -136,6 +146,10 @@ class Table:
             raise ValueError(f"{self.name} was not written as a table partitioned by {layout}")
         return folder
 
+    def is_stream_sink(self) -> bool:
+        """Whether Spark's file sink owns the table. Readers then see only the files in its log."""
+        return path_exists(self.spark, f"{self.own_folder()}/_spark_metadata")
+
     @contextmanager
     def _writer(self, rows: DataFrame) -> Iterator[tuple[DataFrameWriter, Observation]]:
         """A writer for ``rows`` that counts them as they pass, which saves reading them back."""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopstrata.session import cached, runs_on_one_machine, settings_applied, shuffle_partitions
 from shopstrata.sources.daily_tables import DailyTable
-from shopstrata.sources.files import path_exists, read_marker
+from shopstrata.sources.files import read_marker
 from shopstrata.sources.tables import Table
 
 _FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
@@ -48,11 +48,11 @@ class Streams:
     def append(self, rows: DataFrame, table: Table) -> None:
         """Append each row exactly once through Spark's file sink, which then owns the table."""
         table.create_if_missing(rows.schema)
-        folder = table.own_folder()
-        # Readers of a file sink see only the files in its log, so it would hide any other rows.
-        if not path_exists(table.spark, f"{folder}/_spark_metadata") and table.read().inputFiles():
-            raise ValueError(f"{table.name} holds files that no stream wrote")
-        self._start(rows.writeStream.format("parquet").option("path", folder), table)
+        if not table.is_stream_sink() and table.read().inputFiles():
+            raise ValueError(
+                f"{table.name} holds files that no stream wrote, which would be hidden"
+            )
+        self._start(rows.writeStream.format("parquet").option("path", table.own_folder()), table)
 
     def upsert(self, aggregates: DataFrame, table: DailyTable, keys: Sequence[str]) -> None:
         """After each batch, write a streaming aggregate's changed rows into their days."""

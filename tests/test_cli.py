@@ -1,11 +1,13 @@
 import subprocess
 import sys
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from shopstrata.cli import main
+from shopstrata.cli.reports import REPORTS
 from shopstrata.cli.streams import JOBS
 from shopstrata.sources.datasets import dataset_path
 from shopstrata.sources.layers import Layers
@@ -123,6 +125,29 @@ def test_comparing_and_reconciling_end_with_their_verdicts(
     assert (run("compare", other.prefix), other("reconcile")) == (1, 1)
 
 
+def test_layers_compare_equal_whether_text_or_stored_by_day(spark, run, events, products):
+    as_text, by_day = (CommandLine(spark, run.layers.location) for _ in range(2))
+    run("refresh", events, products)
+    by_day("init-daily", events, products)
+    as_text("ingest-events", events, "--mode", "text")
+    as_text("ingest-products", products, "--mode", "text")
+    as_text("build-silver")
+    as_text("build-gold")
+    assert (run("compare", as_text.prefix), run("compare", by_day.prefix)) == (0, 0)
+
+
+def test_every_report_runs_on_layers_stored_by_day(run, odd_shop):
+    run("init-daily", dataset_path(odd_shop, "raw_events"), dataset_path(odd_shop, "products"))
+
+    def has_rows(name):
+        table = "gold." + name.replace("-", "_")
+        run("report", name, "--into", run.prefix + table)
+        return not run.read(table).isEmpty()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        assert dict(zip(REPORTS, pool.map(has_rows, REPORTS))) == dict.fromkeys(REPORTS, True)
+
+
 def test_commands_that_derive_tables(run, events, products, changes):
     run("refresh", events, products)
     run("build-rejects")
@@ -155,11 +180,18 @@ def test_the_incremental_commands_work_together(run, events, products, changes,
     assert run("reconcile") == 0
 
 
-def test_commands_that_show_results(run, events, products, capsys):
+def test_commands_that_show_results(spark, run, events, products, odd_shop, capsys):
+    arrivals, sketches = dataset_path(odd_shop, "event_arrivals"), f"{run.prefix}gold.sketches"
     run("refresh", events, products)
+    run("report", "buyer-sketches", "--into", sketches)
+    spark.sql(f"DROP TABLE {sketches}")
     shown = {
         ("row-counts",): "events_enriched",
         ("sql", f"SELECT max(name) FROM {run.layers.silver}"): "Kite",
+        ("sql", f"SELECT category FROM {sketches}"): "Toys",
+        ("roll-up-buyers", sketches): "month_category",
+        ("audit-arrivals", arrivals): "days_late",
+        ("audit-arrivals", arrivals, "--sales"): "added",
         ("audit-landing", events): "events.csv",
         ("audit-landing", events, "--types"): "timestamp",
         ("profile", run.layers.gold): "avg_order_value",

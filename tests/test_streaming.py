@@ -69,6 +69,14 @@ def test_a_stream_refuses_a_table_whose_rows_it_would_hide(spark, layers, stream
         streamed.enrich_events(streams, inbox, catalog, layers.silver)
 
 
+def test_a_batch_job_cannot_append_unseen_rows_to_a_sink(spark, layers, streams, inbox, catalog):
+    inbox.deliver(rows.arrivals(spark, _arrival(1, "2024-01-01")))
+    _run(streams, streamed.enrich_events, inbox, catalog, layers.silver)
+    silver = Table(spark, layers.silver)
+    with pytest.raises(ValueError, match="its stream writes"):
+        silver.append(silver.read())
+
+
 @pytest.mark.parametrize(
     "stop", [stop_during_overwrite, lambda: stop_after(DailyTable, "append_once")]
 )
