@@ -24,8 +24,13 @@ BATCH_ID = "batch_id"
 Days = Collection[date | None]
 Transform = Callable[[DataFrame], DataFrame]
 
-# Opening a file costs more than a small day's rows, so even a tiny write keeps all cores busy.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+_WRITE_SETTINGS = {
+    # Without these, a day of any size would be written by one task.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Opening a file costs more than a small day's rows, so even a tiny write keeps all cores busy.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+}
 
 
 def with_batch_id(rows: DataFrame, batch_id: str | None = None) -> DataFrame:

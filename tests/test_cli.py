@@ -1,3 +1,4 @@
+import os
 import subprocess
 import sys
 import uuid
@@ -74,8 +75,9 @@ def test_tasks_in_separate_processes_share_only_the_stored_tables(run, events, p
     def separately(*arguments):
         options = ["--location", run.layers.location, "--prefix", run.prefix]
         command = [sys.executable, "-m", "shopstrata", *options, *arguments]
+        environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
         return subprocess.run(
-            command, cwd=Path(__file__).parents[1], capture_output=True, timeout=300
+            command, cwd=tmp_path, env=environment, capture_output=True, timeout=300
         )
 
     run("ingest-products", products)

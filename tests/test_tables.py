@@ -132,6 +132,18 @@ def test_replacing_a_daily_table_leaves_no_old_day(spark, daily):
     assert bag(daily.read()) == bag([(5, FRIDAY)])
 
 
+def test_a_large_day_is_written_by_several_tasks_in_any_session(spark, daily):
+    day = F.when(F.col("id") < 8, F.lit(TUESDAY)).otherwise(F.lit(MONDAY))
+    rows = spark.range(100_000, numPartitions=8).select(F.hash("id").alias("n"), day.alias("day"))
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    with session.settings_applied(spark, settings):
+        daily.replace(rows)
+    assert bag(daily.files_per_day().drop("bytes")) == bag([(MONDAY, 8), (TUESDAY, 1)])
+
+
 def test_the_next_writer_completes_an_interrupted_rewrite(spark, daily):
     with stop_during_overwrite(), pytest.raises(Stopped):
         daily.rewrite_days([MONDAY], lambda rows: rows.withColumn("n", F.col("n") + 10))
