@@ -9,6 +9,7 @@ from shopstrata.jobs import compaction, extract, incremental
 from shopstrata.jobs.incremental import DailyLayers
 from shopstrata.plans.silver import EVENT_DATE
 from shopstrata.sources.daily_tables import DailyTable
+from shopstrata.sources.tables import Table
 
 commands = Commands()
 
@@ -58,7 +59,7 @@ def merge_arrivals(run: Run, arrivals: str, bronze_only: bool) -> None:
 def upsert_products(run: Run, changes: str) -> None:
     """Apply edits and deletes to the bronze catalog."""
     edits = run.files(changes, schemas.PRODUCT_CHANGES)
-    incremental.upsert_products(run.spark, run.layers.products, edits)
+    incremental.upsert_products(Table(run.spark, run.layers.products), edits)
 
 
 @commands.add(CHANGES)
@@ -74,7 +75,8 @@ def restate(run: Run, changes: str) -> None:
 )
 def compact(run: Run, table: str | None, day_column: str) -> None:
     """Merge the small files of the days that need it."""
-    compaction.compact(DailyTable(run.spark, table or run.layers.silver, day_column))
+    silver = DailyLayers(run.spark, run.layers).silver
+    compaction.compact(DailyTable(run.spark, table, day_column) if table else silver)
 
 
 @commands.add(

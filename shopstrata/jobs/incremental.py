@@ -27,9 +27,8 @@ from shopstrata.sources.tables import Table
 log = logging.getLogger(__name__)
 
 
-def upsert_products(spark: SparkSession, table: str, changes: DataFrame) -> int:
+def upsert_products(products: Table, changes: DataFrame) -> int:
     """Apply a log of edits and deletes to the stored catalog; returns its new number of rows."""
-    products = Table(spark, table)
     return products.replace(current_catalog(products.read(), changes))
 
 
@@ -41,10 +40,9 @@ class DailyLayers:
     """
 
     def __init__(self, spark: SparkSession, layers: Layers):
-        self.spark = spark
-        self.events = DailyTable(spark, layers.events, EVENT_DATE)
+        self.events = DailyTable(spark, layers.events, EVENT_DATE, sort_by=["event_type"])
         self.products = Table(spark, layers.products)
-        self.silver = DailyTable(spark, layers.silver, EVENT_DATE)
+        self.silver = DailyTable(spark, layers.silver, EVENT_DATE, sort_by=["event_type"])
         self.gold = DailyTable(spark, layers.gold, "sale_date")
         self.applied_batches = Ledger(spark, sibling(layers.events, "applied_batches"))
         self.unmerged_arrivals = Table(spark, sibling(layers.events, "unmerged_arrivals"))
@@ -79,7 +77,7 @@ class DailyLayers:
         Returns:
             False, having changed nothing, if a batch with this id was applied before.
         """
-        if self.applied_batches.finished_steps(batch_id):
+        if self.events.short_name in self.applied_batches.finished_steps(batch_id):
             log.info("Batch %s was applied before", batch_id)
             return False
         rows = _bronze_rows(events)
@@ -87,29 +85,38 @@ class DailyLayers:
         appended = self.events.append_once(rows, days, batch_id)
         self.silver.append_once(self._silver_rows(rows), days, batch_id)
         self._rebuild_gold(sale_days)
-        self.applied_batches.record(batch_id, "applied", appended)
+        self.applied_batches.record(batch_id, self.events.short_name, appended)
         return True
 
     def backfill(self, first_day: date, last_day: date) -> int:
         """Rebuild a range of silver and gold days from bronze; returns the gold rows written."""
         days = days_between(first_day, last_day)
-        self._rebuild_silver(days)
+        self.events.finish_rewrite()
+        self.silver.overwrite_days(days, self._silver_rows(self.events.read_days(days)))
         return self._rebuild_gold(days)
 
     def apply_catalog_changes(self, changes: DataFrame) -> int:
         """Update the catalog and restate history under it; returns the gold rows written.
 
-        Silver is rewritten on the days with an event of a changed product, and gold on the days on
-        which such a product sold.
+        Only the events of changed products are joined to the catalog again, and gold is rewritten
+        only on the days on which such a product sold.
         """
-        upsert_products(self.spark, self.products.name, changes)
+        upsert_products(self.products, changes)
+        changed = materialize(changes.select("product_id").distinct())
+
+        def join_changed(rows: DataFrame, how: str) -> DataFrame:
+            return lookup_join(rows, changed, ["product_id"], how, spread_by=["event_id"])
+
         self.events.finish_rewrite()
-        changed = changes.select("product_id").distinct()
-        valid = self.events.read().where(is_valid())
-        days, sale_days = _touched_days(
-            lookup_join(valid, changed, ["product_id"], "left_semi", spread_by=["event_id"])
-        )
-        self._rebuild_silver(days)
+        affected = join_changed(self.events.read().where(is_valid()), "left_semi")
+        days, sale_days = _touched_days(affected)
+
+        def restated(stored: DataFrame) -> DataFrame:
+            # Only bronze can tell a resent event from one that the old catalog multiplied.
+            renewed = self._silver_rows(join_changed(self.events.read_days(days), "left_semi"))
+            return join_changed(stored, "left_anti").unionByName(renewed)
+
+        self.silver.rewrite_days(days, restated)
         return self._rebuild_gold(sale_days)
 
     def merge_arrivals(self, arrivals: DataFrame, publish: bool = False) -> Days:
@@ -143,10 +150,6 @@ class DailyLayers:
     def _silver_rows(self, bronze_rows: DataFrame) -> DataFrame:
         return enrich(bronze_rows.drop("origin"), self.products.read())
 
-    def _rebuild_silver(self, days: Days) -> int:
-        self.events.finish_rewrite()
-        return self.silver.overwrite_days(days, self._silver_rows(self.events.read_days(days)))
-
     def _rebuild_gold(self, days: Days) -> int:
         return self.gold.overwrite_days(days, daily_sales(self.silver.read_days(days)))
 

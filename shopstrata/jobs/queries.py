@@ -220,7 +220,7 @@ def products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog after its log of edits and deletes has been applied."""
     products = Table(spark, Workspace.create(spark).layers.products)
     products.replace(load(spark, data_dir, "products"))
-    incremental.upsert_products(spark, products.name, load(spark, data_dir, "product_changes"))
+    incremental.upsert_products(products, load(spark, data_dir, "product_changes"))
     return products.read()
 
 

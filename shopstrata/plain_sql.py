@@ -1,22 +1,24 @@
-"""What each query returns, stated in plain DuckDB SQL over views named like the datasets.
+"""What the jobs compute, stated in plain DuckDB SQL over views named like the datasets.
 
-A query's statement lies in the ``sql`` folder of its package, under the query's name. It is written
-for clarity rather than scale, and the tests hold the Spark job to it. Every statement may use the
+Each package keeps its statements in its ``sql`` folder. One named after a query states that query's
+whole result; the others give the exact figures behind an estimate or a model. They are written for
+clarity rather than scale, and the tests hold the Spark jobs to them. Every statement may use the
 named subqueries of ``sql/common_tables.sql``.
 """
 
-import sys
 from collections.abc import Callable
 from importlib.resources import files
 
 
-def plain_sql(query: Callable) -> str | None:
-    """The complete statement for a query function; None for estimates and learned results."""
-    statement = files(sys.modules[query.__module__].__package__) / "sql" / f"{query.__name__}.sql"
-    return with_common_tables(statement.read_text("utf-8")) if statement.is_file() else None
+def statement(package: str, name: str) -> str | None:
+    """A package's statement, ready to run; None if it has none of that name."""
+    source = files(package) / "sql" / f"{name}.sql"
+    if not source.is_file():
+        return None
+    common = files(__package__) / "sql" / "common_tables.sql"
+    return f"{common.read_text('utf-8')}\nSELECT * FROM (\n{source.read_text('utf-8')})"
 
 
-def with_common_tables(statement: str) -> str:
-    """A statement with the shared subqueries put in front of it."""
-    common = (files(__package__) / "sql" / "common_tables.sql").read_text("utf-8")
-    return f"{common}\nSELECT * FROM (\n{statement}\n)"
+def plain_sql(query: Callable) -> str | None:
+    """The statement of a query function's result; None for estimates and learned results."""
+    return statement(query.__module__.rpartition(".")[0], query.__name__)

@@ -54,12 +54,18 @@ class DailyTable(Table):
     """A table with one folder per value of a date column.
 
     Each write gives a small day one file, and splits a large day over many tasks and files.
+
+    Args:
+        sort_by: Orders the rows within each file, so that a filter on these columns skips pages.
     """
 
-    def __init__(self, spark: SparkSession, name: str, day_column: str):
+    def __init__(
+        self, spark: SparkSession, name: str, day_column: str, sort_by: Sequence[str] = ()
+    ):
         super().__init__(spark, name)
         self.day_column = day_column
         self.partition_columns = (day_column,)
+        self.sort_by = sort_by
 
     def read_days(self, days: Days) -> DataFrame:
         """The rows of some days. The files of other days are not opened."""
@@ -157,6 +163,7 @@ class DailyTable(Table):
         self, rows: DataFrame, arrange: Transform | None = None
     ) -> Iterator[tuple[DataFrameWriter, Observation]]:
         arranged = arrange(rows) if arrange else rows.hint("rebalance", self.day_column)
+        arranged = arranged.sortWithinPartitions(self.day_column, *self.sort_by)
         day = F.coalesce(F.col(self.day_column).cast("string"), F.lit(""))
         written = Observation()
         figures = [F.count("*").alias("rows"), F.collect_set(day).alias("days")]

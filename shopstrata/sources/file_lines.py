@@ -52,12 +52,16 @@ def write_files(lines: DataFrame, folder: str, lines_per_piece: int | None = Non
 
     is_header = F.col("line_no") == 1
     piece = F.greatest(F.floor((F.col("line_no") - 2) / lines_per_piece), F.lit(0))
-    # CSV readers pass over a blank first line and would take the next one for the header.
-    header = F.when(F.trim("line_text") == "", '""').otherwise(F.col("line_text"))
+    # CSV readers skip every line of white space, but only spaces after the header count as blank.
+    text, quote = F.col("line_text"), F.lit('"')
+    would_vanish = text.rlike(r"\A[\x00- ]*\z") & (is_header | (F.trim(text) != ""))
+    lines = lines.withColumn(
+        "line_text", F.when(would_vanish, F.concat(quote, text, quote)).otherwise(text)
+    )
     headers = (
         lines.groupBy("file_name")
         .agg(F.max(piece).alias("last_piece"))
-        .join(lines.where(is_header).withColumn("line_text", header), "file_name")
+        .join(lines.where(is_header), "file_name")
         .withColumn("piece", F.explode(F.sequence(F.lit(0), "last_piece")))
         .drop("last_piece")
     )

@@ -140,7 +140,7 @@ def _event_files(draw: random.Random) -> dict[str, list[str]]:
     def lines(count: int) -> list[str]:
         return [line() for _ in range(count)]
 
-    usual = [EVENT_HEADER, *lines(200), "", "   ", ",,,,,", EVENT_HEADER, *lines(20)]
+    usual = [EVENT_HEADER, *lines(200), "", "   ", " \t", ",,,,,", EVENT_HEADER, *lines(20)]
     return {
         "b.csv": usual,
         "a copy+1%.csv": usual,

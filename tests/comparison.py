@@ -6,6 +6,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shopstrata.plain_sql import statement
 from shopstrata.sources.datasets import DATASETS, dataset_path
 
 # Quotients and interpolations may differ in their last bits. All other numbers must be equal.
@@ -20,6 +21,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def exact(package: str, name: str, data_dir: str) -> pa.Table:
+    """The result of one of a package's statements."""
+    return run_sql(statement(f"shopstrata.{package}", name), data_dir)
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Assert equal column names, order and types, and equal rows in any order."""
     found = actual.toArrow()

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from shopstrata.jobs import compaction
 from shopstrata.jobs.incremental import DailyLayers, upsert_products
 from shopstrata.jobs.queries import silver_compaction
-from shopstrata.plain_sql import with_common_tables
 from shopstrata.plans.gold import daily_sales
 from shopstrata.plans.silver import enrich
 from shopstrata.schemas import EVENT_COLUMNS, GOLD_COLUMNS
 from shopstrata.sources.daily_tables import DailyTable
 from tests import rows
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, exact
 from tests.rows import bag, failing
 from tests.stops import Stopped, stop_after, stop_during_overwrite
 
@@ -127,9 +126,7 @@ def test_failed_merges_leave_the_tables_readable(spark, daily):
         daily.merge_arrivals(failing(rows.arrivals(spark)))
     edit = rows.changes(spark, (1, "2024-02-01", "upsert", 1, "Kite", "Garden", 5.0))
     with pytest.raises(SparkRuntimeException):
-        upsert_products(
-            spark, daily.products.name, edit.withColumn("name", F.raise_error("failed"))
-        )
+        upsert_products(daily.products, edit.withColumn("name", F.raise_error("failed")))
     _assert_equals_full_refresh(spark, daily, HISTORY)
 
 
@@ -144,6 +141,14 @@ def test_catalog_changes_rewrite_only_the_days_of_changed_products(spark, daily)
     assert daily.gold.read().where("category = 'Toys'").isEmpty()
 
 
+def test_a_stopped_restatement_can_be_run_again(spark, daily):
+    deletion = rows.changes(spark, (1, "2024-02-01", "delete", 1, None, None, None))
+    with stop_during_overwrite(), pytest.raises(Stopped):
+        daily.apply_catalog_changes(deletion)
+    daily.apply_catalog_changes(deletion)
+    _assert_equals_full_refresh(spark, daily, HISTORY)
+
+
 @pytest.mark.parametrize(
     ("files", "megabytes", "wanted"),
     [
@@ -188,13 +193,7 @@ def test_a_large_day_is_compacted_into_files_near_the_target(spark, layers):
 def test_appended_silver_ends_in_one_file_per_day(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
     days = silver_compaction(spark, data_dir)
-    expected = """
-        SELECT event_time::DATE AS event_date, count(*) AS row_count,
-               coalesce(sum(round(amount * 100)) FILTER (event_type = 'purchase'), 0) / 100
-                   AS revenue
-        FROM valid_arrivals LEFT JOIN products USING (product_id) GROUP BY ALL
-    """
     assert_same_table(
-        days.drop("files_before", "files_after"), run_sql(with_common_tables(expected), data_dir)
+        days.drop("files_before", "files_after"), exact("jobs", "arriving_silver_by_day", data_dir)
     )
     assert days.where("files_after <> 1 OR files_before NOT BETWEEN 1 AND 3").isEmpty()

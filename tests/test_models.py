@@ -12,18 +12,13 @@ from shopstrata.functions.clock import midnight
 from shopstrata.jobs import extract
 from shopstrata.jobs.queries import user_sample_extract
 from shopstrata.models import bots, categories, conversion, forecast, queries, segments
-from shopstrata.plain_sql import with_common_tables
 from shopstrata.plans.queries import silver_rows
 from shopstrata.sources.datasets import load, load_bronze
 from tests import rows
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, exact
 from tests.rows import at, bag
 
 
-def _exact(sql, data_dir):
-    return run_sql(with_common_tables(sql), data_dir)
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -48,19 +43,9 @@ def test_empty_tables_give_no_rows(spark, empty_shop, query):
 def test_the_forecast_beats_or_matches_a_flat_mean(spark, request, shop, most_error):
     data_dir = request.getfixturevalue(shop)
     found = queries.category_revenue_forecast(spark, data_dir)
-    known = """
-        SELECT c.category, day::DATE AS sale_date, coalesce(total_revenue, 0) AS actual_revenue,
-               baseline_revenue
-        FROM (
-            SELECT category,
-                   unnest(range(DATE '2024-03-25', DATE '2024-04-08', INTERVAL 1 DAY)) AS day,
-                   coalesce(sum(cents) FILTER (sale_date >= '2024-02-26'), 0) / 100 / 28
-                       AS baseline_revenue
-            FROM purchases WHERE sale_date < '2024-03-25' GROUP BY category
-        ) c
-        LEFT JOIN gold g ON g.category IS NOT DISTINCT FROM c.category AND g.sale_date = day
-    """
-    assert_same_table(found.drop("predicted_revenue"), _exact(known, data_dir))
+    assert_same_table(
+        found.drop("predicted_revenue"), exact("models", "held_out_revenue", data_dir)
+    )
     days = found.toPandas()
     assert np.isfinite(days.predicted_revenue).all() and (days.predicted_revenue >= 0).all()
     error, flat_error = (
@@ -87,16 +72,7 @@ def test_the_forecast_does_not_see_the_days_it_predicts(spark, small_shop):
 def test_cart_scores_separate_bought_from_abandoned_carts(spark, request, shop, is_realistic):
     data_dir = request.getfixturevalue(shop)
     found = queries.cart_conversion_model(spark, data_dir)
-    known = """
-        SELECT DISTINCT user_id, product_id, event_time AS cart_time, EXISTS (
-            FROM sales s WHERE s.user_id = c.user_id AND s.product_id = c.product_id
-                           AND s.event_time BETWEEN c.event_time AND c.event_time + INTERVAL 24 HOUR
-        ) AS converted
-        FROM valid_events c
-        WHERE event_type = 'cart' AND user_id NOT NULL AND product_id NOT NULL
-          AND event_time::DATE BETWEEN '2024-03-11' AND '2024-04-06'
-    """
-    assert_same_table(found.drop("score"), _exact(known, data_dir))
+    assert_same_table(found.drop("score"), exact("models", "held_out_carts", data_dir))
     carts = found.toPandas()
     assert carts.score.between(0, 1).all()
     if is_realistic:
@@ -127,14 +103,9 @@ def test_a_cart_score_uses_nothing_from_its_own_instant_or_later(spark, odd_shop
 @pytest.mark.parametrize(("shop", "least_gain"), [("medium_shop", 1.3), ("odd_shop", 0)])
 def test_recommendations_beat_the_most_popular_products(spark, request, shop, least_gain):
     data_dir = request.getfixturevalue(shop)
-    sql = """
-        SELECT user_id, product_id, event_type = 'purchase', event_time < '2024-03-11'
-        FROM valid_events
-        WHERE user_id NOT NULL AND product_id NOT NULL
-          AND event_type IN ('view', 'cart', 'purchase')
-    """
     popularity, owned, bought_later = Counter(), defaultdict(set), set()
-    for user, product, bought, in_training in zip(*_exact(sql, data_dir).to_pydict().values()):
+    interactions = exact("models", "product_interactions", data_dir).to_pydict()
+    for user, product, bought, in_training in zip(*interactions.values()):
         if in_training:
             popularity[product] += 1
             owned[user] |= {product} if bought else set()
@@ -182,13 +153,10 @@ def test_equal_buyers_share_a_segment(spark, spends):
 
 
 def test_segments_keep_every_buyer_of_odd_data(spark, odd_shop):
-    known = """
-        SELECT user_id, (max(max(sale_date)) OVER () - max(sale_date))::INT AS recency_days,
-               count(*) AS orders, coalesce(sum(cents), 0) / 100 AS spend
-        FROM sales WHERE user_id NOT NULL GROUP BY user_id
-    """
     assert_same_table(
-        queries.buyer_segments(spark, odd_shop).drop("segment"), _exact(known, odd_shop)
+        queries.buyer_segments(spark, odd_shop).drop("segment"), exact(
+            "models", "buyer_profiles", odd_shop
+        )
     )
 
 
@@ -196,11 +164,9 @@ def test_segments_keep_every_buyer_of_odd_data(spark, odd_shop):
 def test_categories_are_predicted_from_names(spark, request, shop, least_accuracy):
     data_dir = request.getfixturevalue(shop)
     found = queries.product_category_prediction(spark, data_dir)
-    named = """
-        SELECT DISTINCT product_id, name, category FROM products
-        WHERE product_id NOT NULL AND name NOT NULL
-    """
-    assert_same_table(found.select("product_id", "name", "category"), _exact(named, data_dir))
+    assert_same_table(
+        found.select("product_id", "name", "category"), exact("models", "named_products", data_dir)
+    )
     items = found.collect()
     labelled = [item for item in items if item.category]
     assert {item.predicted_category for item in items} <= {item.category for item in labelled}
@@ -252,26 +218,18 @@ def test_each_kind_of_bot_is_told_from_people(spark):
 
 
 def test_only_the_crawler_is_kept_out_of_a_realistic_shop(spark, medium_shop):
-    busiest = "SELECT mode(user_id) AS user_id FROM raw_events"
     flagged = queries.bot_user_detection(spark, medium_shop).where("is_bot").select("user_id")
-    assert_same_table(flagged, _exact(busiest, medium_shop))
-    views = f"""
-        SELECT event_time::DATE AS event_date, category,
-               count(*) FILTER (event_type = 'view') AS view_count,
-               count(DISTINCT user_id) AS active_users
-        FROM silver WHERE user_id IS DISTINCT FROM ({busiest}) GROUP BY ALL
-    """
-    expected = _exact(views, medium_shop)
+    assert_same_table(flagged, exact("models", "busiest_user", medium_shop))
+    expected = exact("models", "activity_without_busiest_user", medium_shop)
     found = queries.daily_activity_without_bots(spark, medium_shop)
     assert_same_table(found.select(expected.column_names), expected)
 
 
 def test_the_extract_holds_all_rows_of_about_a_tenth_of_the_users(spark, large_shop):
     users = user_sample_extract(spark, large_shop)
-    known = """
-        SELECT user_id, count(*) AS source_rows FROM raw_events WHERE user_id NOT NULL GROUP BY 1
-    """
-    assert_same_table(users.select("user_id", "source_rows"), _exact(known, large_shop))
+    assert_same_table(
+        users.select("user_id", "source_rows"), exact("jobs", "rows_per_user", large_shop)
+    )
     users = users.toPandas()
     assert (users.extract_rows == users.source_rows * users.sampled).all()
     assert abs(users.sampled.sum() - len(users) / 10) <= 1.2 * math.sqrt(len(users)) + 1

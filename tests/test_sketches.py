@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstrata.analytics import queries, sketches
-from shopstrata.plain_sql import with_common_tables
-from tests.comparison import run_sql
+from tests.comparison import exact
 
 
 @pytest.fixture(params=["large_shop", "odd_shop", "empty_shop"])
@@ -16,36 +15,20 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def _exact(sql, data_dir):
-    return [tuple(row.values()) for row in run_sql(with_common_tables(sql), data_dir).to_pylist()]
+def _exact(name, data_dir):
+    return [tuple(row.values()) for row in exact("analytics", name, data_dir).to_pylist()]
 
 
 def test_rolled_up_buyers_are_within_five_percent(spark, data_dir):
-    exact = _exact(
-        """
-        SELECT grain, period_start, if(grain = 'total', NULL, category),
-               count(*), count(DISTINCT user_id)
-        FROM (
-            SELECT *, unnest(['day_category', 'month_category', 'category', 'total']) AS grain,
-                   unnest([sale_date, date_trunc('month', sale_date)::DATE]) AS period_start
-            FROM purchases
-        )
-        GROUP BY ALL
-        """,
-        data_dir,
-    )
+    groups = _exact("exact_buyer_rollup", data_dir)
     found = {row[:3]: row[3:] for row in queries.buyer_sketch_rollup(spark, data_dir).collect()}
-    assert len(found) == len(exact)
-    for *key, orders, buyers in exact:
+    assert len(found) == len(groups)
+    for *key, orders, buyers in groups:
         assert found[tuple(key)] == (orders, pytest.approx(buyers, rel=0.05))
 
 
 def test_quantiles_are_real_amounts_near_their_rank(spark, data_dir):
-    sql = """
-        SELECT category, list(amount ORDER BY amount) FROM purchases
-        WHERE amount NOT NULL GROUP BY 1
-    """
-    amounts = dict(_exact(sql, data_dir))
+    amounts = dict(_exact("sorted_order_values", data_dir))
     found = queries.approx_order_value_quantiles(spark, data_dir).collect()
     assert len(found) == 6 * len(amounts)
     for category, percent, orders, estimate in found:
@@ -57,13 +40,7 @@ def test_quantiles_are_real_amounts_near_their_rank(spark, data_dir):
 
 
 def test_heavy_hitters_are_all_found_and_none_is_light(spark, data_dir):
-    counts = _exact(
-        """
-        SELECT key_name, key_value, count(*), (SELECT count(*) FROM raw_events)
-        FROM raw_events UNPIVOT (key_value FOR key_name IN (product_id, user_id)) GROUP BY ALL
-        """,
-        data_dir,
-    )
+    counts = _exact("exact_key_counts", data_dir)
     found = {row[:2]: row[2:] for row in queries.heavy_hitter_keys(spark, data_dir).collect()}
     for name, value, count, total in counts:
         if (name, value) in found:
@@ -83,11 +60,7 @@ def test_heavy_hitters_among_far_more_keys_than_counters(spark):
 
 
 def test_buyer_overlap_is_within_five_percent(spark, data_dir):
-    sql = """
-        SELECT category, list(DISTINCT user_id) FROM purchases
-        WHERE category NOT NULL AND user_id NOT NULL GROUP BY 1
-    """
-    buyers = {category: set(users) for category, users in _exact(sql, data_dir)}
+    buyers = {category: set(users) for category, users in _exact("category_buyers", data_dir)}
     found = {row[:2]: row[2:] for row in queries.category_buyer_overlap(spark, data_dir).collect()}
     assert set(found) == set(combinations(sorted(buyers), 2))
     for (a, b), estimates in found.items():
