@@ -56,6 +56,7 @@ def related_products(steps: DataFrame) -> DataFrame:
         ["product_id"],
         "inner",
         condition=F.col("steps") * TRAFFIC_PER_LINK >= F.col("traffic"),
+        profile=ends,
     )
 
 

@@ -6,13 +6,15 @@ yet no user is compared with the whole catalog: a product without a personal par
 popularity alone, so only the most popular ones that the user has not bought can reach the top.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.analytics.browsing import browsing_steps, related_products
 from shopstrata.functions.events import CART, PURCHASE, VIEW, is_purchase, is_type, is_valid
 from shopstrata.operators.ranking import running_totals, top_per_group
-from shopstrata.operators.skew import lookup_join
+from shopstrata.operators.skew import lookup_join, per_key
 from shopstrata.session import materialize
 
 # Weights against an event on a related product, which counts by the strength of the relation.
@@ -31,31 +33,45 @@ def recommend(events: DataFrame, count: int = 10) -> DataFrame:
         )
     )
     popular = _popularity(interests)
-    related = materialize(related_products(browsing_steps(events)))
-
-    own = interests.select(
-        "user_id", "product_id", (F.col("events") * _OWN_EVENT_WEIGHT).alias("personal"), "bought"
-    )
-    nearby = lookup_join(interests, related, ["product_id"], "inner").select(
+    personal = lookup_join(interests, _influences(events, popular), ["product_id"], "inner").select(
         "user_id",
         F.col("other").alias("product_id"),
-        (F.col("events") * F.col("steps") / F.col("traffic")).alias("personal"),
+        "share",
+        (F.col("events") * F.col("weight")).alias("personal"),
+        (F.col("bought") & (F.col("other") == F.col("product_id"))).alias("bought"),
     )
-    candidates = (
-        own.unionByName(nearby, allowMissingColumns=True)
-        .unionByName(_most_popular(interests, popular, count), allowMissingColumns=True)
-        .fillna({"personal": 0.0, "bought": False})
-        .groupBy("user_id", "product_id")
-        .agg(F.sum("personal").alias("personal"), F.bool_or("bought").alias("bought"))
-        .where(~F.col("bought"))
+    evidence = personal.unionByName(
+        _most_popular(interests, popular, count), allowMissingColumns=True
     )
-    scored = lookup_join(materialize(candidates), popular, ["product_id"], "inner").withColumn(
-        "score", F.col("personal") + F.col("share") * _POPULARITY_WEIGHT
+    return per_key(evidence, ["user_id"], partial(_best, count=count), profile=interests)
+
+
+def _best(evidence: DataFrame, count: int) -> DataFrame:
+    score = F.coalesce(F.sum("personal"), F.lit(0.0)) + F.max("share") * _POPULARITY_WEIGHT
+    candidates = (
+        evidence.groupBy("user_id", "product_id")
+        .agg(score.alias("score"), F.count_if("bought").alias("purchases"))
+        .where(F.col("purchases") == 0)
     )
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], count, "rec_rank")
+    order = [F.desc("score"), "product_id"]
+    best = top_per_group(candidates, ["user_id"], order, count, "rec_rank")
     return best.select("user_id", "rec_rank", "product_id", "score")
 
 
+def _influences(events: DataFrame, popular: DataFrame) -> DataFrame:
+    """The ``weight`` that an event on a product gives to itself and to each related ``other``.
+
+    The other's ``share`` is attached here, which spares the far more numerous candidates a join.
+    """
+    related = related_products(browsing_steps(events)).select(
+        "product_id", "other", (F.col("steps") / F.col("traffic")).alias("weight")
+    )
+    shares = popular.select(F.col("product_id").alias("other"), "share")
+    itself = shares.withColumns({"product_id": F.col("other"), "weight": F.lit(_OWN_EVENT_WEIGHT)})
+    others = lookup_join(materialize(related), shares, ["other"], "inner")
+    return materialize(others.unionByName(itself))
+
+
 def _popularity(interests: DataFrame) -> DataFrame:
     """Each product's ``share`` of all events and its ``place`` from 1, ties to the smaller id."""
     totals = interests.groupBy("product_id").agg(F.sum("events").alias("events"))
@@ -82,4 +98,4 @@ def _most_popular(interests: DataFrame, popular: DataFrame, count: int) -> DataF
             F.explode(F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, last))).alias("place"),
         )
     )
-    return lookup_join(places, popular, ["place"], "inner").select("user_id", "product_id")
+    return lookup_join(places, popular, ["place"], "inner").drop("place")
