@@ -16,7 +16,7 @@ _PLAIN_FILE_MANAGER = (
 )
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
+def _stream_settings(spark: SparkSession, stateful: bool) -> dict[str, str]:
     """Settings that keep checkpoints cheap on a single machine. A cluster's own are left alone.
 
     Every state partition writes files in every batch, and on a local disk the default checkpoint
@@ -24,11 +24,11 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """
     if not runs_on_one_machine(spark):
         return {}
-    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return {
-        "spark.sql.shuffle.partitions": str(partitions),
-        _FILE_MANAGER_SETTING: spark.conf.get(_FILE_MANAGER_SETTING, _PLAIN_FILE_MANAGER),
-    }
+    settings = {_FILE_MANAGER_SETTING: spark.conf.get(_FILE_MANAGER_SETTING, _PLAIN_FILE_MANAGER)}
+    if stateful:
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return settings
 
 
 class Streams:
@@ -62,7 +62,8 @@ class Streams:
                 table.upsert(changed, keys)
 
         table.create_if_missing(aggregates.schema)
-        self._start(aggregates.writeStream.outputMode("update").foreachBatch(write), table)
+        writer = aggregates.writeStream.outputMode("update").foreachBatch(write)
+        self._start(writer, table, stateful=True)
 
     def for_each_batch(
         self, rows: DataFrame, table: Table, write: Callable[[DataFrame, str], None]
@@ -96,8 +97,8 @@ class Streams:
     def _checkpoint(self, table: Table) -> str:
         return f"{self.checkpoints}/{table.name}"
 
-    def _start(self, writer: DataStreamWriter, table: Table) -> None:
+    def _start(self, writer: DataStreamWriter, table: Table, stateful: bool = False) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self._checkpoint(table)).trigger(**trigger)
-        with settings_applied(table.spark, _stream_settings(table.spark)):
+        with settings_applied(table.spark, _stream_settings(table.spark, stateful)):
             self._running.append(writer.start())
