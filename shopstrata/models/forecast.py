@@ -1,12 +1,13 @@
 """Forecasting each category's daily revenue.
 
 A single category's days are noisy, so the weekly rhythm and the trend are learned from the whole
-shop. A category contributes only its share. Medians keep sale days and outages from distorting it.
+shop, and a category contributes only its share. All of history counts, older days less and less.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.clock import day_of
@@ -16,74 +17,84 @@ from shopstrata.session import materialize
 
 BASELINE_DAYS = 28
 
-_HISTORY_DAYS = 112
-_SHARE_DAYS = 56
-# A day further than this from its weekday's median is left out of the trend.
-_USUAL_DEVIATION = 0.5
-# A trend fitted to fewer days than this is not extended into the future.
-_MIN_TREND_DAYS = 42
+# A day that is off by this share, such as a sale day or an outage, counts half in the shop's fit.
+_USUAL_DEVIATION = 0.4
+# A trend is halved if its days lie as far apart as those of one month, and shrinks less with more.
+_TREND_PENALTY = 30**3 / 12
+_FITTING_PASSES = 20
 
 
-def forecast_revenue(silver: DataFrame, first_day: date, days: int = 14) -> DataFrame:
+def forecast_revenue(
+    silver: DataFrame, first_day: date, days: int = 14, half_life_days: float = 56
+) -> DataFrame:
     """Predict ``days`` days from ``first_day`` on, learning only from earlier purchases.
 
     Every category with an earlier purchase gets a row per day, with the ``actual_revenue`` and, as
     a yardstick, a ``baseline_revenue``: its mean over the 28 days before ``first_day``.
+
+    Args:
+        half_life_days: The age at which a day counts half as much as the latest.
     """
-    offset = F.col("offset")
+    offset, cents = F.col("offset"), F.col("cents")
     daily = materialize(
         purchases(silver)
         .groupBy("category", F.datediff(day_of("event_time"), F.lit(first_day)).alias("offset"))
         .agg(total_cents("amount").alias("cents"))
     )
     training = daily.where(offset < 0)
-    shop_cents, opened = _fit_shop(training.where(offset >= -_HISTORY_DAYS))
+    # One row per calendar day.
+    shop_days = sorted(training.groupBy("offset").sum("cents").collect())
+    offsets, shop_cents = np.array(shop_days, float).reshape(-1, 2).T
+    weights = 0.5 ** (-offsets / half_life_days)
+    expected = F.lit(_shop_forecast(offsets, shop_cents, weights, days))
 
+    weighted = F.when(offset < 0, cents * F.pow(0.5, -offset / half_life_days))
+    recent = F.when(offset.between(-BASELINE_DAYS, -1), cents).otherwise(0)
+    category = Window.partitionBy("category")
+    share = ratio(F.sum(weighted).over(category), F.lit(float(weights @ shop_cents)))
     calendar = (
         training.select("category")
         .distinct()
-        .withColumn("offset", F.explode(F.sequence(F.lit(-_SHARE_DAYS), F.lit(days - 1))))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     )
-    category = Window.partitionBy("category")
-    share = F.median(F.when(offset.between(opened, -1), ratio("cents", shop_cents))).over(category)
-    recent_cents = F.sum(F.when(offset.between(-BASELINE_DAYS, -1), F.col("cents"))).over(category)
     return (
-        calendar.withColumn("wanted", F.lit(True))
-        .unionByName(daily, allowMissingColumns=True)
+        calendar.unionByName(daily, allowMissingColumns=True)
         .groupBy("category", "offset")
-        .agg(sum_or_zero("cents").alias("cents"), F.bool_or("wanted").alias("wanted"))
-        .where("wanted")
+        .agg(sum_or_zero("cents").alias("cents"))
         .select(
             "category",
             F.date_add(F.lit(first_day), offset).alias("sale_date"),
             from_cents("cents").alias("actual_revenue"),
-            (from_cents(recent_cents) / BASELINE_DAYS).alias("baseline_revenue"),
-            F.greatest(from_cents(share * shop_cents), F.lit(0.0)).alias("predicted_revenue"),
+            (from_cents(F.sum(recent).over(category)) / BASELINE_DAYS).alias("baseline_revenue"),
+            F.greatest(from_cents(share * F.get(expected, offset)), F.lit(0.0)).alias(
+                "predicted_revenue"
+            ),
+            (F.min(offset).over(category) < 0).alias("has_history"),
         )
+        .where(F.col("has_history"))
         .where(F.col("sale_date").between(first_day, first_day + timedelta(days=days - 1)))
+        .drop("has_history")
     )
 
 
-def _fit_shop(history: DataFrame) -> tuple[Column, int]:
-    """The shop's expected cents as a function of ``offset``, and the first offset with a sale."""
-    offset, level = F.col("offset"), F.col("level")
-    weekday = F.pmod(offset, F.lit(7))
-    usual_level = F.when(F.abs(level - 1) <= _USUAL_DEVIATION, level)
-    has_trend = F.count(usual_level) >= _MIN_TREND_DAYS
-    fit = (
-        history.groupBy(offset)
-        .agg(F.sum("cents").alias("cents"))
-        .withColumn("typical", F.median("cents").over(Window.partitionBy(weekday)))
-        .withColumn("level", ratio("cents", "typical"))
-        .agg(
-            F.array(
-                *[F.max(F.when(weekday == day, F.col("typical"))) for day in range(7)]
-            ).alias("weekdays"),
-            F.when(has_trend, F.regr_intercept(usual_level, offset)).otherwise(1.0).alias("level"),
-            F.when(has_trend, F.regr_slope(usual_level, offset)).otherwise(0.0).alias("slope"),
-            F.coalesce(F.min(offset), F.lit(0)).alias("opened"),
-        )
-        .first()
-    )
-    typical = F.lit([cents or 0.0 for cents in fit.weekdays])[weekday]
-    return typical * (fit.level + fit.slope * offset), fit.opened
+def _shop_forecast(
+    offsets: np.ndarray, cents: np.ndarray, weights: np.ndarray, days: int
+) -> list[float]:
+    """The shop's cents on the coming days: a level per weekday times a straight trend.
+
+    The two are fitted in turn, each time giving less weight to the days that fit badly.
+    """
+    weekdays, trend = offsets.astype(int) % 7, np.ones(len(offsets))
+    levels, centre, slope, trust = np.zeros(7), 0.0, 0.0, weights
+    for _ in range(_FITTING_PASSES):
+        exposure = np.bincount(weekdays, trust * trend, 7)
+        levels = np.bincount(weekdays, trust * cents, 7) / np.where(exposure > 0, exposure, 1)
+        usual = levels[weekdays]
+        relative = np.where(usual > 0, cents / np.where(usual > 0, usual, 1), 1)
+        centre = trust @ offsets / (trust.sum() or 1)
+        spread = offsets - centre
+        slope = (trust * spread) @ (relative - 1) / (trust @ spread**2 + _TREND_PENALTY)
+        trend = np.maximum(1 + slope * spread, 0.1)
+        trust = weights / (1 + ((relative / trend - 1) / _USUAL_DEVIATION) ** 2)
+    coming = np.arange(days)
+    return np.maximum(levels[coming % 7] * (1 + slope * (coming - centre)), 0).tolist()

@@ -1,25 +1,27 @@
-"""Recommending products from what each user looked at and where other shoppers went from there.
+"""Recommending products from what each user looked at and what other shoppers browse along with it.
 
-A product's score for a user is the sum of three parts: the user's own events on it, their events on
-products that it is related to, and its share of all events. The ranking is exact for that score,
-yet no user is compared with the whole catalog: a product without a personal part scores by
-popularity alone, so only the most popular ones that the user has not bought can reach the top.
+All browsing steps together sort the products into groups. A product's score for a user is the sum of
+three parts: the user's own events on it, its share of its group times the user's events in that group,
+and its share of all events. The ranking is exact for that score, yet no user is compared with the whole
+catalog: among a group's products that the user has not seen, the more popular always scores higher, so
+only the most popular of each of the user's groups, and of the shop, can reach the top.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstrata.analytics.browsing import browsing_steps, related_products
+from shopstrata.analytics.browsing import browsing_steps
 from shopstrata.functions.events import CART, PURCHASE, VIEW, is_purchase, is_type, is_valid
+from shopstrata.operators.graph import communities
 from shopstrata.operators.ranking import running_totals, top_per_group
 from shopstrata.operators.skew import lookup_join, per_key
 from shopstrata.session import materialize
 
-# Weights against an event on a related product, which counts by the strength of the relation.
-_OWN_EVENT_WEIGHT = 0.3
-_POPULARITY_WEIGHT = 5.0
+# Weights against an event in the product's group, which counts by the product's share of the group.
+_OWN_EVENT_WEIGHT = 0.1
+_POPULARITY_WEIGHT = 20.0
 
 _PLACES_PER_ROW = 1024
 
@@ -32,25 +34,33 @@ def recommend(events: DataFrame, count: int = 10) -> DataFrame:
             F.count("*").alias("events"), F.bool_or(is_purchase()).alias("bought")
         )
     )
-    popular = _popularity(interests)
-    personal = lookup_join(interests, _influences(events, popular), ["product_id"], "inner").select(
-        "user_id",
-        F.col("other").alias("product_id"),
-        "share",
-        (F.col("events") * F.col("weight")).alias("personal"),
-        (F.col("bought") & (F.col("other") == F.col("product_id"))).alias("bought"),
+    steps = browsing_steps(events).dropna(subset=["source"]).withColumnRenamed("steps", "weight")
+    products = _popularity(interests, communities(steps))
+    seen = materialize(lookup_join(interests, products, ["product_id"], "inner"))
+
+    enough = F.count_if("bought") + count
+    of_shop = seen.groupBy("user_id").agg(enough.alias("last_place"))
+    of_groups = seen.groupBy("user_id", "group").agg(
+        F.least(enough, F.max("group_size")).alias("last_place")
     )
-    evidence = personal.unionByName(
-        _most_popular(interests, popular, count), allowMissingColumns=True
+    popular = _most_popular(of_shop, products, ["place"]).unionByName(
+        _most_popular(of_groups, products, ["group", "group_place"])
     )
+    evidence = seen.unionByName(popular, allowMissingColumns=True)
     return per_key(evidence, ["user_id"], partial(_best, count=count), profile=interests)
 
 
 def _best(evidence: DataFrame, count: int) -> DataFrame:
-    score = F.coalesce(F.sum("personal"), F.lit(0.0)) + F.max("share") * _POPULARITY_WEIGHT
+    events_in_group = F.sum("events").over(Window.partitionBy("user_id", "group"))
+    score = (
+        F.col("events") * _OWN_EVENT_WEIGHT
+        + events_in_group * F.col("group_share")
+        + F.col("share") * _POPULARITY_WEIGHT
+    )
     candidates = (
-        evidence.groupBy("user_id", "product_id")
-        .agg(score.alias("score"), F.count_if("bought").alias("purchases"))
+        evidence.groupBy("user_id", "group", "product_id", "share", "group_share")
+        .agg(F.zeroifnull(F.sum("events")).alias("events"), F.count_if("bought").alias("purchases"))
+        .withColumn("score", score)
         .where(F.col("purchases") == 0)
     )
     order = [F.desc("score"), "product_id"]
@@ -58,44 +68,38 @@ def _best(evidence: DataFrame, count: int) -> DataFrame:
     return best.select("user_id", "rec_rank", "product_id", "score")
 
 
-def _influences(events: DataFrame, popular: DataFrame) -> DataFrame:
-    """The ``weight`` that an event on a product gives to itself and to each related ``other``.
-
-    The other's ``share`` is attached here, which spares the far more numerous candidates a join.
-    """
-    related = related_products(browsing_steps(events)).select(
-        "product_id", "other", (F.col("steps") / F.col("traffic")).alias("weight")
+def _popularity(interests: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each product's share of the events and its place from 1, in the shop and in its ``group``."""
+    totals = (
+        interests.groupBy("product_id")
+        .agg(F.sum("events").alias("events"))
+        .join(groups.toDF("product_id", "group"), "product_id", "left")
+        .withColumn("group", F.coalesce("group", "product_id"))
     )
-    shares = popular.select(F.col("product_id").alias("other"), "share")
-    itself = shares.withColumns({"product_id": F.col("other"), "weight": F.lit(_OWN_EVENT_WEIGHT)})
-    others = lookup_join(materialize(related), shares, ["other"], "inner")
-    return materialize(others.unionByName(itself))
-
-
-def _popularity(interests: DataFrame) -> DataFrame:
-    """Each product's ``share`` of all events and its ``place`` from 1, ties to the smaller id."""
-    totals = interests.groupBy("product_id").agg(F.sum("events").alias("events"))
-    order = [F.desc("events"), "product_id"]
+    events, order = F.col("events"), [F.desc("events"), "product_id"]
+    totals = running_totals(totals, [], order, place=F.lit(1), shop=events)
+    totals = running_totals(totals, ["group"], order, group_place=F.lit(1), own_group=events)
     return materialize(
-        running_totals(totals, [], order, place=F.lit(1), events=F.col("events")).select(
+        totals.select(
             "product_id",
+            "group",
             F.col("place_so_far").alias("place"),
-            (F.col("events") / F.col("events_in_all")).alias("share"),
+            F.col("group_place_so_far").alias("group_place"),
+            F.col("group_place_in_all").alias("group_size"),
+            (events / F.col("shop_in_all")).alias("share"),
+            (events / F.col("own_group_in_all")).alias("group_share"),
         )
     )
 
 
-def _most_popular(interests: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    """For each user, so many of the most popular products that ``count`` are ones not bought."""
+def _most_popular(wanted: DataFrame, products: DataFrame, keys: list[str]) -> DataFrame:
+    """For each wanted row, the products up to its ``last_place``. The last key names the place."""
     first, last = F.col("first_place"), F.col("last_place")
     # Places are listed in runs, so that a user who bought millions of products needs no huge array.
+    run = F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, last))
     places = (
-        interests.groupBy("user_id")
-        .agg((F.count_if("bought") + count).alias("last_place"))
-        .withColumn("first_place", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
-        .select(
-            "user_id",
-            F.explode(F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, last))).alias("place"),
-        )
+        wanted.withColumn("first_place", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
+        .withColumn(keys[-1], F.explode(run))
+        .drop("first_place", "last_place")
     )
-    return lookup_join(places, popular, ["place"], "inner").drop("place")
+    return lookup_join(places, products, keys, "inner")

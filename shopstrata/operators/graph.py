@@ -1,4 +1,4 @@
-"""Connected components and PageRank as joins and aggregates. No adjacency list is ever gathered."""
+"""Components, communities and PageRank as joins and aggregates. No adjacency list is gathered."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +69,45 @@ def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
     )
 
 
+def communities(edges: DataFrame, passes: int = 4) -> DataFrame:
+    """Sort the nodes of a graph into densely linked groups, by label propagation.
+
+    In each pass a node takes the label with the most weight among its neighbours. An edge weighs
+    less the busier its ends are, so that a hub does not draw everything into one group.
+
+    Args:
+        edges: ``source``, ``target`` and a positive ``weight``, in either direction or both. It is
+            read more than once.
+
+    Returns:
+        One row per ``node`` that has an edge, with the ``label`` of its group.
+    """
+    both_ways = edges.select("source", "target", "weight").union(
+        edges.select("target", "source", "weight")
+    )
+    votes = both_ways.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    loads = materialize(both_ways.groupBy("source").agg(F.sum("weight").alias("load")))
+    for end in ("source", "target"):
+        votes = lookup_join(votes, loads.toDF(end, "load"), [end], "inner", profile=both_ways)
+        votes = votes.withColumn("weight", F.col("weight") / F.sqrt("load")).drop("load")
+    # Whole numbers add up alike in any order, so ties are broken the same way in every run.
+    votes = materialize(votes.withColumn("weight", F.ceil(F.col("weight") * 1e9)))
+    # A vote for itself, as strong as its strongest edge, keeps two nodes from swapping for ever.
+    own_votes = votes.groupBy("source").agg(F.col("source").alias("target"), F.max("weight"))
+    votes = votes.union(materialize(own_votes.toDF(*votes.columns)))
+
+    labels = loads.select("source", F.col("source").alias("label"))
+    for _ in range(passes):
+        labels = materialize(
+            lookup_join(votes, labels, ["source"], "inner")
+            .groupBy("target", "label")
+            .agg(F.sum("weight").alias("weight"))
+            .groupBy(F.col("target").alias("source"))
+            .agg(F.max_by("label", F.struct("weight", F.xxhash64("label"))).alias("label"))
+        )
+    return labels.toDF("node", "label")
+
+
 def page_rank(
     nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:

@@ -12,7 +12,9 @@ from shopstrata.functions.clock import midnight
 from shopstrata.jobs import extract
 from shopstrata.jobs.queries import user_sample_extract
 from shopstrata.models import bots, categories, conversion, forecast, queries, segments
+from shopstrata.models.recommendations import recommend
 from shopstrata.plans.queries import silver_rows
+from shopstrata.plans.silver import enrich
 from shopstrata.sources.datasets import load, load_bronze
 from tests import rows
 from tests.comparison import assert_same_table, exact
@@ -68,6 +70,32 @@ def test_the_forecast_does_not_see_the_days_it_predicts(spark, small_shop):
     assert predictions[0] == pytest.approx(predictions[1])
 
 
+def test_the_forecast_learns_from_old_days_and_sparse_categories(spark):
+    first_day = queries.FORECAST_FROM
+    catalog = rows.products(spark, *[(no, "", name, 1.0) for no, name in enumerate("DSO")])
+
+    def predicted(sold):
+        bought = [(1, 1, "purchase", no, 9.0, str(first_day - timedelta(age))) for no, age in sold]
+        found = forecast.forecast_revenue(enrich(rows.events(spark, *bought), catalog), first_day, 1)
+        return dict(found.select("category", "predicted_revenue").collect())
+
+    daily_and_sparse = [(0, age) for age in range(1, 60)] + [(1, 5), (1, 40)]
+    recent, with_old = predicted(daily_and_sparse), predicted([*daily_and_sparse, (2, 200)])
+    assert recent["D"] == pytest.approx(9.0, rel=0.1) and 0 < recent["S"] < 1
+    assert with_old["O"] > 0 and with_old["D"] != recent["D"]
+
+
+def test_a_product_with_many_weak_relations_still_leads_to_them(spark):
+    def view(user, product, minute=0):
+        return 1, user, "view", product, 0.0, f"2024-01-01 10:0{minute}"
+
+    steps = [view(user, product, n) for user in range(1, 41) for n, product in enumerate((0, user))]
+    unrelated = [view(user, 100 + user % 20) for user in range(100, 140)]
+    events = rows.events(spark, *steps, *unrelated, *[view(0, 0)] * 50)
+    found = recommend(events).where("user_id = 0").collect()
+    assert sorted(row.product_id for row in found) == list(range(10))
+
+
 @pytest.mark.parametrize(("shop", "is_realistic"), [("medium_shop", True), ("odd_shop", False)])
 def test_cart_scores_separate_bought_from_abandoned_carts(spark, request, shop, is_realistic):
     data_dir = request.getfixturevalue(shop)
