@@ -70,10 +70,14 @@ def verify(spark: SparkSession, layers: Layers, checks: DataFrame) -> DataFrame:
     table = Table(spark, sibling(layers.gold, "check_report"))
     table.replace(evaluate(checks, layer_metrics(spark, layers)))
     report = table.read()
-    for check in report.where(~F.col("passed")).orderBy("check_id").take(_FAILURES_LOGGED):
+    failed = report.where(~F.col("passed"))
+    logged = failed.orderBy("check_id").take(_FAILURES_LOGGED)
+    for check in logged:
         log.warning(
             "Check %(check_id)s (%(check_label)s) failed: "
             "found %(actual)s, expected %(comparison)s %(expected)s",
             check.asDict(),
         )
+    if len(logged) == _FAILURES_LOGGED:
+        log.warning("%d more failed checks are in %s", failed.count() - len(logged), table.name)
     return summarize(report)
