@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.clock import day_of, month_of, week_of
 from shopstrata.functions.events import EVENT_TYPES, is_purchase, is_type
-from shopstrata.functions.money import from_cents, ratio, sum_or_zero, to_cents, total_cents
+from shopstrata.functions.money import (
+    MONEY_TALLIES,
+    from_cents,
+    money_tallies,
+    ratio,
+    sum_or_zero,
+    total_cents,
+)
 from shopstrata.plans.gold import GOLD_KEY, purchases, sales_measures, with_sale_date
 
 
@@ -26,15 +33,11 @@ def monthly_rollup(silver: DataFrame) -> DataFrame:
     return (
         purchases(silver)
         .groupBy(month_of("event_time").alias("sale_month"), "category", "user_id")
-        .agg(
-            F.sum(to_cents("amount")).alias("units"),
-            F.count("amount").alias("amounts"),
-            F.count("*").alias("orders"),
-        )
+        .agg(*money_tallies("amount"), F.count("*").alias("orders"))
         .cube(*keys)
         .agg(
             grain.alias("grain"),
-            *[F.sum(tally).alias(tally) for tally in ("units", "amounts", "orders")],
+            *[F.sum(tally).alias(tally) for tally in (*MONEY_TALLIES, "orders")],
             F.count_distinct("user_id").alias("buyers"),
         )
         .select("grain", *keys, *sales_measures())

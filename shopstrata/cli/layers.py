@@ -3,7 +3,6 @@
 from shopstrata import schemas
 from shopstrata.cli.command import Commands, Run, argument
 from shopstrata.functions.events import REQUIRED_COLUMNS
-from shopstrata.functions.money import CENT_DIGITS
 from shopstrata.jobs import build, ingest
 from shopstrata.jobs import refresh as refresh_jobs
 from shopstrata.sources.file_lines import read_lines
@@ -14,6 +13,7 @@ commands = Commands()
 CHANGES = argument("changes", "log of catalog edits, as Parquet or a .csv file")
 
 _LANDING_PATH = argument("path", "CSV file, or folder of CSV files")
+_RUN_ID = argument("--run-id", "name of the run; repeat it to restart at the stage that failed")
 
 
 @commands.add(
@@ -31,13 +31,19 @@ def bootstrap(run: Run, events: str, products: str, landing_area: str, require:
 @commands.add(
     argument("events", "CSV file or folder of events"),
     argument("products", "CSV file or folder of the catalog"),
-    argument("--run-id", "name of the run; repeat it to restart at the stage that failed"),
+    _RUN_ID,
 )
 def refresh(run: Run, events: str, products: str, run_id: str | None) -> None:
     """Rebuild bronze, silver and gold from the landing files."""
     refresh_jobs.refresh_from_landing(run.spark, events, products, run.layers, run_id)
 
 
+@commands.add(_LANDING_PATH, _RUN_ID)
+def refresh_inferred(run: Run, path: str, run_id: str | None) -> None:
+    """Load event files with inferred types, then rebuild silver and gold with the stored catalog."""
+    refresh_jobs.refresh_inferring_types(run.spark, path, run.layers, run_id)
+
+
 @commands.add(
     _LANDING_PATH,
     argument(
@@ -87,10 +93,10 @@ def build_silver(run: Run, require: list[str]) -> None:
     build.build_silver(run.spark, run.layers, require)
 
 
-@commands.add(argument("--digits", "decimal places of amounts", type=int, default=CENT_DIGITS))
-def build_gold(run: Run, digits: int) -> None:
+@commands.add()
+def build_gold(run: Run) -> None:
     """Replace gold from stored silver."""
-    build.build_gold(run.spark, run.layers, digits)
+    build.build_gold(run.spark, run.layers)
 
 
 @commands.add(CHANGES)

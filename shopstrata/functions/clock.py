@@ -33,9 +33,14 @@ def hour_of(time: str) -> Column:
     return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
+def date_literal(day: date) -> Column:
+    """A day as a constant. ``lit`` fails on the years before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def midnight(day: date) -> Column:
     """The first instant of a day."""
-    return F.lit(day).cast("timestamp_ntz")
+    return date_literal(day).cast("timestamp_ntz")
 
 
 def slice_of(time: str, width: timedelta) -> Column:

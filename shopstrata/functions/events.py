@@ -25,7 +25,7 @@ def is_valid(*also_required: str) -> Column:
 
 def is_type(*event_types: str) -> Column:
     """Whether an event's type is one of those given; case and spaces count."""
-    return F.col("event_type").isin(*event_types)
+    return F.col("event_type").cast("string").isin(*event_types)
 
 
 def is_purchase() -> Column:

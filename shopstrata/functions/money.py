@@ -1,27 +1,28 @@
 """Exact money arithmetic.
 
-Amounts are stored as doubles but added as 64-bit counts of cents, so a total is exact and does not
-depend on how the rows are partitioned or ordered.
+Amounts are stored as doubles but never added as such, so a total is exact and does not depend on how
+the rows are partitioned or ordered. Reports add 64-bit counts of cents. Gold takes whatever number a
+landing file holds, so it adds wide decimals and rounds once, at the end.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CENT_DIGITS = 2
 
+_WIDE_DECIMAL, _BEYOND_DECIMAL = "decimal(28, 9)", 1e19
+MONEY_TALLIES = ("exact_sum", "huge_sum", "amounts")
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def to_units(amount: Column | str, digits: int) -> Column:
-    """An amount as a whole number of units of ``10 ** -digits``."""
-    return F.rint(_column(amount) * 10**digits).cast("bigint")
-
-
 def to_cents(amount: Column | str) -> Column:
     """An amount as a whole number of cents."""
-    return to_units(amount, CENT_DIGITS)
+    return F.rint(_column(amount) * 10**CENT_DIGITS).cast("bigint")
 
 
 def from_cents(cents: Column | str) -> Column:
@@ -45,13 +46,27 @@ def total_money(amount: Column | str, where: Column | None = None) -> Column:
     return from_cents(total_cents(amount, where))
 
 
-def divide_half_up(dividend: Column, divisor: Column) -> Column:
-    """Whole-number division by a positive divisor, with halves going away from zero.
+def money_tallies(amount: Column | str) -> list[Column]:
+    """Aggregates: the ``MONEY_TALLIES`` of a group, which can be summed again over groups.
 
-    The result is null if the divisor is 0.
+    Amounts count to nine decimal places. Those of twenty digits or more, in which a double has no
+    cents left, are added as doubles.
     """
-    nudge = F.when(dividend < 0, -divisor).otherwise(divisor)
-    return F.call_function("div", 2 * dividend + nudge, F.nullif(2 * divisor, F.lit(0)))
+    amount = _column(amount)
+    return [
+        F.sum(amount.try_cast(_WIDE_DECIMAL)).alias("exact_sum"),
+        F.sum(F.when(F.abs(amount) >= _BEYOND_DECIMAL, amount.cast("double"))).alias("huge_sum"),
+        F.count(amount).alias("amounts"),
+    ]
+
+
+def tallied_money(divisor: Column) -> Column:
+    """The tallies' sum over ``divisor``, to the cent with halves away from zero; null if none."""
+    exact = F.col("exact_sum")
+    # Cut off after a tenth of a cent, the quotient is exact and so is not rounded twice.
+    quotient = (exact - exact % (divisor * F.lit(Decimal("0.001")))) / divisor
+    huge = (F.col("huge_sum") + F.coalesce(exact.cast("double"), F.lit(0.0))) / divisor
+    return F.when(divisor > 0, F.coalesce(huge, F.round(quotient, CENT_DIGITS).cast("double")))
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Building one table from the stored tables below it.
 
 Each job reads its inputs by name and fails before writing anything if one is missing. A job that
-fails later leaves the previous table readable.
+fails later leaves the previous table readable. Layers that are stored by day stay so.
 """
 
 import logging
@@ -11,39 +11,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.events import REQUIRED_COLUMNS, is_purchase
-from shopstrata.functions.money import CENT_DIGITS, sum_or_zero
+from shopstrata.functions.money import sum_or_zero
+from shopstrata.functions.parsing import typed_column
 from shopstrata.plans import catalog, corrections
 from shopstrata.plans.gold import daily_sales, purchases
-from shopstrata.plans.silver import enrich, join_products, rejected_events
+from shopstrata.plans.silver import (
+    EVENT_DATE,
+    enrich,
+    join_products,
+    rejected_events,
+    with_event_date,
+)
+from shopstrata.schemas import EVENTS
 from shopstrata.session import materialize
+from shopstrata.sources.daily_tables import with_batch_id
 from shopstrata.sources.layers import Layers
-from shopstrata.sources.tables import Table
+from shopstrata.sources.tables import Table, Transform
 
 log = logging.getLogger(__name__)
 
+# Within a day's files events lie by type, so that reading the purchases skips most pages.
+ROW_ORDER = ("event_type",)
+
+
+def as_daily_bronze(events: DataFrame) -> DataFrame:
+    """Events with the types and further columns that the incremental jobs rely on."""
+    typed = {
+        field.name: typed_column(events, field.name, field.dataType).cast(field.dataType)
+        for field in EVENTS
+    }
+    return with_event_date(with_batch_id(corrections.as_first_load(events.withColumns(typed))))
+
+
+def replace_events(events: DataFrame, table: str) -> int:
+    """Replace bronze events; returns their number."""
+    return _replace_layer(events, table, as_daily_bronze)
+
+
+def _replace_layer(rows: DataFrame, name: str, by_day: Transform) -> int:
+    table = Table(rows.sparkSession, name, ROW_ORDER)
+    return table.replace(by_day(rows) if EVENT_DATE in table.layout().partition_columns else rows)
+
 
 def read_bronze(spark: SparkSession, layers: Layers) -> tuple[DataFrame, DataFrame]:
     """The stored events and catalog."""
-    return Table(spark, layers.events).read(), Table(spark, layers.products).read()
+    events = Table(spark, layers.events).read().drop(*corrections.MERGE_COLUMNS)
+    return events, Table(spark, layers.products).read()
 
 
 def build_silver(
     spark: SparkSession, layers: Layers, required: Sequence[str] = REQUIRED_COLUMNS
 ) -> int:
     """Replace silver from bronze, typed or all text; returns the number of rows."""
-    return Table(spark, layers.silver).replace(enrich(*read_bronze(spark, layers), required))
+    rows = enrich(*read_bronze(spark, layers), required)
+    return _replace_layer(rows, layers.silver, with_event_date)
 
 
-def build_gold(spark: SparkSession, layers: Layers, digits: int = CENT_DIGITS) -> int:
+def build_gold(spark: SparkSession, layers: Layers) -> int:
     """Replace gold from silver; returns the number of rows."""
     silver = Table(spark, layers.silver).read()
-    return Table(spark, layers.gold).replace(daily_sales(silver, digits))
+    return Table(spark, layers.gold).replace(daily_sales(silver))
 
 
 def build_silver_as_of(spark: SparkSession, layers: Layers, changes: DataFrame) -> int:
     """Replace silver with the product details that held when each event happened."""
     rows = catalog.enrich_as_of(*read_bronze(spark, layers), changes)
-    return Table(spark, layers.silver).replace(rows)
+    return _replace_layer(rows, layers.silver, with_event_date)
 
 
 def build_product_history(

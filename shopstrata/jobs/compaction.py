@@ -32,7 +32,6 @@ def compact(table: DailyTable, target: int = TARGET_FILE_BYTES) -> dict[date | N
 
     No row is added, dropped or changed, even if the job stops halfway and is run again.
     """
-    table.finish_rewrite()
     plan = {
         day: wanted
         for day, files, size in table.files_per_day().collect()

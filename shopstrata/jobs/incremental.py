@@ -4,7 +4,9 @@ Every job here finds the days that a change touches and rebuilds only those from
 That keeps distinct buyer counts exact, and makes each job safe to repeat after a stop.
 """
 
+import json
 import logging
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,150 +14,187 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.clock import days_between
 from shopstrata.functions.events import is_sale, is_valid
-from shopstrata.operators.skew import lookup_join
-from shopstrata.plans.catalog import current_catalog
-from shopstrata.plans.corrections import latest_arrivals, merge_events
+from shopstrata.jobs.build import ROW_ORDER, as_daily_bronze
+from shopstrata.operators.skew import fits_broadcast, lookup_join, screened
+from shopstrata.plans.catalog import current_catalog, differing_products, latest_changes
+from shopstrata.plans.corrections import MERGE_COLUMNS, merge_events, winning_arrivals
 from shopstrata.plans.gold import daily_sales
-from shopstrata.plans.silver import EVENT_DATE, enrich, with_event_date
-from shopstrata.schemas import EVENT_COLUMNS
-from shopstrata.session import materialize
-from shopstrata.sources.daily_tables import DailyTable, Days, days_in, with_batch_id
+from shopstrata.plans.silver import EVENT_DATE, enrich
+from shopstrata.schemas import EVENT_COLUMNS, PRODUCT_CHANGES
+from shopstrata.session import cached, materialize
+from shopstrata.sources.daily_tables import DailyTable, Days, days_in
 from shopstrata.sources.layers import Layers, sibling
 from shopstrata.sources.ledger import Ledger
 from shopstrata.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_STARTED = "started"
+
 
 def upsert_products(products: Table, changes: DataFrame) -> int:
-    """Apply a log of edits and deletes to the stored catalog; returns its new number of rows."""
-    return products.replace(current_catalog(products.read(), changes))
+    """Apply a log of edits and deletes to the stored catalog; returns its new number of rows.
+
+    The log may come in any parts and any order, since each product's latest change is remembered in
+    the table ``<products>_last_changes``.
+    """
+    return products.replace(_changed_catalog(products, changes))
+
+
+def _changed_catalog(products: Table, changes: DataFrame) -> DataFrame:
+    catalog, changes = products.read(), changes.select(PRODUCT_CHANGES.names)
+    remembered = Table(products.spark, f"{products.name}_last_changes")
+    known = changes.unionByName(remembered.read()) if remembered.exists() else changes
+    remembered.replace(latest_changes(known))
+    logged = changes.select("product_id").distinct()
+    return current_catalog(catalog, remembered.read().join(logged, "product_id", "left_semi"))
 
 
 class DailyLayers:
     """Bronze events, silver and gold as tables partitioned by day.
 
     A bronze row also carries the ``batch_id`` that appended it, and its ``origin``: ``kept`` until
-    a merge writes it, then ``updated`` or ``inserted``.
+    a merge writes it, then ``updated`` or ``inserted`` with its ``arrived_at`` and ``arrival_id``.
     """
 
     def __init__(self, spark: SparkSession, layers: Layers):
-        self.events = DailyTable(spark, layers.events, EVENT_DATE, sort_by=["event_type"])
+        self.events = DailyTable(spark, layers.events, EVENT_DATE, ROW_ORDER)
         self.products = Table(spark, layers.products)
-        self.silver = DailyTable(spark, layers.silver, EVENT_DATE, sort_by=["event_type"])
+        self.silver = DailyTable(spark, layers.silver, EVENT_DATE, ROW_ORDER)
         self.gold = DailyTable(spark, layers.gold, "sale_date")
         self.applied_batches = Ledger(spark, sibling(layers.events, "applied_batches"))
         self.unmerged_arrivals = Table(spark, sibling(layers.events, "unmerged_arrivals"))
+        self.unpublished_days = Table(spark, sibling(layers.events, "unpublished_days"))
 
     def store_events(self, events: DataFrame) -> int:
         """Replace bronze events; returns their number."""
-        return self.events.replace(with_batch_id(_bronze_rows(events)))
+        return self.events.replace(_bronze_rows(events))
 
     def initialize(self, events: DataFrame, products: DataFrame) -> dict[str, int]:
         """Build all layers from the history so far; returns each table's row count.
 
         Batches applied before are taken to be part of that history, and still count as applied.
         """
-        return {
+        row_counts = {
             self.events.name: self.store_events(events),
             self.products.name: self.products.replace(products),
-            self.silver.name: self.silver.replace(self._silver_rows(self.events.read())),
+        }
+        # A broadcast join leaves the events as bronze has them, which is by day already.
+        arrange = (lambda rows: rows) if fits_broadcast(self.products.read()) else None
+        return row_counts | {
+            self.silver.name: self.silver.replace(self._silver_rows(self.events.read()), arrange),
             self.gold.name: self.gold.replace(daily_sales(self.silver.read())),
         }
 
     def append_to_bronze(self, events: DataFrame, batch_id: str) -> int:
         """Add a batch to bronze alone, to be published by a later backfill."""
         rows = _bronze_rows(events)
-        return self.events.append_once(rows, days_in(rows, EVENT_DATE), batch_id)
+        is_retry = self._start(batch_id, self.applied_batches.finished_steps(batch_id))
+        return self.events.append_once(rows, days_in(rows, EVENT_DATE) if is_retry else (), batch_id)
 
     def apply_batch(self, events: DataFrame, batch_id: str) -> bool:
         """Append a batch to bronze and silver, and rewrite the gold days on which it has sales.
 
-        No event is too late, and resent events are further rows. The batch is read several times
-        and must hold the same rows on every attempt.
+        No event is too late, and resent events are further rows. The batch must hold the same rows
+        on every attempt.
 
         Returns:
             False, having changed nothing, if a batch with this id was applied before.
         """
-        if self.events.short_name in self.applied_batches.finished_steps(batch_id):
+        steps = self.applied_batches.finished_steps(batch_id)
+        if self.events.short_name in steps:
             log.info("Batch %s was applied before", batch_id)
             return False
-        rows = _bronze_rows(events)
-        days, sale_days = _touched_days(rows)
-        appended = self.events.append_once(rows, days, batch_id)
-        self.silver.append_once(self._silver_rows(rows), days, batch_id)
+        is_retry = self._start(batch_id, steps)
+        with cached(_bronze_rows(events)) as rows:
+            days, sale_days = _touched_days(rows)
+            searched = days if is_retry else ()
+            appended = self.events.append_once(rows, searched, batch_id)
+            self.silver.append_once(self._silver_rows(rows), searched, batch_id)
         self._rebuild_gold(sale_days)
         self.applied_batches.record(batch_id, self.events.short_name, appended)
         return True
 
     def backfill(self, first_day: date, last_day: date) -> int:
         """Rebuild a range of silver and gold days from bronze; returns the gold rows written."""
-        days = days_between(first_day, last_day)
-        self.events.finish_rewrite()
-        self.silver.overwrite_days(days, self._silver_rows(self.events.read_days(days)))
-        return self._rebuild_gold(days)
+        self.events.catch_up()
+        return self._publish(days_between(first_day, last_day))
 
     def apply_catalog_changes(self, changes: DataFrame) -> int:
         """Update the catalog and restate history under it; returns the gold rows written.
 
-        Only the events of changed products are joined to the catalog again, and gold is rewritten
-        only on the days on which such a product sold.
+        Edits that change nothing are left out. Silver is rebuilt on the days on which a changed
+        product has an event, and gold on those on which one sold.
         """
-        upsert_products(self.products, changes)
-        changed = materialize(changes.select("product_id").distinct())
-
-        def join_changed(rows: DataFrame, how: str) -> DataFrame:
-            return lookup_join(rows, changed, ["product_id"], how, spread_by=["event_id"])
-
-        self.events.finish_rewrite()
-        affected = join_changed(self.events.read().where(is_valid()), "left_semi")
-        days, sale_days = _touched_days(affected)
-
-        def restated(stored: DataFrame) -> DataFrame:
-            # Only bronze can tell a resent event from one that the old catalog multiplied.
-            renewed = self._silver_rows(join_changed(self.events.read_days(days), "left_semi"))
-            return join_changed(stored, "left_anti").unionByName(renewed)
-
-        self.silver.rewrite_days(days, restated)
-        return self._rebuild_gold(sale_days)
+        catalog = materialize(_changed_catalog(self.products, changes))
+        changed = materialize(differing_products(self.products.read(), catalog))
+        self.events.catch_up()
+        events = screened(self.events.read().where(is_valid()), changed, "product_id")
+        days, sale_days = _touched_days(
+            lookup_join(events, changed, ["product_id"], "left_semi", spread_by=["event_id"])
+        )
+        # Only bronze can tell a resent event from one that the old catalog multiplied.
+        self.silver.overwrite_days(days, self._silver_rows(self.events.read_days(days), catalog))
+        gold_rows = self._rebuild_gold(sale_days)
+        # The catalog changes last, because only it can tell a repeated run which products differ.
+        self.products.replace(catalog)
+        return gold_rows
 
     def merge_arrivals(self, arrivals: DataFrame, publish: bool = False) -> Days:
         """Make each event id's latest arrival its only bronze row; returns the days rewritten.
 
         A correction may move an event to another day, so both its old and its new day are
-        rewritten. Arrivals without an id cannot be merged and are kept in ``unmerged_arrivals``.
+        rewritten. An arrival that is no newer than the one merged before changes nothing. Arrivals
+        without an id cannot be merged and are kept in ``unmerged_arrivals``.
 
         Args:
             publish: Whether to restate those days in silver and gold as well.
         """
-        self.events.finish_rewrite()
+        self.events.catch_up()
         self._set_aside(arrivals.where(F.col("event_id").isNull()))
-        winners = materialize(with_event_date(latest_arrivals(arrivals)))
-        stored_ids = self.events.read().select("event_id", EVENT_DATE)
-        replaced = lookup_join(stored_ids, winners.select("event_id"), ["event_id"], "left_semi")
-        days = days_in(replaced.unionByName(winners.select("event_id", EVENT_DATE)), EVENT_DATE)
-        # Bronze changes last, because only it can tell a repeated run which days events have left.
-        if publish:
-            merged = merge_events(self.events.read_days(days), winners)
-            self.silver.overwrite_days(days, self._silver_rows(merged))
-            self._rebuild_gold(days)
+        winners = materialize(winning_arrivals(self.events.read(), arrivals))
+        left = F.coalesce("stored_days", F.array())
+        days = days_in(winners, F.explode(F.array_append(left, F.col(EVENT_DATE))))
+        # Once bronze has changed, only this note can tell a repeated run which days events left.
+        unpublished = self._note_unpublished(days) if publish else ()
         self.events.rewrite_days(days, lambda stored: merge_events(stored, winners))
+        if unpublished:
+            self._publish(unpublished)
+            self.unpublished_days.replace(self.unpublished_days.read().limit(0))
         return days
 
+    def _start(self, batch_id: str, steps: Collection[str]) -> bool:
+        """Note that a batch is being stored; returns whether that was tried before."""
+        if not steps:
+            self.applied_batches.record(batch_id, _STARTED, 0)
+        return bool(steps)
+
+    def _note_unpublished(self, days: Days) -> Days:
+        """Add to the days that silver and gold have yet to follow, and return them all."""
+        listed = F.from_json(F.lit(json.dumps([day and str(day) for day in days])), "array<date>")
+        one_row = self.events.spark.range(1, numPartitions=1)
+        self.unpublished_days.append(one_row.select(F.explode(listed).alias(EVENT_DATE)))
+        return days_in(self.unpublished_days.read(), EVENT_DATE)
+
+    def _publish(self, days: Days) -> int:
+        self.silver.overwrite_days(days, self._silver_rows(self.events.read_days(days)))
+        return self._rebuild_gold(days)
+
     def _set_aside(self, arrivals: DataFrame) -> None:
         if self.unmerged_arrivals.exists():
             arrivals = arrivals.join(self.unmerged_arrivals.read(), "arrival_id", "left_anti")
         self.unmerged_arrivals.append(arrivals)
 
-    def _silver_rows(self, bronze_rows: DataFrame) -> DataFrame:
-        return enrich(bronze_rows.drop("origin"), self.products.read())
+    def _silver_rows(self, bronze_rows: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+        catalog = self.products.read() if catalog is None else catalog
+        return enrich(bronze_rows.drop(*MERGE_COLUMNS), catalog)
 
     def _rebuild_gold(self, days: Days) -> int:
         return self.gold.overwrite_days(days, daily_sales(self.silver.read_days(days)))
 
 
 def _bronze_rows(events: DataFrame) -> DataFrame:
-    return with_event_date(events.select(*EVENT_COLUMNS, F.lit("kept").alias("origin")))
+    return as_daily_bronze(events.select(*EVENT_COLUMNS))
 
 
 def _touched_days(bronze_rows: DataFrame) -> tuple[Days, Days]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata import schemas
+from shopstrata.jobs.build import replace_events
 from shopstrata.plans import landing
 from shopstrata.session import materialize
 from shopstrata.sources import csv_files
@@ -34,7 +35,7 @@ def read_products(spark: SparkSession, path: str) -> DataFrame:
 
 def load_events(spark: SparkSession, path: str, table: str) -> int:
     """Load event files by position with the declared types; returns the number of rows."""
-    return Table(spark, table).replace(read_events(spark, path))
+    return replace_events(read_events(spark, path), table)
 
 
 def load_products(spark: SparkSession, path: str, table: str) -> int:
@@ -54,7 +55,7 @@ def load_products_as_text(spark: SparkSession, path: str, table: str) -> int:
 
 def load_inferred(spark: SparkSession, path: str, table: str) -> int:
     """Load files of any layout, taking names from the header and types from the data."""
-    return Table(spark, table).replace(csv_files.read_inferred(spark, path))
+    return replace_events(csv_files.read_inferred(spark, path), table)
 
 
 def load_events_by_header(lines: DataFrame, table: str, layouts_table: str) -> int:
@@ -64,7 +65,7 @@ def load_events_by_header(lines: DataFrame, table: str, layouts_table: str) -> i
     """
     spark = lines.sparkSession
     layouts = landing.file_layouts(lines)
-    row_count = Table(spark, table).replace(landing.events_by_header(lines, layouts))
+    row_count = replace_events(landing.events_by_header(lines, layouts), table)
     report = layouts.select("file_name", "unknown_columns", "missing_columns")
     Table(spark, layouts_table).replace(report)
     return row_count
@@ -82,8 +83,6 @@ def load_validated_events(lines: DataFrame, table: str, quarantine_table: str) -
     checked = materialize(landing.validated_lines(lines).withColumn("line_text", rejected_text))
     rejects = checked.where(~is_accepted).drop(*schemas.EVENT_COLUMNS)
     rejected = Table(spark, quarantine_table).replace(rejects)
-    accepted = Table(spark, table).replace(
-        checked.where(is_accepted).select(*schemas.EVENT_COLUMNS)
-    )
+    accepted = replace_events(checked.where(is_accepted).select(*schemas.EVENT_COLUMNS), table)
     log.info("Accepted %d lines and rejected %d", accepted, rejected)
     return {"accepted": accepted, "rejected": rejected}

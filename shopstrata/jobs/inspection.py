@@ -2,9 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.functions.events import is_purchase
+from shopstrata.functions.money import total_money
 from shopstrata.sources.layers import Layers
 from shopstrata.sources.tables import Table, quoted, register_stored_tables
 
@@ -39,3 +41,26 @@ def row_counts(spark: SparkSession, layers: Layers) -> DataFrame:
         for table in tables
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def describe_layers(spark: SparkSession, layers: Layers) -> DataFrame:
+    """How the catalog says that bronze events, silver and gold are stored, and what they hold."""
+    purchased = total_money("amount", is_purchase())
+
+    def describe(layer: str, name: str, revenue: Column) -> DataFrame:
+        table = Table(spark, name)
+        layout = table.layout()
+        partitioning = F.lit(", ".join(layout.partition_columns) or None).cast("string")
+        return table.read().select(
+            F.lit(layer).alias("layer"),
+            F.lit(layout.format).alias("table_format"),
+            partitioning.alias("partition_column"),
+            F.count("*").alias("row_count"),
+            revenue.alias("revenue"),
+        )
+
+    return (
+        describe("bronze", layers.events, purchased)
+        .union(describe("silver", layers.silver, purchased))
+        .union(describe("gold", layers.gold, total_money("total_revenue")))
+    )

@@ -14,7 +14,8 @@ from shopstrata.jobs import build, compaction, extract, incremental, ingest, ins
 from shopstrata.jobs.incremental import DailyLayers
 from shopstrata.plans.silver import EVENT_DATE, enrich, with_event_date
 from shopstrata.quality.profile import schema_report
-from shopstrata.session import materialize
+from shopstrata.session import fork_session, materialize, shuffle_partitions
+from shopstrata.sources import csv_files
 from shopstrata.sources.arrivals import in_arrival_order
 from shopstrata.sources.daily_tables import DailyTable
 from shopstrata.sources.datasets import dataset_path, load, load_bronze
@@ -64,6 +65,33 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table(spark, workspace.layers.gold).read()
 
 
+def inferred_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after a nightly run over landed event files whose types it had to infer."""
+    workspace = Workspace.create(spark)
+    events, products = load_bronze(spark, data_dir)
+    files = max(2, shuffle_partitions(spark))
+    csv_files.export(events.repartition(files), workspace.path("landing"))
+    Table(spark, workspace.layers.products).replace(products)
+    refresh.refresh_inferring_types(spark, workspace.path("landing"), workspace.layers, "nightly")
+    return Table(spark, workspace.layers.gold).read()
+
+
+def named_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layers after a refresh on a platform that defaults to ORC and has tables of its own."""
+    platform = fork_session(spark, {"spark.sql.sources.default": "orc"})
+    catalog = platform.catalog.currentCatalog()
+    layers = Workspace.create(platform).layers.in_catalog(catalog)
+    events, products = load_bronze(platform, data_dir)
+    earlier = load(platform, data_dir, "event_arrivals").select(*schemas.EVENT_COLUMNS)
+    products.write.saveAsTable(layers.products)
+    earlier.write.saveAsTable(layers.events)
+    by_day = with_event_date(enrich(earlier, products)).hint("rebalance", EVENT_DATE)
+    by_day.write.saveAsTable(layers.silver, "parquet", partitionBy=EVENT_DATE)
+
+    refresh.refresh_in_catalog(catalog, layers, events)
+    return inspection.describe_layers(spark, layers)
+
+
 def bootstrap_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after first-time setup, which keeps events that have no time."""
     workspace = Workspace.reserve(spark)

@@ -2,16 +2,17 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.functions.events import REQUIRED_COLUMNS
 from shopstrata.jobs import ingest
-from shopstrata.jobs.build import build_gold, build_silver
+from shopstrata.jobs.build import build_gold, build_silver, replace_events
 from shopstrata.plans.gold import gold_totals
 from shopstrata.sources.layers import Layers, sibling
 from shopstrata.sources.ledger import Ledger
-from shopstrata.sources.tables import Table
+from shopstrata.sources.tables import Table, require_catalog
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ def refresh_stages(
     """The four stages of a refresh. Each reads only what the earlier ones have stored."""
     spark = events.sparkSession
     return {
-        layers.events: lambda: Table(spark, layers.events).replace(events),
+        layers.events: lambda: replace_events(events, layers.events),
         layers.products: lambda: Table(spark, layers.products).replace(products),
         layers.silver: lambda: build_silver(spark, layers, required),
         layers.gold: lambda: build_gold(spark, layers),
@@ -82,6 +83,39 @@ def refresh_from_landing(
     return refresh(layers, events, products, required, run_id)
 
 
+def refresh_inferring_types(
+    spark: SparkSession, events_path: str, layers: Layers, run_id: str | None = None
+) -> dict[str, int]:
+    """The nightly job for event files without a declared schema, against the stored catalog.
+
+    Types are inferred within the first stage, so a restart after it does not read the files again.
+    """
+    load = partial(ingest.load_inferred, spark, events_path, layers.events)
+    return run_stages(spark, layers, _event_stages(spark, layers, load), run_id)
+
+
+def refresh_in_catalog(
+    catalog: str, layers: Layers, events: DataFrame, run_id: str | None = None
+) -> dict[str, int]:
+    """Rebuild the layers within a named table catalog, against the products stored there.
+
+    Raises:
+        ValueError: If the session knows no catalog of that name.
+    """
+    spark, layers = events.sparkSession, layers.in_catalog(catalog)
+    require_catalog(spark, catalog)
+    load = partial(replace_events, events, layers.events)
+    return run_stages(spark, layers, _event_stages(spark, layers, load), run_id)
+
+
+def _event_stages(spark: SparkSession, layers: Layers, load: Callable[[], int]) -> Stages:
+    return {
+        layers.events: load,
+        layers.silver: lambda: build_silver(spark, layers),
+        layers.gold: lambda: build_gold(spark, layers),
+    }
+
+
 def bootstrap(
     events: DataFrame,
     products: DataFrame,

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.session import shuffle_partitions
+from shopstrata.session import materialize, shuffle_partitions
 
 SALT = "_salt"
 
@@ -17,6 +17,10 @@ SAMPLE_FRACTION = 0.02
 _PIECES_PER_PARTITION = 4
 # Fewer sightings than this say nothing about a key's share.
 _MIN_SIGHTINGS = 5
+# A key of a many-to-many join is cut into tiles once it has more pairs than this.
+_PAIRS_PER_TILE = 1000
+# Keys are screened by this many hash buckets, which bounds the screen at some tens of megabytes.
+_SCREEN_BUCKETS = 1 << 22
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -76,9 +80,10 @@ class HotKeys:
         """Whether a row has one of the hot keys. Never null."""
         return F.expr(self._has_hash_in(self.pieces)) if self else F.lit(False)
 
-    def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    def spread(self, rows: DataFrame, by: Sequence[str], part_copies: bool = True) -> DataFrame:
         """Add a salt that sends each row to one of its key's pieces, going by the given columns."""
-        return rows.withColumn(SALT, F.pmod(scatter(by), self._piece_count()).cast("int"))
+        draw = scatter(by) if part_copies else F.xxhash64(*by)
+        return rows.withColumn(SALT, F.pmod(draw, self._piece_count()).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once for every piece of its key, with that piece's salt."""
@@ -129,6 +134,7 @@ def lookup_join(
     *,
     condition: Column | None = None,
     spread_by: Sequence[str] | None = None,
+    part_copies: bool = True,
     profile: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``facts`` per key to few ``lookup`` rows per key, however skewed the facts are.
@@ -141,8 +147,9 @@ def lookup_join(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         condition: A further join condition, over column names that the sides do not share.
         spread_by: Columns that vary among the facts of one key; by default all of them.
+        part_copies: Whether to salt by input partition too. That parts exact copies, but keeps
+            Spark from pushing later filters down to the facts' scan.
         profile: Rows whose keys are distributed like those of ``facts`` but are cheaper to read.
-            A stream is salted only if it comes with a profile.
 
     Returns:
         The columns of ``facts``, followed by the lookup's columns other than the keys.
@@ -154,7 +161,7 @@ def lookup_join(
     if not (profile.isStreaming or fits_broadcast(lookup) or fits_broadcast(profile)):
         hot = HotKeys.measure(profile, keys)
         if hot:
-            facts = hot.spread(facts, spread_by or facts.columns)
+            facts = hot.spread(facts, spread_by or facts.columns, part_copies)
             lookup = _replicate_as_typed_in(facts, lookup, hot)
             join_keys.append(SALT)
 
@@ -165,23 +172,52 @@ def lookup_join(
     return facts.join(lookup.withColumnsRenamed(renamed), on, how).drop(SALT, *renamed.values())
 
 
+def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Without a shuffle, the rows whose key is among the ``wanted`` ones, and some others.
+
+    This is a Bloom filter with one hash. Its size is fixed, so very many keys let all rows pass.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(_SCREEN_BUCKETS))
+    buckets = wanted.select(bucket.alias("_bucket")).distinct()
+    return rows.join(F.broadcast(buckets), bucket == F.col("_bucket"), "left_semi")
+
+
 def many_to_many_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column
 ) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both.
 
-    The right side's hot rows are first dealt into lanes, and the left side meets them lane by lane.
+    Small sides can give many pairs, so it is a key's pairs that decide. Where they are many, both
+    sides are dealt into lanes, and each lane of one meets each lane of the other in a tile.
     """
-    if fits_broadcast(left) or fits_broadcast(right):
+    partitions = shuffle_partitions(left.sparkSession)
+    lefts, rights = F.count("is_left"), F.count_if(F.col("is_left").isNull())
+    pairs = lefts.cast("double") * rights
+    tiles = F.least(F.ceil(pairs / _PAIRS_PER_TILE), F.lit(partitions)) * _PIECES_PER_PARTITION
+    left_lanes = F.least(F.ceil(F.sqrt(F.try_divide(tiles * lefts, rights))), tiles)
+    crowded = materialize(
+        left.select(*keys, F.lit(True).alias("is_left"))
+        .unionByName(right.select(*keys), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(pairs.alias("_pairs"), tiles.alias("_tiles"), left_lanes.alias("_left"))
+        .where(F.col("_pairs") > _PAIRS_PER_TILE)
+        .select(*keys, "_left", F.ceil(F.col("_tiles") / F.col("_left")).alias("_right"))
+    )
+    if crowded.isEmpty():
         return left.join(right, list(keys)).where(condition)
-    hot = HotKeys.measure(right, keys)
-    return lookup_join(
-        hot.replicate(left).withColumnRenamed(SALT, "_lane"),
-        hot.spread(right, right.columns).withColumnRenamed(SALT, "_lane"),
-        [*keys, "_lane"],
-        "inner",
-        condition=condition,
-    ).drop("_lane")
+    tile = [*keys, "_left", "_right"]
+
+    def into_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup_join(rows, crowded, keys)
+            .fillna(1, [own, other])
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(partitions, *tile)
+        )
+
+    left, right = into_tiles(left, "_left", "_right"), into_tiles(right, "_right", "_left")
+    return left.join(right, tile).where(condition).drop("_left", "_right")
 
 
 def _replicate_as_typed_in(facts: DataFrame, lookup: DataFrame, hot: HotKeys) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstrata.operators.merge import latest_per_key
+from shopstrata.operators.merge import count_on_each_side, latest_per_key
 from shopstrata.operators.skew import lookup_join
 from shopstrata.operators.timeline import Timeline, along_timelines, asof_join
 from shopstrata.plans.silver import product_details, product_first, valid_events, with_revenue
@@ -20,9 +20,20 @@ def _is_delete() -> Column:
     return F.col("change_type").eqNullSafe("delete")
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Each product's last change, be it an edit or a delete."""
+    return latest_per_key(changes, _PRODUCT, ["changed_at", "change_id"])
+
+
+def differing_products(catalog: DataFrame, other: DataFrame) -> DataFrame:
+    """The ids whose rows are not the same in two catalogs."""
+    rows = count_on_each_side(product_details(catalog), product_details(other))
+    return rows.where(F.col("source_copies") != F.col("target_copies")).select(_PRODUCT).distinct()
+
+
 def current_catalog(products: DataFrame, changes: DataFrame) -> DataFrame:
     """The catalog once each product's latest change has replaced or deleted all its rows."""
-    latest = latest_per_key(changes, _PRODUCT, ["changed_at", "change_id"])
+    latest = latest_changes(changes)
     untouched = lookup_join(products, changes.select(_PRODUCT).distinct(), _PRODUCT, "left_anti")
     return product_details(untouched).unionByName(product_details(latest.where(~_is_delete())))
 

@@ -4,32 +4,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators.merge import latest_per_key
-from shopstrata.operators.skew import lookup_join
-from shopstrata.plans.silver import valid_events
-from shopstrata.schemas import EVENT_COLUMNS
+from shopstrata.operators.skew import lookup_join, screened
+from shopstrata.plans.silver import EVENT_DATE, valid_events, with_event_date
+from shopstrata.schemas import ARRIVALS, EVENT_COLUMNS
 
 _EVENT = ["event_id"]
+_ARRIVAL = ["arrived_at", "arrival_id"]
+
+# What bronze keeps beside each event so that arrivals can be merged into it.
+MERGE_COLUMNS = ("origin", *_ARRIVAL)
+
+
+def as_first_load(events: DataFrame) -> DataFrame:
+    """Add the ``MERGE_COLUMNS`` of events that no merge has written, which any arrival replaces."""
+    unknown = {name: F.lit(None).cast(ARRIVALS[name].dataType) for name in _ARRIVAL}
+    return events.withColumns({"origin": F.lit("kept"), **unknown})
 
 
 def latest_arrivals(arrivals: DataFrame) -> DataFrame:
     """Each event id's last received version. Arrivals without an id are left out."""
-    return latest_per_key(arrivals, _EVENT, ["arrived_at", "arrival_id"]).select(*EVENT_COLUMNS)
+    return latest_per_key(arrivals, _EVENT, _ARRIVAL).select(*EVENT_COLUMNS)
+
+
+def winning_arrivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each event id's last arrival, as a bronze row, unless the stored one arrived no earlier.
+
+    So arrivals give the same events however they are split, ordered or repeated. ``origin`` says
+    whether the id is ``updated`` or ``inserted``, and ``stored_days`` lists the days that it leaves.
+    """
+    earlier = (
+        screened(stored, arrivals, "event_id")
+        .groupBy(*_EVENT)
+        .agg(
+            F.max(F.struct(*_ARRIVAL)).alias("stored_arrival"),
+            F.collect_set(F.struct(EVENT_DATE))[EVENT_DATE].alias("stored_days"),
+        )
+    )
+    is_new = F.col("stored_arrival").isNull()
+    return (
+        with_event_date(latest_per_key(arrivals.select(ARRIVALS.names), _EVENT, _ARRIVAL))
+        .join(earlier, _EVENT, "left")
+        .where(is_new | (F.struct(*_ARRIVAL) > F.col("stored_arrival")))
+        .withColumn("origin", F.when(is_new, "inserted").otherwise("updated"))
+        .drop("stored_arrival")
+    )
 
 
 def merge_events(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Make each of ``winners`` the only row of its event id, and keep all other stored rows.
 
-    ``origin`` says whether a winner was ``updated`` or ``inserted``. Other rows keep the origin
-    that they have.
+    Args:
+        stored: Rows straight from their files, whose place in the scan is therefore the same when
+            a task is run again. That place spreads even exact copies over the join's tasks.
     """
-    kept = lookup_join(stored, winners.select(_EVENT), _EVENT, "left_anti")
-    replaced = (
-        lookup_join(stored.select(_EVENT), winners.select(_EVENT), _EVENT, "left_semi")
-        .distinct()
-        .withColumn("origin", F.lit("updated"))
-    )
-    merged = winners.join(replaced, _EVENT, "left").fillna({"origin": "inserted"})
-    return kept.unionByName(merged, allowMissingColumns=True)
+    placed = stored.withColumn("_place", F.monotonically_increasing_id())
+    kept = lookup_join(placed, winners.select(_EVENT), _EVENT, "left_anti", spread_by=["_place"])
+    return kept.drop("_place").unionByName(winners.drop("stored_days"), allowMissingColumns=True)
 
 
 def one_row_per_event(events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, TimestampNTZType
 
 from shopstrata.functions.events import is_purchase
-from shopstrata.functions.money import CENT_DIGITS, divide_half_up, from_cents, to_cents, to_units
+from shopstrata.functions.money import money_tallies, tallied_money
 from shopstrata.functions.parsing import typed_column
 
 GOLD_KEY = ("sale_date", "category")
@@ -22,23 +22,17 @@ def with_sale_date(events: DataFrame) -> DataFrame:
     return events.withColumn("sale_date", time.cast("date"))
 
 
-def sales_measures(digits: int = CENT_DIGITS) -> list[Column]:
-    """Gold's four measures, worked out from a group's exact tallies.
-
-    The tallies are the columns ``units`` (the sum of amounts in units of ``10 ** -digits``, null if
-    there are none), ``amounts`` (how many were summed), ``orders`` and ``buyers``.
-    """
-    units, units_per_cent = F.col("units"), F.lit(10 ** (digits - CENT_DIGITS))
-    mean_cents = divide_half_up(units, F.col("amounts") * units_per_cent)
+def sales_measures() -> list[Column]:
+    """Gold's four measures, from a group's money tallies, ``orders`` and ``buyers``."""
     return [
-        from_cents(divide_half_up(units, units_per_cent)).alias("total_revenue"),
+        tallied_money(F.lit(1)).alias("total_revenue"),
         F.col("orders").alias("total_orders"),
         F.col("buyers").alias("unique_buyers"),
-        from_cents(mean_cents).alias("avg_order_value"),
+        tallied_money(F.col("amounts")).alias("avg_order_value"),
     ]
 
 
-def daily_sales(silver: DataFrame, digits: int = CENT_DIGITS) -> DataFrame:
+def daily_sales(silver: DataFrame) -> DataFrame:
     """Revenue, orders, distinct buyers and average order value per day and category.
 
     A purchase without an amount is an order but stays out of the sum and the mean; one without a
@@ -46,32 +40,26 @@ def daily_sales(silver: DataFrame, digits: int = CENT_DIGITS) -> DataFrame:
 
     Spark first aggregates by day, category and buyer, so a dominant day or category is spread over
     all tasks and a dominant buyer shrinks before the shuffle.
-
-    Args:
-        digits: The decimal places that amounts have. Results are always given to the cent.
     """
-    if digits < CENT_DIGITS:
-        raise ValueError(f"Amounts have at least {CENT_DIGITS} decimal places, not {digits}")
-    amount = typed_column(silver, "amount", DoubleType())
     return (
         with_sale_date(purchases(silver))
         .groupBy(*GOLD_KEY)
         .agg(
-            F.sum(to_units(amount, digits)).alias("units"),
-            F.count(amount).alias("amounts"),
+            *money_tallies(typed_column(silver, "amount", DoubleType())),
             F.count("event_id").alias("orders"),
             F.count_distinct("user_id").alias("buyers"),
         )
-        .select(*GOLD_KEY, *sales_measures(digits))
+        .select(*GOLD_KEY, *sales_measures())
     )
 
 
 def gold_totals(gold: DataFrame) -> DataFrame:
     """One row of figures about all of gold. Revenue and orders are null if gold is empty."""
+    revenue = tallied_money(F.lit(1)).alias("total_revenue")
     return gold.agg(
         F.count("*").alias("gold_rows"),
         F.count_if(F.col("sale_date").isNull()).alias("undated_rows"),
-        from_cents(F.sum(to_cents("total_revenue"))).alias("total_revenue"),
+        *money_tallies("total_revenue"),
         F.sum("total_orders").alias("total_orders"),
         F.count_distinct("category").alias("categories"),
-    )
+    ).select("gold_rows", "undated_rows", revenue, "total_orders", "categories")

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
 
-from shopstrata.functions.clock import day_of
 from shopstrata.functions.events import REQUIRED_COLUMNS, has_all, is_purchase, is_valid
 from shopstrata.functions.parsing import is_text, typed_column
 from shopstrata.operators.skew import lookup_join
@@ -21,7 +20,8 @@ EVENT_DATE = "event_date"
 
 def with_event_date(events: DataFrame) -> DataFrame:
     """Add the calendar day of each event."""
-    return events.withColumn(EVENT_DATE, day_of("event_time"))
+    time = typed_column(events, "event_time", TimestampNTZType())
+    return events.withColumn(EVENT_DATE, time.cast("date"))
 
 
 def valid_events(events: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
@@ -54,7 +54,7 @@ def join_products(
     its events. The catalog grows with the shop, so it is broadcast only while it is small.
 
     Args:
-        profile: For a stream, a batch of the same events from which to learn the hot products.
+        profile: Events with the same hot products that are cheaper to read.
     """
     profile = events if profile is None else profile
     key = "product_id"
@@ -66,7 +66,10 @@ def join_products(
             for rows in (events, products, profile)
         )
         products = products.drop("product_id")
-    joined = lookup_join(events, products, [key], spread_by=["event_id"], profile=profile)
+    spread_by = [name for name in REQUIRED_COLUMNS if name in events.columns]
+    joined = lookup_join(
+        events, products, [key], spread_by=spread_by, part_copies=False, profile=profile
+    )
     return product_first(joined.drop("_product_number"))
 
 
@@ -82,13 +85,9 @@ def with_revenue(events: DataFrame) -> DataFrame:
 
 
 def enrich(
-    events: DataFrame,
-    products: DataFrame,
-    required: Sequence[str] = REQUIRED_COLUMNS,
-    profile: DataFrame | None = None,
+    events: DataFrame, products: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS
 ) -> DataFrame:
     """Turn bronze events into silver rows. Extra event columns are carried along."""
     valid = valid_events(events, required)
     # Sampling the unfiltered events for hot products reads one column instead of three.
-    profile = events if profile is None else profile
-    return with_revenue(join_products(valid, product_details(products), profile))
+    return with_revenue(join_products(valid, product_details(products), profile=events))

@@ -29,6 +29,15 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def fork_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the same tables and settings, but for those given. The original is unchanged."""
+    fork = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if fork.conf.isModifiable(key):
+            fork.conf.set(key, value)
+    return fork
+
+
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

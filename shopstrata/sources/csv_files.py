@@ -1,16 +1,23 @@
 """Landing CSV files: a header line, commas, doubled quotes, and backslashes as plain text.
 
 Delivered files have one record per line and times in whole seconds. Exported ones may need more to
-be lossless, and a marker in their folder tells the readers so.
+be lossless. A marker beside them tells the readers so, whether they are named by folder, one by one or
+by a pattern.
 """
 
+import re
+from collections import defaultdict
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from shopstrata.functions.parsing import is_text, parse_as
-from shopstrata.sources.files import is_folder, list_files, path_exists, read_marker, write_marker
+from shopstrata.sources.files import entry_names, list_files, path_exists, read_marker, write_marker
 
 _DIALECT = {
     "header": True,
@@ -22,9 +29,18 @@ _DIALECT = {
 _EXPORT_MARKER = "_export.json"
 _EXPORTED_FILE = r"/part-[^/]+\.csv$"
 # A file with line breaks in its text cannot be split when it is read, so none may be huge.
-_ROWS_PER_EXPORTED_FILE = 5_000_000
+_ROWS_PER_MULTILINE_FILE = 500_000
+
+
+class _Kind(NamedTuple):
+    """How a file must be read."""
 
-Reader = DataFrameReader | DataStreamReader
+    is_export: bool
+    is_multiline: bool
+
+    def configure(self, reader: DataFrameReader | DataStreamReader):
+        lines = {"multiLine": True, "lineSep": "\n"} if self.is_multiline else {}
+        return reader.options(**_DIALECT, **lines, recursiveFileLookup=True)
 
 
 def source_file_name() -> Column:
@@ -36,27 +52,31 @@ def source_file_name() -> Column:
     return _percent_decoded(name.otherwise(F.col("_metadata.file_name"))).alias("file_name")
 
 
-def read_text(
-    spark: SparkSession, path: str, schema: StructType, reader: Reader | None = None
-) -> DataFrame:
-    """Read a file or folder by position, every field as text, after a ``file_name`` column.
+def read_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a file, folder or pattern by position, all as text, after a ``file_name`` column.
 
     Headers and blank lines are skipped, surplus fields ignored, and missing or empty ones null.
-
-    Args:
-        reader: Used in place of ``spark.read``; give ``spark.readStream`` to get a stream.
     """
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    reader = (reader or spark.read).options(**_read_options(spark, path), recursiveFileLookup=True)
-    return reader.schema(as_text).csv(path).select(source_file_name(), *schema.names)
+    kinds = _files_by_kind(spark, path).items()
+    return reduce(DataFrame.union, (_texts(spark.read, *files, schema) for files in kinds))
 
 
-def read_typed(
-    spark: SparkSession, path: str, schema: StructType, reader: Reader | None = None
-) -> DataFrame:
+def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like ``read_text``, with the declared types. A malformed field nulls only itself."""
-    is_export = bool(_export_marker(spark, path))
-    return with_types(read_text(spark, path, schema, reader), schema, fractions=is_export)
+    parts = [
+        with_types(_texts(spark.read, kind, paths, schema), schema, fractions=kind.is_export)
+        for kind, paths in _files_by_kind(spark, path).items()
+    ]
+    return reduce(DataFrame.union, parts)
+
+
+def stream_typed(
+    spark: SparkSession, reader: DataStreamReader, folder: str, schema: StructType
+) -> DataFrame:
+    """Like ``read_typed``, as a stream of the files that land in a folder."""
+    marker = read_marker(spark, f"{folder}/{_EXPORT_MARKER}")
+    kind = _Kind(bool(marker), bool(marker.get("multiline_files")))
+    return with_types(_texts(reader, kind, folder, schema), schema, fractions=kind.is_export)
 
 
 def with_types(texts: DataFrame, schema: StructType, fractions: bool) -> DataFrame:
@@ -69,15 +89,30 @@ def with_types(texts: DataFrame, schema: StructType, fractions: bool) -> DataFra
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or folder with names from the header and types inferred from all rows.
 
-    Inference costs a second pass over the files.
+    Inference costs a second pass over the files. Times are taken as written, without a zone.
     """
-    options = _read_options(spark, path)
-    return spark.read.options(**options, inferSchema=True, preferDate=False).csv(path)
+    kinds = _files_by_kind(spark, path)
+    any_file = max(kinds, key=lambda kind: kind.is_multiline).configure(spark.read)
+    inferred = any_file.options(inferSchema=True, preferDate=False).csv(path).schema
+    times = [field.name for field in inferred if field.dataType == TimestampType()]
+    schema = StructType(
+        [StructField(field.name, StringType()) if field.name in times else field for field in inferred]
+    )
+    rows = reduce(
+        DataFrame.union,
+        (kind.configure(spark.read).csv(paths, schema) for kind, paths in kinds.items()),
+    )
+    return rows.withColumns(
+        {name: rows[rows.columns.index(name)].try_cast("timestamp_ntz") for name in times}
+    )
 
 
 def export(rows: DataFrame, path: str) -> None:
     """Make a folder hold ``rows`` and nothing else. All values read back, but empty text as null.
 
+    Rows with a line break in their text get files of their own, so that all others can be split.
+    Spark cannot read a NUL that follows a quote, so such text fails the export.
+
     Raises:
         FileExistsError: If the folder holds anything but the part files of an earlier export.
     """
@@ -87,26 +122,47 @@ def export(rows: DataFrame, path: str) -> None:
         if foreign:
             raise FileExistsError(f"Exporting to {path} would replace {foreign.path}")
 
-    text = F.concat_ws("", *[name for name in rows.columns if is_text(rows, name)])
-    broken_lines = F.count_if(text.contains("\n") | text.contains("\r")).alias("broken_lines")
+    text = F.concat_ws(",", *[name for name in rows.columns if is_text(rows, name)])
+    unreadable = F.raise_error("A NUL after a quote would not be read back")
+    has_break = F.when(text.contains('"\0'), unreadable).otherwise(
+        text.contains("\n") | text.contains("\r")
+    )
     # A cast writes a fraction only where a time has one; the writer's default cuts microseconds.
-    times = {
-        name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"
-    }
-    written = Observation()
-    writer = rows.observe(written, broken_lines).withColumns(times).write.options(**_DIALECT)
-    writer.option("maxRecordsPerFile", _ROWS_PER_EXPORTED_FILE).csv(path, "overwrite", lineSep="\n")
-    write_marker(spark, f"{path}/{_EXPORT_MARKER}", written.get)
-
-
-def _export_marker(spark: SparkSession, path: str) -> dict:
-    return read_marker(spark, f"{path}/{_EXPORT_MARKER}") if is_folder(spark, path) else {}
-
-
-def _read_options(spark: SparkSession, path: str) -> dict:
-    if _export_marker(spark, path).get("broken_lines"):
-        return _DIALECT | {"multiLine": True, "lineSep": "\n"}
-    return _DIALECT
+    rows = rows.withColumns(
+        {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    )
+    seen, multiline_files = Observation(), []
+    plain = rows.observe(seen, F.count_if(has_break).alias("breaks")).where(~has_break)
+    plain.write.options(**_DIALECT).csv(path, "overwrite", lineSep="\n")
+    if seen.get["breaks"]:
+        plain_files = set(entry_names(spark, path))
+        writer = rows.where(has_break).hint("rebalance").write.options(**_DIALECT)
+        writer.option("maxRecordsPerFile", _ROWS_PER_MULTILINE_FILE).csv(path, "append", lineSep="\n")
+        multiline_files = sorted(set(entry_names(spark, path)) - plain_files)
+    write_marker(spark, f"{path}/{_EXPORT_MARKER}", {"multiline_files": multiline_files})
+
+
+def _texts(
+    reader: DataFrameReader | DataStreamReader,
+    kind: _Kind,
+    paths: str | list[str],
+    schema: StructType,
+) -> DataFrame:
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    return kind.configure(reader).csv(paths, as_text).select(source_file_name(), *schema.names)
+
+
+def _files_by_kind(spark: SparkSession, path: str) -> dict[_Kind, list[str]]:
+    """The paths to read for each kind of file that ``path`` names; itself if there is one kind."""
+    markers, paths = {}, defaultdict(list)
+    for file in map(unquote, list_files(spark, path).inputFiles()):
+        folder, _, name = file.rpartition("/")
+        if re.search(_EXPORTED_FILE, file) and folder not in markers:
+            markers[folder] = read_marker(spark, f"{folder}/{_EXPORT_MARKER}")
+        marker = markers[folder] if re.search(_EXPORTED_FILE, file) else {}
+        kind = _Kind(bool(marker), name in marker.get("multiline_files", ()))
+        paths[kind].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
+    return paths if len(paths) > 1 else {next(iter(paths), _Kind(False, False)): [path]}
 
 
 def _percent_decoded(text: Column) -> Column:

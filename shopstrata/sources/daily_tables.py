@@ -1,20 +1,24 @@
-"""Tables partitioned by calendar day, in which single days can be replaced.
+"""Tables partitioned by calendar day, in which any set of days can be replaced in one step.
+
+Each day alternates between two slots. New rows go to the slots that are not in use, and one marker
+then says which slot holds each day. Until that is written readers see all the old days, and afterwards
+all the new ones.
 
 Lists of days are handled in Python. They grow with the calendar, not with the number of rows.
 """
 
 import logging
-import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.session import materialize, settings_applied
-from shopstrata.sources.files import list_files, read_marker, write_marker
-from shopstrata.sources.tables import Table, quoted
+from shopstrata.session import materialize
+from shopstrata.sources.files import entry_names, list_files
+from shopstrata.sources.tables import NULL_PARTITION, SLOT, Table, Transform, quoted
 
 log = logging.getLogger(__name__)
 
@@ -22,15 +26,7 @@ BATCH_ID = "batch_id"
 
 # None stands for the rows that have no day.
 Days = Collection[date | None]
-Transform = Callable[[DataFrame], DataFrame]
-
-_WRITE_SETTINGS = {
-    # Without these, a day of any size would be written by one task.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
-    # Opening a file costs more than a small day's rows, so even a tiny write keeps all cores busy.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
-}
+_Slots = Mapping[date | None, int]
 
 
 def with_batch_id(rows: DataFrame, batch_id: str | None = None) -> DataFrame:
@@ -51,53 +47,56 @@ def is_among(day_column: str, days: Days) -> Column:
 
 
 class DailyTable(Table):
-    """A table with one folder per value of a date column.
-
-    Each write gives a small day one file, and splits a large day over many tasks and files.
-
-    Args:
-        sort_by: Orders the rows within each file, so that a filter on these columns skips pages.
-    """
+    """A table with one folder per value of a date column."""
 
     def __init__(
         self, spark: SparkSession, name: str, day_column: str, sort_by: Sequence[str] = ()
     ):
-        super().__init__(spark, name)
+        super().__init__(spark, name, sort_by)
         self.day_column = day_column
         self.partition_columns = (day_column,)
-        self.sort_by = sort_by
 
     def read_days(self, days: Days) -> DataFrame:
         """The rows of some days. The files of other days are not opened."""
         return self.read().where(is_among(self.day_column, days))
 
+    def catch_up(self) -> None:
+        """Show the newest version, if its writer stopped before it told the catalog."""
+        self._own_version()
+
     def append(self, rows: DataFrame) -> int:
         """Add rows to their days, creating the table if it is missing."""
-        if self.exists():
-            self.finish_rewrite()
-        return super().append(rows)
+        if not self.exists():
+            return self.replace(rows)
+        folder, marker = self._own_version()
+        slots = _slots(marker)
+        # New days must not join files that a stopped write or an emptied day has left behind.
+        clean = next(slot for slot in count(0, 2) if self._days_with_files(folder, slot) <= {*slots})
+        row_count, filled = self._write(rows, folder, marker, slots, clean, "append")
+        if filled.keys() <= slots.keys():
+            self.spark.catalog.refreshTable(quoted(self.name))
+        else:
+            self._publish_days(folder, marker, slots | filled)
+        log.info("Appended %d rows to %s", row_count, self.name)
+        return row_count
 
     def append_once(self, rows: DataFrame, days: Days, batch_id: str) -> int:
         """Append a batch under its ``batch_id``, leaving out rows that an earlier attempt stored.
 
         Args:
-            days: The days that the rows can have. Only these are searched for the earlier attempt.
+            days: The days to search for the earlier attempt; none if there cannot have been one.
         """
-        self.finish_rewrite()
         rows = with_batch_id(rows, batch_id)
-        stored = self.read_days(days).where(F.col(BATCH_ID) == batch_id)
-        if not stored.isEmpty():
-            rows = materialize(rows.exceptAll(stored.select(rows.columns)))
-        return super().append(rows)
+        if days:
+            self.catch_up()
+            stored = self.read_days(days).where(F.col(BATCH_ID) == batch_id)
+            if not stored.isEmpty():
+                rows = materialize(rows.exceptAll(stored.select(rows.columns)))
+        return self.append(rows)
 
     def overwrite_days(self, days: Days, rows: DataFrame) -> int:
-        """Make ``rows`` the whole content of ``days``, leaving all other days untouched.
-
-        A stop while the new files are moved in can leave a day empty until the call is repeated, so
-        ``rows`` must come from other tables. To derive days from themselves use ``rewrite_days``.
-        """
-        self.finish_rewrite()
-        return self._overwrite(days, rows)
+        """Make ``rows`` the whole content of ``days``, leaving all other days untouched."""
+        return self.rewrite_days(days, lambda _: rows)
 
     def rewrite_days(
         self,
@@ -106,99 +105,74 @@ class DailyTable(Table):
         *,
         arrange: Transform | None = None,
         once_for: str | None = None,
-    ) -> None:
-        """Replace the rows of ``days`` by a function of them. A stop loses and repeats nothing.
-
-        The new rows are first saved beside the table. From then on the rewrite counts as decided,
-        and whichever writer comes next completes it if this one does not.
+    ) -> int:
+        """Replace the rows of ``days`` by a function of them; returns the number of rows written.
 
         Args:
             arrange: Distributes the new rows over writing tasks, and thereby over files.
             once_for: Names the change. It is skipped if the latest named change had the same name.
         """
-        folder = self.finish_rewrite()
-        latest_change = read_marker(self.spark, f"{folder}/decided.json").get("change")
-        if not days or (once_for is not None and once_for == latest_change):
-            return
-        transform(self.read_days(days)).write.parquet(f"{folder}/rows", mode="overwrite")
-        decision = {
-            "id": uuid.uuid4().hex,
-            "change": once_for or latest_change,
-            "days": [day and day.isoformat() for day in days],
-        }
-        write_marker(self.spark, f"{folder}/decided.json", decision)
-        self.finish_rewrite(arrange)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows, replacing those of the same day with equal keys. Null keys are equal."""
-
-        def merged(stored: DataFrame) -> DataFrame:
-            same = [stored[key].eqNullSafe(rows[key]) for key in (self.day_column, *keys)]
-            return stored.join(rows, same, "left_anti").unionByName(rows)
-
-        self.rewrite_days(days_in(rows, self.day_column), merged)
-
-    def finish_rewrite(self, arrange: Transform | None = None) -> str:
-        """Complete a decided rewrite, if one is open; returns the folder that rewrites use."""
-        folder = f"{self.own_folder()}/_rewrite"
-        decision = read_marker(self.spark, f"{folder}/decided.json")
-        if decision and decision["id"] != read_marker(self.spark, f"{folder}/done.json").get("id"):
-            days = {day and date.fromisoformat(day) for day in decision["days"]}
-            rows = self.spark.read.schema(self._schema()).parquet(f"{folder}/rows")
-            self._overwrite(days, rows, arrange)
-            write_marker(self.spark, f"{folder}/done.json", {"id": decision["id"]})
-        return folder
+        folder, marker = self._own_version()
+        if not days or (once_for is not None and once_for == marker.get("change")):
+            return 0
+        untouched = dict(_slots(marker))
+        spare = {day: untouched.pop(day, 1) ^ 1 for day in days}
+        rows = transform(self.read_days(days)).where(is_among(self.day_column, days))
+        row_count, filled = self._write(rows, folder, marker, spare, 0, "overwrite", arrange)
+        change = {"change": once_for} if once_for else {}
+        self._publish_days(folder, marker | change, untouched | filled)
+        log.info("Rewrote %d days of %s with %d rows", len(days), self.name, row_count)
+        return row_count
 
     def files_per_day(self) -> DataFrame:
         """Each day's number of data ``files`` and their ``bytes``. No file is read."""
-        day = F.regexp_extract("path", r"=([^/=]+)/[^/]+$", 1).try_cast("date")
+        folder, marker = self._own_version()
+        slot, day = (F.regexp_extract("path", r"=(\d+)/[^/]+=([^/=]+)/[^/]+$", n) for n in (1, 2))
         return (
-            list_files(self.spark, self.own_folder())
-            .groupBy(day.alias(self.day_column))
+            list_files(self.spark, folder)
+            .withColumn(self.day_column, day.try_cast("date"))
+            .where(slot.try_cast("int") == self._slot_of_row(_slots(marker), -1))
+            .groupBy(self.day_column)
             .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
         )
 
-    @contextmanager
-    def _writer(
-        self, rows: DataFrame, arrange: Transform | None = None
-    ) -> Iterator[tuple[DataFrameWriter, Observation]]:
-        arranged = arrange(rows) if arrange else rows.hint("rebalance", self.day_column)
-        arranged = arranged.sortWithinPartitions(self.day_column, *self.sort_by)
-        day = F.coalesce(F.col(self.day_column).cast("string"), F.lit(""))
-        written = Observation()
-        figures = [F.count("*").alias("rows"), F.collect_set(day).alias("days")]
-        with settings_applied(rows.sparkSession, _WRITE_SETTINGS):
-            yield arranged.observe(written, *figures).write, written
-
-    def _overwrite(self, days: Days, rows: DataFrame, arrange: Transform | None = None) -> int:
-        if not days:
-            return 0
-        name = quoted(self.name)
-        rows = rows.select(self._schema().names).where(is_among(self.day_column, days))
-        with self._writer(rows, arrange) as (writer, written):
-            writer.option("partitionOverwriteMode", "dynamic").parquet(
-                self.location(), mode="overwrite", partitionBy=self.day_column
-            )
-
-        filled = {date.fromisoformat(day) if day else None for day in written.get["days"]}
-        if filled:
-            partitions = " ".join(self._partition(day) for day in filled)
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
-        if unfilled := set(days) - filled:
-            self._empty(unfilled)
-        self.spark.catalog.refreshTable(name)
-        log.info("Rewrote %d days of %s with %d rows", len(days), self.name, written.get["rows"])
-        return written.get["rows"]
-
-    def _empty(self, days: Days) -> None:
-        """Overwrite stored days with no rows, which a dynamic overwrite cannot do."""
-        name = quoted(self.name)
-        day_of_folder = F.substring_index("partition", "=", -1).try_cast("date")
-        stored = days_in(self.spark.sql(f"SHOW PARTITIONS {name}"), day_of_folder)
-        nulls = ", ".join("NULL" for column in self._schema().names if column != self.day_column)
-        for day in stored.intersection(days):
-            self.spark.sql(f"INSERT OVERWRITE {name} {self._partition(day)} SELECT {nulls} LIMIT 0")
-
-    def _partition(self, day: date | None) -> str:
-        value = "null" if day is None else f"'{day}'"
-        return f"PARTITION ({quoted(self.day_column)} = {value})"
+    def _days_with_files(self, folder: str, slot: int) -> set[date | None]:
+        names = entry_names(self.spark, f"{folder}/{SLOT}={slot}")
+        return {_day(name.rpartition("=")[2]) for name in names if "=" in name}
+
+    def _slot_of_row(self, slots: _Slots, otherwise: int) -> Column:
+        days_by_slot = defaultdict(list)
+        for day, slot in slots.items():
+            days_by_slot[slot].append(day)
+        days_by_slot.pop(otherwise, None)
+        cases = [F.when(is_among(self.day_column, days), n) for n, days in days_by_slot.items()]
+        return F.coalesce(*cases, F.lit(otherwise))
+
+    def _write(
+        self,
+        rows: DataFrame,
+        folder: str,
+        marker: dict,
+        slots: _Slots,
+        other_slot: int,
+        mode: str,
+        arrange: Transform | None = None,
+    ) -> tuple[int, dict[date | None, int]]:
+        """Write each day into its slot; returns the number of rows, and the slots that got some."""
+        rows, slot = rows.select(self._schema().names), self._slot_of_row(slots, other_slot)
+        with self._writer(rows, self.partition_columns, slot, arrange) as (writer, written):
+            writer.save(folder, marker["format"], mode, partitionOverwriteMode="dynamic")
+        filled = map(_day, written.get["partitions"])
+        return written.get["rows"], {day: slots.get(day, other_slot) for day in filled}
+
+    def _publish_days(self, folder: str, marker: dict, slots: _Slots) -> None:
+        named = {str(day or NULL_PARTITION): slot for day, slot in slots.items()}
+        self._publish(folder, marker | {"slots": named})
+
+
+def _day(partition: str) -> date | None:
+    return None if partition == NULL_PARTITION else date.fromisoformat(partition)
+
+
+def _slots(marker: dict) -> dict[date | None, int]:
+    return {_day(partition): slot for partition, slot in marker["slots"].items()}

@@ -1,6 +1,7 @@
 """File listings and small JSON markers, on any file system that Spark can reach."""
 
 import json
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a path names an existing folder."""
-    file_system, target = _locate(spark, path)
-    return file_system.isDirectory(target)
-
-
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly within a folder that is known to hold few entries."""
+    """The names directly within a folder that is known to hold few entries, if it exists."""
     file_system, target = _locate(spark, folder)
+    if not file_system.exists(target):
+        return []
     return [entry.getPath().getName() for entry in file_system.listStatus(target)]
 
 
@@ -47,7 +44,16 @@ def write_marker(spark: SparkSession, path: str, content: dict) -> None:
 
 def read_marker(spark: SparkSession, path: str) -> dict:
     """A marker's content. One that is missing, or was cut off while being written, is empty."""
-    file_system, target = _locate(spark, path)
+    return _read_json(*_locate(spark, path))
+
+
+def read_markers(spark: SparkSession, folder: str, names: Sequence[str]) -> list[dict]:
+    """The contents of several markers in one folder."""
+    file_system, target = _locate(spark, folder)
+    return [_read_json(file_system, target.suffix(f"/{name}")) for name in names]
+
+
+def _read_json(file_system: JavaObject, target: JavaObject) -> dict:
     if not file_system.exists(target):
         return {}
     stream = file_system.open(target)

@@ -28,6 +28,11 @@ class Layers:
         """The usual names behind a prefix such as ``staging_`` or a catalog such as ``shop.``."""
         return cls(*(prefix + name for name in cls().tables), location)
 
+    def in_catalog(self, catalog: str) -> "Layers":
+        """The same schemas and tables within a named catalog."""
+        names = (".".join([catalog, *name.split(".")[-2:]]) for name in self.tables)
+        return Layers(*names, self.location)
+
     @property
     def tables(self) -> tuple[str, ...]:
         """All four names, from bronze to gold."""

@@ -1,29 +1,61 @@
-"""Parquet catalog tables that stay readable while they are replaced.
+"""Catalog tables that keep their format and partitioning, and stay readable while replaced.
 
 ``saveAsTable(mode="overwrite")`` drops a table before it computes the new rows, so a failure leaves
-nothing. Here a table alternates between two folders in its schema's location. New rows go to the
-folder that is not in use, and the catalog is pointed at it only once they are complete. The switch
-moves no data, which matters on object stores.
+nothing. Here a Parquet or ORC table alternates between two folders in its schema's location. New
+rows go to the folder that is not in use, and the catalog is pointed at it only once they are
+complete. The switch moves no data, which matters on object stores. Tables of other formats or in
+other catalogs are replaced by their catalog's own means.
 
 A marker in each folder describes its content. It lets a new process find the tables again where
 the catalog lasts only as long as the session.
 """
 
-import json
 import logging
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import dropwhile, takewhile
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopstrata.sources.files import entry_names, path_exists, read_marker, write_marker
+from shopstrata.session import materialize, settings_applied
+from shopstrata.sources.files import entry_names, path_exists, read_markers, write_marker
 
 log = logging.getLogger(__name__)
 
+Transform = Callable[[DataFrame], DataFrame]
+
+# Partitions lie in numbered folders, so that a new version of one can be written beside the old.
+SLOT = "_slot"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_SESSION_CATALOG = "spark_catalog"
+_FILE_FORMATS = ("parquet", "orc")
 _FOLDER_SUFFIXES = ("blue", "green")
-_MARKER = "_table.json"
+# Markers alternate as well, so that one cut off while being written leaves the one before.
+_MARKERS = ("_table.json", "_table.other.json")
+_VERSION_PROPERTY = "shopstrata.version"
+
+_PARTITIONED_WRITE_SETTINGS = {
+    # Without these, a partition of any size would be written by one task.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Opening a file costs more than a small day's rows, so even a tiny write keeps all cores busy.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+}
+
+
+@dataclass(frozen=True)
+class Layout:
+    """What the catalog says about a table."""
+
+    format: str
+    partition_columns: tuple[str, ...] = ()
+    folder: str = ""
+    version: int = 0
 
 
 class MissingTableError(LookupError):
@@ -45,6 +77,12 @@ def _column_list(schema: StructType) -> str:
     )
 
 
+def require_catalog(spark: SparkSession, catalog: str) -> None:
+    """Raise a ValueError unless the session has a table catalog of that name."""
+    if catalog != _SESSION_CATALOG and not spark.conf.get(f"spark.sql.catalog.{catalog}", None):
+        raise ValueError(f"There is no catalog named {catalog}")
+
+
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
     """Create a schema unless it exists; without a location it lies in Spark's warehouse folder."""
     place = f" LOCATION {_literal(location)}" if location else ""
@@ -61,13 +99,19 @@ def register_stored_tables(spark: SparkSession, schema: str) -> None:
 
 
 class Table:
-    """A table named ``schema.table`` or ``catalog.schema.table``, with one writer at a time."""
+    """A table named ``schema.table`` or ``catalog.schema.table``, with one writer at a time.
+
+    Args:
+        sort_by: Orders the rows within each file of a partitioned table, so that a filter on these
+            columns skips pages.
+    """
 
     partition_columns: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, sort_by: Sequence[str] = ()):
         self.spark = spark
         self.name = name
+        self.sort_by = sort_by
         self.schema_name, _, self.short_name = name.rpartition(".")
         if not self.schema_name:
             raise ValueError(f"The table name {name!r} needs a schema")
@@ -76,12 +120,12 @@ class Table:
         """Whether the table exists, registering it if an earlier process left it on storage."""
         if self.spark.catalog.tableExists(quoted(self.name)):
             return True
-        if not self.spark.catalog.databaseExists(quoted(self.schema_name)):
+        if not (self._in_session_catalog() and self._schema_exists()):
             return False
         written = {folder: marker for folder, marker in self._markers().items() if marker}
         if written:
             newest = max(written, key=lambda folder: written[folder]["version"])
-            self._register(newest, written[newest]["columns"], written[newest]["partitioned_by"])
+            self._register(newest, written[newest])
         return bool(written)
 
     def read(self) -> DataFrame:
@@ -90,42 +134,60 @@ class Table:
         self.spark.catalog.refreshTable(quoted(self.name))
         return self.spark.table(quoted(self.name))
 
-    def location(self) -> str:
-        """The folder that holds the table's current rows."""
-        self._require()
-        return self._description()["location"]
+    def layout(self) -> Layout:
+        """How the table is stored. A missing one would get the session's default format."""
+        if not self.exists():
+            return Layout(self.spark.conf.get("spark.sql.sources.default").lower())
+        lines = self.spark.sql(f"DESCRIBE EXTENDED {quoted(self.name)}").collect()
+
+        def section(title: str) -> dict[str, str]:
+            rest = dropwhile(lambda line: line.col_name != title, lines)
+            own = takewhile(lambda line: line.col_name, rest)
+            return {name: value for name, value, _ in own if not name.startswith("# ")}
+
+        details = section("# Detailed Table Information")
+        version = re.search(rf"{_VERSION_PROPERTY}=(\d+)", details.get("Table Properties", ""))
+        return Layout(
+            details.get("Provider", "").lower(),
+            tuple(section("# Partition Information")),
+            details.get("Location", "").removesuffix(f"/{SLOT}=0"),
+            int(version[1]) if version else 0,
+        )
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, arrange: Transform | None = None) -> int:
         """Create the table or replace its rows and columns; returns the number of rows written.
 
-        ``rows`` may be computed from the table itself. If the write fails, nothing changes.
+        An existing table keeps its format, and those partition columns that ``rows`` still has.
+        ``rows`` may be computed from the table itself. If computing them fails, nothing changes.
+
+        Args:
+            arrange: Distributes a partitioned table's rows over tasks, and thereby over files.
         """
-        in_use = self._description()["location"] if self.exists() else ""
-        markers = self._markers()
-        blue, green = markers
-        folder = green if in_use.endswith(f".{_FOLDER_SUFFIXES[0]}") else blue
-
-        with self._writer(rows) as (writer, written):
-            writer.option("partitionOverwriteMode", "static").parquet(
-                folder, mode="overwrite", partitionBy=list(self.partition_columns)
-            )
-        version = 1 + max(marker.get("version", 0) for marker in markers.values())
-        self._publish(folder, rows.schema, version)
-        row_count = written.get["rows"]
+        layout = self.layout()
+        kept = [column for column in layout.partition_columns if column in rows.columns]
+        partitioned_by = list(self.partition_columns or kept)
+        if lost := set(layout.partition_columns) - set(partitioned_by):
+            log.warning("%s is no longer partitioned by %s", self.name, ", ".join(sorted(lost)))
+        if layout.format in _FILE_FORMATS and self._in_session_catalog():
+            row_count = self._replace_folder(rows, layout, partitioned_by, arrange)
+        else:
+            row_count = self._replace_through_catalog(rows, layout.format, partitioned_by)
         log.info("Replaced %s with %d rows", self.name, row_count)
         return row_count
 
     def create_if_missing(self, schema: StructType) -> None:
         """Create the table without rows unless it exists."""
         if not self.exists():
-            blue, _ = self._markers()
-            self._publish(blue, schema, version=1)
+            blue, _ = self._folders()
+            marker = _marker(schema, "parquet", self.partition_columns)
+            self._publish(blue, marker | {"slots": {}})
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, creating the table if it is missing; returns the number of rows added."""
         if not self.exists():
             return self.replace(rows)
-        if self.is_stream_sink():
+        in_own_files = self._in_session_catalog() and self.layout().format in _FILE_FORMATS
+        if in_own_files and self.is_stream_sink():
             raise ValueError(f"Readers of {self.name} see only the rows that its stream writes")
         with self._writer(rows.select(self._schema().names)) as (writer, written):
             writer.insertInto(quoted(self.name))
@@ -135,26 +197,87 @@ class Table:
 
     def link(self, path: str, schema: StructType) -> None:
         """Make existing Parquet files readable under this name. They are not copied or changed."""
-        self._register(path, _column_list(schema), [])
+        self._register(path, _marker(schema, "parquet", []) | {"version": 0})
 
     def own_folder(self) -> str:
         """The table's location, after making sure that it may be changed in place."""
-        folder = self.location()
-        marker = read_marker(self.spark, f"{folder}/{_MARKER}")
-        if marker.get("partitioned_by") != list(self.partition_columns):
-            layout = ", ".join(self.partition_columns) or "no column"
-            raise ValueError(f"{self.name} was not written as a table partitioned by {layout}")
-        return folder
+        return self._own_version()[0]
 
     def is_stream_sink(self) -> bool:
         """Whether Spark's file sink owns the table. Readers then see only the files in its log."""
         return path_exists(self.spark, f"{self.own_folder()}/_spark_metadata")
 
+    def _own_version(self) -> tuple[str, dict]:
+        """The table's folder and marker. The catalog catches up if a writer stopped in between."""
+        self._require()
+        layout = self.layout()
+        marker = self._newest_marker(layout.folder)
+        if marker.get("partitioned_by") != list(self.partition_columns):
+            columns = ", ".join(self.partition_columns) or "no column"
+            raise ValueError(f"{self.name} was not written as a table partitioned by {columns}")
+        if self.partition_columns and marker["version"] != layout.version:
+            self._register(layout.folder, marker)
+        return layout.folder, marker
+
     @contextmanager
-    def _writer(self, rows: DataFrame) -> Iterator[tuple[DataFrameWriter, Observation]]:
-        """A writer for ``rows`` that counts them as they pass, which saves reading them back."""
-        written = Observation()
-        yield rows.observe(written, F.count("*").alias("rows")).write, written
+    def _writer(
+        self,
+        rows: DataFrame,
+        partitioned_by: Sequence[str] = (),
+        slot: Column | None = None,
+        arrange: Transform | None = None,
+    ) -> Iterator[tuple[DataFrameWriter, Observation]]:
+        """A writer that notes the ``rows`` and ``partitions`` as they pass, to save reading back.
+
+        A small partition gets one file, and a large one is split over many tasks and files.
+        """
+        written, row_count = Observation(), F.count("*").alias("rows")
+        if not partitioned_by:
+            yield rows.observe(written, row_count).write, written
+            return
+        arranged = arrange(rows) if arrange else rows.hint("rebalance", *partitioned_by)
+        partitioned_by = [SLOT, *partitioned_by]
+        arranged = arranged.withColumn(SLOT, slot).sortWithinPartitions(
+            *partitioned_by, *self.sort_by
+        )
+        value = F.coalesce(F.col(partitioned_by[-1]).cast("string"), F.lit(NULL_PARTITION))
+        observed = arranged.observe(written, row_count, F.collect_set(value).alias("partitions"))
+        with settings_applied(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS):
+            yield observed.write.partitionBy(*partitioned_by), written
+
+    def _replace_folder(
+        self, rows: DataFrame, layout: Layout, partitioned_by: list[str], arrange: Transform | None
+    ) -> int:
+        blue, green = self._folders()
+        folder = green if layout.folder.endswith(f".{_FOLDER_SUFFIXES[0]}") else blue
+        with self._writer(rows, partitioned_by, F.lit(0), arrange) as (writer, written):
+            writer.save(folder, layout.format, "overwrite", partitionOverwriteMode="static")
+        marker = _marker(rows.schema, layout.format, partitioned_by)
+        if [dict(rows.dtypes)[column] for column in partitioned_by] == ["date"]:
+            marker["slots"] = dict.fromkeys(written.get["partitions"], 0)
+        self._publish(folder, marker)
+        return written.get["rows"]
+
+    def _replace_through_catalog(
+        self, rows: DataFrame, table_format: str, partitioned_by: list[str]
+    ) -> int:
+        name = quoted(self.name)
+        if self._in_session_catalog():
+            # This catalog empties a table first, so the rows are computed before it is touched.
+            rows = materialize(rows)
+        if self.exists() and sorted(self.read().dtypes) == sorted(rows.dtypes):
+            with settings_applied(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+                rows.select(self._schema().names).write.insertInto(name, overwrite=True)
+        else:
+            rows.write.saveAsTable(name, table_format, "overwrite", partitioned_by or None)
+        return self.read().count()
+
+    def _in_session_catalog(self) -> bool:
+        catalog = self.schema_name.rpartition(".")[0] or self.spark.catalog.currentCatalog()
+        return catalog.lower() == _SESSION_CATALOG
+
+    def _schema_exists(self) -> bool:
+        return self.spark.catalog.databaseExists(quoted(self.schema_name))
 
     def _schema(self) -> StructType:
         return self.spark.table(quoted(self.name)).schema
@@ -163,40 +286,68 @@ class Table:
         if not self.exists():
             raise MissingTableError(f"The table {self.name} does not exist")
 
-    def _description(self) -> dict:
-        (described,) = self.spark.sql(f"DESCRIBE EXTENDED {quoted(self.name)} AS JSON").first()
-        return json.loads(described)
+    def _folders(self) -> list[str]:
+        root = self.spark.catalog.getDatabase(quoted(self.schema_name)).locationUri
+        return [f"{root}/{self.short_name.lower()}.{suffix}" for suffix in _FOLDER_SUFFIXES]
 
     def _markers(self) -> dict[str, dict]:
-        root = self.spark.catalog.getDatabase(quoted(self.schema_name)).locationUri
-        folders = [f"{root}/{self.short_name.lower()}.{suffix}" for suffix in _FOLDER_SUFFIXES]
-        return {folder: read_marker(self.spark, f"{folder}/{_MARKER}") for folder in folders}
+        return {folder: self._newest_marker(folder) for folder in self._folders()}
+
+    def _newest_marker(self, folder: str) -> dict:
+        markers = read_markers(self.spark, folder, _MARKERS)
+        return max(markers, key=lambda marker: marker.get("version", 0))
 
-    def _publish(self, folder: str, schema: StructType, version: int) -> None:
-        columns, partitioned_by = _column_list(schema), list(self.partition_columns)
-        marker = {"version": version, "columns": columns, "partitioned_by": partitioned_by}
-        write_marker(self.spark, f"{folder}/{_MARKER}", marker)
-        self._register(folder, columns, partitioned_by)
+    def _publish(self, folder: str, marker: dict) -> None:
+        """Make what a marker describes the table's next version."""
+        version = 1 + max(earlier.get("version", 0) for earlier in self._markers().values())
+        name = _MARKERS[marker.get("name") == _MARKERS[0]]
+        marker = marker | {"version": version, "name": name}
+        write_marker(self.spark, f"{folder}/{name}", marker)
+        self._register(folder, marker)
 
-    def _register(self, folder: str, columns: str, partitioned_by: list[str]) -> None:
-        """Point the catalog at a folder. The tables are external, so this touches no data."""
+    def _register(self, folder: str, marker: dict) -> None:
+        """Point the catalog at a folder. The tables are external, so this touches no data.
+
+        A partitioned table is set up under another name first, so that none is seen half done.
+        """
         spark, name = self.spark, quoted(self.name)
+        columns, partitioned_by = marker["columns"], marker["partitioned_by"]
+        table_format = marker.get("format", "parquet")
         replacing = spark.catalog.tableExists(name)
-        if replacing and not partitioned_by and "partition_columns" not in self._description():
-            if _column_list(self._schema()) == columns:
+        if replacing and not partitioned_by and _column_list(self._schema()) == columns:
+            layout = self.layout()
+            if layout.format == table_format and not layout.partition_columns:
                 spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
                 return
 
         entry = quoted(f"{self.name}__next") if replacing or partitioned_by else name
-        layout = f"PARTITIONED BY ({', '.join(map(quoted, partitioned_by))})"
+        place = f"LOCATION {_literal(folder)}"
+        if partitioned_by:
+            partitioning = ", ".join(map(quoted, partitioned_by))
+            place = f"PARTITIONED BY ({partitioning}) LOCATION {_literal(f'{folder}/{SLOT}=0')}"
         spark.sql(f"DROP TABLE IF EXISTS {entry}")
         spark.sql(
-            f"CREATE TABLE {entry} ({columns}) USING parquet {layout if partitioned_by else ''} "
-            f"LOCATION {_literal(folder)}"
+            f"CREATE TABLE {entry} ({columns}) USING {table_format} {place} "
+            f"TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{marker['version']}')"
         )
-        if partitioned_by:
+        if partitioned_by and "slots" not in marker:
             spark.catalog.recoverPartitions(entry)
+        elif partitioned_by and marker["slots"]:
+            (column,) = partitioned_by
+            partitions = [_partition(folder, column, *slot) for slot in marker["slots"].items()]
+            spark.sql(f"ALTER TABLE {entry} ADD {' '.join(partitions)}")
         if entry != name:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
             within_catalog = ".".join(self.name.split(".")[-2:])
             spark.sql(f"ALTER TABLE {entry} RENAME TO {quoted(within_catalog)}")
+
+
+def _marker(schema: StructType, table_format: str, partitioned_by: Sequence[str]) -> dict:
+    columns = _column_list(schema)
+    return {"columns": columns, "format": table_format, "partitioned_by": list(partitioned_by)}
+
+
+def _partition(folder: str, column: str, value: str, slot: int) -> str:
+    stated = "null" if value == NULL_PARTITION else _literal(value)
+    path = f"{folder}/{SLOT}={slot}/{column}={value}"
+    return f"PARTITION ({quoted(column)} = {stated}) LOCATION {_literal(path)}"

@@ -2,15 +2,23 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from shopstrata.schemas import ARRIVALS
 from shopstrata.sources.arrivals import in_arrival_order
 
 # A backlog is worked off in batches of this size rather than all at once.
 MAX_BATCH_BYTES = 64 * 1024**3
+# Spark skips files that are much older than the newest it has seen. A file that is moved in late
+# keeps its time, so no age may be too great.
+_ANY_AGE = "3650000d"
+
+
+def every_file(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
+    """A reader that takes each file of a folder once, however old it is when it lands."""
+    return spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=_ANY_AGE)
 
 
 @dataclass(frozen=True)
@@ -27,14 +35,7 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         """The arrivals as a stream."""
-        reader = self.spark.readStream.option("maxBytesPerTrigger", self.max_batch_bytes)
-        return reader.schema(ARRIVALS).parquet(self.path)
-
-    def recent(self, age: timedelta = timedelta(days=2)) -> DataFrame:
-        """The latest deliveries as a batch, from which a starting stream learns its hot keys."""
-        since = (datetime.now(UTC) - age).strftime("%Y-%m-%dT%H:%M:%S")
-        reader = self.spark.read.options(modifiedAfter=since, timeZone="UTC")
-        return reader.schema(ARRIVALS).parquet(self.path)
+        return every_file(self.spark, self.max_batch_bytes).schema(ARRIVALS).parquet(self.path)
 
     def replay(self, arrivals: DataFrame, catch_up: Callable[[], None], waves: int = 3) -> None:
         """Deliver a log of arrivals in order, wave by wave, calling ``catch_up`` after each."""

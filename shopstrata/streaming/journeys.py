@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopstrata.analytics.journeys import CART_LIFETIME
-from shopstrata.functions.clock import day_of, slice_of
+from shopstrata.functions.clock import date_literal, day_of, slice_of
 from shopstrata.functions.events import CART, PURCHASE, is_type, is_valid
 from shopstrata.operators.skew import lookup_join, many_to_many_join
 from shopstrata.plans.silver import EVENT_DATE, with_event_date
 from shopstrata.plans.visits import SESSION_COLUMNS, SESSION_GAP, activity_spans, merge_spans
 from shopstrata.session import cached
-from shopstrata.sources.daily_tables import BATCH_ID, DailyTable, days_in, is_among, with_batch_id
+from shopstrata.sources.daily_tables import BATCH_ID, DailyTable, days_in, with_batch_id
 from shopstrata.streaming.inbox import Inbox
 from shopstrata.streaming.sinks import Streams
 
@@ -33,25 +33,39 @@ def maintain_sessions(
     """Keep a table of user sessions, stored by the ``start_date`` of each.
 
     A late event can extend a session or join two, which Spark's session windows allow only within
-    a watermark. So the table itself is the state: the days that hold a session near a batch's
-    events are merged with those events, and all other days stay as they are.
+    a watermark. So the table itself is the state. A batch's events are merged with the nearby
+    sessions of their own users, and only the days that hold these or the events are rewritten.
     """
     events = inbox.stream().where(is_valid("user_id"))
     stored = DailyTable(inbox.spark, table, "start_date")
     stored.create_if_missing(_as_stored(activity_spans(events, gap=gap), gap).schema)
 
     def merge_batch(batch: DataFrame, name: str) -> None:
-        stored.finish_rewrite()
+        stored.catch_up()
         event_days = days_in(batch, day_of("event_time"))
+        if not event_days:
+            return
+        users = batch.select("user_id").distinct()
+
+        def join_users(sessions: DataFrame, how: str) -> DataFrame:
+            return lookup_join(sessions, users, ["user_id"], how)
+
         # Few sessions reach beyond the next day, so file statistics let this skip nearly all rows.
-        long_sessions = stored.read().where(F.col("days_reached") > 1)
-        reached = F.explode(F.sequence("start_date", F.date_add("start_date", "days_reached")))
-        reaching = long_sessions.withColumn("day", reached).where(is_among("day", event_days))
-        days = _days_around(event_days, gap) | days_in(reaching, "start_date")
+        last_open_day = F.date_add("start_date", "days_reached")
+        reaching = stored.read().where(
+            (F.col("days_reached") > 1)
+            & (F.col("start_date") <= date_literal(max(event_days)))
+            & (last_open_day >= date_literal(min(event_days)))
+        )
+        nearby = stored.read_days(_days_around(event_days, gap)).unionByName(reaching)
+        own = join_users(nearby.select("user_id", "start_date"), "left_semi")
+        days = event_days | days_in(own, "start_date")
 
         def merged(sessions: DataFrame) -> DataFrame:
-            spans = sessions.unionByName(_as_stored(activity_spans(batch, gap=gap), gap))
-            return _as_stored(merge_spans(spans, gap), gap)
+            new_spans = _as_stored(activity_spans(batch, gap=gap), gap)
+            spans = join_users(sessions, "left_semi").unionByName(new_spans)
+            others = join_users(sessions, "left_anti")
+            return _as_stored(merge_spans(spans, gap), gap).unionByName(others)
 
         stored.rewrite_days(days, merged, once_for=name)
 
@@ -68,9 +82,10 @@ def _as_stored(sessions: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _days_around(days: set[date], distance: timedelta) -> set[date]:
-    """The days that come within ``distance`` of any of ``days``."""
+    """The days that come within ``distance`` of any of ``days``, as far as the calendar goes."""
     reach = math.ceil(distance / timedelta(days=1))
-    return {day + timedelta(days=step) for day in days for step in range(-reach, reach + 1)}
+    numbers = {day.toordinal() + step for day in days for step in range(-reach, reach + 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
 
 
 def match_carts_to_purchases(
@@ -90,7 +105,6 @@ def match_carts_to_purchases(
     matches.create_if_missing(StructType.fromDDL(_MATCH_TABLE))
 
     def match_batch(batch: DataFrame, name: str) -> None:
-        received.finish_rewrite()
         days = days_in(batch, EVENT_DATE)
         nearby = _days_around(days, lifetime)
         stored = received.read_days(nearby).where(F.col(BATCH_ID) != name).drop(BATCH_ID)

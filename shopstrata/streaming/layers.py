@@ -4,56 +4,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopstrata.functions.money import to_cents
+from shopstrata.functions.money import MONEY_TALLIES, money_tallies
 from shopstrata.operators.skew import lookup_join
 from shopstrata.plans.gold import GOLD_KEY, purchases, sales_measures, with_sale_date
 from shopstrata.plans.silver import EVENT_DATE, enrich, valid_events, with_event_date
 from shopstrata.schemas import EVENT_COLUMNS, EVENTS
-from shopstrata.sources.csv_files import read_typed
-from shopstrata.sources.daily_tables import BATCH_ID, DailyTable, days_in, is_among
+from shopstrata.session import cached
+from shopstrata.sources.csv_files import stream_typed
+from shopstrata.sources.daily_tables import BATCH_ID, DailyTable, days_in, is_among, with_batch_id
 from shopstrata.sources.tables import Table
-from shopstrata.streaming.inbox import MAX_BATCH_BYTES, Inbox
+from shopstrata.streaming.inbox import Inbox, every_file
 from shopstrata.streaming.sinks import Streams
 
-_TALLY_TABLE = f"""
-    sale_date DATE, category STRING, user_id BIGINT,
-    units BIGINT, amounts BIGINT, orders BIGINT, buyers BIGINT, {BATCH_ID} STRING
+_BUYER_TABLE = f"sale_date DATE, category STRING, user_id BIGINT, {BATCH_ID} STRING"
+_TOTAL_TABLE = f"""
+    sale_date DATE, category STRING, exact_sum DECIMAL(38, 9), huge_sum DOUBLE,
+    amounts BIGINT, orders BIGINT, buyers BIGINT, {BATCH_ID} STRING
 """
 
 
 def ingest_files(streams: Streams, spark: SparkSession, landing_folder: str, table: str) -> None:
     """Append each event file of a landing folder to bronze, once, with its ``file_name``."""
-    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    streams.append(read_typed(spark, landing_folder, EVENTS, reader), Table(spark, table))
+    events = stream_typed(spark, every_file(spark), landing_folder, EVENTS)
+    streams.append(events, Table(spark, table))
 
 
 def enrich_events(streams: Streams, inbox: Inbox, products: DataFrame, table: str) -> None:
-    """Append valid arrivals to silver, with their ``arrival_id``."""
-    silver = enrich(inbox.stream().drop("arrived_at"), products, profile=inbox.recent())
-    others = [name for name in silver.columns if name != "arrival_id"]
-    streams.append(silver.select("arrival_id", *others), Table(inbox.spark, table))
+    """Append valid arrivals to silver, stored by day, with their ``arrival_id``.
+
+    Each batch is joined on its own, so that it is salted for the products that are hot in it.
+    """
+
+    def silver_rows(arrivals: DataFrame) -> DataFrame:
+        rows = with_event_date(enrich(arrivals.drop("arrived_at"), products))
+        return rows.select("arrival_id", *[name for name in rows.columns if name != "arrival_id"])
+
+    silver = DailyTable(inbox.spark, table, EVENT_DATE)
+    silver.create_if_missing(with_batch_id(silver_rows(inbox.stream())).schema)
+
+    def add_batch(batch: DataFrame, name: str) -> None:
+        silver.append_once(silver_rows(batch), days_in(with_event_date(batch), EVENT_DATE), name)
+
+    streams.for_each_batch(valid_events(inbox.stream()), silver, add_batch)
 
 
 def maintain_gold(streams: Streams, inbox: Inbox, products: DataFrame, table: str) -> None:
     """Keep daily sales by category current, with buyer counts that are exact across batches.
 
     Who has bought must be remembered for every day, since no purchase is too late. That grows with
-    the data, so it is kept by day in ``<table>_buyers`` and not in a state store. Each batch adds
-    its tallies there, counting only buyers who are new, and its days are then summed up again.
+    the data, so it is kept by day in ``<table>_buyers`` and not in a state store. Each batch reads
+    it once to find its new buyers, and adds its unrounded figures to ``<table>_totals``.
     """
-    tallies = DailyTable(inbox.spark, f"{table}_buyers", "sale_date")
-    tallies.create_if_missing(StructType.fromDDL(_TALLY_TABLE))
+    buyers = DailyTable(inbox.spark, f"{table}_buyers", "sale_date")
+    buyers.create_if_missing(StructType.fromDDL(_BUYER_TABLE))
+    totals = Table(inbox.spark, f"{table}_totals")
+    totals.create_if_missing(StructType.fromDDL(_TOTAL_TABLE))
+
+    def gold_rows() -> DataFrame:
+        return _sum_tallies(totals.read()).select(*GOLD_KEY, *sales_measures())
+
     gold = DailyTable(inbox.spark, table, "sale_date")
-    gold.create_if_missing(_sum_tallies(tallies.read()).schema)
+    gold.create_if_missing(gold_rows().schema)
 
     def add_batch(batch: DataFrame, name: str) -> None:
-        tallies.finish_rewrite()
         days = days_in(with_sale_date(batch), "sale_date")
-        counted = tallies.read_days(days).where((F.col("buyers") == 1) & (F.col(BATCH_ID) != name))
-        users = batch.select("user_id").distinct()
-        known = lookup_join(counted.select(*GOLD_KEY, "user_id"), users, ["user_id"], "left_semi")
-        tallies.append_once(_tally(with_sale_date(enrich(batch, products)), known), days, name)
-        gold.overwrite_days(days, _sum_tallies(tallies.read_days(days)))
+        of_other_batches = ~F.col(BATCH_ID).eqNullSafe(name)
+        counted = buyers.read_days(days).where(of_other_batches).drop(BATCH_ID)
+        known = lookup_join(counted, batch.select("user_id").distinct(), ["user_id"], "left_semi")
+        with cached(_tally(with_sale_date(enrich(batch, products)), known)) as tallies:
+            new_buyers = tallies.where(F.col("buyers") == 1).select(*GOLD_KEY, "user_id")
+            buyers.append_once(new_buyers, days, name)
+            # The latest batch's figures are kept apart, so that they are replaced if it comes again.
+            earlier = with_batch_id(_sum_tallies(totals.read().where(of_other_batches)))
+            totals.replace(earlier.unionByName(with_batch_id(_sum_tallies(tallies), name)))
+        gold.overwrite_days(days, gold_rows())
 
     streams.for_each_batch(purchases(valid_events(inbox.stream())), gold, add_batch)
 
@@ -66,8 +90,7 @@ def _tally(sales: DataFrame, known_buyers: DataFrame) -> DataFrame:
         sales.unionByName(known_buyers, allowMissingColumns=True)
         .groupBy(*GOLD_KEY, "user_id")
         .agg(
-            F.sum(to_cents("amount")).alias("units"),
-            F.count("amount").alias("amounts"),
+            *money_tallies("amount"),
             orders.alias("orders"),
             is_new_buyer.cast("bigint").alias("buyers"),
         )
@@ -76,8 +99,8 @@ def _tally(sales: DataFrame, known_buyers: DataFrame) -> DataFrame:
 
 
 def _sum_tallies(tallies: DataFrame) -> DataFrame:
-    sums = [F.sum(tally).alias(tally) for tally in ("units", "amounts", "orders", "buyers")]
-    return tallies.groupBy(*GOLD_KEY).agg(*sums).select(*GOLD_KEY, *sales_measures())
+    sums = [F.sum(tally).alias(tally) for tally in (*MONEY_TALLIES, "orders", "buyers")]
+    return tallies.groupBy(*GOLD_KEY).agg(*sums)
 
 
 def drop_resends(streams: Streams, inbox: Inbox, history: DataFrame, table: str) -> None:
@@ -97,7 +120,7 @@ def drop_resends(streams: Streams, inbox: Inbox, history: DataFrame, table: str)
     output.create_if_missing(events.schema)
 
     def append_unseen(batch: DataFrame, _name: str) -> None:
-        output.finish_rewrite()
+        output.catch_up()
         days = days_in(batch, EVENT_DATE)
         earlier = history.where(is_among(EVENT_DATE, days)).select(batch.columns)
         known = output.read_days(days).unionByName(earlier)

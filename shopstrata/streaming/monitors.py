@@ -1,20 +1,23 @@
 """Live figures about the incoming events.
 
-The state of these aggregates is one row per period and category, whatever the traffic.
+No event is too late, so every period stays open. The figures are therefore kept in their tables alone,
+to which each batch adds its own, and no state store grows. Each batch is also joined on its own, and
+so is salted for the products that are hot in it.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.functions.clock import day_of, hour_of
-from shopstrata.functions.events import EVENT_TYPES, is_type, is_valid
+from shopstrata.functions.clock import date_literal, day_of, hour_of
+from shopstrata.functions.events import EVENT_TYPES, is_sale, is_type, is_valid
 from shopstrata.functions.money import sum_or_zero, total_money
-from shopstrata.plans.gold import GOLD_KEY, purchases, with_sale_date
+from shopstrata.plans.gold import GOLD_KEY, with_sale_date
 from shopstrata.plans.silver import enrich, join_products
-from shopstrata.sources.daily_tables import DailyTable
-from shopstrata.sources.tables import Table
+from shopstrata.session import cached
+from shopstrata.sources.daily_tables import DailyTable, days_in, with_batch_id
+from shopstrata.sources.tables import Transform
 from shopstrata.streaming.inbox import Inbox
 from shopstrata.streaming.sinks import Streams
 
@@ -23,10 +26,18 @@ CLOSING_DELAY = timedelta(hours=2)
 MAX_INVALID_PERCENT = 2
 
 
-def _arriving_sales(inbox: Inbox, products: DataFrame) -> DataFrame:
-    """The stream of valid purchases, with their product details and ``sale_date``."""
-    profile = purchases(inbox.recent())
-    return with_sale_date(enrich(purchases(inbox.stream()), products, profile=profile))
+def _add_figures(table: DailyTable, figures: DataFrame, add_up: Transform, batch_name: str) -> None:
+    """Add a batch's figures to those of their days, unless that was done before a stop."""
+    with cached(add_up(figures)) as totals:
+        table.rewrite_days(
+            days_in(totals, table.day_column),
+            lambda stored: add_up(stored.unionByName(totals)),
+            once_for=batch_name,
+        )
+
+
+def _sums(*counts: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in counts]
 
 
 def close_days(
@@ -41,17 +52,30 @@ def close_days(
 
     Only ``arrived_at`` decides, so the outcome is the same whenever the stream happens to run.
     """
-    sales = _arriving_sales(inbox, products)
     closes_at = F.date_add("sale_date", 1).cast("timestamp_ntz") + F.lit(delay)
     on_time = F.col("arrived_at") < closes_at
-    totals = (
-        sales.where(on_time)
-        .groupBy(*GOLD_KEY)
-        .agg(F.count("*").alias("closed_orders"), total_money("amount").alias("closed_revenue"))
-    )
+
+    def figures(sales: DataFrame) -> DataFrame:
+        return enrich(sales.where(on_time), products).select(
+            *GOLD_KEY, F.lit(1).alias("closed_orders"), F.col("amount").alias("closed_revenue")
+        )
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        revenue = total_money("closed_revenue").alias("closed_revenue")
+        return rows.groupBy(*GOLD_KEY).agg(*_sums("closed_orders"), revenue)
+
+    sales = with_sale_date(inbox.stream().where(is_sale()))
     closed = DailyTable(inbox.spark, closed_table, "sale_date")
-    streams.upsert(totals, closed, ["category"])
-    streams.append(sales.where(~on_time), Table(inbox.spark, late_table))
+    closed.create_if_missing(add_up(figures(sales)).schema)
+    late = DailyTable(inbox.spark, late_table, "sale_date")
+    late.create_if_missing(with_batch_id(enrich(sales, products)).schema)
+
+    def add_batch(batch: DataFrame, name: str) -> None:
+        _add_figures(closed, figures(batch), add_up, name)
+        latecomers = batch.where(~on_time)
+        late.append_once(enrich(latecomers, products), days_in(latecomers, "sale_date"), name)
+
+    streams.for_each_batch(sales, closed, add_batch)
 
 
 def closing_report(closed: DataFrame, late: DataFrame) -> DataFrame:
@@ -77,26 +101,40 @@ def track_sliding_sales(
     step: str = "15 minutes",
 ) -> None:
     """Keep orders, revenue and the greatest amount per category for windows of event time."""
-    windows = (
-        _arriving_sales(inbox, products)
-        .groupBy(F.window("event_time", length, step), "category")
-        .agg(
-            F.count("*").alias("orders"),
-            total_money("amount").alias("revenue"),
-            F.max("amount").alias("max_amount"),
+
+    def figures(sales: DataFrame) -> DataFrame:
+        return (
+            enrich(sales, products)
+            .select(F.window("event_time", length, step), "category", "amount")
+            .select(
+                F.col("window.start").alias("window_start"),
+                F.col("window.end").alias("window_end"),
+                "category",
+                F.lit(1).alias("orders"),
+                F.col("amount").alias("revenue"),
+                F.col("amount").alias("max_amount"),
+            )
         )
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "category",
-            "orders",
-            "revenue",
-            "max_amount",
-            day_of("window.start").alias("window_date"),
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        # A window around the calendar's first minutes starts before its first day.
+        window_date = F.greatest(day_of("window_start"), date_literal(date.min))
+        return (
+            rows.groupBy("window_start", "window_end", "category")
+            .agg(
+                *_sums("orders"),
+                total_money("revenue").alias("revenue"),
+                F.max("max_amount").alias("max_amount"),
+            )
+            .withColumn("window_date", window_date)
         )
-    )
+
+    sales = inbox.stream().where(is_sale())
     stored = DailyTable(inbox.spark, table, "window_date")
-    streams.upsert(windows, stored, ["window_start", "category"])
+    stored.create_if_missing(add_up(figures(sales)).schema)
+    streams.for_each_batch(
+        sales, stored, lambda batch, name: _add_figures(stored, figures(batch), add_up, name)
+    )
 
 
 def monitor_quality(
@@ -108,20 +146,29 @@ def monitor_quality(
 ) -> None:
     """Keep counts of flawed events per hour of arrival, and whether the hour ``passed``."""
     listed = products.select("product_id").distinct().withColumn("is_listed", F.lit(True))
-    is_unknown = F.col("product_id").isNotNull() & F.col("is_listed").isNull()
-    hours = (
-        join_products(inbox.stream(), listed, profile=inbox.recent())
-        .groupBy(hour_of("arrived_at").alias("arrival_hour"))
-        .agg(
-            F.count("*").alias("arrivals"),
-            F.count_if(~is_valid()).alias("invalid_rows"),
-            F.count_if(is_unknown).alias("unknown_products"),
-            F.count_if(~is_type(*EVENT_TYPES).eqNullSafe(True)).alias("odd_types"),
+    counted = {
+        "arrivals": F.lit(True),
+        "invalid_rows": ~is_valid(),
+        "unknown_products": F.col("product_id").isNotNull() & F.col("is_listed").isNull(),
+        "odd_types": ~is_type(*EVENT_TYPES).eqNullSafe(True),
+    }
+
+    def figures(arrivals: DataFrame) -> DataFrame:
+        return join_products(arrivals, listed).select(
+            hour_of("arrived_at").alias("arrival_hour"),
+            *[applies.cast("int").alias(name) for name, applies in counted.items()],
         )
-        .withColumn(
-            "passed", F.col("invalid_rows") * 100 <= F.col("arrivals") * max_invalid_percent
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        passed = F.col("invalid_rows") * 100 <= F.col("arrivals") * max_invalid_percent
+        return (
+            rows.groupBy("arrival_hour")
+            .agg(*_sums(*counted))
+            .withColumns({"passed": passed, "arrival_date": day_of("arrival_hour")})
         )
-        .withColumn("arrival_date", day_of("arrival_hour"))
-    )
+
     stored = DailyTable(inbox.spark, table, "arrival_date")
-    streams.upsert(hours, stored, ["arrival_hour"])
+    stored.create_if_missing(add_up(figures(inbox.stream())).schema)
+    streams.for_each_batch(
+        inbox.stream(), stored, lambda batch, name: _add_figures(stored, figures(batch), add_up, name)
+    )

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.plans.silver import EVENT_DATE
 from shopstrata.plans.visits import SESSION_COLUMNS
 from shopstrata.schemas import EVENT_COLUMNS, GOLD_COLUMNS
 from shopstrata.sources.daily_tables import BATCH_ID
@@ -58,7 +59,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, appended to as events arrive."""
     (silver,) = _replay(spark, data_dir, layers.enrich_events, ["products"], ["events_enriched"])
-    return silver
+    return silver.drop(BATCH_ID, EVENT_DATE)
 
 
 def stream_gold_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

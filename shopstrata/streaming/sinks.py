@@ -1,12 +1,11 @@
 """Starting streams that write to tables, such that a restart loses and repeats nothing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopstrata.session import cached, runs_on_one_machine, settings_applied, shuffle_partitions
-from shopstrata.sources.daily_tables import DailyTable
+from shopstrata.session import cached, runs_on_one_machine, settings_applied
 from shopstrata.sources.files import read_marker
 from shopstrata.sources.tables import Table
 
@@ -16,19 +15,14 @@ _PLAIN_FILE_MANAGER = (
 )
 
 
-def _stream_settings(spark: SparkSession, stateful: bool) -> dict[str, str]:
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """Settings that keep checkpoints cheap on a single machine. A cluster's own are left alone.
 
-    Every state partition writes files in every batch, and on a local disk the default checkpoint
-    writer starts several processes per file.
+    On a local disk the default checkpoint writer starts several processes per file.
     """
     if not runs_on_one_machine(spark):
         return {}
-    settings = {_FILE_MANAGER_SETTING: spark.conf.get(_FILE_MANAGER_SETTING, _PLAIN_FILE_MANAGER)}
-    if stateful:
-        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
-    return settings
+    return {_FILE_MANAGER_SETTING: spark.conf.get(_FILE_MANAGER_SETTING, _PLAIN_FILE_MANAGER)}
 
 
 class Streams:
@@ -54,17 +48,6 @@ class Streams:
             )
         self._start(rows.writeStream.format("parquet").option("path", table.own_folder()), table)
 
-    def upsert(self, aggregates: DataFrame, table: DailyTable, keys: Sequence[str]) -> None:
-        """After each batch, write a streaming aggregate's changed rows into their days."""
-
-        def write(changed: DataFrame, _batch_id: int) -> None:
-            with cached(changed):
-                table.upsert(changed, keys)
-
-        table.create_if_missing(aggregates.schema)
-        writer = aggregates.writeStream.outputMode("update").foreachBatch(write)
-        self._start(writer, table, stateful=True)
-
     def for_each_batch(
         self, rows: DataFrame, table: Table, write: Callable[[DataFrame, str], None]
     ) -> None:
@@ -97,8 +80,8 @@ class Streams:
     def _checkpoint(self, table: Table) -> str:
         return f"{self.checkpoints}/{table.name}"
 
-    def _start(self, writer: DataStreamWriter, table: Table, stateful: bool = False) -> None:
+    def _start(self, writer: DataStreamWriter, table: Table) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self._checkpoint(table)).trigger(**trigger)
-        with settings_applied(table.spark, _stream_settings(table.spark, stateful)):
+        with settings_applied(table.spark, _stream_settings(table.spark)):
             self._running.append(writer.start())

@@ -3,6 +3,9 @@
 from contextlib import contextmanager
 from unittest import mock
 
+from pyspark.sql import SparkSession
+
+from shopstrata.sources import tables
 from shopstrata.sources.daily_tables import DailyTable
 
 
@@ -11,7 +14,7 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_after(owner: type, method: str, calls: int = 1):
+def stop_after(owner: object, method: str, calls: int = 1):
     """Stop as soon as a method has run to its end a number of times."""
     original, finished = getattr(owner, method), []
 
@@ -25,14 +28,34 @@ def stop_after(owner: type, method: str, calls: int = 1):
         yield
 
 
-@contextmanager
 def stop_during_overwrite():
-    """Stop at the worst moment: the old files of the days are gone and the new ones not yet in."""
-    original = DailyTable._overwrite
+    """Stop when new days have been written but nothing points at them yet."""
+    write = DailyTable._write
 
-    def empty_then_stop(table, days, rows, _arrange=None):
-        original(table, days, rows.limit(0))
-        raise Stopped
+    def write_then_stop(*args):
+        written = write(*args)
+        if any(argument == "overwrite" for argument in args):
+            raise Stopped
+        return written
 
-    with mock.patch.object(DailyTable, "_overwrite", empty_then_stop):
-        yield
+    return mock.patch.object(DailyTable, "_write", write_then_stop)
+
+
+def stop_before_the_catalog_knows():
+    """Stop when a table's marker names a new version, but the catalog still has the old one."""
+    return stop_after(tables, "write_marker")
+
+
+def stop_within_the_catalog():
+    """Stop when the catalog has dropped a table's old entry and not yet renamed the new one."""
+    run = SparkSession.sql
+
+    def stop_at_rename(spark, text):
+        if " RENAME TO " in text:
+            raise Stopped
+        return run(spark, text)
+
+    return mock.patch.object(SparkSession, "sql", stop_at_rename)
+
+
+WHILE_PUBLISHING = [stop_during_overwrite, stop_before_the_catalog_knows, stop_within_the_catalog]

@@ -182,6 +182,16 @@ def test_the_incremental_commands_work_together(run, events, products, changes,
     assert run("reconcile") == 0
 
 
+@pytest.mark.parametrize("nightly", ["refresh", "refresh-inferred"])
+def test_the_nightly_job_leaves_layers_stored_by_day(run, events, products, csv_file, nightly):
+    late = csv_file("late.csv", EVENT_HEADER, f"{2**40},1,purchase,1,1.0,2024-01-01 09:00:00")
+    run("init-daily", late, products)
+    assert run(nightly, events, *[products] * (nightly == "refresh")) == 0
+    run("backfill", "2024-01-01", "2024-01-02")
+    run("apply-batch", late, "night-1")
+    assert run.revenue() == bag([("Toys", 6.25)])
+
+
 def test_commands_that_show_results(spark, run, events, products, odd_shop, capsys):
     arrivals, sketches = dataset_path(odd_shop, "event_arrivals"), f"{run.prefix}gold.sketches"
     run("refresh", events, products)

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from shopstrata import schemas
@@ -36,6 +37,23 @@ def test_the_nightly_load_reads_an_export_to_the_microsecond(spark, layers, tmp_
     assert bag(spark.table(layers.events)) == bag(events)
 
 
+def test_an_export_reads_alike_as_folder_pattern_or_single_files(spark, tmp_path):
+    folder = tmp_path / "two words"
+    types = ["view", "two\nlines", "cart"]
+    events = rows.events(spark, *[(1, 2, kind, 3, 0.0, "2024-03-10 02:30:00.5") for kind in types])
+    csv_files.export(events.coalesce(1), str(folder))
+    for path in (folder, folder / "*.csv", tmp_path):
+        assert bag(ingest.read_events(spark, str(path))) == bag(events)
+    assert bag(csv_files.read_inferred(spark, str(folder))) == bag(events)
+    files = [bag(ingest.read_events(spark, str(file))) for file in folder.glob("*.csv")]
+    assert files[0] + files[1] == bag(events) and sorted(map(len, files)) == [1, 2]
+
+
+def test_text_that_would_not_be_read_back_fails_the_export(spark, tmp_path):
+    with pytest.raises(SparkRuntimeException, match="NUL after a quote"):
+        csv_files.export(rows.products(spark, (1, 'a"\0b', "Toys", 1.0)), str(tmp_path))
+
+
 def test_exporting_again_leaves_no_earlier_rows(spark, tmp_path):
     csv_files.export(rows.products(spark, (1, "old", "", 1.0), (2, "old", "", 1.0)), str(tmp_path))
     csv_files.export(rows.products(spark, (3, "new", "", 1.0)), str(tmp_path))

@@ -14,7 +14,7 @@ from shopstrata.sources.daily_tables import DailyTable
 from tests import rows
 from tests.comparison import assert_same_table, exact
 from tests.rows import bag, failing
-from tests.stops import Stopped, stop_after, stop_during_overwrite
+from tests.stops import WHILE_PUBLISHING, Stopped, stop_after, stop_during_overwrite
 
 MEGABYTE = 1024 * 1024
 
@@ -121,6 +121,47 @@ def test_a_stopped_correction_still_reaches_the_day_that_the_event_left(spark, d
     _assert_equals_full_refresh(spark, daily, [moved, *HISTORY[1:]])
 
 
+@pytest.mark.parametrize("order", ["ABA", "BA", "BBAB"])
+def test_arrivals_give_the_same_events_in_any_order(spark, daily, order):
+    latest = (1, 1, "purchase", 1, 3.0, "2024-01-02 09:00")
+    received = {
+        "A": (11, "2024-02-01 10:00", 1, 1, "purchase", 1, 2.0, None),
+        "B": (10, "2024-02-01 11:00", *latest),
+    }
+    for name in order:
+        daily.merge_arrivals(rows.arrivals(spark, received[name]), publish=True)
+    _assert_equals_full_refresh(spark, daily, [latest, *HISTORY[1:]])
+
+
+@pytest.mark.parametrize("stop", WHILE_PUBLISHING)
+def test_a_stopped_merge_shows_a_moved_event_exactly_once(spark, daily, stop):
+    moved = (1, 1, "purchase", 1, 6.0, "2024-01-03 09:00")
+    daily.merge_arrivals(rows.arrivals(spark))
+    with stop(), pytest.raises(Stopped):
+        daily.merge_arrivals(rows.arrivals(spark, (10, "2024-02-01", *moved)))
+    assert bag(daily.events.read().select(*EVENT_COLUMNS)) in [
+        bag(rows.events(spark, first, *HISTORY[1:])) for first in (HISTORY[0], moved)
+    ]
+
+
+def test_a_change_that_is_logged_late_undoes_no_newer_one(spark, daily):
+    march = [
+        (1, "2024-03-01", "upsert", 1, "Kite", "Garden", 5.0),
+        (2, "2024-03-01", "delete", 2, None, None, None),
+    ]
+    january = [(2 + no, "2024-01-01", "upsert", no, "Old", "Old", 1.0) for no in (1, 2)]
+    for log in (march, january):
+        upsert_products(daily.products, rows.changes(spark, *log))
+    assert bag(daily.products.read()) == bag([(1, "Kite", "Garden", 5.0)])
+
+
+def test_an_edit_that_changes_nothing_rewrites_nothing(spark, daily):
+    before = _files(daily.silver)
+    edit = rows.changes(spark, (1, "2024-02-01", "upsert", 1, "Kite", "Toys", 5.0))
+    assert daily.apply_catalog_changes(edit) == 0
+    assert _files(daily.silver) == before
+
+
 def test_failed_merges_leave_the_tables_readable(spark, daily):
     with pytest.raises(SparkRuntimeException):
         daily.merge_arrivals(failing(rows.arrivals(spark)))

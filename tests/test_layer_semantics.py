@@ -110,15 +110,20 @@ def test_totals_of_empty_gold(events, products):
 
 
 @pytest.mark.parametrize(
-    ("amounts", "digits", "total", "mean"),
+    ("amounts", "total", "mean"),
     [
-        ([-2.01, 0.0], 2, -2.01, -1.01),
-        ([0.1] * 10, 2, 1.0, 0.1),
-        ([0.01, 0.0, 0.0], 2, 0.01, 0.0),
-        ([0.004, 0.004, 0.007], 3, 0.02, 0.01),
+        ([-2.01, 0.0], -2.01, -1.01),
+        ([0.1] * 10, 1.0, 0.1),
+        ([0.01, 0.0, 0.0], 0.01, 0.0),
+        ([0.004, 0.004, 0.007], 0.02, 0.01),
+        ([0.125] * 4, 0.5, 0.13),
+        ([0.014999999, 0.0, 0.0], 0.01, 0.0),
+        ([1e17, 0.25, -1e17], 0.25, 0.08),
+        ([1e30, 1.0], 1e30, 5e29),
+        ([None], None, None),
     ],
 )
-def test_money_is_exact_and_halves_go_away_from_zero(spark, products, amounts, digits, total, mean):
+def test_money_is_exact_and_halves_go_away_from_zero(spark, products, amounts, total, mean):
     sold = rows.events(spark, *[(1, 1, "purchase", 1, amount, "2024-01-01") for amount in amounts])
-    day = daily_sales(enrich(sold, products), digits).first()
+    day = daily_sales(enrich(sold, products)).first()
     assert (day.total_revenue, day.avg_order_value) == (total, mean)

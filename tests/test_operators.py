@@ -14,6 +14,7 @@ from shopstrata.operators.pairs import repeated_pairs
 from shopstrata.operators.ranking import running_totals, top_per_group
 from shopstrata.operators.skew import SALT, HotKeys, lookup_join, many_to_many_join, per_key
 from shopstrata.operators.timeline import along_timelines, asof_join
+from shopstrata.plans.corrections import merge_events
 from shopstrata.session import settings_applied
 from tests.rows import at, bag, frame, plan_of
 
@@ -74,6 +75,22 @@ def test_a_many_to_many_join_spreads_either_side(spark, as_if_huge, hot_side):
         )
 
 
+def test_small_sides_with_many_pairs_are_spread_too(spark):
+    carts, purchases = (spark.range(2000).selectExpr("1 AS key", f"id AS {n}") for n in ("a", "b"))
+    with settings_applied(spark, {"spark.sql.shuffle.partitions": "32"}):
+        joined = many_to_many_join(carts, purchases, ["key"], F.col("a") <= F.col("b"))
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_001_000 and max(sizes) < 0.12 * sum(sizes)
+
+
+def test_a_merge_spreads_exact_copies_of_one_input_partition(spark, as_if_huge):
+    copies = spark.range(30_000, numPartitions=1).selectExpr("if(id % 2 = 0, 7, id) AS event_id")
+    winners = spark.range(1, 2).selectExpr("id AS event_id")
+    with settings_applied(spark, {"spark.sql.shuffle.partitions": "32"}):
+        merged = merge_events(copies, winners)
+        assert merged.count() == 30_000 and _largest_share(merged) < 0.12
+
+
 def test_work_per_key_shuffles_ordinary_keys_once(spark):
     def hours_seen(rows):
         return rows.select("key", F.hour("time")).distinct().groupBy("key").count()

@@ -36,9 +36,12 @@ def test_gold_reads_only_purchases_and_only_the_catalog_columns_it_needs(spark,
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_the_purchase_filter_reaches_the_scan_through_a_salted_join(spark, small_shop, as_if_huge):
+    plan = plan_of(daily_sales(silver_rows(spark, small_shop)))
+    assert "_salt" in plan and "EqualTo(event_type,purchase)" in plan
+
+
 @pytest.mark.parametrize("report", _REPORTS, ids=lambda report: report.__name__)
-def test_reports_use_no_cross_join_forced_broadcast_or_python(
-    spark, empty_shop, as_if_huge, report
-):
-    plan = plan_of(report(spark, empty_shop))
+def test_reports_use_no_cross_join_forced_broadcast_or_python(spark, odd_shop, as_if_huge, report):
+    plan = plan_of(report(spark, odd_shop))
     assert not re.search("Cartesian|Broadcast|Python|Pandas|Arrow", plan)

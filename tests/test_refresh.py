@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.jobs import build, inspection, refresh
 from shopstrata.quality import parity, reconciliation
+from shopstrata.sources import csv_files
 from shopstrata.sources.layers import Workspace, sibling
 from shopstrata.sources.tables import MissingTableError, Table
 from tests import rows
@@ -57,6 +58,32 @@ def test_a_restart_skips_the_stages_that_had_finished(spark, layers, events, pro
         refresh.refresh(layers, failing(events), products, run_id="tomorrow")
 
 
+def test_an_inferring_refresh_restarts_without_reading_the_files_again(
+    spark, layers, events, products, tmp_path
+):
+    csv_files.export(events, str(tmp_path / "events"))
+    with pytest.raises(MissingTableError):
+        refresh.refresh_inferring_types(spark, str(tmp_path / "events"), layers, "tonight")
+    Table(spark, layers.products).replace(products)
+    counts = refresh.refresh_inferring_types(spark, str(tmp_path / "absent"), layers, "tonight")
+    assert list(counts.values()) == [4, 4, 2]
+    assert dict(spark.table(layers.events).dtypes)["event_id"] == "int"
+
+
+def test_an_unknown_catalog_is_an_error(layers, events):
+    with pytest.raises(ValueError, match="no catalog named elsewhere"):
+        refresh.refresh_in_catalog("elsewhere", layers, events)
+
+
+@pytest.mark.parametrize("as_text", [False, True])
+def test_an_eighteen_digit_amount_does_not_stop_a_refresh(spark, layers, products, as_text):
+    events = rows.events(spark, (1, 1, "purchase", 1, 1e17, "2024-01-01 10:00"))
+    if as_text:
+        events = events.select([F.col(name).cast("string") for name in events.columns])
+    refresh.refresh(layers, events, products)
+    assert spark.table(layers.gold).first().total_revenue == 1e17
+
+
 def test_a_task_whose_input_is_missing_writes_nothing(spark, layers, events):
     Table(spark, layers.events).replace(events)
     for task in (build.build_silver, build.build_gold):

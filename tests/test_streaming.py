@@ -1,11 +1,14 @@
 """Restarts and late events. The final results of all streams are compared with SQL elsewhere."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shopstrata.operators.skew import HotKeys
 from shopstrata.plans.visits import SESSION_COLUMNS
 from shopstrata.sources.daily_tables import DailyTable
 from shopstrata.sources.tables import Table
@@ -16,7 +19,7 @@ from shopstrata.streaming.sinks import Streams
 from tests import rows
 from tests.awkward_shop import EVENT_HEADER
 from tests.rows import at, bag
-from tests.stops import stop_after, stop_during_overwrite
+from tests.stops import WHILE_PUBLISHING, stop_after
 
 
 @pytest.fixture
@@ -62,23 +65,95 @@ def test_each_landed_file_is_loaded_once(spark, layers, streams, tmp_path):
     assert bag(outcome) == bag([("a.csv",), ("b.csv",)])
 
 
-def test_a_stream_refuses_a_table_whose_rows_it_would_hide(spark, layers, streams, inbox, catalog):
-    inbox.deliver(rows.arrivals(spark))
+def _backdate(files):
+    for file in files:
+        os.utime(file, (0, at("2020-01-01").timestamp()))
+
+
+def test_a_file_that_is_years_old_when_it_lands_is_loaded_once(
+    spark, layers, streams, inbox, catalog, tmp_path
+):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for no in (1, 2):
+        earlier = set(tmp_path.glob("*/*.*"))
+        (landing / f"{no}.csv").write_text(f"{EVENT_HEADER}\n{no}\n")
+        inbox.deliver(rows.arrivals(spark, _arrival(no, "2024-01-01")))
+        _backdate(set(tmp_path.glob("*/*.*")) - earlier if no == 2 else ())
+        for _ in range(no):
+            _run(streams, streamed.ingest_files, spark, str(landing), layers.events)
+            _run(streams, streamed.enrich_events, inbox, catalog, layers.silver)
+    for table in (layers.events, layers.silver):
+        assert bag(Table(spark, table).read().select("event_id")) == bag([(1,), (2,)])
+
+
+def _inbox_jobs(spark, layers, catalog):
+    return {
+        "silver": (streamed.enrich_events, catalog, layers.gold),
+        "gold": (streamed.maintain_gold, catalog, layers.gold),
+        "close": (monitors.close_days, catalog, layers.gold, layers.silver),
+        "sliding": (monitors.track_sliding_sales, catalog, layers.gold),
+        "quality": (monitors.monitor_quality, catalog, layers.gold),
+        "resends": (streamed.drop_resends, rows.events(spark), layers.gold),
+        "sessions": (journeys.maintain_sessions, layers.gold),
+        "matches": (journeys.match_carts_to_purchases, layers.gold),
+    }
+
+
+@pytest.mark.parametrize(
+    ("name", "row_count"),
+    dict(silver=4, gold=2, close=1, sliding=8, quality=1, resends=4, sessions=2, matches=2).items(),
+)
+def test_the_first_and_last_day_of_the_calendar_pass_through(
+    spark, layers, streams, inbox, catalog, name, row_count
+):
+    job, *arguments = _inbox_jobs(spark, layers, catalog)[name]
+    for wave, kind in enumerate(["cart", "purchase"]):
+        times = enumerate(["0001-01-01 00:00", "9999-12-31 23:59:59"], 2 * wave)
+        inbox.deliver(rows.arrivals(spark, *[_arrival(no, time, kind) for no, time in times]))
+        _run(streams, job, inbox, *arguments)
+    assert Table(spark, layers.gold).read().count() == row_count
+
+
+@pytest.mark.parametrize("name", ["silver", "close", "sliding", "quality"])
+def test_a_stream_started_on_an_old_backlog_salts_its_hot_product(
+    spark, layers, streams, inbox, catalog, as_if_huge, name
+):
+    job, *arguments = _inbox_jobs(spark, layers, catalog)[name]
+    inbox.deliver(rows.arrivals(spark, *[_arrival(no, "2024-01-09") for no in range(50)]))
+    _backdate(Path(inbox.path).iterdir())
+    with mock.patch.object(HotKeys, "spread", autospec=True, side_effect=HotKeys.spread) as spread:
+        _run(streams, job, inbox, *arguments)
+    assert ("product_id",) in [call.args[0].keys for call in spread.call_args_list]
+
+
+def test_a_batch_leaves_the_days_of_other_users_sessions_alone(spark, layers, streams, inbox):
+    files = []
+    for user in (1, 2):
+        inbox.deliver(rows.arrivals(spark, _arrival(user, f"2024-01-0{user}", user=user)))
+        _run(streams, journeys.maintain_sessions, inbox, layers.silver)
+        sessions = Table(spark, layers.silver).read()
+        files.append(sessions.where("user_id = 1").select("_metadata.file_path").collect())
+    assert files[0] == files[1]
+
+
+def test_a_stream_refuses_a_table_whose_rows_it_would_hide(spark, layers, streams, catalog, tmp_path):
     Table(spark, layers.silver).replace(catalog)
     with pytest.raises(ValueError, match="no stream wrote"):
-        streamed.enrich_events(streams, inbox, catalog, layers.silver)
+        streamed.ingest_files(streams, spark, str(tmp_path), layers.silver)
 
 
-def test_a_batch_job_cannot_append_unseen_rows_to_a_sink(spark, layers, streams, inbox, catalog):
-    inbox.deliver(rows.arrivals(spark, _arrival(1, "2024-01-01")))
-    _run(streams, streamed.enrich_events, inbox, catalog, layers.silver)
-    silver = Table(spark, layers.silver)
+def test_a_batch_job_cannot_append_unseen_rows_to_a_sink(spark, layers, streams, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.csv").write_text(f"{EVENT_HEADER}\n1\n")
+    _run(streams, streamed.ingest_files, spark, str(tmp_path / "landing"), layers.events)
+    bronze = Table(spark, layers.events)
     with pytest.raises(ValueError, match="its stream writes"):
-        silver.append(silver.read())
+        bronze.append(bronze.read())
 
 
 @pytest.mark.parametrize(
-    "stop", [stop_during_overwrite, lambda: stop_after(DailyTable, "append_once")]
+    "stop", [*WHILE_PUBLISHING, lambda: stop_after(DailyTable, "append_once")]
 )
 def test_gold_counts_a_buyer_once_across_batches_and_stops(
     spark, layers, streams, inbox, catalog, stop
@@ -97,7 +172,7 @@ def test_gold_counts_a_buyer_once_across_batches_and_stops(
 
 
 @pytest.mark.parametrize(
-    "stop", [stop_during_overwrite, lambda: stop_after(DailyTable, "rewrite_days")]
+    "stop", [*WHILE_PUBLISHING, lambda: stop_after(DailyTable, "rewrite_days")]
 )
 def test_a_late_event_joins_two_sessions_across_midnight_once(spark, layers, streams, inbox, stop):
     job = (journeys.maintain_sessions, inbox, layers.silver)
@@ -116,8 +191,10 @@ def test_a_late_event_joins_two_sessions_across_midnight_once(spark, layers, str
     )
 
 
-@pytest.mark.parametrize("stop", [stop_during_overwrite, lambda: stop_after(DailyTable, "upsert")])
-def test_a_stopped_upsert_keeps_the_other_windows_of_its_day(
+@pytest.mark.parametrize(
+    "stop", [*WHILE_PUBLISHING, lambda: stop_after(DailyTable, "rewrite_days")]
+)
+def test_a_stopped_batch_keeps_the_other_windows_of_its_day(
     spark, layers, streams, inbox, catalog, stop
 ):
     job = (monitors.track_sliding_sales, inbox, catalog, layers.gold)

@@ -10,7 +10,7 @@ from shopstrata.sources.files import read_marker, write_marker
 from shopstrata.sources.layers import Layers
 from shopstrata.sources.tables import MissingTableError, Table
 from tests.rows import bag, failing, frame
-from tests.stops import Stopped, stop_during_overwrite
+from tests.stops import WHILE_PUBLISHING, Stopped, stop_during_overwrite
 
 MONDAY, TUESDAY, FRIDAY = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 5)
 
@@ -144,12 +144,52 @@ def test_a_large_day_is_written_by_several_tasks_in_any_session(spark, daily):
     assert bag(daily.files_per_day().drop("bytes")) == bag([(MONDAY, 8), (TUESDAY, 1)])
 
 
-def test_the_next_writer_completes_an_interrupted_rewrite(spark, daily):
+@pytest.mark.parametrize("stop", WHILE_PUBLISHING)
+@pytest.mark.parametrize("new_process", [False, True])
+def test_after_any_stop_readers_see_all_old_days_or_all_new(spark, daily, stop, new_process):
+    def move(rows):
+        return rows.select((F.col("n") + 10).alias("n"), F.lit(TUESDAY).alias("day"))
+
+    old, new = bag(daily.read()), bag([(11, TUESDAY), (12, TUESDAY), (3, None)])
+    with stop(), pytest.raises(Stopped):
+        daily.rewrite_days([MONDAY, TUESDAY], move, once_for="move")
+    if new_process:
+        spark.sql(f"DROP TABLE IF EXISTS {daily.name}")
+    assert bag(daily.read()) in (old, new)
+    daily.rewrite_days([MONDAY, TUESDAY], move, once_for="move")
+    assert bag(spark.table(daily.name)) == new
+
+
+def test_an_append_revives_neither_an_emptied_day_nor_a_stopped_write(spark, daily):
+    daily.overwrite_days([MONDAY], _dated(spark))
     with stop_during_overwrite(), pytest.raises(Stopped):
-        daily.rewrite_days([MONDAY], lambda rows: rows.withColumn("n", F.col("n") + 10))
-    daily.append(_dated(spark, (7, MONDAY)))
-    daily.finish_rewrite()
-    assert bag(daily.read_days([MONDAY])) == bag([(11, MONDAY), (7, MONDAY)])
+        daily.overwrite_days([FRIDAY], _dated(spark, (50, FRIDAY)))
+    added = [(7, MONDAY), (8, TUESDAY), (9, FRIDAY)]
+    daily.append(_dated(spark, *added))
+    assert bag(daily.read()) == bag([*added, (2, TUESDAY), (3, None)])
+    assert dict(daily.files_per_day().drop("bytes").collect())[MONDAY] == 1
+
+
+def test_rows_lie_in_order_within_a_file(spark, layers):
+    table = DailyTable(spark, layers.silver, "day", sort_by=["n"])
+    table.replace(_dated(spark, *[(n * 7 % 10, MONDAY) for n in range(10)]))
+    assert [row.n for row in table.read().collect()] == list(range(10))
+
+
+@pytest.mark.parametrize("table_format", ["orc", "json"])
+@pytest.mark.parametrize("partitioning", [(), ("day",), ("day", "half")])
+def test_a_table_keeps_its_format_and_partitioning(spark, table, table_format, partitioning):
+    def halved(*rows):
+        return _dated(spark, *rows).withColumn("half", F.col("n") % 2)
+
+    halved((1, MONDAY)).write.saveAsTable(table.name, table_format, partitionBy=[*partitioning])
+    for day in (TUESDAY, FRIDAY):
+        assert table.replace(halved((2, day))) == 1
+    with pytest.raises(SparkRuntimeException):
+        table.replace(failing(halved()))
+    layout = table.layout()
+    assert (layout.format, layout.partition_columns) == (table_format, partitioning)
+    assert bag(spark.table(table.name).select("n", "day", "half")) == bag([(2, FRIDAY, 0)])
 
 
 def test_a_named_rewrite_is_applied_once(daily):
