@@ -40,7 +40,7 @@ def refresh(run: Run, events: str, products: str, run_id: str | None) -> None:
 
 @commands.add(_LANDING_PATH, _RUN_ID)
 def refresh_inferred(run: Run, path: str, run_id: str | None) -> None:
-    """Load event files with inferred types, then rebuild silver and gold with the stored catalog."""
+    """Load event files with inferred types, and rebuild silver and gold."""
     refresh_jobs.refresh_inferring_types(run.spark, path, run.layers, run_id)
 
 

@@ -1,8 +1,8 @@
 """Exact money arithmetic.
 
-Amounts are stored as doubles but never added as such, so a total is exact and does not depend on how
-the rows are partitioned or ordered. Reports add 64-bit counts of cents. Gold takes whatever number a
-landing file holds, so it adds wide decimals and rounds once, at the end.
+Amounts are stored as doubles but never added as such, so a total is exact and does not depend on
+how the rows are partitioned or ordered. Reports add 64-bit counts of cents. Gold takes whatever
+number a landing file holds, so it adds wide decimals and rounds once, at the end.
 """
 
 from decimal import Decimal

@@ -90,7 +90,8 @@ class DailyLayers:
         """Add a batch to bronze alone, to be published by a later backfill."""
         rows = _bronze_rows(events)
         is_retry = self._start(batch_id, self.applied_batches.finished_steps(batch_id))
-        return self.events.append_once(rows, days_in(rows, EVENT_DATE) if is_retry else (), batch_id)
+        searched = days_in(rows, EVENT_DATE) if is_retry else ()
+        return self.events.append_once(rows, searched, batch_id)
 
     def apply_batch(self, events: DataFrame, batch_id: str) -> bool:
         """Append a batch to bronze and silver, and rewrite the gold days on which it has sales.

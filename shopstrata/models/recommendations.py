@@ -1,10 +1,11 @@
 """Recommending products from what each user looked at and what other shoppers browse along with it.
 
-All browsing steps together sort the products into groups. A product's score for a user is the sum of
-three parts: the user's own events on it, its share of its group times the user's events in that group,
-and its share of all events. The ranking is exact for that score, yet no user is compared with the whole
-catalog: among a group's products that the user has not seen, the more popular always scores higher, so
-only the most popular of each of the user's groups, and of the shop, can reach the top.
+All browsing steps together sort the products into groups. A product's score for a user is the sum
+of three parts: the user's own events on it, its share of its group times the user's events in that
+group, and its share of all events. The ranking is exact for that score, yet no user is compared
+with the whole catalog: among a group's products that the user has not seen, the more popular always
+scores higher, so only the most popular of each of the user's groups, and of the shop, can reach the
+top.
 """
 
 from functools import partial
@@ -97,8 +98,9 @@ def _most_popular(wanted: DataFrame, products: DataFrame, keys: list[str]) -> Da
     first, last = F.col("first_place"), F.col("last_place")
     # Places are listed in runs, so that a user who bought millions of products needs no huge array.
     run = F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, last))
+    run_starts = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))
     places = (
-        wanted.withColumn("first_place", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
+        wanted.withColumn("first_place", F.explode(run_starts))
         .withColumn(keys[-1], F.explode(run))
         .drop("first_place", "last_place")
     )

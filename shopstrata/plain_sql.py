@@ -21,4 +21,5 @@ def statement(package: str, name: str) -> str | None:
 
 def plain_sql(query: Callable) -> str | None:
     """The statement of a query function's result; None for estimates and learned results."""
-    return statement(query.__module__.rpartition(".")[0], query.__name__)
+    package = query.__module__.rpartition(".")[0]
+    return statement(package, query.__name__) if package else None

@@ -30,7 +30,8 @@ def winning_arrivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Each event id's last arrival, as a bronze row, unless the stored one arrived no earlier.
 
     So arrivals give the same events however they are split, ordered or repeated. ``origin`` says
-    whether the id is ``updated`` or ``inserted``, and ``stored_days`` lists the days that it leaves.
+    whether the id is ``updated`` or ``inserted``, and ``stored_days`` lists the days that it
+    leaves.
     """
     earlier = (
         screened(stored, arrivals, "event_id")

@@ -30,7 +30,7 @@ def build_session(
 
 
 def fork_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session with the same tables and settings, but for those given. The original is unchanged."""
+    """A further session with the same tables, and the same settings but for those given."""
     fork = spark.newSession()
     for key, value in {**spark.conf.getAll, **settings}.items():
         if fork.conf.isModifiable(key):

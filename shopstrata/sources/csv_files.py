@@ -1,8 +1,8 @@
 """Landing CSV files: a header line, commas, doubled quotes, and backslashes as plain text.
 
 Delivered files have one record per line and times in whole seconds. Exported ones may need more to
-be lossless. A marker beside them tells the readers so, whether they are named by folder, one by one or
-by a pattern.
+be lossless. A marker beside them tells the readers so, whether they are named by folder, one by one
+or by a pattern.
 """
 
 import re
@@ -95,9 +95,9 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     any_file = max(kinds, key=lambda kind: kind.is_multiline).configure(spark.read)
     inferred = any_file.options(inferSchema=True, preferDate=False).csv(path).schema
     times = [field.name for field in inferred if field.dataType == TimestampType()]
-    schema = StructType(
-        [StructField(field.name, StringType()) if field.name in times else field for field in inferred]
-    )
+    schema = StructType()
+    for field in inferred:
+        schema.add(field.name, StringType() if field.name in times else field.dataType)
     rows = reduce(
         DataFrame.union,
         (kind.configure(spark.read).csv(paths, schema) for kind, paths in kinds.items()),
@@ -137,7 +137,8 @@ def export(rows: DataFrame, path: str) -> None:
     if seen.get["breaks"]:
         plain_files = set(entry_names(spark, path))
         writer = rows.where(has_break).hint("rebalance").write.options(**_DIALECT)
-        writer.option("maxRecordsPerFile", _ROWS_PER_MULTILINE_FILE).csv(path, "append", lineSep="\n")
+        writer = writer.option("maxRecordsPerFile", _ROWS_PER_MULTILINE_FILE)
+        writer.csv(path, "append", lineSep="\n")
         multiline_files = sorted(set(entry_names(spark, path)) - plain_files)
     write_marker(spark, f"{path}/{_EXPORT_MARKER}", {"multiline_files": multiline_files})
 

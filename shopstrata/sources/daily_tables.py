@@ -1,8 +1,8 @@
 """Tables partitioned by calendar day, in which any set of days can be replaced in one step.
 
 Each day alternates between two slots. New rows go to the slots that are not in use, and one marker
-then says which slot holds each day. Until that is written readers see all the old days, and afterwards
-all the new ones.
+then says which slot holds each day. Until that is written readers see all the old days, and
+afterwards all the new ones.
 
 Lists of days are handled in Python. They grow with the calendar, not with the number of rows.
 """
@@ -71,7 +71,7 @@ class DailyTable(Table):
         folder, marker = self._own_version()
         slots = _slots(marker)
         # New days must not join files that a stopped write or an emptied day has left behind.
-        clean = next(slot for slot in count(0, 2) if self._days_with_files(folder, slot) <= {*slots})
+        clean = next(n for n in count(0, 2) if self._days_with_files(folder, n) <= set(slots))
         row_count, filled = self._write(rows, folder, marker, slots, clean, "append")
         if filled.keys() <= slots.keys():
             self.spark.catalog.refreshTable(quoted(self.name))

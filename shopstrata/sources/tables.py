@@ -39,6 +39,7 @@ _FOLDER_SUFFIXES = ("blue", "green")
 _MARKERS = ("_table.json", "_table.other.json")
 _VERSION_PROPERTY = "shopstrata.version"
 
+_OVERWRITE_ALL_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "static"}
 _PARTITIONED_WRITE_SETTINGS = {
     # Without these, a partition of any size would be written by one task.
     "spark.sql.adaptive.enabled": "true",
@@ -266,7 +267,7 @@ class Table:
             # This catalog empties a table first, so the rows are computed before it is touched.
             rows = materialize(rows)
         if self.exists() and sorted(self.read().dtypes) == sorted(rows.dtypes):
-            with settings_applied(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+            with settings_applied(self.spark, _OVERWRITE_ALL_PARTITIONS):
                 rows.select(self._schema().names).write.insertInto(name, overwrite=True)
         else:
             rows.write.saveAsTable(name, table_format, "overwrite", partitioned_by or None)

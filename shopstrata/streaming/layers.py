@@ -74,7 +74,7 @@ def maintain_gold(streams: Streams, inbox: Inbox, products: DataFrame, table: st
         with cached(_tally(with_sale_date(enrich(batch, products)), known)) as tallies:
             new_buyers = tallies.where(F.col("buyers") == 1).select(*GOLD_KEY, "user_id")
             buyers.append_once(new_buyers, days, name)
-            # The latest batch's figures are kept apart, so that they are replaced if it comes again.
+            # The latest batch's figures stay apart, to be replaced if it comes again.
             earlier = with_batch_id(_sum_tallies(totals.read().where(of_other_batches)))
             totals.replace(earlier.unionByName(with_batch_id(_sum_tallies(tallies), name)))
         gold.overwrite_days(days, gold_rows())

@@ -1,8 +1,8 @@
 """Live figures about the incoming events.
 
-No event is too late, so every period stays open. The figures are therefore kept in their tables alone,
-to which each batch adds its own, and no state store grows. Each batch is also joined on its own, and
-so is salted for the products that are hot in it.
+No event is too late, so every period stays open. The figures are therefore kept in their tables
+alone, to which each batch adds its own, and no state store grows. Each batch is also joined on its
+own, and so is salted for the products that are hot in it.
 """
 
 from datetime import date, timedelta
@@ -167,8 +167,9 @@ def monitor_quality(
             .withColumns({"passed": passed, "arrival_date": day_of("arrival_hour")})
         )
 
+    arrivals = inbox.stream()
     stored = DailyTable(inbox.spark, table, "arrival_date")
-    stored.create_if_missing(add_up(figures(inbox.stream())).schema)
+    stored.create_if_missing(add_up(figures(arrivals)).schema)
     streams.for_each_batch(
-        inbox.stream(), stored, lambda batch, name: _add_figures(stored, figures(batch), add_up, name)
+        arrivals, stored, lambda batch, name: _add_figures(stored, figures(batch), add_up, name)
     )

@@ -9,14 +9,7 @@ from shopstrata.analytics import queries as analytics
 from shopstrata.plans.queries import silver_rows
 from shopstrata.session import settings_applied
 from tests.rows import bag
-
-
-def _lose_all_executors(spark):
-    """Forget every shuffle file and cached block, as Spark does when their executor is gone."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(cached_id, True)
+from tests.stops import lose_all_executors
 
 
 @pytest.mark.parametrize(
@@ -37,5 +30,5 @@ def test_recomputed_partitions_fit_those_already_delivered(spark, odd_shop, as_i
         undisturbed = bag(result)
         partition_by_partition = result.toLocalIterator()
         first_half = list(islice(partition_by_partition, undisturbed.total() // 2))
-        _lose_all_executors(spark)
+        lose_all_executors(spark)
         assert bag([*first_half, *partition_by_partition]) == undisturbed

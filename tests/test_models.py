@@ -76,7 +76,8 @@ def test_the_forecast_learns_from_old_days_and_sparse_categories(spark):
 
     def predicted(sold):
         bought = [(1, 1, "purchase", no, 9.0, str(first_day - timedelta(age))) for no, age in sold]
-        found = forecast.forecast_revenue(enrich(rows.events(spark, *bought), catalog), first_day, 1)
+        silver = enrich(rows.events(spark, *bought), catalog)
+        found = forecast.forecast_revenue(silver, first_day, days=1)
         return dict(found.select("category", "predicted_revenue").collect())
 
     daily_and_sparse = [(0, age) for age in range(1, 60)] + [(1, 5), (1, 40)]

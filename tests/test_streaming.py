@@ -137,7 +137,9 @@ def test_a_batch_leaves_the_days_of_other_users_sessions_alone(spark, layers, st
     assert files[0] == files[1]
 
 
-def test_a_stream_refuses_a_table_whose_rows_it_would_hide(spark, layers, streams, catalog, tmp_path):
+def test_a_stream_refuses_a_table_whose_rows_it_would_hide(
+    spark, layers, streams, catalog, tmp_path
+):
     Table(spark, layers.silver).replace(catalog)
     with pytest.raises(ValueError, match="no stream wrote"):
         streamed.ingest_files(streams, spark, str(tmp_path), layers.silver)

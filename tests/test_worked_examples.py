@@ -125,7 +125,8 @@ def test_only_real_changes_open_a_product_version(result):
 
 def test_an_edit_applies_to_events_from_its_own_instant_on(result):
     times = ["01 23:59:59.999999", "02 00:00", "03 00:00", "04 00:00", "05 00:00"]
-    found = result(jobs.silver_point_in_time, *[event(1, "view", time) for time in times], **CATALOG)
+    views = [event(1, "view", time) for time in times]
+    found = result(jobs.silver_point_in_time, *views, **CATALOG)
     assert bag([(row[1], *row[7:9]) for row in found.elements()]) == bag(
         [
             (1, "Toys", 5.0),
