@@ -1,9 +1,10 @@
 """Byte-level BPE in linear time, with the ids that merging pair by pair would give.
 
-A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbours are compatible,
-which means that encoding their bytes alone gives the same two tokens. So the encoder takes the
-longest token at each place, and backtracks to shorter ones where neighbours are not compatible (van
-Antwerpen and Neubeck, 2024). Bytes are held as Latin-1 text, which the automaton can search.
+A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbours are
+compatible, which means that encoding their bytes alone gives the same two tokens. So the encoder
+takes the longest token at each place, and backtracks to shorter ones where neighbours are not
+compatible (van Antwerpen and Neubeck, 2024). Bytes are held as Latin-1 text, which the automaton
+can search.
 """
 
 import base64
@@ -61,7 +62,8 @@ class BytePairCodec:
         There are no special tokens, so their spellings are encoded like any other text. Each row is
         encoded on its own, and no other row or column matters.
         """
-        ranks, pattern = SparkSession.active().sparkContext.broadcast(self.ranks), self.split_pattern
+        ranks = SparkSession.active().sparkContext.broadcast(self.ranks)
+        pattern = self.split_pattern
         return map_texts(as_text(text), "array<int>", lambda: Encoder(ranks.value, pattern).encode)
 
     def decode(self, ids: Column | str) -> Column:
@@ -120,7 +122,7 @@ class Encoder:
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split(text))), np.intc)
 
     def _backtrack(self, word: str) -> bytes:
-        """One piece's packed ids. A place that led nowhere is not tried twice, so this is linear."""
+        """One piece's packed ids. No dead end is tried twice, so the time is linear."""
         piece, rank_of = word.encode().decode("latin-1"), self._ranks.get
         longest_match, reach = self._automaton.longest_prefix, self._longest_token
         compatible = self._compatible
@@ -143,7 +145,8 @@ class Encoder:
         """Whether merging the bytes of two tokens ends in these two tokens.
 
         Their merges are undone, latest first. At no time may the parts that face each other have
-        been due to merge before the merge that really came next; at equal ranks the left one is due.
+        been due to merge before the merge that really came next; at equal ranks the left one is
+        due.
         """
         (left, right), next_merge = divmod(pair, 1 << 32), math.inf
         while self._ranks.get(self._tokens[left] + self._tokens[right], math.inf) >= next_merge:

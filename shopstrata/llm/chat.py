@@ -1,7 +1,7 @@
 """Turning a dialogue into one training example per participant.
 
-Each participant in turn becomes the assistant, whose words are trained on, and everyone else becomes
-a user with a name. Examples are written in ChatML.
+Each participant in turn becomes the assistant, whose words are trained on, and everyone else
+becomes a user with a name. Examples are written in ChatML.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,8 +26,8 @@ def rotate_perspectives(
     """Render every conversation once for each of its participants.
 
     The system speaker is no participant and keeps its role. Markers that occur within a text or a
-    name get spaces inside, so that no message can forge a turn, and white space in a name becomes an
-    underscore. A null speaker is ``unknown`` and a null text is empty. Repeated rows count once.
+    name get spaces inside, so that no message can forge a turn, and white space in a name becomes
+    an underscore. A null speaker is ``unknown`` and a null text is empty. Repeated rows count once.
     Turns with equal numbers are ordered by speaker and text, and those without a number come last.
     Rows without a conversation id form one conversation. Other columns are ignored. An empty table,
     or a conversation in which only the system speaks, gives no rows.

@@ -27,4 +27,5 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     """The corpus's tokenizer, from the given folder or else the one in ``TOKENIZER_DIR``."""
-    return BytePairCodec.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return BytePairCodec.from_file(Path(folder, VOCABULARY_FILE))

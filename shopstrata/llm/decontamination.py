@@ -3,8 +3,8 @@
 A short item hardly changes a long document's MinHash, so documents are sketched window by window.
 The MinHash of a window of shingles belongs to an item with a probability equal to the share of the
 window that the item covers. Items are partitioned by size, and each partition is searched with the
-widest window that its items are sure to cover, so that large items cost few probes and small ones are
-not missed. Documents with a hit are then checked by exact shingle containment.
+widest window that its items are sure to cover, so that large items cost few probes and small ones
+are not missed. Documents with a hit are then checked by exact shingle containment.
 """
 
 from collections.abc import Callable

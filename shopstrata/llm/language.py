@@ -85,7 +85,8 @@ class LanguageModel:
             calibrated ``score``, and whether the text is ``rejected`` as ``und`` or as scoring
             below ``min_score``.
         """
-        languages, logits = self.languages, documents.sparkSession.sparkContext.broadcast(self.logits)
+        languages = self.languages
+        logits = documents.sparkSession.sparkContext.broadcast(self.logits)
         judged = map_texts(
             as_text(text_column),
             "lang_pred string, score double, rejected boolean",

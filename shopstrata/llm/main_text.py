@@ -15,7 +15,6 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopstrata.llm.columns import as_text, map_texts
 from shopstrata.llm.markup import FURNITURE, FURNITURE_WORDS, INLINE, WORDS, Page, Token
@@ -45,9 +44,9 @@ class MainTextModel:
     ) -> "MainTextModel":
         """Count the tokens of all labelled pages; other pages, and null ones, are ignored.
 
-        A page is labelled if it has one of ``content_elements``. Its content is the wordiest element
-        of the first such name. Many sites label their pages in this way, and pages can be labelled
-        by hand by wrapping their content. Without any label, text and prose tags are still
+        A page is labelled if it has one of ``content_elements``. Its content is the wordiest
+        element of the first such name. Many sites label their pages in this way, and pages can be
+        labelled by hand by wrapping their content. Without any label, text and prose tags are still
         favoured over links and layout.
         """
         tallies = (

@@ -73,9 +73,9 @@ class _Element(NamedTuple):
 class Page:
     """A page's ``tokens``, and the token ranges of its ``elements`` with one of the given names.
 
-    Comments, scripts and styles give no tokens. An element that declares itself a menu, an advert or
-    the like becomes one tag and one run of words without text, unless it wraps the page's headline
-    or main element.
+    Comments, scripts and styles give no tokens. An element that declares itself a menu, an advert
+    or the like becomes one tag and one run of words without text, unless it wraps the page's
+    headline or main element.
     """
 
     def __init__(self, markup: str, wanted_elements: Sequence[str] = ()) -> None:

@@ -5,8 +5,8 @@ first bits. Queries travel to the pages, twice:
 
 1. They descend in every tree to their longest matching prefixes. The neighbours found there give a
    floor for the scores of the true ones.
-2. They ascend in all trees to one common depth: the deepest at which a vector that reaches the floor
-   shares the prefix in some tree with the wanted probability.
+2. They ascend in all trees to one common depth: the deepest at which a vector that reaches the
+   floor shares the prefix in some tree with the wanted probability.
 
 So the work adapts to each query. One with close neighbours reads a few rows of each tree. One whose
 neighbours are hardly closer than everything else must read a good part of it.
@@ -40,8 +40,8 @@ def nearest_neighbours(
 
     Rows take no part if their id is null, or their vector is null, all zero or has a null or
     non-finite component. Of rows with the same id, the one whose vector sorts first counts. Vectors
-    meet only those of their own length. Other columns are ignored, and an empty table gives an empty
-    result.
+    meet only those of their own length. Other columns are ignored, and an empty table gives an
+    empty result.
 
     Args:
         queries: A whole-number id and a vector, as in ``candidates``.
@@ -84,11 +84,14 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """The ``id``, ``vector`` and ``norm`` of the rows that take part."""
+    """The ``id``, ``vector`` and ``norm`` of the rows that take part.
+
+    A null component makes the norm null, and Spark sorts NaN above infinity.
+    """
     norm = F.aggregate("vector", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
     return (
         rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-        .where(F.col("id").isNotNull() & F.log(norm).between(-1000, 1000))
+        .where(F.col("id").isNotNull() & (norm > 0) & (norm < math.inf))
         .groupBy("id")
         .agg(F.min("vector").alias("vector"))
         .withColumn("norm", norm)
@@ -104,7 +107,8 @@ def _labelled(rows: DataFrame, forest: Forest, radius: float | None) -> DataFram
 
 def _in_each_tree(labelled: DataFrame) -> DataFrame:
     tree_and_label = F.posexplode("labels").alias("tree", "label")
-    return labelled.select("*", F.size("vector").alias("size"), tree_and_label).drop("labels", "norm")
+    sized = labelled.withColumn("size", F.size("vector"))
+    return sized.select("*", tree_and_label).drop("labels", "norm")
 
 
 def _common_depth(forest: Forest, radius: float | None) -> Column:

@@ -88,7 +88,8 @@ def search_page(probes: pa.Table, page: pa.Table, count: int, skip_own_id: bool)
             run = slice(starts[depth], stops[depth])
             own_id = probe["id"] if skip_own_id else None
             margin = _ROUNDING * largest * np.abs(query).sum()
-            best, scores = _best(query, points[run], ids[run], own_id, count, probe["floor"], margin)
+            floor = probe["floor"]
+            best, scores = _best(query, points[run], ids[run], own_id, count, floor, margin)
             found.append((np.full(len(best), probe["id"]), best, scores))
     return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "id", "score"])
 

@@ -1,9 +1,9 @@
 """A quality classifier learned from trusted good texts and unlabelled ones, with no bad examples.
 
 Unlabelled text is a mix of good and bad. Given the share of good, the class prior, the loss on bad
-texts can be estimated as the loss on all texts less that share of the loss on good ones. Keeping this
-estimate from going below zero stops a model from learning the trusted texts by heart (Kiryo et al.,
-2017). The prior itself is estimated by best bin estimation (Garg et al., 2021).
+texts can be estimated as the loss on all texts less that share of the loss on good ones. Keeping
+this estimate from going below zero stops a model from learning the trusted texts by heart (Kiryo et
+al., 2017). The prior itself is estimated by best bin estimation (Garg et al., 2021).
 """
 
 import math

@@ -1,8 +1,8 @@
 """Removing passages that occur more than once, with a suffix array spread over the cluster.
 
-Sorting every suffix would move the corpus hundreds of times. Instead each passage has an anchor that
-its own bytes choose, so equal passages have their anchors at the same place, and only the suffixes
-at anchors are sorted. The result is exact:
+Sorting every suffix would move the corpus hundreds of times. Instead each passage has an anchor
+that its own bytes choose, so equal passages have their anchors at the same place, and only the
+suffixes at anchors are sorted. The result is exact:
 
 1. Anchors whose leading bytes occur nowhere else are set aside, going by their hash.
 2. Sampled splitters deal the other suffixes into ranges of equal size. A splitter may fall among

@@ -42,9 +42,9 @@ def judge_urls(
     """Give each page the verdict of the longest rule that fits its URL.
 
     A rule fits its host and all subdomains, if the URL's path starts with the rule's. Of equally
-    long rules one that blocks wins, and then the last in sort order. Nothing is decoded or resolved,
-    and a port is part of the host. A null URL, or one without ``://``, has an empty host and path
-    and fits no rule. Repeated pages all stay, and an empty table gives an empty result.
+    long rules one that blocks wins, and then the last in sort order. Nothing is decoded or
+    resolved, and a port is part of the host. A null URL, or one without ``://``, has an empty host
+    and path and fits no rule. Repeated pages all stay, and an empty table gives an empty result.
 
     Args:
         rules: ``host``, ``path`` (null for any) and ``verdict``. Those without a host or a verdict
@@ -58,7 +58,8 @@ def judge_urls(
     """
     rules = save_result(
         rules.where((F.col("host") != "") & F.col("verdict").isNotNull())
-        .select(_lower("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
+        .select(_lower("host").alias("host"), "path", "verdict")
+        .fillna({"path": ""})
         .withColumn("rule", F.concat("host", "path"))
         .withColumn("rule_digest", F.sha2("rule", 256))
         .withColumn("prefix", _prefix("rule_digest", prefix_bytes))

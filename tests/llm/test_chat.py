@@ -17,8 +17,9 @@ def trained(row):
 
 
 def test_each_participant_is_the_assistant_once(spark):
-    turns = [(1, 2, "bo", "Hi 🙂"), (1, 0, "system", "Be kind"), (1, 1, "al b", "Yo"), (1, 3, "cy", "?")]
-    rows = {row.perspective: row for row in rotate_perspectives(table(spark, turns, TURNS)).collect()}
+    said = [(2, "bo", "Hi 🙂"), (0, "system", "Be kind"), (1, "al b", "Yo"), (3, "cy", "?")]
+    turns = table(spark, [(1, *turn) for turn in said], TURNS)
+    rows = {row.perspective: row for row in rotate_perspectives(turns).collect()}
     assert rows["bo"].text == (
         "<|im_start|>system\nBe kind<|im_end|>\n"
         "<|im_start|>user name=al_b\nYo<|im_end|>\n"

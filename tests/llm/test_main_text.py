@@ -25,7 +25,7 @@ CASES = [
     (f"<p>&#{'9' * 5000};", "�"),
     (f'<title>t</title><script>"</p>x"</script><p title="a>b">{ONE}<!-- <p>x -->', ONE),
     (f"<p>{ONE}<script>never ended", ONE),
-    (f'<article><p>{ONE}<div class="ad-slot">Buy <a>now</a></div><p>{TWO}</article>', f"{ONE} {TWO}"),
+    (f'<article><p>{ONE}<div class="ad-slot">Buy <a>now</a></div><p>{TWO}', f"{ONE} {TWO}"),
     (f"<article><header><h1>The long title</h1></header><p>{ONE}", f"The long title {ONE}"),
     (f'<div class="has-sidebar"><main><p>{ONE}</p></main><aside>{TWO}</aside></div>', ONE),
     (f'<article><p>{ONE}</article><div id="comments"><article>{TWO} {TWO}</article></div>', ONE),

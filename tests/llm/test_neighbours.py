@@ -42,7 +42,8 @@ def test_recall_with_clusters_unequal_norms_and_a_third_of_copies(spark, as_if_h
     rows = table(spark, list(enumerate(vectors.tolist())), VECTORS)
     found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, 10, Forest(6, page_rows=10))
     assert recall(found, vectors, 10) >= 0.95
-    assert [row.vec_id for row in sorted(found.where("query_id = 0").collect())] == [*range(3, 33, 3)]
+    of_a_copy = sorted(found.where("query_id = 0").collect())
+    assert [row.vec_id for row in of_a_copy] == list(range(3, 33, 3))
 
 
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):

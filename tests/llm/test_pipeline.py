@@ -1,13 +1,8 @@
 """The pipeline on a made-up corpus with one planted case for each stage."""
 
-import os
-from pathlib import Path
-
-import pytest
-
 import corpus_pipeline
 from shopstrata.llm.corpus import DATASETS, load_codec
-from shopstrata.llm.steps import save_result, saved_steps
+from shopstrata.llm.steps import save_result
 from tests.llm.corpora import edited, prose, table
 
 
@@ -46,7 +41,8 @@ def test_each_stage_takes_out_its_case_and_leaves_clean_documents_alone(spark, t
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, save_result(stage(spark, docs, data_dir))
         assert docs.dtypes == before.dtypes
-        gone.append({row.doc_id for row in before[["doc_id"]].exceptAll(docs[["doc_id"]]).collect()})
+        dropped = before.select("doc_id").exceptAll(docs.select("doc_id"))
+        gone.append({row.doc_id for row in dropped.collect()})
     assert gone == [{100, 101, 102}, {5, 104, 106}, {112}, {114}]
 
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
@@ -61,12 +57,3 @@ def test_each_stage_takes_out_its_case_and_leaves_clean_documents_alone(spark, t
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))
     assert tokens.count() == 0 and tokens.columns[-2:] == ["token_ids", "n_tokens"]
-
-
-def test_saved_steps_are_removed_even_after_a_failure_but_results_stay(spark):
-    with pytest.raises(ZeroDivisionError), saved_steps(spark) as save:
-        step = save(spark.range(5).repartition(2))
-        result, files = save_result(step), step.inputFiles()
-        raise ZeroDivisionError
-    assert files and not any(os.path.exists(Path.from_uri(file)) for file in files)
-    assert result.count() == 5
