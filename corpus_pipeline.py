@@ -47,7 +47,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         .withField("text", F.col("kept_text"))
         .withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
     )
-    kept = F.when(untouched, F.array("row")).when(F.col("kept_text").rlike(r"\S"), F.array(shortened))
+    has_text_left = F.col("kept_text").rlike(r"\S")
+    kept = F.when(untouched, F.array("row")).when(has_text_left, F.array(shortened))
     return remove_repeats(_wrapped(docs), min_bytes=200).select(F.inline(kept))
 
 
