@@ -1,8 +1,8 @@
 """Tables partitioned by calendar day, in which any set of days can be replaced in one step.
 
-Each day alternates between two slots. New rows go to the slots that are not in use, and one marker
-then says which slot holds each day. Until that is written readers see all the old days, and
-afterwards all the new ones.
+Each day alternates between two slots. New rows go to the slots that are not in use, one marker then
+says which slot holds each day, and one catalog operation points all changed days at their new
+slots. Before it readers see all the old days, and afterwards all the new ones.
 
 Lists of days are handled in Python. They grow with the calendar, not with the number of rows.
 """
@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 
 from shopstrata.session import materialize
 from shopstrata.sources.files import entry_names, list_files
-from shopstrata.sources.tables import NULL_PARTITION, SLOT, Table, Transform, quoted
+from shopstrata.sources.tables import (
+    NULL_PARTITION,
+    SLOT,
+    VERSION_PROPERTY,
+    Table,
+    Transform,
+    partition,
+    quoted,
+    within_catalog,
+)
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +37,9 @@ BATCH_ID = "batch_id"
 Days = Collection[date | None]
 _Slots = Mapping[date | None, int]
 
+# Nothing is ever written here. Days point at it while they enter or leave the catalog.
+_EMPTY_SLOT = "none"
+
 
 def with_batch_id(rows: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Add the column that a table needs for ``append_once``."""
@@ -167,7 +179,45 @@ class DailyTable(Table):
 
     def _publish_days(self, folder: str, marker: dict, slots: _Slots) -> None:
         named = {str(day or NULL_PARTITION): slot for day, slot in slots.items()}
-        self._publish(folder, marker | {"slots": named})
+        self._switch(folder, self._commit(folder, marker | {"slots": named}), marker["slots"])
+
+    def _own_version(self) -> tuple[str, dict]:
+        """The table's folder and marker. The catalog catches up if a writer stopped in between."""
+        layout, marker = self._own_state()
+        if marker["version"] != layout.version:
+            listed = self.spark.sql(f"SHOW PARTITIONS {quoted(self.name)}").collect()
+            unknown_slots = dict.fromkeys(name.rpartition("=")[2] for (name,) in listed)
+            self._switch(layout.folder, marker, unknown_slots)
+        return layout.folder, marker
+
+    def _switch(self, folder: str, marker: dict, registered: Mapping[str, int | None]) -> None:
+        """Move the catalog from the ``registered`` slots to the marker's, for readers in one step.
+
+        SQL can only move one partition at a time, so this asks the session's catalog directly.
+        """
+        spark, name = self.spark, quoted(self.name)
+        leaving = registered.keys() - marker["slots"].keys()
+        entering = dict.fromkeys(marker["slots"].keys() - registered.keys(), _EMPTY_SLOT)
+        moves = dict(marker["slots"].items() - registered.items())
+        moves |= dict.fromkeys(leaving, _EMPTY_SLOT)
+        staged = self._stage(folder, marker | {"slots": moves})
+        self._add_partitions(name, folder, self.day_column, entering)
+
+        state = spark._jsparkSession.sessionState()
+        own, other = (
+            state.sqlParser().parseTableIdentifier(within_catalog(table))
+            for table in (self.name, staged)
+        )
+        moved = state.catalog().listPartitions(other, spark._jvm.scala.Option.empty())
+        state.catalog().alterPartitions(own, moved)
+
+        if leaving:
+            gone = ", ".join(partition(self.day_column, value) for value in leaving)
+            spark.sql(f"ALTER TABLE {name} DROP {gone}")
+        version = f"'{VERSION_PROPERTY}' = '{marker['version']}'"
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({version})")
+        spark.sql(f"DROP TABLE {quoted(staged)}")
+        spark.catalog.refreshTable(name)
 
 
 def _day(partition: str) -> date | None:

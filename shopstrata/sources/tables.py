@@ -31,13 +31,13 @@ Transform = Callable[[DataFrame], DataFrame]
 # Partitions lie in numbered folders, so that a new version of one can be written beside the old.
 SLOT = "_slot"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+VERSION_PROPERTY = "shopstrata.version"
 
 _SESSION_CATALOG = "spark_catalog"
 _FILE_FORMATS = ("parquet", "orc")
 _FOLDER_SUFFIXES = ("blue", "green")
 # Markers alternate as well, so that one cut off while being written leaves the one before.
 _MARKERS = ("_table.json", "_table.other.json")
-_VERSION_PROPERTY = "shopstrata.version"
 
 _OVERWRITE_ALL_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "static"}
 _PARTITIONED_WRITE_SETTINGS = {
@@ -72,6 +72,17 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def within_catalog(name: str) -> str:
+    """A table's schema and name without its catalog, safe to place in SQL text."""
+    return quoted(".".join(name.split(".")[-2:]))
+
+
+def partition(column: str, value: str) -> str:
+    """SQL text for the partition whose folder is named after a value."""
+    stated = "null" if value == NULL_PARTITION else _literal(value)
+    return f"PARTITION ({quoted(column)} = {stated})"
+
+
 def _column_list(schema: StructType) -> str:
     return ", ".join(
         f"`{field.name.replace('`', '``')}` {field.dataType.simpleString()}" for field in schema
@@ -147,7 +158,7 @@ class Table:
             return {name: value for name, value, _ in own if not name.startswith("# ")}
 
         details = section("# Detailed Table Information")
-        version = re.search(rf"{_VERSION_PROPERTY}=(\d+)", details.get("Table Properties", ""))
+        version = re.search(rf"{VERSION_PROPERTY}=(\d+)", details.get("Table Properties", ""))
         return Layout(
             details.get("Provider", "").lower(),
             tuple(section("# Partition Information")),
@@ -202,23 +213,21 @@ class Table:
 
     def own_folder(self) -> str:
         """The table's location, after making sure that it may be changed in place."""
-        return self._own_version()[0]
+        return self._own_state()[0].folder
 
     def is_stream_sink(self) -> bool:
         """Whether Spark's file sink owns the table. Readers then see only the files in its log."""
         return path_exists(self.spark, f"{self.own_folder()}/_spark_metadata")
 
-    def _own_version(self) -> tuple[str, dict]:
-        """The table's folder and marker. The catalog catches up if a writer stopped in between."""
+    def _own_state(self) -> tuple[Layout, dict]:
+        """What the catalog and what the marker say about a table that this class has written."""
         self._require()
         layout = self.layout()
         marker = self._newest_marker(layout.folder)
         if marker.get("partitioned_by") != list(self.partition_columns):
             columns = ", ".join(self.partition_columns) or "no column"
             raise ValueError(f"{self.name} was not written as a table partitioned by {columns}")
-        if self.partition_columns and marker["version"] != layout.version:
-            self._register(layout.folder, marker)
-        return layout.folder, marker
+        return layout, marker
 
     @contextmanager
     def _writer(
@@ -299,12 +308,15 @@ class Table:
         return max(markers, key=lambda marker: marker.get("version", 0))
 
     def _publish(self, folder: str, marker: dict) -> None:
-        """Make what a marker describes the table's next version."""
+        self._register(folder, self._commit(folder, marker))
+
+    def _commit(self, folder: str, marker: dict) -> dict:
+        """Write a marker as the table's next version, beside the one that it was made from."""
         version = 1 + max(earlier.get("version", 0) for earlier in self._markers().values())
         name = _MARKERS[marker.get("name") == _MARKERS[0]]
         marker = marker | {"version": version, "name": name}
         write_marker(self.spark, f"{folder}/{name}", marker)
-        self._register(folder, marker)
+        return marker
 
     def _register(self, folder: str, marker: dict) -> None:
         """Point the catalog at a folder. The tables are external, so this touches no data.
@@ -312,43 +324,49 @@ class Table:
         A partitioned table is set up under another name first, so that none is seen half done.
         """
         spark, name = self.spark, quoted(self.name)
-        columns, partitioned_by = marker["columns"], marker["partitioned_by"]
-        table_format = marker.get("format", "parquet")
-        replacing = spark.catalog.tableExists(name)
-        if replacing and not partitioned_by and _column_list(self._schema()) == columns:
+        if not marker["partitioned_by"]:
+            if not spark.catalog.tableExists(name):
+                self._create_entry(name, folder, marker)
+                return
             layout = self.layout()
-            if layout.format == table_format and not layout.partition_columns:
+            stored_as = layout.format, layout.partition_columns, _column_list(self._schema())
+            if stored_as == (marker["format"], (), marker["columns"]):
                 spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
                 return
-
-        entry = quoted(f"{self.name}__next") if replacing or partitioned_by else name
-        place = f"LOCATION {_literal(folder)}"
+        staged = self._stage(folder, marker)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"ALTER TABLE {quoted(staged)} RENAME TO {within_catalog(self.name)}")
+
+    def _stage(self, folder: str, marker: dict) -> str:
+        """Register what a marker describes under a name that no reader uses, and return it."""
+        staged = f"{self.name}__next"
+        self.spark.sql(f"DROP TABLE IF EXISTS {quoted(staged)}")
+        self._create_entry(quoted(staged), folder, marker)
+        return staged
+
+    def _create_entry(self, entry: str, folder: str, marker: dict) -> None:
+        partitioned_by, place = marker["partitioned_by"], f"LOCATION {_literal(folder)}"
         if partitioned_by:
             partitioning = ", ".join(map(quoted, partitioned_by))
             place = f"PARTITIONED BY ({partitioning}) LOCATION {_literal(f'{folder}/{SLOT}=0')}"
-        spark.sql(f"DROP TABLE IF EXISTS {entry}")
-        spark.sql(
-            f"CREATE TABLE {entry} ({columns}) USING {table_format} {place} "
-            f"TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{marker['version']}')"
+        self.spark.sql(
+            f"CREATE TABLE {entry} ({marker['columns']}) USING {marker.get('format', 'parquet')} "
+            f"{place} TBLPROPERTIES ('{VERSION_PROPERTY}' = '{marker['version']}')"
         )
         if partitioned_by and "slots" not in marker:
-            spark.catalog.recoverPartitions(entry)
-        elif partitioned_by and marker["slots"]:
-            (column,) = partitioned_by
-            partitions = [_partition(folder, column, *slot) for slot in marker["slots"].items()]
-            spark.sql(f"ALTER TABLE {entry} ADD {' '.join(partitions)}")
-        if entry != name:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-            within_catalog = ".".join(self.name.split(".")[-2:])
-            spark.sql(f"ALTER TABLE {entry} RENAME TO {quoted(within_catalog)}")
+            self.spark.catalog.recoverPartitions(entry)
+        elif partitioned_by:
+            self._add_partitions(entry, folder, *partitioned_by, marker["slots"])
+
+    def _add_partitions(self, entry: str, folder: str, column: str, slots: dict) -> None:
+        paths = {value: f"{folder}/{SLOT}={slot}/{column}={value}" for value, slot in slots.items()}
+        partitions = [
+            f"{partition(column, value)} LOCATION {_literal(path)}" for value, path in paths.items()
+        ]
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {entry} ADD {' '.join(partitions)}")
 
 
 def _marker(schema: StructType, table_format: str, partitioned_by: Sequence[str]) -> dict:
     columns = _column_list(schema)
     return {"columns": columns, "format": table_format, "partitioned_by": list(partitioned_by)}
-
-
-def _partition(folder: str, column: str, value: str, slot: int) -> str:
-    stated = "null" if value == NULL_PARTITION else _literal(value)
-    path = f"{folder}/{SLOT}={slot}/{column}={value}"
-    return f"PARTITION ({quoted(column)} = {stated}) LOCATION {_literal(path)}"

@@ -54,16 +54,21 @@ def stop_before_the_catalog_knows():
     return stop_after(tables, "write_marker")
 
 
-def stop_within_the_catalog():
-    """Stop when the catalog has dropped a table's old entry and not yet renamed the new one."""
+def stop_at_statement(words: str):
+    """Stop instead of running the first SQL statement that has the given words."""
     run = SparkSession.sql
 
-    def stop_at_rename(spark, text):
-        if " RENAME TO " in text:
+    def run_or_stop(spark, text):
+        if words in text:
             raise Stopped
         return run(spark, text)
 
-    return mock.patch.object(SparkSession, "sql", stop_at_rename)
+    return mock.patch.object(SparkSession, "sql", run_or_stop)
+
+
+def stop_within_the_catalog():
+    """Stop when the catalog shows the new days but has not yet noted their version."""
+    return stop_at_statement(" SET TBLPROPERTIES ")
 
 
 WHILE_PUBLISHING = [stop_during_overwrite, stop_before_the_catalog_knows, stop_within_the_catalog]

@@ -10,7 +10,13 @@ from shopstrata.sources.files import read_marker, write_marker
 from shopstrata.sources.layers import Layers
 from shopstrata.sources.tables import MissingTableError, Table
 from tests.rows import bag, failing, frame
-from tests.stops import WHILE_PUBLISHING, Stopped, stop_during_overwrite
+from tests.stops import (
+    WHILE_PUBLISHING,
+    Stopped,
+    stop_after,
+    stop_at_statement,
+    stop_during_overwrite,
+)
 
 MONDAY, TUESDAY, FRIDAY = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 5)
 
@@ -144,20 +150,32 @@ def test_a_large_day_is_written_by_several_tasks_in_any_session(spark, daily):
     assert bag(daily.files_per_day().drop("bytes")) == bag([(MONDAY, 8), (TUESDAY, 1)])
 
 
-@pytest.mark.parametrize("stop", WHILE_PUBLISHING)
+@pytest.mark.parametrize(
+    "stop", [*WHILE_PUBLISHING, lambda: stop_after(Table, "_add_partitions", calls=2)]
+)
 @pytest.mark.parametrize("new_process", [False, True])
 def test_after_any_stop_readers_see_all_old_days_or_all_new(spark, daily, stop, new_process):
     def move(rows):
-        return rows.select((F.col("n") + 10).alias("n"), F.lit(TUESDAY).alias("day"))
+        day = F.when(F.col("n") == 1, F.lit(TUESDAY)).otherwise(F.lit(FRIDAY))
+        return rows.select((F.col("n") + 10).alias("n"), day.alias("day"))
 
-    old, new = bag(daily.read()), bag([(11, TUESDAY), (12, TUESDAY), (3, None)])
+    days = [MONDAY, TUESDAY, FRIDAY, None]
+    old, new = bag(daily.read()), bag([(11, TUESDAY), (12, FRIDAY), (13, FRIDAY)])
     with stop(), pytest.raises(Stopped):
-        daily.rewrite_days([MONDAY, TUESDAY], move, once_for="move")
+        daily.rewrite_days(days, move, once_for="move")
+    assert bag(spark.table(daily.name)) in (old, new)
     if new_process:
-        spark.sql(f"DROP TABLE IF EXISTS {daily.name}")
+        _forget(spark, daily)
     assert bag(daily.read()) in (old, new)
-    daily.rewrite_days([MONDAY, TUESDAY], move, once_for="move")
+    daily.rewrite_days(days, move, once_for="move")
     assert bag(spark.table(daily.name)) == new
+    assert spark.sql(f"SHOW PARTITIONS {daily.name}").count() == 2
+
+
+def test_a_table_whose_entry_was_being_swapped_is_found_again(spark, daily):
+    with stop_at_statement(" RENAME TO "), pytest.raises(Stopped):
+        daily.replace(_dated(spark, (5, FRIDAY)))
+    assert bag(daily.read()) == bag([(5, FRIDAY)])
 
 
 def test_an_append_revives_neither_an_emptied_day_nor_a_stopped_write(spark, daily):
