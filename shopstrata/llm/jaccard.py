@@ -8,8 +8,9 @@ and not a million squared. No link between two classes is missed:
 2. Every other text offers its rarest blocks, one more than it may differ in. Linked texts offer a
    common block, and meet in that block's neighbourhood.
 3. A neighbourhood is cut into lanes, and each lane is compared with the next.
-4. Where a block's texts still fall into several classes, those outside the neighbourhood's largest
-   class are compared with all the others, tile by tile.
+4. Where a block's texts still fall into several classes, they are compared tile by tile. Only the
+   neighbourhood's largest crowd is spared comparisons within itself: either one class, or the texts
+   that have too many shingles of their own to link with each other.
 """
 
 from collections.abc import Iterable, Iterator
@@ -33,6 +34,8 @@ _NEIGHBOURHOOD = ["band", "neighbourhood"]
 _BYTES_PER_PLACE = 16 << 10
 # Every lane of the last step meets every other, so fewer and wider lanes move less text.
 _WIDE_LANE_FACTOR = 8
+# Names a crowd like a component, none of which is negative.
+_ALOOF = -1
 
 
 def similarity_classes(
@@ -236,7 +239,8 @@ def _components(suspects: DataFrame, sketcher: Sketcher, lane_texts: int, save:
     undecided = _undecided(offers, tiles.where(F.col("lanes") > 2), found, save)
     if undecided.isEmpty():
         return found
-    tiles = _remaining_tiles(undecided, lane_texts * _WIDE_LANE_FACTOR, save)
+    crowds = save(_with_crowds(undecided, suspects, sketcher))
+    tiles = _remaining_tiles(crowds, lane_texts * _WIDE_LANE_FACTOR, save)
     merged = connected_components(_links(tiles, suspects, sketcher)).select(
         F.col("node").alias("component"), F.col("component").alias("merged")
     )
@@ -288,16 +292,49 @@ def _undecided(offers: DataFrame, split: DataFrame, found: DataFrame, save: Save
     return save(lookup_join(labelled, mixed, ["block"], "left_semi").drop("block").distinct())
 
 
+def _shingle_set(sketcher: Sketcher, text: bytes) -> tuple[int, np.ndarray]:
+    shingles = sketcher.shingles(text)
+    return len(shingles), shingles.view(np.int64)
+
+
+def _with_crowds(members: DataFrame, suspects: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """Add each text's ``crowd``, within which no comparison can join two components.
+
+    Two texts differ at least by the shingles that either has alone. So if twice its own are too
+    many for each, they do not link, as with pages that fill in one template. These texts form one
+    crowd, and each component's other texts form another.
+    """
+    shared, total = sketcher.threshold.as_integer_ratio()
+    shingle_set = map_texts(
+        F.col("text"), "size long, shingles array<long>", lambda: partial(_shingle_set, sketcher)
+    )
+    own = F.col("count")
+    aloof = (
+        suspects.join(members, "node", "left_semi")
+        .select("node", shingle_set.alias("set"))
+        .select("node", "set.*")
+        .select("node", "size", F.explode_outer("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("texts"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where(F.col("texts") == 1)
+        .groupBy("node", "size")
+        .count()
+        .where(2 * own * shared > (F.col("size") - own) * (total - shared))
+        .select("node", F.lit(_ALOOF).alias("crowd"))
+    )
+    return members.join(aloof, "node", "left").withColumn("crowd", F.coalesce("crowd", "component"))
+
+
 def _remaining_tiles(members: DataFrame, lane_texts: int, save: Save) -> DataFrame:
-    """Tiles in which each text outside its neighbourhood's main component meets all others."""
+    """Tiles in which each text outside its neighbourhood's largest crowd meets all others."""
     mains = (
-        members.groupBy(*_NEIGHBOURHOOD, "component")
+        members.groupBy(*_NEIGHBOURHOOD, "crowd")
         .count()
         .groupBy(*_NEIGHBOURHOOD)
-        .agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+        .agg(F.max_by("crowd", F.struct("count", "crowd")).alias("main"))
     )
     members = save(lookup_join(members, mains, _NEIGHBOURHOOD, "inner"))
-    outside = F.col("component") != F.col("main")
+    outside = F.col("crowd") != F.col("main")
     sizes = members.groupBy(*_NEIGHBOURHOOD).agg(
         _lane_count(F.when(outside, F.col("places")), lane_texts).alias("outer"),
         _lane_count(F.when(~outside, F.col("places")), lane_texts).alias("inner"),

@@ -4,11 +4,13 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shopstrata.llm import jaccard
 from shopstrata.llm.jaccard import drop_near_duplicates, similarity_classes
 from shopstrata.llm.parity_sketch import Sketcher
 from shopstrata.llm.queries import near_duplicate_classes
@@ -95,6 +97,21 @@ def test_no_link_is_lost_in_a_crowd_of_barely_similar_texts(spark, as_if_huge):
     assert 10 < len({row.component_id for row in found}) < 90
 
 
+def test_variants_that_link_only_with_their_template_are_not_compared_in_pairs(spark):
+    template = prose(120, "template")
+    rows = list(enumerate([template, *(f"{template} {prose(15, n)}" for n in range(400))]))
+    link, texts_sent = jaccard._links, []
+
+    def count_then_link(tiles, *arguments):
+        texts_sent.append(tiles.count())
+        return link(tiles, *arguments)
+
+    with mock.patch.object(jaccard, "_links", count_then_link):
+        found = assert_exact(spark, rows, lane_texts=1)
+    assert {row.component_id for row in found} == {0}
+    assert len(texts_sent) == 2 and max(texts_sent) < 8 * len(rows)
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     text = prose(200, "kept")
     rows = [(3, text), (2, edited(text, [5], 0)), (2, edited(text, [5], 0)), (None, text)]
