@@ -5,7 +5,8 @@ temperature is then fitted on texts that it has not seen, so that a score estima
 being right, and a text is rejected where that chance is too low.
 """
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,7 +26,7 @@ _BUCKET_BITS = 18
 _LONGEST_SUBWORD = 4
 _ODD = np.uint32(0x9E3779B1)
 _ONLY_WORDS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
-_SUMMED_AT_ONCE = 1 << 16
+_BYTES_AT_ONCE = 1 << 14
 
 _DIMENSIONS = 16
 _BATCH_TEXTS = 16
@@ -95,17 +96,22 @@ class LanguageModel:
         return with_fields(documents, judged, ["lang_pred", "score", "rejected"])
 
 
-def subword_buckets(text: str) -> np.ndarray:
-    """The hash bucket of every run of one to four bytes within a word or at its edges."""
+def subword_buckets(text: str) -> Iterator[np.ndarray]:
+    """The hash bucket of every run of one to four bytes within a word or at its edges.
+
+    They come in pieces, so that a very long text needs no more memory than a few copies of it.
+    """
     words = text.lower().encode().translate(_ONLY_WORDS).split()
-    data = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8).astype(np.uint32)
-    in_word = data != ord(" ")
-    subwords, runs, within = [data[in_word]], data, np.ones(len(data) - 1, bool)
-    for last in range(1, _LONGEST_SUBWORD):
-        runs = runs[:-1] << np.uint32(8) | data[last:]
-        subwords.append(runs[within])
-        within = within[:-1] & in_word[last:-1]
-    return (np.concatenate(subwords) * _ODD >> np.uint32(32 - _BUCKET_BITS)).view(np.int32)
+    spaced = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)
+    for at in range(0, len(spaced), _BYTES_AT_ONCE):
+        data = spaced[at : at + _BYTES_AT_ONCE + _LONGEST_SUBWORD - 1].astype(np.uint32)
+        in_word, wanted = data != ord(" "), np.arange(len(data)) < _BYTES_AT_ONCE
+        subwords, runs, wanted = [data[in_word & wanted]], data, wanted[:-1]
+        for last in range(1, _LONGEST_SUBWORD):
+            runs = runs[:-1] << np.uint32(8) | data[last:]
+            subwords.append(runs[wanted])
+            wanted = wanted[:-1] & in_word[last:-1]
+        yield (np.concatenate(subwords) * _ODD >> np.uint32(32 - _BUCKET_BITS)).view(np.int32)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -118,16 +124,17 @@ def _judge(
 ) -> tuple[str, float, bool]:
     if not languages or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0, True
-    buckets, total = subword_buckets(text), np.zeros(len(languages))
-    for at in range(0, len(buckets), _SUMMED_AT_ONCE):
-        total += np.einsum("ij->j", logits.take(buckets[at : at + _SUMMED_AT_ONCE], axis=0))
-    chances = _softmax(total / len(buckets))
+    total, subwords = np.zeros(len(languages)), 0
+    for buckets in subword_buckets(text):
+        total += np.einsum("ij->j", logits.take(buckets, axis=0))
+        subwords += len(buckets)
+    chances = _softmax(total / subwords)
     score = float(chances.max())
     return languages[chances.argmax()], score, score < min_score
 
 
 def _bucket_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    buckets, counts = np.unique_counts(subword_buckets(text))
+    buckets, counts = np.unique_counts(np.concatenate(list(subword_buckets(text))))
     return buckets, counts.astype(np.int32)
 
 
@@ -143,9 +150,12 @@ def _sample(examples: DataFrame, text_column: str, language_column: str, limit:
     )
     with saved_steps(examples.sparkSession) as save:
         sizes = save(labelled.groupBy("language").count())
+        largest = np.array([size for _, size in sizes.orderBy(F.desc("count")).take(limit)])
+        # The rank up to which all languages together have twice the rows needed.
+        quota = bisect_left(range(2 * limit), 2 * limit, key=lambda n: largest.clip(max=n).sum())
         chosen = save(
             lookup_join(labelled, sizes, ["language"], "inner")
-            .where(F.when(rank < limit, F.col("text").rlike(r"\p{L}")))
+            .where(F.when(rank < quota, F.col("text").rlike(r"\p{L}")))
             .distinct()
             .orderBy(rank, "language")
             .limit(limit)

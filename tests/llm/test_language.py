@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstrata.llm.corpus import load
-from shopstrata.llm.language import LanguageModel
+from shopstrata.llm.language import LanguageModel, subword_buckets
 from shopstrata.llm.queries import document_languages
 from tests.llm.corpora import prose, table
 
@@ -25,6 +25,15 @@ def model(spark, examples):
     return LanguageModel.fit(table(spark, examples, EXAMPLES, count=0, language=0), steps=500)
 
 
+def test_a_long_text_has_exactly_the_subwords_of_its_words():
+    def buckets(*texts):
+        return np.sort(np.concatenate([piece for text in texts for piece in subword_buckets(text)]))
+
+    text = prose(9000, "long")
+    assert len(buckets("Ab, 1")) == len(["a", "b", " a", "ab", "b ", " ab", "ab ", " ab "])
+    assert np.array_equal(buckets(text), buckets(*text.split()))
+
+
 def test_held_out_documents_are_identified_and_accepted(spark, medium_shop):
     predicted = document_languages(spark, medium_shop).where("held_out")
     rows = predicted.join(load(spark, medium_shop, "documents"), "doc_id").collect()
