@@ -24,14 +24,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shopstrata.llm.columns import as_bytes, map_texts, slices, unused_name
+from shopstrata.llm.components import merge_classes
 from shopstrata.llm.parity_sketch import Sketcher
 from shopstrata.llm.steps import Save, save_result, saved_steps
-from shopstrata.operators.graph import connected_components
 from shopstrata.operators.skew import lookup_join
 
 _NEIGHBOURHOOD = ["band", "neighbourhood"]
 # A text takes one place in a lane, and one more for each time it has this many bytes.
 _BYTES_PER_PLACE = 16 << 10
+_LANES_THAT_ALL_MEET = 3
 # Every lane of the last step meets every other, so fewer and wider lanes move less text.
 _WIDE_LANE_FACTOR = 8
 # Names a crowd like a component, none of which is negative.
@@ -233,17 +234,24 @@ def _offers(suspects: DataFrame, sketcher: Sketcher, save: Save) -> DataFrame:
 def _components(suspects: DataFrame, sketcher: Sketcher, lane_texts: int, save: Save) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
     offers = _offers(suspects, sketcher, save)
-    tiles = _neighbouring_lanes(save(offers.drop("block").distinct()), lane_texts)
-    found = save(connected_components(_links(tiles, suspects, sketcher)).drop("component_size"))
+    members = save(offers.drop("block").distinct())
+    sizes = save(
+        members.groupBy(*_NEIGHBOURHOOD)
+        .agg(_lane_count(F.col("places"), lane_texts).alias("lanes"), F.count("*").alias("texts"))
+        .where(F.col("texts") > 1)
+    )
+    found = merge_classes(_links(_neighbouring_lanes(members, sizes), suspects, sketcher), save)
+    split = sizes.where(F.col("lanes") > _LANES_THAT_ALL_MEET)
+    if split.isEmpty():
+        return found
 
-    undecided = _undecided(offers, tiles.where(F.col("lanes") > 2), found, save)
+    found = save(found)
+    undecided = _undecided(offers, split, found, save)
     if undecided.isEmpty():
         return found
     crowds = save(_with_crowds(undecided, suspects, sketcher))
     tiles = _remaining_tiles(crowds, lane_texts * _WIDE_LANE_FACTOR, save)
-    merged = connected_components(_links(tiles, suspects, sketcher)).select(
-        F.col("node").alias("component"), F.col("component").alias("merged")
-    )
+    merged = merge_classes(_links(tiles, suspects, sketcher), save).toDF("component", "merged")
     known = found.unionByName(undecided.select("node", "component")).distinct()
     return lookup_join(known, merged, ["component"], profile=found).select(
         "node", F.coalesce("merged", "component").alias("component")
@@ -258,27 +266,21 @@ def _tile(lane: Column, other_lane: Column) -> Column:
     return F.struct(F.least(lane, other_lane).alias("a"), F.greatest(lane, other_lane).alias("b"))
 
 
-def _neighbouring_lanes(members: DataFrame, lane_texts: int) -> DataFrame:
+def _neighbouring_lanes(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """Send each text to the tiles that its lane forms with the lanes on either side, in a ring."""
-    sizes = (
-        members.groupBy(*_NEIGHBOURHOOD)
-        .agg(_lane_count(F.col("places"), lane_texts).alias("lanes"), F.count("*").alias("texts"))
-        .where(F.col("texts") > 1)
-    )
     lane = F.pmod(F.xxhash64("node", "neighbourhood"), "lanes")
     tiles = [_tile(lane, F.pmod(lane + step, "lanes")) for step in (-1, 1)]
     return lookup_join(members, sizes, _NEIGHBOURHOOD, "inner").select(
         *_NEIGHBOURHOOD,
         "node",
         F.col("node").alias("component"),
-        "lanes",
         F.explode(F.array_distinct(F.array(*tiles))).alias("tile"),
     )
 
 
 def _undecided(offers: DataFrame, split: DataFrame, found: DataFrame, save: Save) -> DataFrame:
     """The texts of split neighbourhoods that share an offered block with another component."""
-    in_split = lookup_join(offers, split[_NEIGHBOURHOOD].distinct(), _NEIGHBOURHOOD, "left_semi")
+    in_split = lookup_join(offers, split, _NEIGHBOURHOOD, "left_semi")
     labelled = save(
         in_split.join(found, "node", "left").withColumn(
             "component", F.coalesce("component", "node")
@@ -348,20 +350,18 @@ def _remaining_tiles(members: DataFrame, lane_texts: int, save: Save) -> DataFra
 
 
 def _links(tiles: DataFrame, suspects: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """Verified links between the components that meet in each tile."""
+    """The components (``node``) that verified links join in each tile, under a common ``head``."""
 
     def link_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("component")
-        components = tile["component"].to_numpy()
-        links = sketcher.spanning_links(
-            tile["text"].to_pylist(), components, tile["band"][0].as_py()
-        )
-        source, target = components[np.array(list(links), np.int64).reshape(-1, 2).T]
-        return pa.table({"source": source, "target": target})
+        before = tile["component"].to_numpy()
+        after = sketcher.linked_classes(tile["text"].to_pylist(), before, tile["band"][0].as_py())
+        joined = np.isin(after, after[after != before])
+        node, head = np.unique([before[joined], after[joined]], axis=1)
+        return pa.table({"node": node, "head": head})
 
     return (
         tiles.join(suspects, "node")
         .select(*_NEIGHBOURHOOD, "tile", "component", "text")
         .groupBy(*_NEIGHBOURHOOD, "tile")
-        .applyInArrow(link_tile, "source long, target long")
+        .applyInArrow(link_tile, "node long, head long")
     )

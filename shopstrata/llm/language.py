@@ -6,7 +6,7 @@ being right, and a text is rejected where that chance is too low.
 """
 
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.llm.columns import as_text, map_texts, with_fields
 from shopstrata.llm.sampling import lot
-from shopstrata.llm.steps import saved_steps
+from shopstrata.llm.steps import Save, saved_steps
 from shopstrata.operators.skew import lookup_join
 
 UNDETERMINED = "und"
@@ -61,16 +61,14 @@ class LanguageModel:
         Rows without a language or without a letter are ignored. If none is left, the model knows no
         language. The sample, and so the model, does not depend on the order of the rows.
         """
-        sample = _sample(examples, text_column, language_column, sample_texts)
-        languages = sorted(set(sample["language"].to_pylist()))
-        if not languages:
-            return cls((), np.zeros((1 << _BUCKET_BITS, 0), np.float32))
-        texts = _Texts(sample, languages)
-        # The sample is sorted by language, so this holds back a share of each but never its first.
-        place = np.arange(len(texts.labels)) - np.searchsorted(texts.labels, texts.labels)
-        held_back = place % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
-        logits = _descend(texts, np.flatnonzero(~held_back), len(languages), steps)
-        return cls(languages, logits / _temperature(logits, texts, np.flatnonzero(held_back)))
+        with saved_steps(examples.sparkSession) as save:
+            sample = _sample(examples, text_column, language_column, sample_texts, save)
+            trained = sample.mapInArrow(partial(_train, steps), "language string, logits binary")
+            rows = trained.collect()
+        logits = np.zeros((1 << _BUCKET_BITS, len(rows)), np.float32)
+        for column, row in zip(logits.T, rows):
+            column[:] = np.frombuffer(row.logits, "<f4")
+        return cls([row.language for row in rows], logits)
 
     def predict(
         self, documents: DataFrame, min_score: float = 0.65, *, text_column: str = "text"
@@ -133,47 +131,59 @@ def _judge(
     return languages[chances.argmax()], score, score < min_score
 
 
-def _bucket_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    buckets, counts = np.unique_counts(np.concatenate(list(subword_buckets(text))))
-    return buckets, counts.astype(np.int32)
-
-
-def _sample(examples: DataFrame, text_column: str, language_column: str, limit: int) -> pa.Table:
-    """The subword counts of up to ``limit`` texts, sorted by language."""
+def _sample(
+    examples: DataFrame, text_column: str, language_column: str, limit: int, save: Save
+) -> DataFrame:
+    """Up to ``limit`` distinct texts with their language, in one partition."""
     labelled = examples.select(
         F.col(language_column).cast("string").alias("language"), F.col(text_column).alias("text")
     ).where(F.col("language").isNotNull())
     # A row's expected rank in its own language, so that rare languages are taken first.
     rank = lot("text") * F.col("count")
-    counted = map_texts(
-        as_text("text"), "buckets array<int>, counts array<int>", lambda: _bucket_counts
+    sizes = save(labelled.groupBy("language").count())
+    largest = np.array([size for _, size in sizes.orderBy(F.desc("count")).take(limit)])
+    # The rank up to which all languages together have twice the rows needed.
+    quota = bisect_left(range(2 * limit), 2 * limit, key=lambda n: largest.clip(max=n).sum())
+    return (
+        lookup_join(labelled, sizes, ["language"], "inner")
+        .where(F.when(rank < quota, F.col("text").rlike(r"\p{L}")))
+        .distinct()
+        .orderBy(rank, "language")
+        .limit(limit)
+        .select("language", lot("text").alias("lot"), as_text("text").alias("text"))
+        .coalesce(1)
     )
-    with saved_steps(examples.sparkSession) as save:
-        sizes = save(labelled.groupBy("language").count())
-        largest = np.array([size for _, size in sizes.orderBy(F.desc("count")).take(limit)])
-        # The rank up to which all languages together have twice the rows needed.
-        quota = bisect_left(range(2 * limit), 2 * limit, key=lambda n: largest.clip(max=n).sum())
-        chosen = save(
-            lookup_join(labelled, sizes, ["language"], "inner")
-            .where(F.when(rank < quota, F.col("text").rlike(r"\p{L}")))
-            .distinct()
-            .orderBy(rank, "language")
-            .limit(limit)
-        )
-        sample = chosen.select("language", lot("text").alias("lot"), counted.alias("subwords"))
-        return sample.toArrow().sort_by([("language", "ascending"), ("lot", "ascending")])
+
+
+def _train(steps: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per language of the sample, with its calibrated logits."""
+    batches = list(batches)
+    if not batches:
+        return
+    order = [("language", "ascending"), ("lot", "ascending")]
+    sample = pa.Table.from_batches(batches).sort_by(order)
+    languages = sample["language"].unique().to_pylist()
+    texts = _Texts(sample, languages)
+    # This holds back a share of each language, but never its first text.
+    place = np.arange(len(texts.labels)) - np.searchsorted(texts.labels, texts.labels)
+    held_back = place % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
+    logits = _descend(texts, np.flatnonzero(~held_back), len(languages), steps)
+    logits /= _temperature(logits, texts, np.flatnonzero(held_back))
+    columns = [column.astype("<f4").tobytes() for column in logits.T]
+    yield pa.record_batch({"language": languages, "logits": columns})
 
 
 class _Texts:
     """The sampled texts, as urns from which subwords are drawn."""
 
     def __init__(self, sample: pa.Table, languages: Sequence[str]) -> None:
-        buckets, counts = sample["subwords"].combine_chunks().flatten()
+        subwords = (np.concatenate([*subword_buckets(text.as_py())]) for text in sample["text"])
+        buckets, counts = zip(*map(np.unique_counts, subwords))
         self.labels = np.array([languages.index(name) for name in sample["language"].to_pylist()])
         self.random = np.random.default_rng(0)
-        self._buckets = buckets.flatten().to_numpy()
-        self._ends = np.cumsum(counts.flatten().to_numpy(), dtype=np.int64)
-        self._bounds = np.append(0, self._ends[np.cumsum(counts.value_lengths()) - 1])
+        self._buckets = np.concatenate(buckets)
+        self._ends = np.cumsum(np.concatenate(counts))
+        self._bounds = np.cumsum([0, *map(np.sum, counts)])
 
     def draw(self, texts: np.ndarray, size: int) -> np.ndarray:
         """``size`` subwords for each of the given texts."""

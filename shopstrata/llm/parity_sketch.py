@@ -1,6 +1,6 @@
 """Parity sketches of a text's word shingles, and what they prove about two texts' similarity."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -74,10 +74,8 @@ class Sketcher:
         np.bitwise_xor.at(blocks, chosen, values)
         return blocks
 
-    def spanning_links(
-        self, texts: Sequence[bytes], classes: np.ndarray, band: int
-    ) -> Iterator[tuple[int, int]]:
-        """Just enough verified links, as positions in ``texts``, to join all classes that link.
+    def linked_classes(self, texts: Sequence[bytes], classes: np.ndarray, band: int) -> np.ndarray:
+        """The texts' classes once all that have a link are merged, each under its smallest name.
 
         Only texts of different classes whose sketches are close enough have their sets compared.
         """
@@ -95,6 +93,7 @@ class Sketcher:
                 other, close = close[0], close[1:]
                 common = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
                 if common * total >= (sizes[one] + sizes[other] - common) * shared:
-                    yield other, one
-                    classes[classes == classes[other]] = classes[one]
-                    close = close[classes[close] != classes[one]]
+                    smaller, larger = sorted([classes[one], classes[other]])
+                    classes[classes == larger] = smaller
+                    close = close[classes[close] != smaller]
+        return classes

@@ -3,17 +3,18 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 from unittest import mock
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shopstrata.llm import jaccard
+from shopstrata.llm import components, jaccard
 from shopstrata.llm.jaccard import drop_near_duplicates, similarity_classes
 from shopstrata.llm.parity_sketch import Sketcher
 from shopstrata.llm.queries import near_duplicate_classes
+from shopstrata.llm.steps import save_result
 from tests.llm.corpora import assert_equals_its_sql, edited, prose, table
 
 DOCUMENTS = "doc_id long, text string"
@@ -93,7 +94,8 @@ def test_no_link_is_lost_in_a_crowd_of_barely_similar_texts(spark, as_if_huge):
     variants = [edited(base, draw.sample(range(120), 2), number) for number in range(90)]
     twins = [edited(text, [draw.randrange(120)], "twin") for text in variants[:30]]
     rows = list(enumerate(variants + twins + [variants[0]] * 60))
-    found = assert_exact(spark, rows, lane_texts=2)
+    with mock.patch.object(components, "BRIDGES_PER_TASK", 0):
+        found = assert_exact(spark, rows, lane_texts=2)
     assert 10 < len({row.component_id for row in found}) < 90
 
 
@@ -112,6 +114,13 @@ def test_variants_that_link_only_with_their_template_are_not_compared_in_pairs(s
     assert len(texts_sent) == 2 and max(texts_sent) < 8 * len(rows)
 
 
+def test_a_long_chain_of_classes_becomes_one_component(spark):
+    nodes = random.Random(0).sample(range(500), 500)
+    rows = [(node, min(pair)) for pair in [*pairwise(nodes), (700, 600)] for node in pair]
+    merged = components.merge_classes(table(spark, rows, "node long, head long"), save_result)
+    assert dict(merged.collect()) == dict.fromkeys(nodes, 0) | {600: 600, 700: 600}
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     text = prose(200, "kept")
     rows = [(3, text), (2, edited(text, [5], 0)), (2, edited(text, [5], 0)), (None, text)]
