@@ -63,24 +63,24 @@ def nearest_neighbours(
 
         def search(asking: DataFrame) -> DataFrame:
             probes = _probes(asking, page_bits)
-            found = _search_pages(probes, index, pages, forest, count, skip_own_id, save)
+            return _search_pages(probes, index, pages, forest, count, skip_own_id, save)
+
+        def nearest(found: DataFrame) -> DataFrame:
             order = [F.desc("score"), "id"]
             return top_per_group(found.distinct(), ["query_id"], order, count, "rank")
 
         unbounded = {"depth": F.lit(None).cast("int"), "floor": F.lit(-math.inf)}
-        floors = (
-            search(queries.withColumns(unbounded))
-            .where(F.col("rank") == count)
-            .select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
+        descended = save(nearest(search(queries.withColumns(unbounded))))
+        floors = descended.where(F.col("rank") == count).select(
+            F.col("query_id").alias("id"), F.col("score").alias("floor")
         )
         ascending = save(
             queries.join(floors, "id", "left")
             .fillna({"floor": -math.inf})
             .withColumn("depth", _common_depth(forest, radius))
         )
-        return save_result(
-            search(ascending).select("query_id", "rank", F.col("id").alias(id_column), "score")
-        )
+        found = nearest(search(ascending).unionByName(descended.drop("rank")))
+        return save_result(found.select("query_id", "rank", F.col("id").alias(id_column), "score"))
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:

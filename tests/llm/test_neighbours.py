@@ -46,6 +46,13 @@ def test_recall_with_clusters_unequal_norms_and_a_third_of_copies(spark, as_if_h
     assert [row.vec_id for row in of_a_copy] == list(range(3, 33, 3))
 
 
+def test_what_the_descent_found_is_kept_however_little_the_ascent_finds(spark):
+    vectors = np.random.default_rng(0).normal(size=(200, 8))
+    rows = table(spark, list(enumerate(vectors.tolist())), VECTORS)
+    found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, 5, Forest(4, recall=0.05))
+    assert recall(found, vectors, 5) >= 0.8
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [2.0, 5.0]), (4, [-1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [9.0] * 3]
