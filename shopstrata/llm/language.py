@@ -177,13 +177,18 @@ class _Texts:
     """The sampled texts, as urns from which subwords are drawn."""
 
     def __init__(self, sample: pa.Table, languages: Sequence[str]) -> None:
-        subwords = (np.concatenate([*subword_buckets(text.as_py())]) for text in sample["text"])
-        buckets, counts = zip(*map(np.unique_counts, subwords))
+        # Two large buffers go back to the system afterwards; thousands of small arrays would not.
+        buckets, ends, bounds = bytearray(), bytearray(), [0]
+        for text in sample["text"]:
+            own, counts = np.unique_counts(np.concatenate([*subword_buckets(text.as_py())]))
+            buckets += own.tobytes()
+            ends += (bounds[-1] + np.cumsum(counts, dtype=np.int64)).tobytes()
+            bounds.append(bounds[-1] + counts.sum())
         self.labels = np.array([languages.index(name) for name in sample["language"].to_pylist()])
         self.random = np.random.default_rng(0)
-        self._buckets = np.concatenate(buckets)
-        self._ends = np.cumsum(np.concatenate(counts))
-        self._bounds = np.cumsum([0, *map(np.sum, counts)])
+        self._buckets = np.frombuffer(buckets, np.int32)
+        self._ends = np.frombuffer(ends, np.int64)
+        self._bounds = np.array(bounds)
 
     def draw(self, texts: np.ndarray, size: int) -> np.ndarray:
         """``size`` subwords for each of the given texts."""
