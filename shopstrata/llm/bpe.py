@@ -9,10 +9,10 @@ can search.
 
 import base64
 import math
+import re
 from array import array
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -29,6 +29,20 @@ from shopstrata.llm.columns import as_text, map_texts
 # Cuts a text into contractions, words, numbers, punctuation and white space. No token spans two.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits added after Unicode 16.0. The regex module knows them and tiktoken does
+# not, so they must be split like symbols to get its ids.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_RANGES = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CHARACTERS)
+# The first test passes over Latin, Greek and Cyrillic text without trying every range.
+_NEWER = re.compile(rf"[^\x00-\u0557](?<=[{_NEWER_RANGES}])")
+
 # A task remembers this many pieces, if they are short, and as many pairs of tokens.
 _MEMO_ENTRIES = 340_000
 _MEMO_PIECE_CHARS = 64
@@ -112,7 +126,7 @@ class Encoder:
         for token in self._ranks:
             self._automaton.add_word(token)
         self._automaton.make_automaton()
-        self._split = partial(regex.compile(split_pattern).findall, concurrent=False)
+        self._pattern = regex.compile(split_pattern)
         self._pieces = _Memo(self._backtrack)
         self._compatible = _Memo(self._stay_apart)
         self._halves = _Memo(self._last_merge)
@@ -121,6 +135,12 @@ class Encoder:
         """A text's token ids."""
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split(text))), np.intc)
 
+    def _split(self, text: str) -> list[str]:
+        masked, newer = _NEWER.subn("\N{REPLACEMENT CHARACTER}", text)
+        if not newer:
+            return self._pattern.findall(text, concurrent=False)
+        return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(masked)]
+
     def _backtrack(self, word: str) -> bytes:
         """One piece's packed ids. No dead end is tried twice, so the time is linear."""
         piece, rank_of = word.encode().decode("latin-1"), self._ranks.get

@@ -5,6 +5,7 @@ import struct
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
@@ -32,16 +33,24 @@ def encoders(request):
 RUNS = st.lists(st.tuples(st.sampled_from("aeinst0 .-=\n'é語🙂\x1c"), st.integers(1, 70))).map(
     lambda runs: "".join(character * times for character, times in runs)
 )
-ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.one_of(st.text(ASSIGNED), st.text("aeinrst", min_size=20), RUNS))
+@given(st.one_of(st.text(), st.text("aeinrst", min_size=20), RUNS))
 def test_backtracking_gives_the_ids_of_merging(encoders, text):
     backtracking, merging = encoders
     assert backtracking(text).tolist() == merging(text)
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_character_is_split_as_the_merging_encoder_does(encoders, plane):
+    backtracking, merging = encoders
+    codes = (code for code in range(plane << 16, plane + 1 << 16) if not 0xD800 <= code < 0xE000)
+    # After a letter or digit the apostrophe starts a contraction; after a symbol it does not.
+    text = "".join(f"{chr(code)}'s " for code in codes)
+    assert np.array_equal(backtracking(text), merging(text))
+
+
 @pytest.mark.parametrize("unit", ["-", "a", "ab", prose(99, 0).replace(" ", "")], ids=range(4))
 def test_one_very_long_piece(encoders, unit):
     backtracking, merging = encoders
