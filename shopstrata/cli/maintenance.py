@@ -2,10 +2,12 @@
 
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from shopstrata import schemas
-from shopstrata.cli.command import Commands, Run, argument
+from shopstrata.cli.command import INTO, Commands, Run, argument
 from shopstrata.cli.layers import CHANGES
-from shopstrata.jobs import compaction, extract, incremental
+from shopstrata.jobs import compaction, erasure, extract, incremental
 from shopstrata.jobs.incremental import DailyLayers
 from shopstrata.plans.silver import EVENT_DATE
 from shopstrata.sources.daily_tables import DailyTable
@@ -69,6 +71,24 @@ def restate(run: Run, changes: str) -> None:
     DailyLayers(run.spark, run.layers).apply_catalog_changes(edits)
 
 
+@commands.add(argument("accounts", "rows with a user_id, as Parquet or a .csv file"), INTO)
+def erase_accounts(run: Run, accounts: str, into: str | None) -> None:
+    """Remove accounts from all layers, and list the old folders that are left for you to delete."""
+    daily = DailyLayers(run.spark, run.layers)
+    before = erasure.layer_totals(daily)
+    retired = erasure.erase_accounts(daily, _user_ids(run, accounts))
+    run.output(erasure.erasure_report(before, erasure.layer_totals(daily)), into)
+    for folder in retired:
+        print("retired", folder)
+
+
+def _user_ids(run: Run, path: str) -> DataFrame:
+    """Ids found by their column's name. A missing column or a malformed id is an error."""
+    reader = run.spark.read
+    rows = reader.csv(path, header=True) if path.lower().endswith(".csv") else reader.parquet(path)
+    return rows.select(rows["user_id"].cast("long"))
+
+
 @commands.add(
     argument("--table", "table stored by day (default: silver)"),
     argument("--day-column", "its partition column", default=EVENT_DATE),

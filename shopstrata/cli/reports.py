@@ -2,10 +2,11 @@
 
 from datetime import date
 
+from shopstrata import schemas
 from shopstrata.analytics import browsing, buyers, journeys, order_values, products, sales, sketches
 from shopstrata.cli.command import INTO, Commands, Run, argument
 from shopstrata.jobs.build import read_bronze
-from shopstrata.models import bots, categories, conversion, recommendations, segments
+from shopstrata.models import bots, categories, conversion, recommendations, scripts, segments
 from shopstrata.models.forecast import forecast_revenue
 from shopstrata.plans import visits
 from shopstrata.quality import audits
@@ -85,3 +86,10 @@ def score_carts(run: Run, first_day: date, last_day: date, into: str | None) ->
     """Predict which carts are bought within a day."""
     events, catalog = read_bronze(run.spark, run.layers)
     run.output(conversion.score_carts(events, catalog, first_day, last_day), into)
+
+
+@commands.add(argument("reviews", "staff verdicts on accounts, as Parquet or a .csv file"), INTO)
+def detect_scripts(run: Run, reviews: str, into: str | None) -> None:
+    """Learn from reviewed accounts what pace gives a script away, and judge every account."""
+    verdicts = run.files(reviews, schemas.ACCOUNT_REVIEWS)
+    run.output(scripts.detect_scripts(run.table(run.layers.events), verdicts), into)

@@ -108,7 +108,7 @@ class DailyLayers:
             return False
         is_retry = self._start(batch_id, steps)
         with cached(_bronze_rows(events)) as rows:
-            days, sale_days = _touched_days(rows)
+            days, sale_days = touched_days(rows)
             searched = days if is_retry else ()
             appended = self.events.append_once(rows, searched, batch_id)
             self.silver.append_once(self._silver_rows(rows), searched, batch_id)
@@ -131,7 +131,7 @@ class DailyLayers:
         changed = materialize(differing_products(self.products.read(), catalog))
         self.events.catch_up()
         events = screened(self.events.read().where(is_valid()), changed, "product_id")
-        days, sale_days = _touched_days(
+        days, sale_days = touched_days(
             lookup_join(events, changed, ["product_id"], "left_semi", spread_by=["event_id"])
         )
         # Only bronze can tell a resent event from one that the old catalog multiplied.
@@ -198,7 +198,7 @@ def _bronze_rows(events: DataFrame) -> DataFrame:
     return as_daily_bronze(events.select(*EVENT_COLUMNS))
 
 
-def _touched_days(bronze_rows: DataFrame) -> tuple[Days, Days]:
+def touched_days(bronze_rows: DataFrame) -> tuple[Days, Days]:
     """The days of some events, and those among them that have a sale."""
     sales = dict(bronze_rows.groupBy(EVENT_DATE).agg(F.count_if(is_sale())).collect())
     return set(sales), {day for day, count in sales.items() if count}

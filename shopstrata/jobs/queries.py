@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shopstrata import schemas
 from shopstrata.functions.money import total_money
 from shopstrata.jobs import build, compaction, extract, incremental, ingest, inspection, refresh
+from shopstrata.jobs.erasure import erase_accounts, erasure_report, layer_totals
 from shopstrata.jobs.incremental import DailyLayers
 from shopstrata.plans.silver import EVENT_DATE, enrich, with_event_date
 from shopstrata.quality.profile import schema_report
@@ -18,7 +19,7 @@ from shopstrata.session import fork_session, materialize, shuffle_partitions
 from shopstrata.sources import csv_files
 from shopstrata.sources.arrivals import in_arrival_order
 from shopstrata.sources.daily_tables import DailyTable
-from shopstrata.sources.datasets import dataset_path, load, load_bronze
+from shopstrata.sources.datasets import dataset_path, load, load_all_events, load_bronze
 from shopstrata.sources.file_lines import write_files
 from shopstrata.sources.layers import Layers, Workspace, sibling
 from shopstrata.sources.tables import Table
@@ -290,6 +291,15 @@ def gold_after_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.gold.read().select(*schemas.GOLD_COLUMNS)
 
 
+def account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each layer's daily rows and revenue before and after erasing the accounts judged bots."""
+    daily = DailyLayers(spark, Workspace.create(spark).layers)
+    daily.initialize(load_all_events(spark, data_dir), load(spark, data_dir, "products"))
+    before = layer_totals(daily)
+    erase_accounts(daily, load(spark, data_dir, "account_reviews").where(F.col("verdict") == "bot"))
+    return erasure_report(before, layer_totals(daily))
+
+
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's rows, revenue and file counts after appended silver has been compacted."""
     silver = DailyTable(spark, Workspace.create(spark).layers.silver, EVENT_DATE)

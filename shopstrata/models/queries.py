@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from shopstrata.analytics.sales import daily_activity
 from shopstrata.functions.clock import midnight
 from shopstrata.models import bots, categories, conversion, forecast, recommendations, segments
+from shopstrata.models.scripts import detect_scripts, latest_verdicts
 from shopstrata.plans.queries import filter_purchases
 from shopstrata.plans.silver import enrich
-from shopstrata.sources.datasets import load, load_bronze
+from shopstrata.sources.datasets import load, load_all_events, load_bronze
 
 # Events from these days on are held out, so that each model can be compared with what happened.
 FORECAST_FROM = date(2024, 3, 25)
@@ -49,6 +50,16 @@ def bot_user_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return bots.detect_bots(load(spark, data_dir, "raw_events"))
 
 
+def scripted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each account of website and app has a script's pace, beside what staff made of it.
+
+    The reviews of accounts with an odd id are ``held_out`` from learning.
+    """
+    reviews, held_out = load(spark, data_dir, "account_reviews"), F.col("user_id") % 2 != 0
+    judged = detect_scripts(load_all_events(spark, data_dir), reviews.where(~held_out))
+    return judged.withColumn("held_out", held_out).join(latest_verdicts(reviews), "user_id", "left")
+
+
 def daily_activity_without_bots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, active users and buyers per day and category, with detected bots left out."""
     events, products = load_bronze(spark, data_dir)

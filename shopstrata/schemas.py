@@ -52,6 +52,16 @@ DATA_CHECKS = StructType(
     )
 )
 
+# What staff made of an account: ``human``, ``bot`` or ``unsure``.
+ACCOUNT_REVIEWS = StructType(
+    _fields(
+        user_id=LongType(),
+        reviewed_at=TimestampNTZType(),
+        verdict=StringType(),
+        bot_kind=StringType(),
+    )
+)
+
 EVENT_COLUMNS = tuple(EVENTS.names)
 PRODUCT_COLUMNS = tuple(PRODUCTS.names)
 PRODUCT_DETAILS = ("name", "category", "price")

@@ -39,6 +39,8 @@ _Slots = Mapping[date | None, int]
 
 # Nothing is ever written here. Days point at it while they enter or leave the catalog.
 _EMPTY_SLOT = "none"
+# How Spark names the folders that a stopped write leaves behind.
+_UNFINISHED_WRITES = ("_temporary", ".spark-staging")
 
 
 def with_batch_id(rows: DataFrame, batch_id: str | None = None) -> DataFrame:
@@ -148,6 +150,23 @@ class DailyTable(Table):
             .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
         )
 
+    def retired_folders(self) -> list[str]:
+        """The folders with earlier or unfinished versions of the table or of single days."""
+        folder, marker = self._own_version()
+        retired = super().retired_folders()
+        for entry in entry_names(self.spark, folder):
+            name, _, slot = entry.partition("=")
+            if name == SLOT and slot != _EMPTY_SLOT:
+                days = self._days_with_files(folder, int(slot))
+                retired += [
+                    f"{folder}/{entry}/{self.day_column}={value}"
+                    for value in (str(day or NULL_PARTITION) for day in days)
+                    if marker["slots"].get(value) != int(slot)
+                ]
+            elif entry.startswith(_UNFINISHED_WRITES):
+                retired.append(f"{folder}/{entry}")
+        return sorted(retired)
+
     def _days_with_files(self, folder: str, slot: int) -> set[date | None]:
         names = entry_names(self.spark, f"{folder}/{SLOT}={slot}")
         return {_day(name.rpartition("=")[2]) for name in names if "=" in name}

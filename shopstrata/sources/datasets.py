@@ -12,6 +12,8 @@ DATASETS = {
     "event_csv_lines": schemas.FILE_LINES,
     "product_csv_lines": schemas.FILE_LINES,
     "data_checks": schemas.DATA_CHECKS,
+    "app_events": schemas.EVENTS,
+    "account_reviews": schemas.ACCOUNT_REVIEWS,
 }
 
 
@@ -28,3 +30,8 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_bronze(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Read the events and the product catalog."""
     return load(spark, data_dir, "raw_events"), load(spark, data_dir, "products")
+
+
+def load_all_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the events of the website together with those of the app."""
+    return load(spark, data_dir, "raw_events").unionByName(load(spark, data_dir, "app_events"))

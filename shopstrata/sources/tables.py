@@ -215,6 +215,12 @@ class Table:
         """The table's location, after making sure that it may be changed in place."""
         return self._own_state()[0].folder
 
+    def retired_folders(self) -> list[str]:
+        """The folders that hold earlier or unfinished versions, which the table does not show."""
+        in_use = self.own_folder().rpartition("/")[2]
+        spare = [folder for folder in self._folders() if folder.rpartition("/")[2] != in_use]
+        return [folder for folder in spare if path_exists(self.spark, folder)]
+
     def is_stream_sink(self) -> bool:
         """Whether Spark's file sink owns the table. Readers then see only the files in its log."""
         return path_exists(self.spark, f"{self.own_folder()}/_spark_metadata")

@@ -82,6 +82,14 @@ def datasets(seed: int = 1) -> dict[str, list[tuple]]:
             (6, "no target", "categories", "==", None),
             (7, "no metric", None, "==", 0.0),
         ],
+        "app_events": [_event(draw, draw.randrange(2400, 2900)) for _ in range(300)],
+        "account_reviews": [
+            (user, _time(draw), verdict, None)
+            for user, verdict in zip(
+                [7, 7, 7, -5, 404, None, 1, 2, 3],
+                ["bot", "bot", "human", "bot", "bot", "bot", "Bot", "human", None],
+            )
+        ],
     }
 
 

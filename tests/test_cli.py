@@ -164,6 +164,22 @@ def test_commands_that_derive_tables(run, events, products, changes):
     assert bag(outcome) == bag([("Toys",), ("Garden",)])
 
 
+def test_accounts_are_judged_and_erased(run, events, products, csv_file, capsys):
+    assert run("init-daily", events, products) == 0
+    header = "user_id,reviewed_at,verdict,bot_kind"
+    reviews = csv_file("reviews.csv", header, "2,2024-01-02 00:00:00,human,")
+    assert run("detect-scripts", reviews, "--into", f"{run.prefix}gold.scripts") == 0
+    assert dict(run.read("gold.scripts").select("user_id", "is_bot").collect()) == {
+        1: False,
+        2: False,
+    }
+
+    assert run("erase-accounts", csv_file("closed.csv", "ticket,user_id", "2,1")) == 0
+    assert bag(run.read("bronze.raw_events").select("user_id")) == bag([(2,)])
+    assert not run.revenue()
+    assert capsys.readouterr().out.count("\nretired ") == 3
+
+
 def test_the_incremental_commands_work_together(run, events, products, changes, csv_file):
     late = csv_file("late.csv", EVENT_HEADER, "3,1,purchase,1,1.0,2024-01-01 09:00:00")
     correction = csv_file(

@@ -30,6 +30,7 @@ from tests.rows import at, bag
         queries.buyer_segments,
         queries.product_category_prediction,
         queries.bot_user_detection,
+        queries.scripted_accounts,
         queries.daily_activity_without_bots,
         user_sample_extract,
     ],
