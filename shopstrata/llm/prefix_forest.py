@@ -1,6 +1,7 @@
 """The labels of a hash-prefix forest, and what one task does with a sorted page of one tree."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +13,7 @@ LABEL_BITS = 62
 _FIRST_CANDIDATES = 8
 # Matrix products round differently by a row's position, so they only shortlist, with this margin.
 _ROUNDING = 1e-12
+_PROBES_AT_ONCE, _PAIRS_AT_ONCE = 128, 2048
 
 
 @dataclass(frozen=True)
@@ -68,48 +70,67 @@ def search_page(probes: pa.Table, page: pa.Table, count: int, skip_own_id: bool)
     """Each probe's best ``count`` among the page's rows that share a prefix with its label.
 
     A probe with a ``depth`` takes the rows that share that many bits and reach its ``floor``. One
-    without descends to the longest prefix that still has enough rows.
+    without descends to the longest prefix that still has enough rows. Probes with the same prefix
+    are scored together, by one matrix product.
     """
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if probes.num_rows and page.num_rows:
         page = page.sort_by("label")
-        labels, ids = page["label"].to_numpy(), page["id"].to_numpy()
-        points = _matrix(page["vector"].combine_chunks())
-        largest = np.abs(points).max()
-        free_bits = (1 << np.arange(LABEL_BITS, -1, -1)) - 1
-
-        details = probes.select(["id", "label", "depth", "floor"]).to_pylist()
-        for probe, query in zip(details, _matrix(probes["vector"].combine_chunks())):
-            starts = np.searchsorted(labels, probe["label"] & ~free_bits)
-            stops = np.searchsorted(labels, probe["label"] | free_bits, side="right")
-            depth = probe["depth"]
-            if depth is None:
-                depth = max(np.count_nonzero(stops - starts > _FIRST_CANDIDATES * count) - 1, 0)
-            run = slice(starts[depth], stops[depth])
-            own_id = probe["id"] if skip_own_id else None
-            margin = _ROUNDING * largest * np.abs(query).sum()
-            floor = probe["floor"]
-            best, scores = _best(query, points[run], ids[run], own_id, count, floor, margin)
-            found.append((np.full(len(best), probe["id"]), best, scores))
+        ids, query_ids = page["id"].to_numpy(), probes["id"].to_numpy()
+        points, queries = (_matrix(rows["vector"].combine_chunks()) for rows in (page, probes))
+        floors = probes["floor"].to_numpy()
+        margins = _ROUNDING * np.abs(points).max() * np.abs(queries).sum(axis=1)
+
+        for run, block in _runs(page["label"].to_numpy(), probes, _FIRST_CANDIDATES * count):
+            rough = queries[block] @ points[run].T
+            allowed = (ids[run] != query_ids[block, None]) | (not skip_own_id)
+            askers, rows = _shortlist(rough, allowed, count, floors[block], margins[block])
+            askers, rows = block[askers], run.start + rows
+            scores = _inner_products(queries, askers, points, rows)
+            order = np.lexsort((ids[rows], -scores, askers))
+            best = order[np.arange(len(order)) - np.searchsorted(askers, askers) < count]
+            found.append((query_ids[askers[best]], ids[rows[best]], scores[best]))
     return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "id", "score"])
 
 
-def _best(
-    query: np.ndarray,
-    points: np.ndarray,
-    ids: np.ndarray,
-    own_id: int | None,
-    count: int,
-    floor: float,
-    margin: float,
+def _runs(labels: np.ndarray, probes: pa.Table, enough: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """Each prefix's run of the sorted labels, with blocks of the probes that read it, in order."""
+    free_bits = (1 << np.arange(LABEL_BITS, -1, -1)) - 1
+    asked, depths = probes["label"].to_numpy(), probes["depth"].fill_null(-1).to_numpy().copy()
+
+    def bounds(label: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return labels.searchsorted(label & ~free), labels.searchsorted(label | free, side="right")
+
+    descending = depths < 0
+    starts, stops = bounds(asked[descending, None], free_bits)
+    depths[descending] = (np.count_nonzero(stops - starts > enough, axis=1) - 1).clip(0)
+
+    runs, run_of_probe = np.unique(bounds(asked, free_bits[depths]), axis=1, return_inverse=True)
+    for number, (start, stop) in enumerate(runs.T):
+        readers = np.flatnonzero(run_of_probe == number)
+        for at in range(0, len(readers), _PROBES_AT_ONCE):
+            yield slice(start, stop), readers[at : at + _PROBES_AT_ONCE]
+
+
+def _shortlist(
+    rough: np.ndarray, allowed: np.ndarray, count: int, floors: np.ndarray, margins: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and inner products, summed in order of the components, of the nearest points."""
-    rough = points @ query
-    rows = np.flatnonzero(rough >= floor - margin)
-    if own_id is not None:
-        rows = rows[ids[rows] != own_id]
-    if len(rows) > count:
-        rows = rows[rough[rows] >= np.partition(rough[rows], -count)[-count] - margin]
-    scores = np.cumsum(points[rows] * query, axis=1)[:, -1]
-    best = np.lexsort((ids[rows], -scores))[:count]
-    return ids[rows[best]], scores[best]
+    """The rows and columns of the rough scores that may be among their row's best ``count``."""
+    listed = allowed & (rough >= (floors - margins)[:, None])
+    crowded = np.flatnonzero(np.count_nonzero(listed, axis=1) > count)
+    if crowded.size:
+        scores = np.where(listed[crowded], rough[crowded], -np.inf)
+        least = np.partition(scores, -count, axis=1)[:, -count] - margins[crowded]
+        listed[crowded] &= scores >= least[:, None]
+    return np.unravel_index(np.flatnonzero(listed), listed.shape)
+
+
+def _inner_products(
+    queries: np.ndarray, askers: np.ndarray, points: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
+    """The pairs' inner products, summed in order of the components so that copies tie exactly."""
+    scores = np.empty(len(rows))
+    for at in range(0, len(rows), _PAIRS_AT_ONCE):
+        pairs = slice(at, at + _PAIRS_AT_ONCE)
+        scores[pairs] = np.cumsum(points[rows[pairs]] * queries[askers[pairs]], axis=1)[:, -1]
+    return scores
