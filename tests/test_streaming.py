@@ -65,6 +65,19 @@ def test_each_landed_file_is_loaded_once(spark, layers, streams, tmp_path):
     assert bag(outcome) == bag([("a.csv",), ("b.csv",)])
 
 
+def test_landed_events_keep_the_first_and_last_day_of_the_calendar(
+    spark, layers, streams, tmp_path
+):
+    times = ["0001-01-01 00:00:00", "9999-12-31 23:59:59"]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    lines = [EVENT_HEADER, *(f"1,2,view,3,0.0,{time}" for time in times)]
+    (landing / "a.csv").write_text("\n".join(lines))
+    _run(streams, streamed.ingest_files, spark, str(landing), layers.events)
+    stored = Table(spark, layers.events).read().selectExpr("string(event_time)")
+    assert bag(stored) == bag(zip(times))
+
+
 def _backdate(files):
     for file in files:
         os.utime(file, (0, at("2020-01-01").timestamp()))
