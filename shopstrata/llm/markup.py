@@ -18,7 +18,7 @@ INLINE = frozenset(
 )
 # Elements, and words in a class, id or role, by which a page says that something is not its text.
 _FURNITURE_ELEMENTS = frozenset(
-    "aside button dialog footer form header menu nav select svg template".split()
+    "aside audio button canvas dialog footer form header menu nav select svg template video".split()
 )
 _FURNITURE_HINTS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
@@ -26,6 +26,10 @@ _FURNITURE_HINTS = frozenset(
     navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored
     subscribe""".split()
 )
+# Classes that say what an element has or is about, such as ``has-comments``, not what it is.
+_MENTION = re.compile(r"""(?<![^\s"'])(?:category|has|no|tag|topic|with|without)[-_]\S*""")
+# Within an article, these elements head a part of the text and not the page.
+_HEADINGS = frozenset("caption h1 h2 h3 h4 h5 h6 td th thead tr".split())
 # Elements that end where the next of their kind begins.
 _SELF_ENDING = frozenset("dd dt li option td th tr".split())
 
@@ -39,6 +43,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _LETTERS = re.compile("[a-z]+")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -73,9 +78,10 @@ class _Element(NamedTuple):
 class Page:
     """A page's ``tokens``, and the token ranges of its ``elements`` with one of the given names.
 
-    Comments, scripts and styles give no tokens. An element that declares itself a menu, an advert
-    or the like becomes one tag and one run of words without text, unless it wraps the page's
-    headline or main element.
+    Comments, scripts and styles give no tokens. An element that is hidden, or declares itself a
+    menu, an advert or the like, becomes one tag and one run of words without text, unless it wraps
+    the page's headline or main element. Classes within program code only colour it, so they declare
+    nothing.
     """
 
     def __init__(self, markup: str, wanted_elements: Sequence[str] = ()) -> None:
@@ -117,7 +123,7 @@ class Page:
 
         self._add_tag(name, name)
         if name not in VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
-            hints, is_furniture = _describe(name, attributes)
+            hints, is_furniture = self._describe(name, attributes)
             setting = f"{name}.{hints or self._open[-1].setting.rpartition('.')[2]}"
             self._open.append(_Element(name, setting, len(self.tokens) - 1, is_furniture))
             self._open_names[name] += 1
@@ -148,12 +154,17 @@ class Page:
     def _add_tag(self, kind: str, name: str) -> None:
         self.tokens.append(Token(kind, self._open[-1].setting, "" if name in INLINE else " ", None))
 
-
-def _describe(name: str, attributes: str) -> tuple[str, bool]:
-    """The first words of an element's class, and whether it declares itself to be furniture."""
-    if not attributes or name in ("html", "body"):
-        return "", name in _FURNITURE_ELEMENTS
-    values = dict(_ATTRIBUTE.findall(attributes.lower()))
-    hints = _LETTERS.findall(" ".join(values.get(key, "") for key in ("class", "id", "role")))
-    declared = "hidden" in values or not _FURNITURE_HINTS.isdisjoint(hints)
-    return "-".join(hints[:2]), declared or name in _FURNITURE_ELEMENTS
+    def _describe(self, name: str, attributes: str) -> tuple[str, bool]:
+        """The first words of an element's class, and whether it declares itself to be furniture."""
+        if not attributes or name in ("html", "body"):
+            return "", name in _FURNITURE_ELEMENTS
+        values = dict(_ATTRIBUTE.findall(attributes.lower()))
+        names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+        hints = _LETTERS.findall(_MENTION.sub("", names))
+        declared = _FURNITURE_HINTS.intersection(hints)
+        if name in INLINE and (self._open_names["pre"] or self._open_names["code"]):
+            declared = frozenset()
+        elif name in _HEADINGS and self._open_names["article"]:
+            declared -= {"header"}
+        hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
+        return "-".join(hints[:2]), bool(declared or hidden) or name in _FURNITURE_ELEMENTS

@@ -29,6 +29,13 @@ CASES = [
     (f"<article><header><h1>The long title</h1></header><p>{ONE}", f"The long title {ONE}"),
     (f'<div class="has-sidebar"><main><p>{ONE}</p></main><aside>{TWO}</aside></div>', ONE),
     (f'<article><p>{ONE}</article><div id="comments"><article>{TWO} {TWO}</article></div>', ONE),
+    (f'<article class="post category-social tag-cookies"><p>{ONE}</article>', ONE),
+    (f'<div class="page with-sidebar"><p>{ONE}</p><div class=sidebar>{TWO}</div></div>', ONE),
+    (f'<article class="no-ads has-comments"><p>{ONE}<div class="no-print ad">Buy</div>', ONE),
+    (f'<article><p>{ONE}<h2 class="section-header">Two</h2><p>{TWO}', f"{ONE} Two {TWO}"),
+    (f'<article><pre>{ONE} <span class="comment"># why</span> {TWO}', f"{ONE} # why {TWO}"),
+    (f'<article><p>{ONE}<p style="color: red; DISPLAY: none">Unseen<p>{TWO}', f"{ONE} {TWO}"),
+    (f'<article><p>{ONE}</p><video src=a>No player</video><p>{TWO}', f"{ONE} {TWO}"),
     (f"{'<div>' * 20_000}<p>{LONG}", LONG),
 ]
 
