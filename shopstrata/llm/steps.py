@@ -10,8 +10,12 @@ from shopstrata.session import scratch_path, settings_applied
 
 Save = Callable[[DataFrame], DataFrame]
 
-# Nothing reads a step's shuffle files once its result is written, so Spark may free them at once.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Nothing reads a step's shuffle files once its result is written, so Spark may free them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, all of it outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def save_result(rows: DataFrame) -> DataFrame:
@@ -34,6 +38,6 @@ def saved_steps(spark: SparkSession) -> Iterator[Save]:
 
 def _save(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    with settings_applied(spark, _FREE_SHUFFLE_FILES):
+    with settings_applied(spark, _STEP_SETTINGS):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

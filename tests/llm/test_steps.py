@@ -4,6 +4,7 @@ import os
 from unittest import mock
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 
 from shopstrata.llm import queries, steps
@@ -21,6 +22,19 @@ def test_saved_steps_are_removed_even_after_a_failure_but_results_stay(spark):
     assert result.count() == 5
 
 
+def test_a_step_hands_long_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"texts": [batch.num_rows], "bytes": [batch.nbytes]})
+
+    settings = spark.conf.getAll
+    texts = spark.range(0, 300, 1, 1).selectExpr("repeat(string(id % 10), 100000) AS text")
+    batches = save_result(texts.mapInArrow(sizes, "texts long, bytes long")).collect()
+    assert sum(batch.texts for batch in batches) == 300
+    assert max(batch.bytes for batch in batches) < 5 << 20
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize(
     "query",
     [queries.repeated_passages, queries.near_duplicate_classes],
