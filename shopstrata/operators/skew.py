@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.session import materialize, shuffle_partitions
+from shopstrata.sizing import tasks_for
 
 SALT = "_salt"
 
@@ -44,16 +45,19 @@ class HotKeys:
     """The keys too large for one task, by hash, with the number of pieces each is cut into.
 
     They only decide where rows are processed. No result depends on which keys are listed.
+    ``row_count`` estimates the rows of all keys together.
     """
 
     keys: Sequence[str]
     pieces: Mapping[int, int]
+    row_count: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Estimate each key's share from a sample of the key columns; null is a key like any other.
 
-        At most four keys per shuffle partition can be hot, which bounds what is collected.
+        At most four keys per shuffle partition can be hot, which bounds what is collected. Rows
+        that need more tasks than the session has partitions are judged by those tasks.
         """
         slots = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         largest = (
@@ -62,16 +66,21 @@ class HotKeys:
             .rollup("key_hash")
             .count()
             .orderBy(F.desc("count"), F.asc_nulls_first("key_hash"))
-            .take(slots + 1)
         )
-        sightings = dict(largest)
-        sampled = sightings.pop(None, 0)
+        sightings = dict(largest.take(slots + 1))
+        sampled = sightings.get(None, 0)
+        row_count = round(sampled / SAMPLE_FRACTION)
+        needed = _PIECES_PER_PARTITION * tasks_for(row_count)
+        if needed > slots and min(sightings.values()) * needed > sampled:
+            sightings = dict(largest.take(needed + 1))
+        slots = max(slots, needed)
+        sightings.pop(None, None)
         pieces = {
             key_hash: 2 ** math.ceil(math.log2(seen * slots / sampled))
             for key_hash, seen in sightings.items()
             if seen >= _MIN_SIGHTINGS and seen * slots > sampled
         }
-        return cls(tuple(keys), pieces)
+        return cls(tuple(keys), pieces, row_count)
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -114,13 +123,14 @@ def per_key(
 
     A chain of ever coarser aggregates is safe for a hot key, but costs a shuffle per step. Only hot
     keys pay that here. The others are partitioned by key up front, which serves every step.
+    A task holds its rows once per step, so the number of tasks follows the number of rows.
 
     Args:
         compute_hot: The way to treat hot keys, if ``compute`` would hold a key in one task.
         profile: Rows whose keys are distributed like those of ``rows`` but are cheaper to read.
     """
     hot = HotKeys.measure(rows if profile is None else profile, keys)
-    ordinary = compute(rows.where(~hot.is_hot()).repartition(*keys))
+    ordinary = compute(_partitioned(rows.where(~hot.is_hot()), keys, hot.row_count))
     if not hot:
         return ordinary
     return ordinary.unionByName((compute_hot or compute)(rows.where(hot.is_hot())))
@@ -220,6 +230,14 @@ def many_to_many_join(
     return left.join(right, tile).where(condition).drop("_left", "_right")
 
 
+def _partitioned(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Partition by key. Spark may merge partitions only while one task per core is enough."""
+    spark, tasks = rows.sparkSession, tasks_for(row_count)
+    if tasks < min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
+
+
 def _replicate_as_typed_in(facts: DataFrame, lookup: DataFrame, hot: HotKeys) -> DataFrame:
     """Replicate the lookup's hot rows. Equal keys only hash alike if they have the same type."""
     typed = {f"_typed_{key}": F.col(key).try_cast(facts.schema[key].dataType) for key in hot.keys}
