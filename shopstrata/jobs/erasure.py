@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.events import is_purchase
 from shopstrata.functions.money import from_cents, sum_or_zero, total_cents
 from shopstrata.jobs.incremental import DailyLayers, touched_days
-from shopstrata.operators.skew import lookup_join
+from shopstrata.operators.skew import lookup_join, screened
 from shopstrata.plans.gold import daily_sales, purchases
 from shopstrata.plans.silver import EVENT_DATE
 from shopstrata.session import materialize
@@ -33,7 +33,11 @@ def erase_accounts(daily: DailyLayers, accounts: DataFrame) -> list[str]:
     """
     closed = materialize(accounts.select("user_id").dropna().distinct())
     match = partial(lookup_join, lookup=closed, keys=["user_id"], spread_by=["event_id"])
-    theirs, others = partial(match, how="left_semi"), partial(match, how="left_anti")
+    others = partial(match, how="left_anti")
+
+    def theirs(rows: DataFrame) -> DataFrame:
+        return match(screened(rows, closed, "user_id"), how="left_semi")
+
     tables = [daily.events, daily.silver, daily.gold]
     for table in tables:
         table.catch_up()
@@ -41,8 +45,9 @@ def erase_accounts(daily: DailyLayers, accounts: DataFrame) -> list[str]:
     days, sale_days = touched_days(theirs(daily.silver.read()))
     remaining_sales = others(purchases(daily.silver.read_days(sale_days)))
     daily.gold.overwrite_days(sale_days, daily_sales(remaining_sales))
-    daily.silver.rewrite_days(days, others)
-    daily.events.rewrite_days(days_in(theirs(daily.events.read()), EVENT_DATE), others)
+    daily.silver.rewrite_keys(days, closed, "user_id", others)
+    bronze_days = days_in(theirs(daily.events.read()), EVENT_DATE)
+    daily.events.rewrite_keys(bronze_days, closed, "user_id", others)
 
     unmerged = daily.unmerged_arrivals
     if unmerged.exists():

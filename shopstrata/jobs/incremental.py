@@ -25,7 +25,7 @@ from shopstrata.session import cached, materialize
 from shopstrata.sources.daily_tables import DailyTable, Days, days_in
 from shopstrata.sources.layers import Layers, sibling
 from shopstrata.sources.ledger import Ledger
-from shopstrata.sources.tables import Table
+from shopstrata.sources.tables import Table, as_arranged
 
 log = logging.getLogger(__name__)
 
@@ -79,10 +79,9 @@ class DailyLayers:
             self.events.name: self.store_events(events),
             self.products.name: self.products.replace(products),
         }
-        # A broadcast join leaves the events as bronze has them, which is by day already.
-        arrange = (lambda rows: rows) if fits_broadcast(self.products.read()) else None
+        silver_rows = self._silver_by_day(self.events.read())
         return row_counts | {
-            self.silver.name: self.silver.replace(self._silver_rows(self.events.read()), arrange),
+            self.silver.name: self.silver.replace(silver_rows, as_arranged),
             self.gold.name: self.gold.replace(daily_sales(self.silver.read())),
         }
 
@@ -190,6 +189,12 @@ class DailyLayers:
         catalog = self.products.read() if catalog is None else catalog
         return enrich(bronze_rows.drop(*MERGE_COLUMNS), catalog)
 
+    def _silver_by_day(self, bronze_rows: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+        """Silver for bronze rows that lie by day. It does too, so it is written as it comes."""
+        catalog = self.products.read() if catalog is None else catalog
+        # A broadcast join leaves the events where they are.
+        return enrich(bronze_rows.drop(*MERGE_COLUMNS), catalog, by_day=not fits_broadcast(catalog))
+
     def _rebuild_gold(self, days: Days) -> int:
         return self.gold.overwrite_days(days, daily_sales(self.silver.read_days(days)))
 

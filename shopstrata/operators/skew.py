@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ _MIN_SIGHTINGS = 5
 _PAIRS_PER_TILE = 1000
 # Keys are screened by this many hash buckets, which bounds the screen at some tens of megabytes.
 _SCREEN_BUCKETS = 1 << 22
+# A period gets its own copy of a lookup once it has this many facts per lookup row.
+_FACTS_PER_COPIED_ROW = 8
+# Stands for a missing day, and lies before every real one.
+_NO_DAY = -(1 << 30)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -182,14 +187,58 @@ def lookup_join(
     return facts.join(lookup.withColumnsRenamed(renamed), on, how).drop(SALT, *renamed.values())
 
 
+def lookup_join_by_day(
+    facts: DataFrame, lookup: DataFrame, key: str, day_column: str, profile: DataFrame
+) -> DataFrame:
+    """A left join whose result can be written by day without being shuffled again.
+
+    Days are gathered into periods. Each gets tasks in proportion to its rows, and one copy of the
+    lookup, which is dealt out over those tasks by key. Hot keys are salted within their period.
+
+    Args:
+        profile: Rows that are cheaper to read, with the keys and at least the days of ``facts``.
+    """
+    day = F.coalesce(F.unix_date(day_column), F.lit(_NO_DAY))
+    rows_per_day, lookup_rows = dict(profile.groupBy(day).count().collect()), lookup.count()
+    total = sum(rows_per_day.values())
+    task_rows = total // max(tasks_for(total), facts.sparkSession.sparkContext.defaultParallelism)
+    period_of, sizes = _periods(rows_per_day, max(task_rows, _FACTS_PER_COPIED_ROW * lookup_rows))
+    # These tasks only sort, so they take twice the usual rows and write half as many files.
+    widths = [tasks_for((size + lookup_rows) / 2) for size in sizes]
+
+    period = F.col("_period")
+    first, width = _integers(accumulate(widths, initial=0))[period], _integers(widths)[period]
+    lane = (F.pmod(_hash_as_typed_in(facts, key), width) + F.col(SALT)) % width
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        placed = rows.withColumn("_task", (first + lane).cast("int")).drop("_period", SALT)
+        return placed.repartitionById(sum(widths), "_task")
+
+    hot = HotKeys.measure(profile, [key])
+    periods = F.map_from_arrays(_integers(period_of), _integers(period_of.values()))
+    salted = hot.spread(facts, facts.columns).withColumn("_period", F.zeroifnull(periods[day]))
+    copies = (
+        _replicate_as_typed_in(facts, lookup, hot)
+        .withColumn("_period", F.explode(_integers(range(len(sizes)))))
+        .where(F.col(SALT) < width)
+    )
+    renamed = {name: f"_lookup_{name}" for name in (key, "_task")}
+    on = [F.col(name) == F.col(other) for name, other in renamed.items()]
+    matches = dealt(copies).withColumnsRenamed(renamed).hint("merge")
+    return dealt(salted).join(matches, on, "left").drop("_task", *renamed.values())
+
+
 def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Without a shuffle, the rows whose key is among the ``wanted`` ones, and some others.
 
     This is a Bloom filter with one hash. Its size is fixed, so very many keys let all rows pass.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(_SCREEN_BUCKETS))
-    buckets = wanted.select(bucket.alias("_bucket")).distinct()
-    return rows.join(F.broadcast(buckets), bucket == F.col("_bucket"), "left_semi")
+    return _screen(rows, wanted, key, "left_semi")
+
+
+def screened_out(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows that ``screened`` leaves out. None of them has a wanted key."""
+    return _screen(rows, wanted, key, "left_anti")
 
 
 def many_to_many_join(
@@ -230,6 +279,31 @@ def many_to_many_join(
     return left.join(right, tile).where(condition).drop("_left", "_right")
 
 
+def _screen(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
+    bucket = F.pmod(_hash_as_typed_in(rows, key), F.lit(_SCREEN_BUCKETS))
+    buckets = wanted.select(bucket.alias("_bucket")).distinct()
+    return rows.join(F.broadcast(buckets), bucket == F.col("_bucket"), how)
+
+
+def _hash_as_typed_in(rows: DataFrame, key: str) -> Column:
+    return F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+
+
+def _periods(rows_per_day: Mapping[int, int], least_rows: int) -> tuple[dict[int, int], list[int]]:
+    """Gather consecutive days; returns each day's period, and each period's number of rows."""
+    period_of, sizes = {}, [0]
+    for day, row_count in sorted(rows_per_day.items()):
+        if sizes[-1] > least_rows:
+            sizes.append(0)
+        period_of[day] = len(sizes) - 1
+        sizes[-1] += row_count
+    return period_of, sizes
+
+
+def _integers(values: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, values))})").cast("array<int>")
+
+
 def _partitioned(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """Partition by key. Spark may merge partitions only while one task per core is enough."""
     spark, tasks = rows.sparkSession, tasks_for(row_count)

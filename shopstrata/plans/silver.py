@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
 
 from shopstrata.functions.events import REQUIRED_COLUMNS, has_all, is_purchase, is_valid
 from shopstrata.functions.parsing import is_text, typed_column
-from shopstrata.operators.skew import lookup_join
+from shopstrata.operators.skew import lookup_join, lookup_join_by_day
 from shopstrata.schemas import PRODUCT_COLUMNS
 
 # The column by which bronze and silver are partitioned when they are stored by day.
@@ -46,7 +46,7 @@ def product_details(products: DataFrame) -> DataFrame:
 
 
 def join_products(
-    events: DataFrame, products: DataFrame, profile: DataFrame | None = None
+    events: DataFrame, products: DataFrame, profile: DataFrame | None = None, by_day: bool = False
 ) -> DataFrame:
     """Left-join events to catalog rows on ``product_id``, which becomes the first column.
 
@@ -55,6 +55,7 @@ def join_products(
 
     Args:
         profile: Events with the same hot products that are cheaper to read.
+        by_day: Whether to shuffle the events so that each task gets few values of ``EVENT_DATE``.
     """
     profile = events if profile is None else profile
     key = "product_id"
@@ -66,10 +67,13 @@ def join_products(
             for rows in (events, products, profile)
         )
         products = products.drop("product_id")
-    spread_by = [name for name in REQUIRED_COLUMNS if name in events.columns]
-    joined = lookup_join(
-        events, products, [key], spread_by=spread_by, part_copies=False, profile=profile
-    )
+    if by_day:
+        joined = lookup_join_by_day(events, products, key, EVENT_DATE, profile)
+    else:
+        spread_by = [name for name in REQUIRED_COLUMNS if name in events.columns]
+        joined = lookup_join(
+            events, products, [key], spread_by=spread_by, part_copies=False, profile=profile
+        )
     return product_first(joined.drop("_product_number"))
 
 
@@ -85,9 +89,12 @@ def with_revenue(events: DataFrame) -> DataFrame:
 
 
 def enrich(
-    events: DataFrame, products: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS
+    events: DataFrame,
+    products: DataFrame,
+    required: Sequence[str] = REQUIRED_COLUMNS,
+    by_day: bool = False,
 ) -> DataFrame:
     """Turn bronze events into silver rows. Extra event columns are carried along."""
     valid = valid_events(events, required)
     # Sampling the unfiltered events for hot products reads one column instead of three.
-    return with_revenue(join_products(valid, product_details(products), profile=events))
+    return with_revenue(join_products(valid, product_details(products), events, by_day))

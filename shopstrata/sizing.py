@@ -6,6 +6,10 @@ millions of them, and every sort and aggregate in that task holds them unpacked.
 
 import math
 
+from pyspark.sql import SparkSession
+
+MEGABYTE = 1 << 20
+
 ROWS_PER_TASK = 500_000
 # A shuffle gets more partitions than this only if the session asks for them.
 _MAX_TASKS = 1 << 15
@@ -14,3 +18,13 @@ _MAX_TASKS = 1 << 15
 def tasks_for(row_count: float) -> int:
     """How many tasks it takes to sort or aggregate that many rows."""
     return min(max(math.ceil(row_count / ROWS_PER_TASK), 1), _MAX_TASKS)
+
+
+def size_limits(spark: SparkSession, file_bytes: int, shuffle_bytes: int) -> dict[str, str]:
+    """The settings that limit what one task reads. Lower limits of the session stay."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    limits = {
+        "spark.sql.files.maxPartitionBytes": file_bytes,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": shuffle_bytes,
+    }
+    return {key: str(size) for key, size in limits.items() if size < as_bytes(spark.conf.get(key))}

@@ -16,6 +16,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.operators.skew import screened, screened_out
 from shopstrata.session import materialize
 from shopstrata.sources.files import entry_names, list_files
 from shopstrata.sources.tables import (
@@ -24,6 +25,7 @@ from shopstrata.sources.tables import (
     VERSION_PROPERTY,
     Table,
     Transform,
+    as_arranged,
     partition,
     quoted,
     within_catalog,
@@ -138,6 +140,21 @@ class DailyTable(Table):
         log.info("Rewrote %d days of %s with %d rows", len(days), self.name, row_count)
         return row_count
 
+    def rewrite_keys(self, days: Days, keys: DataFrame, key: str, transform: Transform) -> int:
+        """Like ``rewrite_days``, for a change that concerns only the stored rows of some ``keys``.
+
+        Most other rows go straight from their old files to the new ones, without a shuffle.
+
+        Args:
+            transform: Gets the rows of those keys and some others, which it must keep as they are.
+        """
+
+        def rewritten(stored: DataFrame) -> DataFrame:
+            changed = transform(screened(stored, keys, key)).hint("rebalance", self.day_column)
+            return screened_out(stored, keys, key).unionByName(changed)
+
+        return self.rewrite_days(days, rewritten, arrange=as_arranged)
+
     def files_per_day(self) -> DataFrame:
         """Each day's number of data ``files`` and their ``bytes``. No file is read."""
         folder, marker = self._own_version()

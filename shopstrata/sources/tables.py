@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopstrata.session import materialize, settings_applied
+from shopstrata.sizing import MEGABYTE, size_limits
 from shopstrata.sources.files import entry_names, path_exists, read_markers, write_marker
 
 log = logging.getLogger(__name__)
@@ -47,6 +48,9 @@ _PARTITIONED_WRITE_SETTINGS = {
     # Opening a file costs more than a small day's rows, so even a tiny write keeps all cores busy.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
+# A writing task sorts its rows. It can do so in memory if it reads no more than this.
+_WRITER_FILE_BYTES = 16 * MEGABYTE
+_WRITER_SHUFFLE_BYTES = 32 * MEGABYTE
 
 
 @dataclass(frozen=True)
@@ -63,6 +67,11 @@ class MissingTableError(LookupError):
     """A job's input table has not been created."""
 
 
+def as_arranged(rows: DataFrame) -> DataFrame:
+    """The arrangement for rows of which each task already holds only a few partitions."""
+    return rows
+
+
 def quoted(name: str) -> str:
     """A dotted name, safe to place in SQL text."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
@@ -258,8 +267,13 @@ class Table:
         )
         value = F.coalesce(F.col(partitioned_by[-1]).cast("string"), F.lit(NULL_PARTITION))
         observed = arranged.observe(written, row_count, F.collect_set(value).alias("partitions"))
-        with settings_applied(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS):
-            yield observed.write.partitionBy(*partitioned_by), written
+        spark = rows.sparkSession
+        # Partitions are rewritten often and kept in two versions, so a denser codec pays.
+        codec = spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        writer = observed.write.option("parquet.compression", codec).partitionBy(*partitioned_by)
+        limits = size_limits(spark, _WRITER_FILE_BYTES, _WRITER_SHUFFLE_BYTES)
+        with settings_applied(spark, _PARTITIONED_WRITE_SETTINGS | limits):
+            yield writer, written
 
     def _replace_folder(
         self, rows: DataFrame, layout: Layout, partitioned_by: list[str], arrange: Transform | None
