@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstrata.operators.skew import per_key
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by ``order``. Rows with a null key are left out.
@@ -24,12 +26,20 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def count_on_each_side(source: DataFrame, target: DataFrame) -> DataFrame:
     """Every distinct whole row of either side, with its ``source_copies`` and ``target_copies``.
 
-    Columns are matched by name, and nulls are equal to each other.
+    Columns are matched by name, and nulls are equal to each other. Most rows are unique, so they
+    are shuffled into small tasks before they are counted; only frequent ones shrink beforehand.
     """
     both = source.withColumn("_in_source", F.lit(True)).unionByName(
         target.withColumn("_in_source", F.lit(False))
     )
-    return both.groupBy(*source.columns).agg(
-        F.count_if("_in_source").alias("source_copies"),
-        F.count_if(~F.col("_in_source")).alias("target_copies"),
-    )
+
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*source.columns).agg(
+            F.count_if("_in_source").alias("source_copies"),
+            F.count_if(~F.col("_in_source")).alias("target_copies"),
+        )
+
+    # Spark normalizes floats before it groups them, and would shuffle by such a key once more.
+    kinds = both.drop("_in_source").dtypes
+    keys = [name for name, kind in kinds if "double" not in kind and "float" not in kind]
+    return per_key(both, keys, count) if keys else count(both)

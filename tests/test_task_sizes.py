@@ -5,6 +5,7 @@ import pytest
 from shopstrata import sizing
 from shopstrata.models.scripts import pace_profiles
 from shopstrata.operators.skew import HotKeys
+from shopstrata.quality.parity import differing_rows
 from shopstrata.session import materialize, settings_applied
 from tests.rows import bag
 from tests.workload import busy_events, recorded_stages, rows_per_task
@@ -45,3 +46,7 @@ def test_a_key_is_hot_once_it_crowds_a_task(spark, as_if_huge, two_partitions, m
 
 def test_pace_is_measured_in_small_tasks(events, assert_small_tasks):
     assert_small_tasks(lambda: pace_profiles(events))
+
+
+def test_tables_are_compared_in_small_tasks(events, assert_small_tasks):
+    assert_small_tasks(lambda: differing_rows(events, events.where("event_id % 100 > 0")))
