@@ -19,6 +19,7 @@ from shopstrata.operators.graph import communities
 from shopstrata.operators.ranking import running_totals, top_per_group
 from shopstrata.operators.skew import lookup_join, per_key
 from shopstrata.session import materialize
+from shopstrata.sizing import small_tasks
 
 # Weights against an event in the product's group, which counts by the product's share of the group.
 _OWN_EVENT_WEIGHT = 0.1
@@ -29,6 +30,11 @@ _PLACES_PER_ROW = 1024
 
 def recommend(events: DataFrame, count: int = 10) -> DataFrame:
     """Each user's ``count`` best products among those they have not bought, or all if fewer."""
+    with small_tasks(events):
+        return materialize(_recommend(events, count))
+
+
+def _recommend(events: DataFrame, count: int) -> DataFrame:
     events = events.where(is_valid("user_id", "product_id") & is_type(VIEW, CART, PURCHASE))
     interests = materialize(
         events.groupBy("user_id", "product_id").agg(
@@ -48,7 +54,11 @@ def recommend(events: DataFrame, count: int = 10) -> DataFrame:
         _most_popular(of_groups, products, ["group", "group_place"])
     )
     evidence = seen.unionByName(popular, allowMissingColumns=True)
-    return per_key(evidence, ["user_id"], partial(_best, count=count), profile=interests)
+    users = F.approx_count_distinct("user_id")
+    memberships = F.approx_count_distinct(F.xxhash64("user_id", "group"))
+    (row_count,) = seen.agg(F.count("*") + count * (users + memberships)).first()
+    best = partial(_best, count=count)
+    return per_key(evidence, ["user_id"], best, profile=interests, row_count=row_count)
 
 
 def _best(evidence: DataFrame, count: int) -> DataFrame:

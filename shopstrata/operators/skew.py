@@ -123,6 +123,7 @@ def per_key(
     compute: Callable[[DataFrame], DataFrame],
     compute_hot: Callable[[DataFrame], DataFrame] | None = None,
     profile: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Run several steps that all stay within a key, shuffling the rows of ordinary keys only once.
 
@@ -133,9 +134,10 @@ def per_key(
     Args:
         compute_hot: The way to treat hot keys, if ``compute`` would hold a key in one task.
         profile: Rows whose keys are distributed like those of ``rows`` but are cheaper to read.
+        row_count: About how many ``rows`` there are, if the profile has far fewer.
     """
     hot = HotKeys.measure(rows if profile is None else profile, keys)
-    ordinary = compute(_partitioned(rows.where(~hot.is_hot()), keys, hot.row_count))
+    ordinary = compute(_partitioned(rows.where(~hot.is_hot()), keys, row_count or hot.row_count))
     if not hot:
         return ordinary
     return ordinary.unionByName((compute_hot or compute)(rows.where(hot.is_hot())))

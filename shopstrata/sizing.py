@@ -5,15 +5,21 @@ millions of them, and every sort and aggregate in that task holds them unpacked.
 """
 
 import math
+from contextlib import AbstractContextManager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from shopstrata.session import settings_applied, shuffle_partitions
 
 MEGABYTE = 1 << 20
 
 ROWS_PER_TASK = 500_000
+BYTES_PER_TASK = 8 * MEGABYTE
 # A shuffle gets more partitions than this only if the session asks for them.
 _MAX_TASKS = 1 << 15
 
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def tasks_for(row_count: float) -> int:
     """How many tasks it takes to sort or aggregate that many rows."""
@@ -28,3 +34,26 @@ def size_limits(spark: SparkSession, file_bytes: int, shuffle_bytes: int) -> dic
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": shuffle_bytes,
     }
     return {key: str(size) for key, size in limits.items() if size < as_bytes(spark.conf.get(key))}
+
+
+def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """A block in which work on ``rows`` is cut into tasks of about ``BYTES_PER_TASK``.
+
+    Shuffles start with partitions in proportion to the files behind ``rows``, and Spark merges
+    those that prove small. This holds only for what is computed within the block.
+    """
+    spark = rows.sparkSession
+    settings = size_limits(spark, BYTES_PER_TASK, BYTES_PER_TASK)
+    # Shuffled rows take about twice the space of stored ones.
+    partitions = min(math.ceil(2 * _stored_bytes(rows) / BYTES_PER_TASK), _MAX_TASKS)
+    if partitions > int(spark.conf.get(_FIRST_PARTITIONS, None) or shuffle_partitions(spark)):
+        settings[_FIRST_PARTITIONS] = str(partitions)
+    return settings_applied(spark, settings)
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are computed from, as far as Spark knows it."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
+    return sum(size for size in sizes if size < unknown)

@@ -3,6 +3,7 @@
 import pytest
 
 from shopstrata import sizing
+from shopstrata.models.recommendations import recommend
 from shopstrata.models.scripts import pace_profiles
 from shopstrata.operators.skew import HotKeys
 from shopstrata.quality.parity import differing_rows
@@ -30,7 +31,9 @@ def assert_small_tasks(spark, two_partitions, monkeypatch):
     def check(report):
         expected = bag(report())
         monkeypatch.setattr(sizing, "ROWS_PER_TASK", TASK_ROWS)
-        with recorded_stages(spark) as stages:
+        monkeypatch.setattr(sizing, "BYTES_PER_TASK", 10 * TASK_ROWS)
+        any_size = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+        with settings_applied(spark, any_size), recorded_stages(spark) as stages:
             assert bag(report()) == expected
         assert expected and rows_per_task(stages) < 2 * TASK_ROWS
 
@@ -50,3 +53,16 @@ def test_pace_is_measured_in_small_tasks(events, assert_small_tasks):
 
 def test_tables_are_compared_in_small_tasks(events, assert_small_tasks):
     assert_small_tasks(lambda: differing_rows(events, events.where("event_id % 100 > 0")))
+
+
+def test_products_are_recommended_in_small_tasks(events, assert_small_tasks):
+    assert_small_tasks(lambda: recommend(events))
+
+
+def test_small_tasks_keep_lower_limits_and_restore_the_session(spark, events):
+    key = "spark.sql.files.maxPartitionBytes"
+    with settings_applied(spark, {key: "1m"}):
+        before = spark.conf.getAll
+        with sizing.small_tasks(events):
+            assert spark.conf.get(key) == "1m" and spark.conf.getAll != before
+        assert spark.conf.getAll == before
