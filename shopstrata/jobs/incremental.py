@@ -157,7 +157,10 @@ class DailyLayers:
         days = days_in(winners, F.explode(F.array_append(left, F.col(EVENT_DATE))))
         # Once bronze has changed, only this note can tell a repeated run which days events left.
         unpublished = self._note_unpublished(days) if publish else ()
-        self.events.rewrite_days(days, lambda stored: merge_events(stored, winners))
+        updates = winners.where(F.col("origin") == "updated")
+        self.events.rewrite_keys(
+            days, updates, "event_id", lambda stored: merge_events(stored, winners)
+        )
         if unpublished:
             self._publish(unpublished)
             self.unpublished_days.replace(self.unpublished_days.read().limit(0))
@@ -177,7 +180,7 @@ class DailyLayers:
         return days_in(self.unpublished_days.read(), EVENT_DATE)
 
     def _publish(self, days: Days) -> int:
-        self.silver.overwrite_days(days, self._silver_rows(self.events.read_days(days)))
+        self._rebuild_silver(days)
         return self._rebuild_gold(days)
 
     def _set_aside(self, arrivals: DataFrame) -> None:
@@ -195,6 +198,10 @@ class DailyLayers:
         # A broadcast join leaves the events where they are.
         return enrich(bronze_rows.drop(*MERGE_COLUMNS), catalog, by_day=not fits_broadcast(catalog))
 
+    def _rebuild_silver(self, days: Days, catalog: DataFrame | None = None) -> None:
+        rows = self._silver_by_day(self.events.read_days(days), catalog)
+        self.silver.overwrite_days(days, rows, as_arranged)
+
     def _rebuild_gold(self, days: Days) -> int:
         return self.gold.overwrite_days(days, daily_sales(self.silver.read_days(days)))
 

@@ -110,9 +110,9 @@ class DailyTable(Table):
                 rows = materialize(rows.exceptAll(stored.select(rows.columns)))
         return self.append(rows)
 
-    def overwrite_days(self, days: Days, rows: DataFrame) -> int:
+    def overwrite_days(self, days: Days, rows: DataFrame, arrange: Transform | None = None) -> int:
         """Make ``rows`` the whole content of ``days``, leaving all other days untouched."""
-        return self.rewrite_days(days, lambda _: rows)
+        return self.rewrite_days(days, lambda _: rows, arrange=arrange)
 
     def rewrite_days(
         self,

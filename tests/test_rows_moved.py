@@ -52,3 +52,13 @@ def test_an_erasure_does_not_shuffle_the_rows_of_other_accounts(spark, daily):
         erase_accounts(daily, rows.frame(spark, "user_id int", [(3,), (4,)]))
     assert rows_shuffled(stages) < 0.5 * EVENT_COUNT
     assert_equals_a_rebuild(daily, busy_events(spark).where("user_id NOT IN (3, 4)"))
+
+
+def test_corrections_shuffle_the_other_events_only_to_join_the_catalog(spark, daily):
+    events, is_corrected = busy_events(spark), F.col("event_id") % 500 == 0
+    corrected = events.where(is_corrected).withColumn("amount", F.lit(99.0))
+    arrivals = corrected.selectExpr("event_id AS arrival_id", "event_time AS arrived_at", "*")
+    with recorded_stages(spark) as stages:
+        daily.merge_arrivals(arrivals, publish=True)
+    assert rows_shuffled(stages) < 1.5 * EVENT_COUNT
+    assert_equals_a_rebuild(daily, events.where(~is_corrected).union(corrected))
