@@ -6,6 +6,7 @@ from shopstrata import sizing
 from shopstrata.models.recommendations import recommend
 from shopstrata.models.scripts import pace_profiles
 from shopstrata.operators.skew import HotKeys
+from shopstrata.quality.audits import repeated_events
 from shopstrata.quality.parity import differing_rows
 from shopstrata.session import materialize, settings_applied
 from tests.rows import bag
@@ -66,3 +67,7 @@ def test_small_tasks_keep_lower_limits_and_restore_the_session(spark, events):
         with sizing.small_tasks(events):
             assert spark.conf.get(key) == "1m" and spark.conf.getAll != before
         assert spark.conf.getAll == before
+
+
+def test_repeated_events_are_found_in_small_tasks(events, assert_small_tasks):
+    assert_small_tasks(lambda: repeated_events(events.union(events.where("event_id < 50"))))
