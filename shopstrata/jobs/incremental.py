@@ -134,7 +134,7 @@ class DailyLayers:
             lookup_join(events, changed, ["product_id"], "left_semi", spread_by=["event_id"])
         )
         # Only bronze can tell a resent event from one that the old catalog multiplied.
-        self.silver.overwrite_days(days, self._silver_rows(self.events.read_days(days), catalog))
+        self._rebuild_silver(days, catalog)
         gold_rows = self._rebuild_gold(sale_days)
         # The catalog changes last, because only it can tell a repeated run which products differ.
         self.products.replace(catalog)

@@ -62,3 +62,11 @@ def test_corrections_shuffle_the_other_events_only_to_join_the_catalog(spark, da
         daily.merge_arrivals(arrivals, publish=True)
     assert rows_shuffled(stages) < 1.5 * EVENT_COUNT
     assert_equals_a_rebuild(daily, events.where(~is_corrected).union(corrected))
+
+
+def test_catalog_changes_shuffle_the_events_once(spark, daily):
+    edit = rows.changes(spark, (1, "2024-02-01", "upsert", 1, "Kite", "Garden", 5.0))
+    with recorded_stages(spark) as stages:
+        daily.apply_catalog_changes(edit)
+    assert rows_shuffled(stages) < 1.5 * EVENT_COUNT
+    assert_equals_a_rebuild(daily, busy_events(spark))
