@@ -6,6 +6,7 @@ from shopstrata import sizing
 from shopstrata.models.recommendations import recommend
 from shopstrata.models.scripts import pace_profiles
 from shopstrata.operators.skew import HotKeys
+from shopstrata.plans.visits import sessions
 from shopstrata.quality.audits import repeated_events
 from shopstrata.quality.parity import differing_rows
 from shopstrata.session import materialize, settings_applied
@@ -71,3 +72,7 @@ def test_small_tasks_keep_lower_limits_and_restore_the_session(spark, events):
 
 def test_repeated_events_are_found_in_small_tasks(events, assert_small_tasks):
     assert_small_tasks(lambda: repeated_events(events.union(events.where("event_id < 50"))))
+
+
+def test_sessions_are_cut_in_small_tasks(events, assert_small_tasks):
+    assert_small_tasks(lambda: sessions(events))
