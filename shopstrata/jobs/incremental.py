@@ -110,7 +110,9 @@ class DailyLayers:
             days, sale_days = touched_days(rows)
             searched = days if is_retry else ()
             appended = self.events.append_once(rows, searched, batch_id)
-            self.silver.append_once(self._silver_rows(rows), searched, batch_id)
+            # A batch comes in any order, and only a join that shuffles it leaves it by day.
+            arrange = None if fits_broadcast(self.products.read()) else as_arranged
+            self.silver.append_once(self._silver_by_day(rows), searched, batch_id, arrange)
         self._rebuild_gold(sale_days)
         self.applied_batches.record(batch_id, self.events.short_name, appended)
         return True
@@ -188,10 +190,6 @@ class DailyLayers:
             arrivals = arrivals.join(self.unmerged_arrivals.read(), "arrival_id", "left_anti")
         self.unmerged_arrivals.append(arrivals)
 
-    def _silver_rows(self, bronze_rows: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-        catalog = self.products.read() if catalog is None else catalog
-        return enrich(bronze_rows.drop(*MERGE_COLUMNS), catalog)
-
     def _silver_by_day(self, bronze_rows: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
         """Silver for bronze rows that lie by day. It does too, so it is written as it comes."""
         catalog = self.products.read() if catalog is None else catalog

@@ -80,15 +80,15 @@ class DailyTable(Table):
         """Show the newest version, if its writer stopped before it told the catalog."""
         self._own_version()
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, arrange: Transform | None = None) -> int:
         """Add rows to their days, creating the table if it is missing."""
         if not self.exists():
-            return self.replace(rows)
+            return self.replace(rows, arrange)
         folder, marker = self._own_version()
         slots = _slots(marker)
         # New days must not join files that a stopped write or an emptied day has left behind.
         clean = next(n for n in count(0, 2) if self._days_with_files(folder, n) <= set(slots))
-        row_count, filled = self._write(rows, folder, marker, slots, clean, "append")
+        row_count, filled = self._write(rows, folder, marker, slots, clean, "append", arrange)
         if filled.keys() <= slots.keys():
             self.spark.catalog.refreshTable(quoted(self.name))
         else:
@@ -96,7 +96,9 @@ class DailyTable(Table):
         log.info("Appended %d rows to %s", row_count, self.name)
         return row_count
 
-    def append_once(self, rows: DataFrame, days: Days, batch_id: str) -> int:
+    def append_once(
+        self, rows: DataFrame, days: Days, batch_id: str, arrange: Transform | None = None
+    ) -> int:
         """Append a batch under its ``batch_id``, leaving out rows that an earlier attempt stored.
 
         Args:
@@ -108,7 +110,7 @@ class DailyTable(Table):
             stored = self.read_days(days).where(F.col(BATCH_ID) == batch_id)
             if not stored.isEmpty():
                 rows = materialize(rows.exceptAll(stored.select(rows.columns)))
-        return self.append(rows)
+        return self.append(rows, arrange)
 
     def overwrite_days(self, days: Days, rows: DataFrame, arrange: Transform | None = None) -> int:
         """Make ``rows`` the whole content of ``days``, leaving all other days untouched."""

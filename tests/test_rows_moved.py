@@ -70,3 +70,12 @@ def test_catalog_changes_shuffle_the_events_once(spark, daily):
         daily.apply_catalog_changes(edit)
     assert rows_shuffled(stages) < 1.5 * EVENT_COUNT
     assert_equals_a_rebuild(daily, busy_events(spark))
+
+
+def test_a_batch_is_shuffled_once_per_layer(spark, daily):
+    events = busy_events(spark)
+    with recorded_stages(spark) as stages:
+        daily.apply_batch(events, "resent")
+    assert rows_shuffled(stages) < 2.5 * EVENT_COUNT
+    assert daily.apply_batch(events.where("event_id < 0"), "empty")
+    assert_equals_a_rebuild(daily, events.union(events))
