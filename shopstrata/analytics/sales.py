@@ -20,6 +20,8 @@ from shopstrata.functions.money import (
     total_cents,
 )
 from shopstrata.plans.gold import GOLD_KEY, purchases, sales_measures, with_sale_date
+from shopstrata.session import materialize
+from shopstrata.sizing import small_tasks
 
 
 def monthly_rollup(silver: DataFrame) -> DataFrame:
@@ -156,6 +158,11 @@ def revenue_anomalies(silver: DataFrame, factor: float = 2.0) -> DataFrame:
 
 def daily_activity(silver: DataFrame) -> DataFrame:
     """Events of each type, active users and buyers, per day and category."""
+    with small_tasks(silver):
+        return materialize(_daily_activity(silver))
+
+
+def _daily_activity(silver: DataFrame) -> DataFrame:
     counts = {f"{event_type}_count": is_type(event_type) for event_type in EVENT_TYPES}
     counts["other_count"] = ~is_type(*EVENT_TYPES).eqNullSafe(True)
     return (

@@ -3,15 +3,17 @@
 import pytest
 
 from shopstrata import sizing
+from shopstrata.analytics.sales import daily_activity
 from shopstrata.models.recommendations import recommend
 from shopstrata.models.scripts import pace_profiles
 from shopstrata.operators.skew import HotKeys
+from shopstrata.plans.silver import enrich
 from shopstrata.plans.visits import sessions
 from shopstrata.quality.audits import repeated_events
 from shopstrata.quality.parity import differing_rows
 from shopstrata.session import materialize, settings_applied
 from tests.rows import bag
-from tests.workload import busy_events, recorded_stages, rows_per_task
+from tests.workload import busy_catalog, busy_events, recorded_stages, rows_per_task
 
 TASK_ROWS = 2000
 
@@ -76,3 +78,7 @@ def test_repeated_events_are_found_in_small_tasks(events, assert_small_tasks):
 
 def test_sessions_are_cut_in_small_tasks(events, assert_small_tasks):
     assert_small_tasks(lambda: sessions(events))
+
+
+def test_daily_activity_is_counted_in_small_tasks(spark, events, assert_small_tasks):
+    assert_small_tasks(lambda: daily_activity(enrich(events, busy_catalog(spark))))
