@@ -1,5 +1,7 @@
 """How many rows the jobs on daily layers shuffle when nothing is small enough to broadcast."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,3 +81,11 @@ def test_a_batch_is_shuffled_once_per_layer(spark, daily):
     assert rows_shuffled(stages) < 2.5 * EVENT_COUNT
     assert daily.apply_batch(events.where("event_id < 0"), "empty")
     assert_equals_a_rebuild(daily, events.union(events))
+
+
+def test_a_backfill_shuffles_its_events_once(spark, daily):
+    with recorded_stages(spark) as stages:
+        daily.backfill(date(2024, 1, 1), date(2024, 1, 12))
+    assert rows_shuffled(stages) < 1.5 * EVENT_COUNT
+    assert daily.backfill(date(2023, 1, 1), date(2023, 1, 2)) == 0
+    assert_equals_a_rebuild(daily, busy_events(spark))
