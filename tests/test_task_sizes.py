@@ -4,6 +4,7 @@ import pytest
 
 from shopstrata import sizing
 from shopstrata.analytics.sales import daily_activity
+from shopstrata.models.bots import detect_bots
 from shopstrata.models.recommendations import recommend
 from shopstrata.models.scripts import pace_profiles
 from shopstrata.operators.skew import HotKeys
@@ -82,3 +83,7 @@ def test_sessions_are_cut_in_small_tasks(events, assert_small_tasks):
 
 def test_daily_activity_is_counted_in_small_tasks(spark, events, assert_small_tasks):
     assert_small_tasks(lambda: daily_activity(enrich(events, busy_catalog(spark))))
+
+
+def test_bots_are_detected_in_small_tasks(events, assert_small_tasks):
+    assert_small_tasks(lambda: detect_bots(events))
