@@ -12,6 +12,8 @@ from pyspark.sql.types import (
 )
 
 from shopstrata.functions.money import sum_or_zero
+from shopstrata.session import materialize
+from shopstrata.sizing import small_tasks
 
 
 def kind_of(data_type: DataType) -> str:
@@ -44,8 +46,14 @@ def schema_report(rows: DataFrame) -> DataFrame:
 def column_profile(rows: DataFrame) -> DataFrame:
     """Each column's nulls, exact distinct values, and the rows of its most frequent value.
 
-    One scan counts the values of all columns, each in its own type, as grouping sets.
+    One scan counts the values of all columns, each in its own type, as grouping sets. A task holds
+    every distinct value that it reads, so the tasks are kept small.
     """
+    with small_tasks(rows):
+        return materialize(_column_profile(rows))
+
+
+def _column_profile(rows: DataFrame) -> DataFrame:
     names = rows.columns
     profiled = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in names])
     # In a grouping set all other columns are null, so any value that is present is its own.

@@ -12,6 +12,7 @@ from shopstrata.plans.silver import enrich
 from shopstrata.plans.visits import sessions
 from shopstrata.quality.audits import repeated_events
 from shopstrata.quality.parity import differing_rows
+from shopstrata.quality.profile import column_profile
 from shopstrata.session import materialize, settings_applied
 from tests.rows import bag
 from tests.workload import busy_catalog, busy_events, recorded_stages, rows_per_task
@@ -87,3 +88,7 @@ def test_daily_activity_is_counted_in_small_tasks(spark, events, assert_small_ta
 
 def test_bots_are_detected_in_small_tasks(events, assert_small_tasks):
     assert_small_tasks(lambda: detect_bots(events))
+
+
+def test_columns_are_profiled_in_small_tasks(events, assert_small_tasks):
+    assert_small_tasks(lambda: column_profile(events))
