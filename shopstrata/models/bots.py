@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.clock import day_of, slice_of
 from shopstrata.functions.events import CART, PURCHASE, is_type, is_valid
 from shopstrata.functions.money import ratio
-from shopstrata.operators.skew import lookup_join, per_key
+from shopstrata.operators.skew import fits_broadcast, lookup_join, per_key, screened, screened_out
 from shopstrata.session import materialize
 
 
@@ -62,7 +63,14 @@ def detect_bots(events: DataFrame, rules: BotRules = BotRules()) -> DataFrame:
 def without_bots(events: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The events that do not come from a user flagged by ``detect_bots``. Anonymous ones stay."""
     bots = materialize(verdicts.where("is_bot").select("user_id"))
-    return lookup_join(events, bots, ["user_id"], "left_anti", spread_by=["event_id"])
+    others = partial(
+        lookup_join, lookup=bots, keys=["user_id"], how="left_anti", spread_by=["event_id"]
+    )
+    if fits_broadcast(bots):
+        return others(events)
+    # Only the events that may be a bot's are shuffled.
+    suspects = screened(events, bots, "user_id")
+    return screened_out(events, bots, "user_id").unionByName(others(suspects))
 
 
 def _activity(events: DataFrame) -> DataFrame:

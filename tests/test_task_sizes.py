@@ -4,7 +4,7 @@ import pytest
 
 from shopstrata import sizing
 from shopstrata.analytics.sales import daily_activity
-from shopstrata.models.bots import detect_bots
+from shopstrata.models.bots import detect_bots, without_bots
 from shopstrata.models.recommendations import recommend
 from shopstrata.models.scripts import pace_profiles
 from shopstrata.operators.skew import HotKeys
@@ -92,3 +92,11 @@ def test_bots_are_detected_in_small_tasks(events, assert_small_tasks):
 
 def test_columns_are_profiled_in_small_tasks(events, assert_small_tasks):
     assert_small_tasks(lambda: column_profile(events))
+
+
+def test_activity_without_bots_is_counted_in_small_tasks(spark, events, assert_small_tasks):
+    def report():
+        people = without_bots(events, detect_bots(events))
+        return daily_activity(enrich(people, busy_catalog(spark)))
+
+    assert_small_tasks(report)
