@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.session import materialize, shuffle_partitions
-from shopstrata.sizing import tasks_for
+from shopstrata.sizing import small_tasks, tasks_for
 
 SALT = "_salt"
 
@@ -143,6 +143,25 @@ def per_key(
     return ordinary.unionByName((compute_hot or compute)(rows.where(hot.is_hot())))
 
 
+def summary_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[DataFrame], DataFrame],
+    compute_hot: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Like ``per_key``, for steps that leave few rows of a key. Hot keys get small tasks too.
+
+    Their rows would otherwise share the session's partitions, however many they are. Task sizes
+    are session settings, so the summaries of hot keys are computed at once and stored.
+    """
+
+    def of_hot_keys(hot_rows: DataFrame) -> DataFrame:
+        with small_tasks(hot_rows):
+            return materialize((compute_hot or compute)(hot_rows))
+
+    return per_key(rows, keys, compute, of_hot_keys)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.clock import day_of
 from shopstrata.functions.events import is_purchase, is_sale
 from shopstrata.functions.money import from_cents, sum_or_zero, to_cents, total_cents, total_money
-from shopstrata.operators.skew import lookup_join, per_key
+from shopstrata.operators.skew import lookup_join, summary_per_key
 from shopstrata.plans.corrections import latest_arrivals
 from shopstrata.plans.gold import GOLD_KEY, with_sale_date
 from shopstrata.plans.silver import join_products, valid_events
@@ -23,7 +23,7 @@ def repeated_events(events: DataFrame) -> DataFrame:
 
     ``versions`` is 1 for exact resends and higher where the copies disagree.
     """
-    return per_key(events.dropna(subset=["event_id"]), ["event_id"], _count_copies)
+    return summary_per_key(events.dropna(subset=["event_id"]), ["event_id"], _count_copies)
 
 
 def _count_copies(events: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """More rows must give more tasks, however few partitions the session has."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopstrata import sizing
 from shopstrata.analytics.sales import daily_activity
@@ -100,3 +101,11 @@ def test_activity_without_bots_is_counted_in_small_tasks(spark, events, assert_s
         return daily_activity(enrich(people, busy_catalog(spark)))
 
     assert_small_tasks(report)
+
+
+def _half_on_one_key(events, key):
+    return events.withColumn(key, F.expr(f"if(event_id % 2 = 0, 7, {key})"))
+
+
+def test_the_versions_of_a_hot_event_id_are_counted_in_small_tasks(events, assert_small_tasks):
+    assert_small_tasks(lambda: repeated_events(_half_on_one_key(events, "event_id")))
