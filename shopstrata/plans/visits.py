@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.clock import slice_of
 from shopstrata.functions.events import is_purchase, is_valid
 from shopstrata.functions.money import total_money
-from shopstrata.operators.skew import lookup_join, per_key
+from shopstrata.operators.skew import lookup_join, summary_per_key
 from shopstrata.session import materialize
 
 SESSION_GAP = timedelta(minutes=30)
@@ -64,7 +64,7 @@ def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
         return summarize(lookup_join(per_product, numbers, cell, "inner"))
 
     signed_in = events.dropna(subset=["user_id"])
-    return per_key(signed_in, ["user_id"], of_ordinary_users, of_hot_users)
+    return summary_per_key(signed_in, ["user_id"], of_ordinary_users, of_hot_users)
 
 
 def _number(spans: DataFrame, gap: timedelta) -> DataFrame:

@@ -109,3 +109,7 @@ def _half_on_one_key(events, key):
 
 def test_the_versions_of_a_hot_event_id_are_counted_in_small_tasks(events, assert_small_tasks):
     assert_small_tasks(lambda: repeated_events(_half_on_one_key(events, "event_id")))
+
+
+def test_the_sessions_of_a_hot_user_are_cut_in_small_tasks(events, assert_small_tasks):
+    assert_small_tasks(lambda: sessions(_half_on_one_key(events, "user_id")))
