@@ -23,6 +23,7 @@ from shopstrata.plans.silver import EVENT_DATE, enrich
 from shopstrata.schemas import EVENT_COLUMNS, PRODUCT_CHANGES
 from shopstrata.session import cached, materialize
 from shopstrata.sources.daily_tables import DailyTable, Days, days_in
+from shopstrata.sources.file_order import gathered
 from shopstrata.sources.layers import Layers, sibling
 from shopstrata.sources.ledger import Ledger
 from shopstrata.sources.tables import Table, as_arranged
@@ -68,7 +69,7 @@ class DailyLayers:
 
     def store_events(self, events: DataFrame) -> int:
         """Replace bronze events; returns their number."""
-        return self.events.replace(_bronze_rows(events))
+        return self.events.replace(_bronze_rows(events), _by_day)
 
     def initialize(self, events: DataFrame, products: DataFrame) -> dict[str, int]:
         """Build all layers from the history so far; returns each table's row count.
@@ -90,7 +91,7 @@ class DailyLayers:
         rows = _bronze_rows(events)
         is_retry = self._start(batch_id, self.applied_batches.finished_steps(batch_id))
         searched = days_in(rows, EVENT_DATE) if is_retry else ()
-        return self.events.append_once(rows, searched, batch_id)
+        return self.events.append_once(rows, searched, batch_id, _by_day)
 
     def apply_batch(self, events: DataFrame, batch_id: str) -> bool:
         """Append a batch to bronze and silver, and rewrite the gold days on which it has sales.
@@ -208,6 +209,10 @@ def _bronze_rows(events: DataFrame) -> DataFrame:
     return as_daily_bronze(events.select(*EVENT_COLUMNS))
 
 
+def _by_day(bronze_rows: DataFrame) -> DataFrame:
+    return gathered(bronze_rows, EVENT_DATE)
+
+
 def touched_days(bronze_rows: DataFrame) -> tuple[Days, Days]:
     """The days of some events, and those among them that have a sale."""
     sales = dict(bronze_rows.groupBy(EVENT_DATE).agg(F.count_if(is_sale())).collect())

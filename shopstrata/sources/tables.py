@@ -13,7 +13,7 @@ the catalog lasts only as long as the session.
 import logging
 import re
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from itertools import dropwhile, takewhile
 
@@ -72,6 +72,12 @@ def as_arranged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def writing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which work is cut into tasks as it is when a partitioned table is written."""
+    limits = size_limits(spark, _WRITER_FILE_BYTES, _WRITER_SHUFFLE_BYTES)
+    return settings_applied(spark, _PARTITIONED_WRITE_SETTINGS | limits)
+
+
 def quoted(name: str) -> str:
     """A dotted name, safe to place in SQL text."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
@@ -271,8 +277,7 @@ class Table:
         # Partitions are rewritten often and kept in two versions, so a denser codec pays.
         codec = spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
         writer = observed.write.option("parquet.compression", codec).partitionBy(*partitioned_by)
-        limits = size_limits(spark, _WRITER_FILE_BYTES, _WRITER_SHUFFLE_BYTES)
-        with settings_applied(spark, _PARTITIONED_WRITE_SETTINGS | limits):
+        with writing_tasks(spark):
             yield writer, written
 
     def _replace_folder(

@@ -10,6 +10,8 @@ from shopstrata.jobs.erasure import erase_accounts
 from shopstrata.jobs.incremental import DailyLayers
 from shopstrata.plans.gold import daily_sales
 from shopstrata.plans.silver import enrich, with_event_date
+from shopstrata.session import materialize
+from shopstrata.sources import file_order
 from tests import rows
 from tests.rows import bag
 from tests.workload import EVENT_COUNT, busy_catalog, busy_events, recorded_stages, rows_shuffled
@@ -89,3 +91,50 @@ def test_a_backfill_shuffles_its_events_once(spark, daily):
     assert rows_shuffled(stages) < 1.5 * EVENT_COUNT
     assert daily.backfill(date(2023, 1, 1), date(2023, 1, 2)) == 0
     assert_equals_a_rebuild(daily, busy_events(spark))
+
+
+@pytest.fixture
+def event_log(spark, as_if_huge, monkeypatch):
+    """Files in time order, but for some late, undated and resent events."""
+    monkeypatch.setattr(file_order, "STRETCH_ROWS", 2000)
+    monkeypatch.setattr(file_order, "MIN_RUN_ROWS", 400)
+    time = F.expr(
+        "CASE event_id % 100 WHEN 0 THEN event_time - INTERVAL 5 DAYS WHEN 1 THEN null "
+        "ELSE event_time END"
+    )
+    copies = F.expr("explode(sequence(0, int(event_id % 70 = 0)))")
+    events = busy_events(spark).withColumn("event_time", time)
+    return materialize(events.withColumn("copy", copies).drop("copy"))
+
+
+def test_events_that_lie_by_day_reach_bronze_without_a_shuffle(spark, layers, event_log):
+    daily = DailyLayers(spark, layers)
+    with recorded_stages(spark) as stages:
+        daily.initialize(event_log, busy_catalog(spark))
+        daily.append_to_bronze(event_log, "resent")
+    assert rows_shuffled(stages) < 1.5 * EVENT_COUNT
+    daily.backfill(date(2023, 12, 27), date(2024, 1, 12))
+    assert_equals_a_rebuild(daily, event_log.union(event_log))
+
+
+@pytest.mark.parametrize(
+    "source",
+    [
+        lambda log: materialize(log.repartition(4).sortWithinPartitions(F.xxhash64("event_id"))),
+        lambda log: log.dropDuplicates(["event_id"]),
+        lambda log: log.where(F.rand(0) < 0.9),
+    ],
+    ids=["unordered", "aggregated", "random"],
+)
+def test_other_events_are_shuffled_into_one_file_a_day(spark, layers, event_log, source):
+    daily, events = DailyLayers(spark, layers), source(event_log)
+    daily.store_events(events)
+    assert bag(daily.events.read().select(events.columns)) == bag(events)
+    assert {day.files for day in daily.events.files_per_day().collect()} == {1}
+
+
+def test_a_task_that_reads_too_much_to_sort_keeps_no_events(spark, layers, event_log, monkeypatch):
+    monkeypatch.setattr(file_order, "MAX_TASK_ROWS", 1000)
+    with recorded_stages(spark) as stages:
+        stored = DailyLayers(spark, layers).store_events(event_log)
+    assert rows_shuffled(stages) >= stored == event_log.count()
