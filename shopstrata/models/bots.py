@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from shopstrata.functions.clock import day_of, slice_of
 from shopstrata.functions.events import CART, PURCHASE, is_type, is_valid
 from shopstrata.functions.money import ratio
-from shopstrata.operators.skew import fits_broadcast, lookup_join, per_key, screened, screened_out
+from shopstrata.operators.skew import (
+    fits_broadcast,
+    lookup_join,
+    screened,
+    screened_out,
+    summary_per_key,
+)
 from shopstrata.session import materialize
 
 
@@ -41,7 +47,7 @@ def detect_bots(events: DataFrame, rules: BotRules = BotRules()) -> DataFrame:
     Resent events count once. Activity shrinks by hour and then by day, so that the events of the
     busiest accounts, the very ones sought here, never meet in one task.
     """
-    users = materialize(per_key(events.dropna(subset=["user_id"]), ["user_id"], _activity))
+    users = materialize(summary_per_key(events.dropna(subset=["user_id"]), ["user_id"], _activity))
     (usual_intent,) = users.agg(F.avg("intent_share")).first()
 
     signs = {

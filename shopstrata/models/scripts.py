@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.clock import day_of
 from shopstrata.functions.events import is_valid
-from shopstrata.operators.skew import per_key
+from shopstrata.operators.skew import summary_per_key
 from shopstrata.session import materialize
 
 BOT, HUMAN = "bot", "human"
@@ -33,7 +33,7 @@ def pace_profiles(events: DataFrame) -> DataFrame:
     They are the percentages of quick and of even pauses, and the clock hours with activity. Events
     of one second count once, so resends change nothing and no window holds over 86,400 rows.
     """
-    return per_key(events.where(is_valid("user_id")), ["user_id"], _pace)
+    return summary_per_key(events.where(is_valid("user_id")), ["user_id"], _pace)
 
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:

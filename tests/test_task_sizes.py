@@ -113,3 +113,8 @@ def test_the_versions_of_a_hot_event_id_are_counted_in_small_tasks(events, asser
 
 def test_the_sessions_of_a_hot_user_are_cut_in_small_tasks(events, assert_small_tasks):
     assert_small_tasks(lambda: sessions(_half_on_one_key(events, "user_id")))
+
+
+@pytest.mark.parametrize("judge", [detect_bots, pace_profiles], ids=lambda judge: judge.__name__)
+def test_a_hot_user_is_judged_in_small_tasks(events, assert_small_tasks, judge):
+    assert_small_tasks(lambda: judge(_half_on_one_key(events, "user_id")))
